@@ -46,7 +46,7 @@ def category_focus(spark: SparkSession, data_dir: str, spec: ForecastSpec = PROD
     """Growing categories ranked by how reliable their growth is, each with its top item for tomorrow."""
     source = Delivery(spark, data_dir)
     panel = _product_panel(source)
-    trends = menu.category_trends(menu.category_totals(panel.sales(), source.products))
+    trends = menu.category_trends(materialize(menu.category_totals(panel.sales(), source.products)))
     return headlines.category_focus(trends, _next_day(spec, panel))
 
 
@@ -68,7 +68,7 @@ def dashboard_refresh(
         "audiences": partial(_audiences, analysis),
     }
     revenue, demand, audiences = side_by_side(spark, steps).values()
-    store_forecasts = materialize(revenue.model.next_day(analysis.store_panel))
+    store_forecasts = revenue.model.next_day(analysis.store_panel)
     product_forecasts = demand.model.next_day(analysis.product_panel)
 
     customers = audiences.agg(total("customers")).scalar()
@@ -105,7 +105,7 @@ def _product_panel(source: Delivery) -> series.Panel:
 
 
 def _next_day(spec: ForecastSpec, panel: series.Panel) -> DataFrame:
-    return materialize(Forecast.train(spec, panel.features()).model.next_day(panel))
+    return Forecast.train(spec, panel.features()).model.next_day(panel)
 
 
 def _audiences(analysis: Analysis) -> DataFrame:

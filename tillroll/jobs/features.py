@@ -72,7 +72,7 @@ def store_features_imputed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_indicator_encoding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every store's one-hot slots for id, city, state and type, as learned from the training rows."""
-    columns = STORE_REVENUE.categorical
+    columns = STORE_REVENUE.categories
     days = store_daily_sales(spark, data_dir).select("order_date", *columns)
     indicators = Indicators.fit(training_rows(with_split(materialize(days), ["store_id"])), columns)
     slots = [f"{name}_slot" for name in columns]

@@ -2,6 +2,7 @@
 
 Models learn from the first 80 % of a series by time. The four main ones also see the predicted day's own
 orders, so their hold-out scores are optimistic; ``leak_free_store_forecast`` shows the honest figure.
+``spec`` replaces a job's model with a variant of it, such as ``STORE_REVENUE.with_trees(20)``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,45 +19,73 @@ from tillroll.runtime import materialize, output_folder
 from tillroll.sources.delivery import Delivery
 
 
-def daily_sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def daily_sales_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ForecastSpec = DAILY_SALES
+) -> DataFrame:
     """Train and save the chain's daily revenue model, and predict the held-out later days."""
-    return _train_and_test(DAILY_SALES, features.daily_sales_features(spark, data_dir), output_dir)
+    return _train_and_test(spec, features.daily_sales_features(spark, data_dir), output_dir)
 
 
-def weekly_sales_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def weekly_sales_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ForecastSpec = WEEKLY_SALES
+) -> DataFrame:
     """Train and save the chain's weekly revenue model, and predict the held-out later weeks."""
-    return _train_and_test(WEEKLY_SALES, features.weekly_sales_features(spark, data_dir), output_dir)
+    return _train_and_test(spec, features.weekly_sales_features(spark, data_dir), output_dir)
 
 
-def store_revenue_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def store_revenue_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ForecastSpec = STORE_REVENUE
+) -> DataFrame:
     """Train and save one revenue model for all stores, and predict the held-out later store-days."""
-    return _train_and_test(STORE_REVENUE, features.store_revenue_features(spark, data_dir), output_dir)
+    return _train_and_test(spec, features.store_revenue_features(spark, data_dir), output_dir)
 
 
-def product_demand_forecast(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def product_demand_forecast(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, spec: ForecastSpec = PRODUCT_DEMAND
+) -> DataFrame:
     """Train and save one demand model for all products, and predict the held-out later product-days."""
-    return _train_and_test(PRODUCT_DEMAND, features.product_demand_features(spark, data_dir), output_dir)
+    return _train_and_test(spec, features.product_demand_features(spark, data_dir), output_dir)
+
 
+def tomorrow_store_revenue(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    spec: ForecastSpec = STORE_REVENUE,
+) -> DataFrame:
+    """Predict each store's revenue for the day after the latest sale, and write the prediction file.
 
-def tomorrow_store_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each store's revenue for the day after the latest sale, and write the prediction file."""
+    With ``models_dir`` the model that an earlier run saved there is used; otherwise one is trained.
+    """
     source = Delivery(spark, data_dir)
     panel = series.store_panel(source.lines, source.orders, source.stores)
-    return _predict_next_day(spark, STORE_REVENUE, panel.materialized(), output_dir)
+    return _predict_next_day(spec, panel.materialized(), output_folder(spark, output_dir), models_dir)
+
 
+def tomorrow_product_demand(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    spec: ForecastSpec = PRODUCT_DEMAND,
+) -> DataFrame:
+    """Predict each product's units for the day after the latest sale, and write the prediction file.
 
-def tomorrow_product_demand(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Predict each product's units for the day after the latest sale, and write the prediction file."""
+    With ``models_dir`` the model that an earlier run saved there is used; otherwise one is trained.
+    """
     source = Delivery(spark, data_dir)
     panel = series.product_panel(source.lines, source.orders, source.products)
-    return _predict_next_day(spark, PRODUCT_DEMAND, panel.materialized(), output_dir)
+    return _predict_next_day(spec, panel.materialized(), output_folder(spark, output_dir), models_dir)
 
 
-def leak_free_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def leak_free_store_forecast(
+    spark: SparkSession, data_dir: str, spec: ForecastSpec = STORE_REVENUE
+) -> DataFrame:
     """Store revenue predicted from what is known the day before: the hold-out rows, and tomorrow."""
     source = Delivery(spark, data_dir)
     panel = series.store_panel(source.lines, source.orders, source.stores).materialized()
-    forecast = Forecast.train(STORE_REVENUE.leak_free(), panel.features())
+    forecast = Forecast.train(spec.leak_free(), panel.features())
     unseen = forecast.held_out.unionByName(panel.advanced(), allowMissingColumns=True)
     scored = forecast.model.predict_at_least_zero(unseen)
     return scored.select("store_id", "order_date", "revenue", "predicted_revenue")
@@ -65,15 +94,17 @@ def leak_free_store_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def baseline_forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out errors of two naive store revenue forecasts, which a learned model has to beat."""
     rows = features.store_revenue_features(spark, data_dir)
-    split = with_split(materialize(rows.select("store_id", "order_date", "revenue", "revenue_lag_1")), ["store_id"])
-    return evaluation.baseline_metrics(split, series.STORE.lags)
+    days = materialize(rows.select("store_id", "order_date", "revenue", "revenue_lag_1"))
+    return evaluation.baseline_metrics(with_split(days, ["store_id"]), series.STORE.lags)
 
 
-def product_demand_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+def product_demand_backtest(
+    spark: SparkSession, data_dir: str, spec: ForecastSpec = PRODUCT_DEMAND
+) -> DataFrame:
     """Errors of the demand model when retrained before each of the last three 30-day periods."""
     source = Delivery(spark, data_dir)
     panel = series.product_panel(source.lines, source.orders, source.products)
-    return evaluation.backtest(PRODUCT_DEMAND, panel.materialized())
+    return evaluation.backtest(spec, panel.materialized())
 
 
 def seven_day_revenue_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +119,16 @@ def store_product_weekly_demand(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def _train_and_test(spec: ForecastSpec, rows: DataFrame, output_dir: str | None) -> DataFrame:
-    folder = output_folder(rows.sparkSession, output_dir)
     forecast = Forecast.train(spec, rows)
-    forecast.model.save(publishing.models_folder(folder))
-    publishing.model_metrics(rows.sparkSession, spec.name, forecast.metrics, folder)
+    publishing.forecast_model(forecast, output_folder(rows.sparkSession, output_dir))
     return forecast.predictions
 
 
 def _predict_next_day(
-    spark: SparkSession, spec: ForecastSpec, panel: series.Panel, output_dir: str | None
+    spec: ForecastSpec, panel: series.Panel, folder: str, models_dir: str | None
 ) -> DataFrame:
-    """Scores with the model as loaded from disk, so that what is published can always be reproduced."""
-    folder = output_folder(spark, output_dir)
-    models = publishing.models_folder(folder)
-    Forecast.train(spec, panel.features()).model.save(models)
-    return publishing.next_day(ForecastModel.load(spark, spec, models), panel, folder)
+    """Always scores with a model as loaded from disk, so that what is published can be reproduced."""
+    if not models_dir:
+        models_dir = publishing.models_folder(folder)
+        Forecast.train(spec, panel.features()).model.save(models_dir)
+    return publishing.next_day(ForecastModel.load(panel.totals.sparkSession, spec, models_dir), panel, folder)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import publishing
-from tillroll.plans import menu, offers, stores
+from tillroll.plans import menu, offers, recent, stores
 from tillroll.plans.sales import order_sales
 from tillroll.runtime import output_folder
 from tillroll.sources.delivery import Delivery
@@ -63,5 +63,4 @@ def product_bundle_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trends(source: Delivery) -> DataFrame:
-    sold = menu.dated_lines(source.lines, source.orders)
-    return menu.category_trends(menu.category_totals(sold, source.products))
+    return recent.category_trends(source.lines, source.orders, source.products)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.plans import menu, sales, series
+from tillroll.plans import menu, recent, sales, series
 from tillroll.sources.delivery import Delivery
 
 
@@ -32,7 +32,8 @@ def weekly_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_trajectory(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chain's last 28 days with sales, as the points of the trend chart."""
-    return series.trajectory(daily_sales(spark, data_dir))
+    source = Delivery(spark, data_dir)
+    return recent.trajectory(source.lines, source.orders)
 
 
 def store_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,5 +51,5 @@ def product_daily_demand(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Units and revenue per menu category and day with sales."""
     source = Delivery(spark, data_dir)
-    sold = menu.dated_lines(source.lines, source.orders)
+    sold = sales.dated_line_sales(source.lines, source.orders)
     return menu.category_days(menu.category_totals(sold, source.products))

@@ -25,8 +25,7 @@ def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None
     """Cluster all customers by behaviour, membership and place; write their segments and the model."""
     profiles, folder = _profiles(spark, data_dir), output_folder(spark, output_dir)
     search = Segmentation.fit(profiles)
-    search.model.save(publishing.models_folder(folder))
-    publishing.model_metrics(spark, segmentation.NAME, search.metrics, folder)
+    publishing.segmentation_model(search, folder)
     return publishing.customer_segments(search.model.assign(profiles), folder)
 
 

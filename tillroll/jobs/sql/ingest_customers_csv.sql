@@ -1,12 +1,12 @@
 WITH typed AS (
     SELECT line_id, f,
-        if(f[1] ~ '-?\d+', try_cast(f[1] AS BIGINT), NULL) AS customer_id,
+        if(regexp_full_match(f[1], '-?\d+'), try_cast(f[1] AS BIGINT), NULL) AS customer_id,
         f[2] AS first_name,
         f[3] AS last_name,
         f[4] AS email,
         f[5] AS city,
         f[6] AS state,
-        if(f[7] ~ '\d{4}-\d\d-\d\d' AND f[7] >= '0001', try_cast(f[7] AS DATE), NULL) AS signup_date,
+        if(regexp_full_match(f[7], '\d{4}-\d\d-\d\d') AND f[7] >= '0001', try_cast(f[7] AS DATE), NULL) AS signup_date,
         if(cells[8] = 'None', 'None', f[8]) AS membership_type
     FROM uploaded WHERE source_table = 'customers'
 ),

@@ -1,11 +1,11 @@
 WITH typed AS (
     SELECT line_id, f,
-        if(f[1] ~ '-?\d+', try_cast(f[1] AS BIGINT), NULL) AS order_item_id,
-        if(f[2] ~ '-?\d+', try_cast(f[2] AS BIGINT), NULL) AS order_id,
-        if(f[3] ~ '-?\d+', try_cast(f[3] AS BIGINT), NULL) AS product_id,
-        if(f[4] ~ '-?\d+', try_cast(f[4] AS INT), NULL) AS quantity,
-        if(f[5] ~ '-?\d+(\.\d+)?' AND isfinite(try_cast(f[5] AS DOUBLE)), f[5]::DOUBLE, NULL) AS unit_price,
-        if(f[6] ~ '-?\d+(\.\d+)?' AND isfinite(try_cast(f[6] AS DOUBLE)), f[6]::DOUBLE, NULL) AS line_total
+        if(regexp_full_match(f[1], '-?\d+'), try_cast(f[1] AS BIGINT), NULL) AS order_item_id,
+        if(regexp_full_match(f[2], '-?\d+'), try_cast(f[2] AS BIGINT), NULL) AS order_id,
+        if(regexp_full_match(f[3], '-?\d+'), try_cast(f[3] AS BIGINT), NULL) AS product_id,
+        if(regexp_full_match(f[4], '-?\d+'), try_cast(f[4] AS INT), NULL) AS quantity,
+        if(regexp_full_match(f[5], '-?\d+(\.\d+)?') AND isfinite(try_cast(f[5] AS DOUBLE)), f[5]::DOUBLE, NULL) AS unit_price,
+        if(regexp_full_match(f[6], '-?\d+(\.\d+)?') AND isfinite(try_cast(f[6] AS DOUBLE)), f[6]::DOUBLE, NULL) AS line_total
     FROM uploaded WHERE source_table = 'order_items'
 ),
 judged AS (

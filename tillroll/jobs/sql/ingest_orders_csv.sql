@@ -1,9 +1,9 @@
 WITH typed AS (
     SELECT line_id, f,
-        if(f[1] ~ '-?\d+', try_cast(f[1] AS BIGINT), NULL) AS order_id,
-        if(f[2] ~ '-?\d+', try_cast(f[2] AS BIGINT), NULL) AS customer_id,
-        if(f[3] ~ '-?\d+', try_cast(f[3] AS BIGINT), NULL) AS store_id,
-        if(f[4] ~ '\d{4}-\d\d-\d\d' AND f[4] >= '0001', try_cast(f[4] AS DATE), NULL) AS order_date,
+        if(regexp_full_match(f[1], '-?\d+'), try_cast(f[1] AS BIGINT), NULL) AS order_id,
+        if(regexp_full_match(f[2], '-?\d+'), try_cast(f[2] AS BIGINT), NULL) AS customer_id,
+        if(regexp_full_match(f[3], '-?\d+'), try_cast(f[3] AS BIGINT), NULL) AS store_id,
+        if(regexp_full_match(f[4], '\d{4}-\d\d-\d\d') AND f[4] >= '0001', try_cast(f[4] AS DATE), NULL) AS order_date,
         f[5] AS order_channel
     FROM uploaded WHERE source_table = 'orders'
 ),

@@ -1,8 +1,8 @@
 WITH lines AS (
     SELECT store_id, order_date, category, coalesce(amount, 0) AS amount,
-        (order_date - (FROM latest) + 28)::INT AS offer_day,
+        (order_date - latest.sale + 28)::INT AS offer_day,
         CASE WHEN offer_day >= 1 THEN 'offer' WHEN offer_day > -84 THEN 'baseline' ELSE 'ranking' END AS phase
-    FROM dated LEFT JOIN products USING (product_id)
+    FROM dated LEFT JOIN products USING (product_id), latest
 ),
 promoted AS (
     SELECT category FROM lines WHERE phase = 'baseline' AND category IS NOT NULL

@@ -4,9 +4,9 @@ Spark's ``KMeans`` cannot begin from a given assignment. With two centres an ite
 aggregate, in which the assignment is an expression over the previous centres.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillroll.operators.preparation import Scaling
@@ -23,43 +23,49 @@ def two_audiences(profiles: DataFrame) -> DataFrame:
     Customers who order more often than average start as loyal. They move to the nearer audience until
     nobody does, and stay where they are on a tie.
     """
-    scaling = Scaling.fit(profiles, BEHAVIOUR)
     orders, customers = profiles.agg(F.sum("purchase_frequency"), F.count("*")).first()
     start = F.when(F.col("purchase_frequency") * customers > orders, LOYAL).otherwise(OCCASIONAL)
-    with cached(scaling.apply(profiles).select("customer_id", "numbers", start.alias("start"))) as points:
-        audience = F.col("start")
-        centres = {row.audience: row.centre for row in _regroup(points, audience, audience)}
-        for _ in range(MAX_ITERATIONS):
-            if len(centres) < 2:
-                break
-            loyal, occasional = _squared_distance(centres[LOYAL]), _squared_distance(centres[OCCASIONAL])
-            nearer = F.when(loyal < occasional, LOYAL).when(occasional < loyal, OCCASIONAL)
-            groups = _regroup(points, audience, nearer)
-            centres = {row.audience: row.centre for row in groups}
-            # Earlier assignments matter only to tied customers, so the expression rarely has to grow.
-            audience = F.coalesce(nearer, audience) if any(row.tied for row in groups) else nearer
-            if not any(row.moved for row in groups):
-                break
+    points = profiles.select("customer_id", start.alias("start"), *Scaling.fit(profiles, BEHAVIOUR).scaled())
+    with cached(points):
+        audience, centres = _settle(points)
     distances = [F.when(F.col("audience") == name, _squared_distance(at)) for name, at in centres.items()]
     distance = F.sqrt(F.coalesce(*distances, F.lit(0.0))).alias("distance")
     return points.withColumn("audience", audience).select("customer_id", "audience", distance)
 
 
-def _regroup(points: DataFrame, current: Column, nearer: Column) -> list:
+def _settle(points: DataFrame) -> tuple[Column, Mapping[str, Sequence[float]]]:
+    """The final audience as an expression over the points, and the mean of each audience with members."""
+    audience = F.col("start")
+    centres = {group.audience: group.centre for group in _regroup(points, audience, audience)}
+    for _ in range(MAX_ITERATIONS):
+        if len(centres) < 2:
+            break
+        gap = _squared_distance(centres[LOYAL]) - _squared_distance(centres[OCCASIONAL])
+        nearer = F.when(gap < 0, LOYAL).when(gap > 0, OCCASIONAL)
+        groups = _regroup(points, audience, nearer)
+        centres = {group.audience: group.centre for group in groups}
+        # Earlier assignments matter only to tied customers, so the expression rarely has to grow.
+        audience = F.coalesce(nearer, audience) if any(group.tied for group in groups) else nearer
+        if not any(group.moved for group in groups):
+            break
+    return audience, centres
+
+
+def _regroup(points: DataFrame, current: Column, nearer: Column) -> list[Row]:
     """One row per audience after a move: its mean, and whether any member moved or was tied."""
-    centre = F.array([F.avg(F.col("numbers")[axis]) for axis in range(len(BEHAVIOUR))])
+    means = ", ".join(f"avg({name})" for name in BEHAVIOUR)
     return (
-        points.select("numbers", current.alias("current"), nearer.alias("nearer"))
-        .groupBy(F.coalesce("nearer", "current").alias("audience"))
+        points.withColumns({"was": current, "nearer": nearer})
+        .groupBy(F.expr("coalesce(nearer, was) AS audience"))
         .agg(
-            centre.alias("centre"),
-            F.bool_or(F.col("nearer") != F.col("current")).alias("moved"),
-            F.bool_or(F.col("nearer").isNull()).alias("tied"),
+            F.expr(f"array({means}) AS centre"),
+            F.expr("bool_or(nearer <> was) AS moved"),
+            F.expr("bool_or(nearer IS NULL) AS tied"),
         )
         .collect()
     )
 
 
 def _squared_distance(centre: Sequence[float]) -> Column:
-    steps = [F.col("numbers")[axis] - value for axis, value in enumerate(centre)]
-    return sum(step * step for step in steps)
+    steps = (f"pow({name} - ({value!r}D), 2)" for name, value in zip(BEHAVIOUR, centre, strict=True))
+    return F.expr(" + ".join(steps))

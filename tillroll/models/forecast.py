@@ -4,22 +4,23 @@ import math
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import SQLTransformer
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models.predictors import fit_preparation
 from tillroll.models.specs import ForecastSpec
 from tillroll.operators.holdout import error_metrics, held_out_rows, training_rows, with_split
-from tillroll.operators.preparation import medians, modes
 from tillroll.plans.series import Panel
 from tillroll.runtime import materialize
 
 ERROR_METRICS = ("mae", "rmse", "r2")
 METRIC_DECIMALS = 4
 
-# Every row visits every tree at every level, so a training task is best kept to few rows.
-ROWS_PER_TASK = 8_000
+# Every row visits every tree at every level, so even a modest series is spread over several tasks.
+USUAL_TASKS = 8
+FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 2_000, 16_000
 
 
 @dataclass(frozen=True)
@@ -31,16 +32,19 @@ class ForecastModel:
 
     @classmethod
     def fit(cls, spec: ForecastSpec, training: DataFrame) -> "ForecastModel":
-        """Fit on materialised rows. Without any, the model predicts null."""
-        rows = training.count()
+        """Fit on materialised rows. Equal rows give an equal model; without any, it predicts null."""
+        rows, squares = training.agg(F.count("*"), F.sum(F.pow(spec.target, 2))).first()
         if rows == 0:
             statement = f"SELECT *, CAST(NULL AS DOUBLE) AS {spec.prediction} FROM __THIS__"
             return cls(spec, PipelineModel([SQLTransformer(statement=statement)]))
+        preparation = fit_preparation(spec, training)
         # Bootstrap samples follow the layout of the rows, so that is made to depend on the rows alone.
         grain = (*spec.keys, spec.date)
-        laid_out = training.repartition(math.ceil(rows / ROWS_PER_TASK), *grain).sortWithinPartitions(*grain)
-        regressor = spec.learner.estimator().setLabelCol(spec.target).setPredictionCol(spec.prediction)
-        return cls(spec, Pipeline(stages=[*_preparation(spec, training), regressor]).fit(materialize(laid_out)))
+        tasks = max(min(rows // FEWEST_ROWS_PER_TASK, USUAL_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
+        laid_out = training.repartition(tasks, *grain).sortWithinPartitions(*grain)
+        examples = preparation.transform(laid_out).select("features", _exact_label(spec.target, squares))
+        trees = spec.learner.estimator().setPredictionCol(spec.prediction).fit(materialize(examples))
+        return cls(spec, PipelineModel([*preparation.stages, trees]))
 
     @classmethod
     def load(cls, spark: SparkSession, spec: ForecastSpec, folder: str) -> "ForecastModel":
@@ -50,6 +54,7 @@ class ForecastModel:
         self.pipeline.write().overwrite().save(f"{folder}/{self.spec.name}_model")
 
     def predict(self, rows: DataFrame) -> DataFrame:
+        """Add ``predicted_<target>`` to rows that have the model's predictors."""
         return self.pipeline.transform(rows).select(*rows.columns, self.spec.prediction)
 
     def predict_at_least_zero(self, rows: DataFrame) -> DataFrame:
@@ -59,7 +64,8 @@ class ForecastModel:
     def next_day(self, panel: Panel) -> DataFrame:
         """Tomorrow's prediction for each member of a materialised panel, from its latest observed day."""
         scored = self.predict_at_least_zero(panel.carried_forward())
-        return scored.select("order_date", panel.entity.key, *panel.entity.attributes, self.spec.prediction)
+        described = (panel.entity.key, *panel.entity.attributes)
+        return materialize(scored.select("order_date", *described, self.spec.prediction))
 
 
 @dataclass(frozen=True)
@@ -72,7 +78,8 @@ class Forecast:
     @classmethod
     def train(cls, spec: ForecastSpec, features: DataFrame) -> "Forecast":
         split = with_split(materialize(features.dropna(subset=spec.target)), spec.keys, spec.date)
-        return cls(ForecastModel.fit(spec, training_rows(split)), held_out_rows(split).select(features.columns))
+        model = ForecastModel.fit(spec, training_rows(split))
+        return cls(model, held_out_rows(split).select(features.columns))
 
     @cached_property
     def predictions(self) -> DataFrame:
@@ -94,35 +101,11 @@ class Forecast:
         return self.scores.select(*ERROR_METRICS).first().asDict()
 
 
-def _preparation(spec: ForecastSpec, training: DataFrame) -> list:
-    """The stages that turn predictor columns into the ``features`` vector."""
+def _exact_label(target: str, squares: float) -> Column:
+    """The target as ``label``, rounded just enough for all sums of labels and their squares to be exact.
 
-    def named(columns: tuple[str, ...], suffix: str) -> list[str]:
-        return [f"{name}_{suffix}" for name in columns]
-
-    stages = [_imputer(spec, training)]
-    filled, indexed, encoded = (named(spec.categorical, step) for step in ("filled", "indexed", "encoded"))
-    if spec.categorical:
-        indexer = StringIndexer(stringOrderType="alphabetAsc", handleInvalid="keep")
-        # The indexer gives unseen values the last index, which is the one that one-hot encoding drops.
-        encoder = OneHotEncoder()
-        if not spec.one_hot:
-            encoder = TargetEncoder(labelCol=spec.target, targetType="continuous", handleInvalid="keep")
-        stages.append(indexer.setInputCols(filled).setOutputCols(indexed))
-        stages.append(encoder.setInputCols(indexed).setOutputCols(encoded))
-    return [*stages, VectorAssembler(inputCols=named(spec.numeric, "filled") + encoded, outputCol="features")]
-
-
-def _imputer(spec: ForecastSpec, training: DataFrame) -> SQLTransformer:
-    """Training medians and modes, frozen into a statement because Spark's ``Imputer`` is approximate.
-
-    A predictor without training values becomes a constant, on which no tree splits.
+    Tasks finish in any order, and the rounding errors of their sums would otherwise decide between equally
+    good splits. Of a double's 53 bits the sum of squares takes 48, which leaves room for bootstrap weights.
     """
-    numbers = medians(training, spec.numeric)
-    texts = modes(training, spec.categorical) if spec.categorical else {}
-    fills = {name: f"double({name}), {numbers.get(name, 0.0)!r}D" for name in spec.numeric}
-    for name in spec.categorical:
-        # A binary literal needs no escaping, whatever the text holds.
-        fills[name] = f"string({name}), string(X'{texts.get(name, '').encode().hex()}')"
-    columns = ", ".join(f"coalesce({choices}) AS {name}_filled" for name, choices in fills.items())
-    return SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__")
+    unit = 2.0 ** (math.frexp(math.sqrt(squares))[1] - 24)
+    return (F.rint(F.col(target) / unit) * unit).alias("label")

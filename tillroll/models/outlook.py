@@ -1,7 +1,7 @@
 """Forecasts for the week ahead, which use nothing from the days they predict."""
 
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,12 +19,13 @@ REVENUE_SHIFT = ForecastSpec(
     name="revenue_shift",
     target="shift",
     learner=Forest(trees=100, depth=5, rows_per_leaf=5 * WEEK, bins=32),
-    numeric=("horizon", "day_of_week", "month", "recent_shift"),
+    amounts=("recent_shift",),
+    calendar=("horizon", "day_of_week", "month"),
     keys=("horizon",),
 )
 
 # A pair's mean weekly units over this many latest weeks predict its next week.
-DEMAND_SPANS = (1, 4, 13, 52)
+DEMAND_SPANS = {f"mean_{weeks}": weeks for weeks in (1, 4, 13, 52)}
 
 
 def revenue_outlook(days: DataFrame) -> DataFrame:
@@ -51,7 +52,8 @@ def revenue_outlook(days: DataFrame) -> DataFrame:
     )
     shift = (F.col("revenue") - F.col("recent_mean")) / scale
     examples = materialize(origins.join(days, "order_date").withColumn("shift", shift))
-    ahead = ForecastModel.fit(REVENUE_SHIFT, examples).predict(origins.where(F.col("origin") == last_date(days)))
+    coming_week = origins.where(F.col("origin") == last_date(days))
+    ahead = ForecastModel.fit(REVENUE_SHIFT, examples).predict(coming_week)
     predicted = F.col("recent_mean") + scale * F.coalesce(REVENUE_SHIFT.prediction, F.lit(0.0))
     floored = F.greatest(predicted, F.lit(0.0)).alias("predicted_revenue")
     return ahead.select("horizon", "order_date", "recent_mean", floored)
@@ -64,31 +66,52 @@ def pair_demand(days: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     sale. Such series are many and sparse, so one linear model, fitted in a single pass over all of them,
     learns how to weigh a pair's short and long averages.
     """
-    last_sale = F.lit(days.agg(F.max("order_date")).first()[0]).cast("date")
-    week_end = F.date_add("order_date", F.pmod(F.datediff(last_sale, "order_date"), WEEK)).alias("week_end")
-    sold = known_pairs(days, stores, products).groupBy(*PAIR, week_end).agg(total("quantity").alias("units"))
-    in_time = Window.partitionBy(*PAIR).orderBy("week_end")
-    means = {f"mean_{span}": F.avg("units").over(in_time.rowsBetween(1 - span, 0)) for span in DEMAND_SPANS}
-    weeks = (
-        fill_gaps(sold, "week_end", WEEK, PAIR, until=last_sale)
-        .fillna(0, "units")
-        .withColumns({**means, "next_units": F.lead("units").over(in_time)})
-        .withColumn("quantity_last_28d", F.sum("units").over(in_time.rowsBetween(-3, 0)))
+    weeks_ago = F.floor(F.datediff(last_date(days), "order_date") / WEEK).cast("int")
+    pairs = materialize(
+        known_pairs(days.withColumn("weeks_ago", weeks_ago), stores, products)
+        .groupBy(*PAIR, "weeks_ago")
+        .agg(total("quantity").alias("units"))
     )
-    examples = weeks.where(F.col("next_units").isNotNull())
-    has_history = not sold.where(F.col("week_end") < last_sale).isEmpty()
-    predicted = _linear_fit(examples, list(means), "next_units") if has_history else F.col("units")
+    has_history = not pairs.where(F.col("weeks_ago") > 0).isEmpty()
+    predicted = _linear_fit(_past_weeks(pairs), "next_units") if has_history else F.col("mean_1")
     floored = F.greatest(predicted, F.lit(0.0)).alias("predicted_quantity")
-    return weeks.where(F.col("week_end") == last_sale).select(*PAIR, "quantity_last_28d", floored)
+    return _latest_week(pairs).select(*PAIR, "quantity_last_28d", floored)
 
 
-def _linear_fit(examples: DataFrame, predictors: list[str], target: str) -> Column:
-    """The fitted regression as an expression.
+def _past_weeks(pairs: DataFrame) -> DataFrame:
+    """For each week since a pair's first sale, its means up to then and the units of the week after."""
+    in_time = Window.partitionBy(*PAIR).orderBy(F.desc("weeks_ago"))
+    quiet_until = F.lead("weeks_ago", 1, -1).over(in_time) + 1
+    # Running totals make a mean over any span the difference of two rows, and carry over empty weeks.
+    summed = pairs.withColumns({"so_far": F.sum("units").over(in_time), "quiet_until": quiet_until})
+    running = summed.withColumn("weeks_ago", F.explode(F.sequence("weeks_ago", "quiet_until")))
+    so_far, weeks = F.col("so_far"), F.row_number().over(in_time)
+    means = [
+        ((so_far - F.lag(so_far, span, 0).over(in_time)) / F.least(weeks, F.lit(span))).alias(name)
+        for name, span in DEMAND_SPANS.items()
+    ]
+    next_units = (F.lead(so_far).over(in_time) - so_far).alias("next_units")
+    return running.select(*means, next_units).where(F.col("next_units").isNotNull())
+
+
+def _latest_week(pairs: DataFrame) -> DataFrame:
+    """Each pair's means up to the latest sale, and its units of the last four weeks."""
+
+    def units(span: int) -> Column:
+        return total(F.when(F.col("weeks_ago") < span, F.col("units")))
+
+    weeks = F.max("weeks_ago") + 1
+    means = [(units(span) / F.least(weeks, F.lit(span))).alias(name) for name, span in DEMAND_SPANS.items()]
+    return pairs.groupBy(*PAIR).agg(units(4).alias("quantity_last_28d"), *means)
+
+
+def _linear_fit(examples: DataFrame, target: str) -> Column:
+    """The regression of a target on the means, as an expression.
 
     The slight ridge keeps short histories, whose averages coincide, solvable. Weights are rounded because
     their last digits depend on the order in which tasks finish.
     """
-    vectors = VectorAssembler(inputCols=predictors, outputCol="features").transform(examples)
-    model = LinearRegression(labelCol=target, regParam=1e-4, solver="normal").fit(vectors)
-    terms = [F.col(name) * round(float(weight), 6) for name, weight in zip(predictors, model.coefficients)]
-    return sum(terms, F.lit(round(model.intercept, 6)))
+    vectors = VectorAssembler(inputCols=list(DEMAND_SPANS), outputCol="features").transform(examples)
+    model = GeneralizedLinearRegression(labelCol=target, regParam=1e-4).fit(vectors)
+    weights = zip(DEMAND_SPANS, model.coefficients.toArray().round(6).tolist(), strict=True)
+    return sum((F.col(name) * weight for name, weight in weights), F.lit(round(model.intercept, 6)))

@@ -16,6 +16,8 @@ FULL_DEPTH = 30
 
 @dataclass(frozen=True)
 class Boosting:
+    """Gradient-boosted trees. ``bins`` is the number of values of a predictor that a tree can tell apart."""
+
     trees: int
     depth: int
     learning_rate: float
@@ -29,21 +31,24 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest. Its depth bounds the size of the model, which every scoring task receives."""
+    """A random forest that tries every predictor at every split.
+
+    Its depth bounds the size of the model, which the application holds and every scoring task receives.
+    """
 
     trees: int
-    depth: int = 8
+    depth: int = 6
     rows_per_leaf: int = 2
-    predictors_per_split: str = "all"
-    bins: int = 64
+    bins: int = 32
 
     def estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(
             numTrees=self.trees,
             maxDepth=self.depth,
             minInstancesPerNode=self.rows_per_leaf,
-            featureSubsetStrategy=self.predictors_per_split,
+            featureSubsetStrategy="all",
             maxBins=self.bins,
+            maxMemoryInMB=64,
             seed=SEED,
         )
 
@@ -52,16 +57,18 @@ class Forest:
 class ForecastSpec:
     """A model over a series that has one row per ``keys`` and ``date``.
 
-    Trees see a category as the mean training target of its value, and an unseen value as the overall
-    mean. One split can then divide all stores or products, and the cost does not grow with their number.
-    ``one_hot`` gives each value an indicator instead, which needs far deeper trees.
+    ``amounts`` are measured predictors, which may be missing; ``calendar`` ones are small whole numbers.
+    Trees see one of the ``categories`` as the mean training target of its value, and an unseen value as
+    the overall mean. One split can then divide all stores or products, and the cost does not grow with
+    their number. ``one_hot`` gives each value an indicator instead, which needs far deeper trees.
     """
 
     name: str
     target: str
     learner: Boosting | Forest
-    numeric: tuple[str, ...]
-    categorical: tuple[str, ...] = ()
+    amounts: tuple[str, ...]
+    calendar: tuple[str, ...] = CALENDAR_FEATURES
+    categories: tuple[str, ...] = ()
     keys: tuple[str, ...] = ()
     date: str = "order_date"
     one_hot: bool = False
@@ -72,44 +79,48 @@ class ForecastSpec:
 
     def leak_free(self) -> "ForecastSpec":
         """The same model without the predicted day's own sales, which flatter its hold-out scores."""
-        numeric = tuple(name for name in self.numeric if name not in SAME_DAY_MEASURES)
-        return replace(self, name=f"{self.name}_leak_free", numeric=numeric)
+        amounts = tuple(name for name in self.amounts if name not in SAME_DAY_MEASURES)
+        return replace(self, name=f"{self.name}_leak_free", amounts=amounts)
+
+    def with_trees(self, trees: int) -> "ForecastSpec":
+        """The same model with another number of trees, for a quick trial."""
+        return replace(self, learner=replace(self.learner, trees=trees))
 
     def fully_grown(self) -> "ForecastSpec":
         """The same model with forests of full depth over one-hot categories, for short series only."""
         if not isinstance(self.learner, Forest):
             return self
-        forest = replace(self.learner, depth=FULL_DEPTH, predictors_per_split="all")
-        return replace(self, learner=forest, one_hot=True)
+        return replace(self, learner=replace(self.learner, depth=FULL_DEPTH), one_hot=True)
 
 
 DAILY_SALES = ForecastSpec(
     name="daily_sales",
     target="revenue",
     learner=Boosting(trees=250, depth=3, learning_rate=0.05),
-    numeric=("quantity", "orders", *CALENDAR_FEATURES, *DAILY_LAGS.names),
+    amounts=("quantity", "orders", *DAILY_LAGS.names),
 )
 WEEKLY_SALES = ForecastSpec(
     name="weekly_sales",
     target="revenue",
     learner=Forest(trees=300, depth=FULL_DEPTH, bins=128),
-    numeric=("quantity", "orders", *WEEKLY_CALENDAR, *WEEKLY_LAGS.names),
+    amounts=("quantity", "orders", *WEEKLY_LAGS.names),
+    calendar=WEEKLY_CALENDAR,
     date="week_ending",
 )
 STORE_REVENUE = ForecastSpec(
     name="store_revenue",
     target="revenue",
     learner=Forest(trees=400),
-    numeric=("quantity", "orders", *CALENDAR_FEATURES, *STORE.lags.names),
-    categorical=("store_id", "city", "state", "store_type"),
+    amounts=("quantity", "orders", *STORE.lags.names),
+    categories=("store_id", "city", "state", "store_type"),
     keys=("store_id",),
 )
 PRODUCT_DEMAND = ForecastSpec(
     name="product_demand",
     target="quantity",
     learner=Forest(trees=400),
-    numeric=("revenue", "orders", *CALENDAR_FEATURES, *PRODUCT.lags.names),
-    categorical=("product_id", "category"),
+    amounts=("revenue", "orders", *PRODUCT.lags.names),
+    categories=("product_id", "category"),
     keys=("product_id",),
 )
 

@@ -1,24 +1,31 @@
-"""Finding the rows of a large table that a small batch refers to."""
+"""Cutting a large table down to the rows that a batch refers to, before anything is shuffled."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The ids of a batch with at most this many rows are sent to every executor.
+BROADCAST_ROWS = 100_000
+
 
 class KeyFilter:
-    """The keys of a stored or materialised batch, as a filter for other tables.
+    """The values of an id column in a batch, as a filter for other tables with that column.
 
-    The keys' range reaches the Parquet scan, which skips row groups that lie outside it. The exact test
-    is a semi join, for which Spark broadcasts the keys if it finds them small enough.
+    Their range reaches the Parquet scan, which skips the row groups outside it. That saves most of the
+    reading wherever ids rise with time, and is merely useless where they do not. The batch is read more
+    than once, so it should be stored or materialised.
     """
 
-    def __init__(self, batch: DataFrame, keys: Sequence[str]):
-        self._keys = batch.select(*keys).distinct()
-        self.in_range: Column = F.lit(True)
-        ranges = batch.agg(*[F.array(F.min(key), F.max(key)) for key in keys]).first()
-        for key, (low, high) in zip(keys, ranges):
-            self.in_range &= F.col(key).between(low, high)
+    def __init__(self, batch: DataFrame, key: str):
+        low, high, rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
+        self._key = key
+        self._in_range = F.col(key).between(low, high)
+        self._is_small = rows <= BROADCAST_ROWS
+        self._ids = F.broadcast(batch.select(key)) if self._is_small else batch.select(key).distinct()
 
     def rows_of(self, table: DataFrame) -> DataFrame:
-        return table.where(self.in_range).join(self._keys, self._keys.columns, "left_semi")
+        """Exactly the rows that have one of the batch's ids."""
+        return table.where(self._in_range).join(self._ids, self._key, "left_semi").select(table.columns)
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        """At least those rows, ahead of a join or grouping: others stay in if finding them takes a shuffle."""
+        return self.rows_of(table) if self._is_small else table.where(self._in_range)

@@ -1,5 +1,6 @@
 """Feature preparation that is learned from some rows and applied to others."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -14,17 +15,29 @@ from tillroll.runtime import materialize
 BROADCAST_BYTES = 16 * 2**20
 _ROW_OVERHEAD_BYTES = 48
 
+# Band edges lie on a logarithmic grid with steps of one part in this many.
+_GRID = 1_000
+
 
 def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     """The exact median of each column that has values."""
     found = exact_quantiles(rows, [(name, 0.5) for name in columns])
-    return {name: median for name, median in zip(columns, found) if median is not None}
+    return {name: median for name, median in zip(columns, found, strict=True) if median is not None}
+
 
+def band_edges(rows: DataFrame, columns: Sequence[str], bands: int) -> dict[str, list[float]]:
+    """For each column that has values, edges that cut it into at most ``bands`` bands.
 
-def modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """The commonest value, as text, of each column that has values; the smallest one on ties."""
-    commonest = _level_counts(rows, columns).groupBy("feature").agg(F.min_by("level", _rarity()))
-    return {columns[feature]: level for feature, level in commonest.collect()}
+    Bands hold ever fewer rows towards the top, where the values of sales figures lie furthest apart.
+    Quantiles are taken on a grid, which keeps their counters few and, unlike a sketch, is repeatable.
+    """
+    fractions = F.lit([1 - (band / bands) ** 3 for band in range(1, bands)])
+    found = rows.agg(*[F.percentile(F.rint(F.asinh(name) * _GRID), fractions) for name in columns]).first()
+    return {
+        name: sorted({math.sinh((math.floor(step) + 0.5) / _GRID) for step in steps})
+        for name, steps in zip(columns, found, strict=True)
+        if steps
+    }
 
 
 @dataclass(frozen=True)
@@ -36,19 +49,22 @@ class Scaling:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Scaling":
-        moments = []
-        for name in columns:
+        def moments(name: str) -> Column:
             # Rounding can leave a constant column with a tiny deviation, so its range decides.
             varies = F.min(name) < F.max(name)
             mean = F.coalesce(F.when(varies, F.avg(name)), F.min(name), F.lit(0.0))
-            moments.append(F.array(mean, F.when(varies, F.stddev_pop(name)).otherwise(1.0)))
-        means, deviations = zip(*rows.agg(*moments).first())
-        return cls(dict(zip(columns, means)), dict(zip(columns, deviations)))
+            deviation = F.when(varies, F.stddev_pop(name)).otherwise(1.0)
+            return F.struct(mean.alias("mean"), deviation.alias("deviation")).alias(name)
 
-    def apply(self, rows: DataFrame) -> DataFrame:
-        """Add ``numbers``: the standardised columns as an array."""
-        scaled = [(F.col(name) - mean) / self.deviations[name] for name, mean in self.means.items()]
-        return rows.withColumn("numbers", F.array(scaled))
+        found = rows.agg(*map(moments, columns)).first()
+        return cls(
+            means={name: found[name].mean for name in columns},
+            deviations={name: found[name].deviation for name in columns},
+        )
+
+    def scaled(self) -> list[Column]:
+        """The standardised columns, under their own names. A constant one becomes 0."""
+        return [((F.col(name) - self.means[name]) / self.deviations[name]).alias(name) for name in self.means]
 
 
 @dataclass(frozen=True)

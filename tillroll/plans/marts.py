@@ -8,7 +8,7 @@ from tillroll.functions.money import from_cents, revenue
 from tillroll.functions.text import or_unknown
 from tillroll.operators.ordering import latest_per_key, top
 from tillroll.operators.timeseries import as_of_join
-from tillroll.plans.sales import dated, sum_orders, sum_sales, unique_lines
+from tillroll.plans.sales import dated, line_sales, sum_orders, sum_sales
 
 TOP_PRODUCTS = 10
 
@@ -20,7 +20,7 @@ def store_month_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    totals = sum_sales(unique_lines(lines), "product_id").join(products, "product_id")
+    totals = sum_sales(line_sales(lines, "product_id"), "product_id").join(products, "product_id")
     leaders = top(totals, count, F.desc("cents"), "product_id")
     return leaders.select("rank_no", "product_id", "product_name", "category", revenue(), "quantity")
 

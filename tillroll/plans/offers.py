@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import growth_pct, total
 from tillroll.functions.money import from_cents
 from tillroll.operators.timeseries import last_date
-from tillroll.plans.sales import dated, sum_sales, unique_lines, with_order
+from tillroll.plans.sales import dated_line_sales, sum_sales
 from tillroll.plans.stores import LOW, StoreRanking
 from tillroll.runtime import materialize
 
@@ -82,7 +82,7 @@ def daily_uplift(
 
 
 def _store_category_days(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
-    sold = with_order(unique_lines(lines), dated(orders), "store_id", "order_date")
+    sold = dated_line_sales(lines, orders, "store_id")
     categorised = sold.join(products.select("product_id", "category"), "product_id", "left")
     return materialize(sum_sales(categorised, "store_id", "category", "order_date"))
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents, to_cents
-from tillroll.plans.sales import with_order
+from tillroll.plans.sales import distinct_orders
 from tillroll.runtime import stacked
 from tillroll.sources.schemas import key_of
 
@@ -147,8 +147,9 @@ def with_verdict(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
         .when(F.col("has_product").isNull(), "unknown_product")
         .otherwise(F.coalesce(measure_problem(), F.lit(OK)))
     )
+    placed = distinct_orders(orders, "order_date").withColumn("has_order", F.lit(True))
     return (
-        with_order(lines, orders.withColumn("has_order", F.lit(True)), "order_date", "has_order", how="left")
+        lines.join(placed, "order_id", "left")
         .join(products.select("product_id", F.lit(True).alias("has_product")), "product_id", "left")
         .select(*lines.columns, verdict.alias("verdict"))
     )

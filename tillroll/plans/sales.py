@@ -1,7 +1,8 @@
 """Order lines joined to their orders, at the three grains that all other plans start from.
 
-Rows that were sent twice are exact copies, so keeping any one per key is enough. That is an aggregate,
-and copies collapse before they are shuffled. Revenue travels as ``cents`` until a result is presented.
+Rows that were sent twice are exact copies, so the distinct values of the columns that a plan needs are
+enough. That is an aggregate, and copies collapse before they are shuffled. Revenue travels as ``cents``
+until a result is presented.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -10,39 +11,56 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
 
+LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_channel")
 
-SALES_FACT_COLUMNS = (
-    "order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_total",
-    *ORDER_COLUMNS,
-    "product_name", "category", "unit_price_product",
-    "store_name", "city", "state", "store_type", "opened_date",
-    "first_name", "last_name", "email", "city_customer", "state_customer", "signup_date", "membership_type",
-    "revenue",
-)
 
+def unique_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each order line once, with its id and the given columns."""
+    return lines.select("order_item_id", *columns).distinct()
 
-def unique_lines(lines: DataFrame) -> DataFrame:
-    """Each order line once, with its revenue in ``cents``."""
-    return lines.withColumn("cents", line_cents()).dropDuplicates(["order_item_id"])
+
+def line_sales(lines: DataFrame, *keys: str) -> DataFrame:
+    """Each order line once, with the given keys, its ``cents`` and its ``quantity``."""
+    return unique_lines(lines, *keys, line_cents().alias("cents"), "quantity")
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:
+    """Each order once, partitioned by ``order_id``, so that a join on it needs no further shuffle."""
     return orders.select("order_id", *ORDER_COLUMNS).dropDuplicates(["order_id"])
 
 
+def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each order once, with the given columns, for a join with single lines.
+
+    Unlike ``unique_orders`` this is shuffled again for the join, on purpose. Only with a plain shuffle on
+    both sides does adaptive execution split an order that has a great many lines.
+    """
+    return orders.select("order_id", *columns).distinct()
+
+
 def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("order_date").isNotNull())
 
 
+def known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
+    """The rows whose key is in a dimension."""
+    return rows.join(dimension, key, "left_semi")
+
+
+def sales_sums() -> list[Column]:
+    """The aggregates for ``cents`` and ``quantity``, which are 0 where every value is missing."""
+    return [total("cents").alias("cents"), total("quantity").alias("quantity")]
+
+
 def sum_sales(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``cents`` and ``quantity`` per group."""
-    return rows.groupBy(*keys).agg(*_sums())
+    return rows.groupBy(*keys).agg(*sales_sums())
 
 
 def sum_orders(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """``cents``, ``quantity`` and ``orders`` per group, from rows that name an order once per group."""
-    return rows.groupBy(*keys).agg(*_sums(), F.count("*").alias("orders"))
+    return rows.groupBy(*keys).agg(*sales_sums(), F.count("*").alias("orders"))
 
 
 def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -51,26 +69,19 @@ def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Lines are summed before the join. An enormous order is then a single row, both sides arrive already
     partitioned by order, and counting distinct orders later is just counting rows.
     """
-    return sum_sales(unique_lines(lines), "order_id").join(unique_orders(orders), "order_id")
+    return sum_sales(line_sales(lines, "order_id"), "order_id").join(unique_orders(orders), "order_id")
 
 
 def order_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order and product, so no order has more rows than the menu has items."""
-    return sum_sales(unique_lines(lines), "order_id", "product_id").join(unique_orders(orders), "order_id")
-
-
-def with_order(lines: DataFrame, orders: DataFrame, *columns: str, how: str = "inner") -> DataFrame:
-    """Add some columns of its order to each line.
-
-    Orders are made distinct over all those columns, not by key, on purpose. The join then has a plain
-    shuffle on both sides, the only shape in which adaptive execution splits an order with very many lines.
-    """
-    return lines.join(orders.select("order_id", *columns).distinct(), "order_id", how)
+    keys = ("order_id", "product_id")
+    return sum_sales(line_sales(lines, *keys), *keys).join(unique_orders(orders), "order_id")
 
 
-def known(rows: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """The rows whose key is in a dimension."""
-    return rows.join(dimension, key, "left_semi")
+def dated_line_sales(lines: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
+    """One row per line of a dated order, for totals that need no count of orders."""
+    sold = line_sales(lines, "order_id", "product_id")
+    return sold.join(distinct_orders(dated(orders), "order_date", *order_columns), "order_id")
 
 
 def sales_fact(
@@ -78,30 +89,26 @@ def sales_fact(
 ) -> DataFrame:
     """Every order line with its order, product, store and customer; what cannot be found is null.
 
-    ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. Customers join to
-    orders, which are fewer than lines. Adaptive execution splits guests and any hot customer or order.
+    ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. Texts are joined last,
+    so that only narrow lines are shuffled. Adaptive execution splits guests and any hot customer or order.
     """
-    accounts = customers.withColumnsRenamed({"city": "city_customer", "state": "state_customer"})
-    return (
-        unique_lines(lines)
-        .join(unique_orders(orders).join(accounts, "customer_id", "left"), "order_id", "left")
-        .join(products.withColumnRenamed("unit_price", "unit_price_product"), "product_id", "left")
-        .join(stores, "store_id", "left")
-        .withColumn("revenue", from_cents(line_cents()))
-        .select(*SALES_FACT_COLUMNS)
-    )
+    descriptions = {
+        "product_id": products.withColumnRenamed("unit_price", "unit_price_product"),
+        "store_id": stores,
+        "customer_id": customers.withColumnsRenamed({"city": "city_customer", "state": "state_customer"}),
+    }
+    fact = unique_lines(lines, *LINE_COLUMNS, "line_total")
+    for key, table in {"order_id": distinct_orders(orders, *ORDER_COLUMNS), **descriptions}.items():
+        fact = fact.join(table, key, "left").select(*fact.columns, *table.drop(key).columns)
+    return fact.withColumn("revenue", from_cents(line_cents()))
 
 
 def order_totals(sales: DataFrame) -> DataFrame:
     """The dated orders of identified customers, from ``order_sales``."""
-    return sales.dropna(subset=["customer_id", "order_date"]).select(
+    return dated(sales).where(F.col("customer_id").isNotNull()).select(
         "order_id",
         "customer_id",
         "order_date",
         from_cents(F.col("cents")).alias("order_revenue"),
         F.col("quantity").alias("order_quantity"),
     )
-
-
-def _sums() -> list[Column]:
-    return [total("cents").alias("cents"), total("quantity").alias("quantity")]

@@ -10,13 +10,12 @@ from tillroll.functions.money import revenue, to_cents
 from tillroll.operators.timeseries import Lags, fill_gaps, last_date, latest_rows, upcoming_lags, with_lags
 from tillroll.plans.sales import (
     dated,
+    dated_line_sales,
     known,
     order_product_sales,
     order_sales,
     sum_orders,
     sum_sales,
-    unique_lines,
-    with_order,
 )
 from tillroll.runtime import materialize
 
@@ -62,8 +61,9 @@ class Panel:
     @classmethod
     def of(cls, entity: Entity, sales: DataFrame, dimension: DataFrame) -> "Panel":
         """Build from sales with one row per order and member."""
-        totals = sum_orders(dated(sales), "order_date", entity.key).withColumn("revenue", revenue())
-        return cls(entity, totals.select("order_date", entity.key, *entity.measures), entity.described(dimension))
+        grain = ("order_date", entity.key)
+        totals = sum_orders(dated(sales), *grain).withColumn("revenue", revenue())
+        return cls(entity, totals.select(*grain, *entity.measures), entity.described(dimension))
 
     def materialized(self) -> "Panel":
         """The same panel computed once, for uses that read it again, such as ``tomorrow``."""
@@ -86,12 +86,13 @@ class Panel:
 
     def carried_forward(self) -> DataFrame:
         """Each member's latest row of ``features`` redated to tomorrow; only the calendar features move."""
-        latest = latest_rows(self.features(), [self.entity.key])
-        redated = latest.withColumns({"last_sale_date": F.col("order_date"), "order_date": self.tomorrow()})
-        entity = self.entity
-        return redated.select(
-            entity.key, "order_date", "last_sale_date", *entity.attributes, *entity.measures, *entity.lags.names
-        ).withColumns(calendar_features("order_date"))
+        key, values = self.entity.key, (*self.entity.measures, *self.entity.lags.names)
+        return (
+            latest_rows(self.features(), [key])
+            .withColumns({"last_sale_date": F.col("order_date"), "order_date": self.tomorrow()})
+            .select(key, "order_date", "last_sale_date", *self.entity.attributes, *values)
+            .withColumns(calendar_features("order_date"))
+        )
 
     def advanced(self) -> DataFrame:
         """Each member's row for tomorrow as known today: lags include the latest day, and no measures."""
@@ -143,7 +144,7 @@ def trajectory(days: DataFrame, length: int = TRAJECTORY_DAYS) -> DataFrame:
 
 def pair_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Units per store, product and observed day, materialised. Unknown ids are still included."""
-    sold = with_order(unique_lines(lines), dated(orders), "store_id", "order_date")
+    sold = dated_line_sales(lines, orders, "store_id")
     return materialize(sum_sales(sold, *PAIR, "order_date").drop("cents"))
 
 

@@ -38,7 +38,7 @@ def write_report(frame: DataFrame, folder: str, name: str, *order: Column | str)
 
     A small report comes out as one file. A large one has several, whose names follow the sort order.
     """
-    report = materialize(frame).orderBy(*order)
+    report = materialize(frame.orderBy(*order))
     write_csv(report, folder, name)
     return report
 

@@ -4,6 +4,7 @@ from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillroll.operators.lookup import KeyFilter
 from tillroll.sources.schemas import SCHEMAS, key_of
@@ -41,22 +42,29 @@ class StreamJob(ABC):
         return writer.foreachBatch(self.process).trigger(**trigger).start()
 
 
-class Ledger(AppendTable):
-    """Every distinct row of a source table that a stream has brought, under the batch that first did."""
+def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Each row of a batch once, unless its key has been seen. Copies collapse before the shuffle."""
+    return rows.distinct().join(seen, key, "left_anti")
 
-    def __init__(self, spark: SparkSession, folder: str, table: str):
-        super().__init__(spark, folder, f"seen_{table}", SCHEMAS[table])
-        self.key = key_of(table)
 
-    def admit(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Store and return the rows of a batch that were not seen before.
+class Ledger(AppendTable):
+    """Some columns of every distinct line or order that a stream has brought, under its first batch.
 
-        They are stored in key order, so that later lookups can skip most of the ledger.
-        """
-        repeats = self.earlier(batch, KeyFilter(rows, [self.key]))
-        new = rows.dropDuplicates([self.key]).join(repeats, self.key, "left_anti")
-        return self.append(batch, new.sortWithinPartitions(self.key))
+    Rows are looked up by order, which all copies of a row share. ``orders`` below is always a filter made
+    from the order ids of the batch in hand.
+    """
 
-    def earlier(self, batch: int, only: KeyFilter) -> DataFrame:
-        """The rows with certain keys that came before a batch."""
-        return only.rows_of(self.read(before=batch))
+    def __init__(self, spark: SparkSession, folder: str, table: str, columns: tuple[str, ...]):
+        self.key = key_of(table)
+        schema = StructType([SCHEMAS[table][name] for name in (self.key, *columns)])
+        super().__init__(spark, folder, f"seen_{table}", schema)
+
+    def admit(self, batch: int, rows: DataFrame, orders: KeyFilter) -> DataFrame:
+        """Store and return the rows of a batch that were not seen before."""
+        new = unseen(rows.select(self.schema.names), self.earlier(batch, orders), self.key)
+        # Sorted files let later lookups skip most of their pages.
+        return self.append(batch, new.sortWithinPartitions("order_id"))
+
+    def earlier(self, batch: int, orders: KeyFilter) -> DataFrame:
+        """Rows from before a batch, among them all that belong to its orders."""
+        return orders.narrow(self.read(before=batch))

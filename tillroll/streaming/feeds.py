@@ -44,13 +44,11 @@ def replay(source: Delivery, table: str, folder: str) -> DataFrame:
 
 
 def interleave(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Both streams as one, so that one query advances them together. Each row is a line or an order."""
-    return lines.select(F.struct("*").alias("line")).unionByName(
-        orders.select(F.struct("*").alias("order")), allowMissingColumns=True
-    )
+    """Both streams as one, so that one query advances them together. Only lines have an item id."""
+    return lines.unionByName(orders, allowMissingColumns=True)
 
 
 def separate(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines and the orders in a batch of an interleaved stream."""
-    lines, orders = (batch.where(F.col(kind).isNotNull()).select(f"{kind}.*") for kind in ("line", "order"))
-    return lines, orders
+    is_line = F.col("order_item_id").isNotNull()
+    return batch.where(is_line), batch.where(~is_line)

@@ -3,11 +3,16 @@
 They take the two streams as one, made by ``feeds.interleave``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
+from tillroll.plans.sales import LINE_COLUMNS, ORDER_COLUMNS
+from tillroll.runtime import side_by_side
+from tillroll.sources.schemas import ARRIVAL_TIME
 from tillroll.streaming.base import Ledger, StreamJob
 from tillroll.streaming.feeds import separate
 from tillroll.warehouse.tables import AppendTable, UpsertTable
@@ -17,26 +22,34 @@ ORDER_MISSING, OUT_OF_TIME = "order_missing", "out_of_time"
 
 
 class _Matching(StreamJob):
+    line_columns: tuple[str, ...]
+    order_columns: tuple[str, ...]
+
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self.lines = Ledger(spark, self.folder, "order_items")
-        self.orders = Ledger(spark, self.folder, "store_orders")
+        self.lines = Ledger(spark, self.folder, "order_items", self.line_columns)
+        self.orders = Ledger(spark, self.folder, "store_orders", self.order_columns)
 
     def _affected_lines(self, rows: DataFrame, batch: int) -> DataFrame:
-        """The batch's new lines, and the lines that ``waited`` for one of its new orders.
+        """The lines that are ``new`` in a batch, and those that waited for one of its new orders.
 
         Each has its order's columns, with ``order_recorded_at``, and ``has_order`` once that has arrived.
         A line has its order in exactly one batch.
         """
-        lines, orders = separate(rows)
-        new_lines, new_orders = self.lines.admit(batch, lines), self.orders.admit(batch, orders)
-        waited = self.lines.earlier(batch, KeyFilter(new_orders, ["order_id"]))
-        arrived = new_orders.unionByName(self.orders.earlier(batch, KeyFilter(new_lines, ["order_id"])))
-        arrived = arrived.withColumnRenamed("recorded_at", "order_recorded_at")
+        touched = KeyFilter(rows, "order_id")
+
+        def known_rows(ledger: Ledger, arrivals: DataFrame) -> DataFrame:
+            new = ledger.admit(batch, arrivals, touched).withColumn("new", F.lit(True))
+            return new.unionByName(ledger.earlier(batch, touched).withColumn("new", F.lit(False)))
+
+        sides = zip((self.lines, self.orders), separate(rows), strict=True)
+        steps = {ledger: partial(known_rows, ledger, arrivals) for ledger, arrivals in sides}
+        lines, orders = side_by_side(self.spark, steps).values()
+        orders = orders.withColumnsRenamed({"new": "order_new", ARRIVAL_TIME: "order_recorded_at"})
         return (
-            new_lines.withColumn("waited", F.lit(False))
-            .unionByName(waited.withColumn("waited", F.lit(True)))
-            .join(arrived.withColumn("has_order", F.lit(True)), "order_id", "left")
+            lines.join(orders, "order_id", "left")
+            .where(F.col("new") | F.col("order_new"))
+            .withColumn("has_order", F.col("order_new").isNotNull())
         )
 
 
@@ -44,6 +57,8 @@ class SalesFact(_Matching):
     """One row per order line whose order has arrived."""
 
     name = "sales_fact"
+    line_columns = LINE_COLUMNS
+    order_columns = ORDER_COLUMNS
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -69,6 +84,8 @@ class UnmatchedLines(_Matching):
     """
 
     name = "unmatched_lines"
+    line_columns = ("order_id", ARRIVAL_TIME)
+    order_columns = (ARRIVAL_TIME,)
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
@@ -76,11 +93,11 @@ class UnmatchedLines(_Matching):
         self.alerts = UpsertTable(spark, self.folder, "alerts", schema, ["order_item_id"])
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        span = F.make_dt_interval(mins=F.lit(MATCH_MINUTES))
-        in_time = F.col("order_recorded_at").between(F.col("recorded_at") - span, F.col("recorded_at") + span)
-        reason = F.when(F.col("has_order").isNull(), ORDER_MISSING).when(~in_time, OUT_OF_TIME)
+        recorded, span = F.col(ARRIVAL_TIME), F.make_dt_interval(mins=F.lit(MATCH_MINUTES))
+        in_time = F.col("order_recorded_at").between(recorded - span, recorded + span)
+        reason = F.when(~F.col("has_order"), ORDER_MISSING).when(~in_time, OUT_OF_TIME)
         judged = self._affected_lines(rows, batch).withColumn("reason", reason)
-        self.alerts.upsert(batch, judged.where(F.col("reason").isNotNull() | F.col("waited")))
+        self.alerts.upsert(batch, judged.where(F.col("reason").isNotNull() | ~F.col("new")))
 
     def read(self) -> DataFrame:
         return self.alerts.read().where(F.col("reason").isNotNull())

@@ -1,6 +1,8 @@
 """Running sales totals from the stream of order lines. Orders, stores and products are static."""
 
-from pyspark.sql import DataFrame, SparkSession
+from abc import abstractmethod
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_cents, revenue
@@ -8,7 +10,15 @@ from tillroll.operators.lookup import KeyFilter
 from tillroll.operators.timeseries import upcoming_lags
 from tillroll.plans.customers import purchase_measures
 from tillroll.plans.menu import PERIOD_DAYS, category_totals
-from tillroll.plans.sales import dated, known, sum_sales, unique_orders, with_order
+from tillroll.plans.sales import (
+    LINE_COLUMNS,
+    dated,
+    distinct_orders,
+    known,
+    sales_sums,
+    sum_sales,
+    unique_orders,
+)
 from tillroll.plans.series import STORE
 from tillroll.runtime import materialize
 from tillroll.streaming.base import Ledger, StreamJob
@@ -26,36 +36,41 @@ class _RunningTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         super().__init__(spark, folder)
         self.orders = dated(orders)
-        self.lines = Ledger(spark, self.folder, "order_items")
+        self.lines = Ledger(spark, self.folder, "order_items", LINE_COLUMNS)
         self.totals = UpsertTable(spark, self.folder, "totals", self.schema, self.keys)
 
-    def _new_lines(self, rows: DataFrame, batch: int) -> tuple[DataFrame, KeyFilter]:
-        """The batch's lines that count, and a filter for the orders they belong to."""
-        lines = self.lines.admit(batch, rows).withColumn("cents", line_cents())
-        return lines, KeyFilter(lines, ["order_id"])
+    def process(self, rows: DataFrame, batch: int) -> None:
+        touched = KeyFilter(rows, "order_id")
+        self._count(self.lines.admit(batch, rows, touched).withColumn("cents", line_cents()), touched, batch)
+
+    @abstractmethod
+    def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
+        """Bring the tables up to date with new lines, whose orders are among the ``touched`` ones."""
 
-    def _order_gains(self, rows: DataFrame, batch: int) -> DataFrame:
-        """What the batch adds to each order. ``orders`` is 1 only in the batch of its first line."""
-        lines, touched = self._new_lines(rows, batch)
-        counted = self.lines.earlier(batch, touched).select("order_id", F.lit(0).alias("orders")).distinct()
+    def _order_gains(self, lines: DataFrame, touched: KeyFilter, batch: int) -> DataFrame:
+        """What new lines add to each order. ``is_first`` holds only in the batch of its first line."""
+        earlier = self.lines.earlier(batch, touched).select("order_id", F.lit(False).alias("new"))
         return (
-            sum_sales(lines, "order_id")
-            .join(unique_orders(touched.rows_of(self.orders)), "order_id")
-            .join(counted, "order_id", "left")
-            .fillna(1, "orders")
+            lines.withColumn("new", F.lit(True))
+            .unionByName(earlier, allowMissingColumns=True)
+            .groupBy("order_id")
+            .agg(*sales_sums(), F.bool_or("new").alias("has_gained"), F.bool_and("new").alias("is_first"))
+            .where("has_gained")
+            .join(unique_orders(touched.narrow(self.orders)), "order_id")
         )
 
-    def _add(self, gains: DataFrame, batch: int) -> DataFrame:
-        """Add rows to the totals of their keys: numbers are summed and the latest date is kept."""
-        combined = [
-            (F.max if field.dataType.typeName() == "date" else F.sum)(field.name).alias(field.name)
-            for field in self.totals.schema
-            if field.name not in self.keys
-        ]
-        gained = materialize(gains.groupBy(*self.keys).agg(*combined))
-        stored = self.totals.read(before=batch, only=KeyFilter(gained, self.keys))
-        self.totals.upsert(batch, stored.unionByName(gained).groupBy(*self.keys).agg(*combined))
-        return gained
+    def _add(self, gains: DataFrame, batch: int, near: KeyFilter | None = None) -> None:
+        """Add one row per key to the stored totals: numbers are summed and the later date is kept."""
+
+        def combined(name: str, data_type: str) -> Column:
+            before = F.col("before")[name]
+            return F.greatest(name, before) if data_type == "date" else F.col(name) + F.zeroifnull(before)
+
+        keys = self.totals.keys
+        stored = self.totals.read(before=batch, near=near)
+        values = {name: combined(name, data_type) for name, data_type in stored.drop(*keys).dtypes}
+        matched = gains.join(stored.select(*keys, F.struct(*values).alias("before")), keys, "left")
+        self.totals.upsert(batch, matched.withColumns(values))
 
 
 class DailySales(_RunningTotals):
@@ -65,12 +80,13 @@ class DailySales(_RunningTotals):
     keys = ("order_date",)
     schema = f"order_date date, {_SALES}, orders bigint"
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        self._add(self._order_gains(rows, batch), batch)
-
     def read(self) -> DataFrame:
         return self.totals.read().select("order_date", revenue(), "quantity", "orders")
 
+    def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
+        by_day = self._order_gains(lines, touched, batch).groupBy("order_date")
+        self._add(by_day.agg(*sales_sums(), F.count_if("is_first").alias("orders")), batch)
+
 
 class CustomerPurchases(_RunningTotals):
     """Each identified customer's frequency, spending and latest order date."""
@@ -79,14 +95,23 @@ class CustomerPurchases(_RunningTotals):
     keys = ("customer_id",)
     schema = f"customer_id bigint, {_SALES}, orders bigint, last_order_date date"
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        identified = self._order_gains(rows, batch).where(F.col("customer_id").isNotNull())
-        self._add(identified.withColumnRenamed("order_date", "last_order_date"), batch)
-
     def read(self) -> DataFrame:
         measures = [value.alias(name) for name, value in purchase_measures().items()]
         return self.totals.read().select("customer_id", *measures, "last_order_date")
 
+    def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
+        gains = materialize(
+            self._order_gains(lines, touched, batch)
+            .where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(
+                *sales_sums(),
+                F.count_if("is_first").alias("orders"),
+                F.max("order_date").alias("last_order_date"),
+            )
+        )
+        self._add(gains, batch, near=KeyFilter(gains, "customer_id"))
+
 
 class CategoryWindows(_RunningTotals):
     """Each category's sales in the 30 days that end on every calendar day.
@@ -102,22 +127,22 @@ class CategoryWindows(_RunningTotals):
         super().__init__(spark, folder, orders)
         self.products = products
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        lines, touched = self._new_lines(rows, batch)
-        days = category_totals(with_order(lines, touched.rows_of(self.orders), "order_date"), self.products)
-        window_ends = F.sequence("order_date", F.date_add("order_date", PERIOD_DAYS - 1))
-        self._add(days.dropna(subset="category").withColumn("window_end", F.explode(window_ends)), batch)
-
     def read(self) -> DataFrame:
         return self.totals.read().select(*self.keys, "quantity", revenue())
 
+    def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
+        sold = lines.join(distinct_orders(touched.narrow(self.orders), "order_date"), "order_id")
+        days = category_totals(sold, self.products).where(F.col("category").isNotNull())
+        window_end = F.explode(F.sequence("order_date", F.date_add("order_date", PERIOD_DAYS - 1)))
+        self._add(sum_sales(days.withColumn("window_end", window_end), *self.keys), batch)
+
 
 class StoreFeatures(_RunningTotals):
-    """Each store's revenue lags for its next day, recomputed from its daily totals when any of them changes."""
+    """Each store's revenue lags for its next day, recomputed from its daily totals when one changes."""
 
     name = "store_features"
     keys = ("store_id", "order_date")
-    schema = "store_id bigint, order_date date, cents bigint"
+    schema = f"store_id bigint, order_date date, {_SALES}"
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, stores: DataFrame):
         super().__init__(spark, folder, orders)
@@ -126,12 +151,12 @@ class StoreFeatures(_RunningTotals):
         schema = f"store_id bigint, last_sale_date date, {lags}"
         self.features = UpsertTable(spark, self.folder, "features", schema, ["store_id"])
 
-    def process(self, rows: DataFrame, batch: int) -> None:
-        lines, touched = self._new_lines(rows, batch)
-        sold = with_order(lines, touched.rows_of(self.orders), *self.keys)
-        changed = self._add(known(sold, self.stores, "store_id"), batch)
-        days = self.totals.read(only=KeyFilter(changed, ["store_id"])).withColumn("revenue", revenue())
-        self.features.upsert(batch, upcoming_lags(days, STORE.lags, ["store_id"]))
-
     def read(self) -> DataFrame:
         return self.features.read()
+
+    def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
+        sold = sum_sales(lines, "order_id").join(unique_orders(touched.narrow(self.orders)), "order_id")
+        self._add(known(sum_sales(sold, *self.keys), self.stores, "store_id"), batch)
+        changed_stores = self.totals.read_batches([batch]).select("store_id").distinct()
+        days = known(self.totals.read(), changed_stores, "store_id").withColumn("revenue", revenue())
+        self.features.upsert(batch, upcoming_lags(days, STORE.lags, ["store_id"]))

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.lookup import KeyFilter
 from tillroll.plans.quality import OK, with_verdict
 from tillroll.runtime import cached
-from tillroll.streaming.base import Ledger, StreamJob
+from tillroll.sources.schemas import SCHEMAS
+from tillroll.streaming.base import StreamJob, unseen
 from tillroll.warehouse.tables import AppendTable
 
 
@@ -18,17 +19,16 @@ class LineValidation(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, products: DataFrame):
         super().__init__(spark, folder)
         self.orders, self.products = orders, products
-        self.lines = Ledger(spark, self.folder, "order_items")
-        schema = f"{self.lines.schema.toDDL()}, verdict string"
+        schema = f"{SCHEMAS['order_items'].toDDL()}, verdict string"
         self.accepted = AppendTable(spark, self.folder, "accepted", schema)
         self.quarantine = AppendTable(spark, self.folder, "quarantine", schema)
 
     def process(self, rows: DataFrame, batch: int) -> None:
-        lines = self.lines.admit(batch, rows)
-        orders = KeyFilter(lines, ["order_id"]).rows_of(self.orders)
-        with cached(with_verdict(lines, orders, self.products)) as judged:
+        touched = KeyFilter(rows, "order_id")
+        lines = unseen(rows, touched.narrow(self.read(before=batch)), "order_item_id")
+        with cached(with_verdict(lines, touched.narrow(self.orders), self.products)) as judged:
             self.accepted.append(batch, judged.where(F.col("verdict") == OK))
             self.quarantine.append(batch, judged.where(F.col("verdict") != OK))
 
-    def read(self) -> DataFrame:
-        return self.accepted.read().union(self.quarantine.read())
+    def read(self, before: int | None = None) -> DataFrame:
+        return self.accepted.read(before).union(self.quarantine.read(before))

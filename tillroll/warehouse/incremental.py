@@ -1,23 +1,24 @@
 """Loading the sales fact one quarter of arrivals at a time."""
 
 from datetime import date
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, month_start
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
-from tillroll.plans.sales import unique_lines, with_order
-from tillroll.runtime import output_folder
+from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, unique_lines
+from tillroll.runtime import output_folder, side_by_side
 from tillroll.sources.schemas import ARRIVAL_TIME
 from tillroll.sources.sinks import write_table
 from tillroll.warehouse.tables import AppendTable
 
 LOADED, WAITING, UNDATED = "loaded", "waiting", "undated"
 
-_LINE_COLUMNS = ["order_item_id", "order_id", "product_id", "quantity", "unit_price"]
+_LINE = ["order_item_id", *LINE_COLUMNS]
 _SCHEMA = """
     order_item_id bigint, order_id bigint, product_id bigint, quantity int, unit_price double,
     customer_id bigint, store_id bigint, order_date date, batch_start date, status string
@@ -32,43 +33,30 @@ class IncrementalFact:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
         self.table = AppendTable(spark, folder, "fact_sales_by_arrival", _SCHEMA)
 
-    def catch_up(self, lines: DataFrame, orders: DataFrame) -> None:
+    def catch_up(self, lines: DataFrame, orders: DataFrame, today: date | None = None) -> None:
         """Load, oldest first, each quarter of ``recorded_at`` after the last finished one.
 
-        A finished quarter is never read again, so pass only quarters that are complete.
+        A finished quarter is never read again. While rows are still arriving, pass ``today``: its quarter
+        is then left for a later run.
         """
-        spark = self.table.spark
+        lines, orders = self._staged(lines, orders)
         batch_start = F.col("batch_start")
-        lines, orders = (rows.withColumn("batch_start", F.trunc(ARRIVAL_TIME, "quarter")) for rows in (lines, orders))
-        is_pending = date_key(batch_start) >= self.table.next_batch()
-        # One pass sorts the arrivals into folders, so that each batch reads only its own.
-        staging = output_folder(spark)
-        new_lines = write_table(lines.where(is_pending), staging, "lines", ("batch_start",))
-        new_orders = write_table(orders.where(is_pending), staging, "orders", ("batch_start",))
-        quarters = new_lines.select(batch_start).union(new_orders.select(batch_start)).distinct()
-        for (start,) in sorted(quarters.collect()):
-            arrived = batch_start == start
-            self.load(start, new_lines.where(arrived), new_orders.where(arrived), orders.where(batch_start < start))
-
-    def load(self, start: date, lines: DataFrame, orders: DataFrame, earlier_orders: DataFrame) -> None:
-        """Load one batch of lines and orders. Only its new lines can belong to an earlier order."""
-        batch = int(start.strftime("%Y%m%d"))
-        candidates = unique_lines(lines).select(_LINE_COLUMNS).union(self.waiting(before=batch))
-        within_reach = earlier_orders.where(KeyFilter(lines, ["order_id"]).in_range)
-        outcome = F.when(F.col("order_date").isNull(), UNDATED).otherwise(LOADED)
-        arrived = orders.unionByName(within_reach).withColumn("status", outcome)
-        placed = with_order(candidates, arrived, "customer_id", "store_id", "order_date", "status", how="left")
-        rows = placed.fillna(WAITING, "status").withColumn("batch_start", F.lit(start))
-        self.table.append(batch, rows, partition_by=["status"])
+        for start, lowest_order, highest_order in self._pending_quarters(lines, orders, today):
+            # Waiting lines have been tried against all earlier orders, so only new lines can need one.
+            within_reach = (batch_start < start) & F.col("order_id").between(lowest_order, highest_order)
+            arrived = orders.where(batch_start == start).union(orders.where(within_reach))
+            self._load(start, lines.where(batch_start == start), arrived)
 
-    def waiting(self, before: int | None = None) -> DataFrame:
+    def waiting(self) -> DataFrame:
         """The lines whose order has not arrived."""
-        latest = self.table.read_batches(self.table.batches(before)[-1:])
-        return latest.where(F.col("status") == WAITING).select(_LINE_COLUMNS)
+        latest = self.table.read_batches(self.table.batches()[-1:])
+        return latest.where(F.col("status") == WAITING).select(_LINE)
 
     def read(self) -> DataFrame:
+        """The lines that have entered the fact, each with the ``batch_start`` of its quarter."""
         return self.table.read().where(F.col("status") == LOADED).drop("status")
 
     def monthly_totals(self) -> DataFrame:
@@ -78,3 +66,39 @@ class IncrementalFact:
             .groupBy("batch_start", month_start("order_date").alias("order_month"))
             .agg(F.count("*").alias("lines"), from_cents(total(line_cents())).alias("revenue"))
         )
+
+    def _staged(self, lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows that are still needed, without copies and sorted into a folder per quarter."""
+        quarter = F.trunc(ARRIVAL_TIME, "quarter").alias("batch_start")
+        is_pending = date_key(quarter) >= self.table.next_batch()
+        new_lines, needed_orders = lines.where(is_pending), orders.where(is_pending)
+        if self.table.batches():
+            earlier_orders = KeyFilter(new_lines, "order_id").narrow(orders.where(~is_pending))
+            needed_orders = needed_orders.union(earlier_orders)
+        tables = {
+            "lines": unique_lines(new_lines, *LINE_COLUMNS, quarter),
+            "orders": distinct_orders(needed_orders, "customer_id", "store_id", "order_date", quarter),
+        }
+        write = partial(write_table, folder=output_folder(self.spark), partition_by=("batch_start",))
+        steps = {name: partial(write, rows, name=name) for name, rows in tables.items()}
+        staged = side_by_side(self.spark, steps)
+        return staged["lines"], staged["orders"]
+
+    def _pending_quarters(self, lines: DataFrame, orders: DataFrame, today: date | None) -> list[Row]:
+        """Each quarter to load, oldest first, with the lowest and highest order id among its lines."""
+        arrivals = lines.unionByName(orders.select("batch_start"), allowMissingColumns=True)
+        pending = arrivals.where(date_key("batch_start") >= self.table.next_batch())
+        if today:
+            pending = pending.where(F.col("batch_start") < F.trunc(F.lit(today), "quarter"))
+        return sorted(pending.groupBy("batch_start").agg(F.min("order_id"), F.max("order_id")).collect())
+
+    def _load(self, start: date, lines: DataFrame, orders: DataFrame) -> None:
+        outcome = F.when(F.col("order_date").isNull(), UNDATED).otherwise(LOADED)
+        placed = (
+            lines.select(_LINE)
+            .union(self.waiting())
+            .join(orders.withColumn("status", outcome), "order_id", "left")
+            .fillna(WAITING, "status")
+            .withColumn("batch_start", F.lit(start))
+        )
+        self.table.append(int(start.strftime("%Y%m%d")), placed, partition_by=["status"])

@@ -25,14 +25,17 @@ class StoreMonthMart:
     its own. It never adds up a whole cell again: a few scattered corrections can touch nearly all cells.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, lines: DataFrame, orders: DataFrame, stores: DataFrame):
+    def __init__(
+        self, spark: SparkSession, folder: str, lines: DataFrame, orders: DataFrame, stores: DataFrame
+    ):
         self.cells = UpsertTable(spark, folder, "store_month_cells", _SCHEMA, _CELL)
         self.applied = AppendTable(spark, folder, "store_month_corrections", SCHEMAS["order_item_updates"])
         self.lines, self.orders, self.stores = lines, dated(orders), stores
 
     def start(self) -> None:
         """Write the mart as it is before any correction, unless that has been done."""
-        self.cells.upsert(0, self._sum_cells(_signed(unique_lines(self.lines), 1), self.orders))
+        lines = unique_lines(self.lines, "order_id", "quantity", "unit_price")
+        self.cells.upsert(0, self._sum_cells(_signed(lines, 1), self.orders))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply the corrections that are new, and return the cells they touch, before and after."""
@@ -40,7 +43,7 @@ class StoreMonthMart:
         for unfinished in sorted(set(self.applied.batches()) - set(self.cells.batches())):
             self._apply(unfinished)
         batch = self.cells.next_batch()
-        in_force = winning_changes(KeyFilter(updates, [_LINE]).rows_of(self.applied.read()), _LINE)
+        in_force = winning_changes(KeyFilter(updates, _LINE).narrow(self.applied.read()), _LINE)
         self.applied.append(batch, newer_than(winning_changes(updates, _LINE), in_force, _LINE))
         return self._apply(batch)
 
@@ -49,15 +52,8 @@ class StoreMonthMart:
         return self.cells.read().where(F.col("lines") > 0).select(*_CELL, revenue(), "lines")
 
     def _apply(self, batch: int) -> DataFrame:
-        corrections = self.applied.read_batches([batch])
-        corrected = KeyFilter(corrections, [_LINE])
-        originals = corrected.rows_of(self.lines).withColumn("is_deleted", F.lit(False))
-        earlier = corrected.rows_of(self.applied.read(before=batch))
-        replaced = winning_changes(earlier.unionByName(originals, allowMissingColumns=True), _LINE)
-        live = ~F.col("is_deleted")
-        moves = materialize(_signed(replaced.where(live), -1).union(_signed(corrections.where(live), 1)))
-
-        shifts = self._sum_cells(moves, KeyFilter(moves, ["order_id"]).rows_of(self.orders))
+        moves = materialize(self._moves(batch))
+        shifts = self._sum_cells(moves, KeyFilter(moves, "order_id").narrow(self.orders))
         before = self.cells.read(before=batch).toDF(*_CELL, "cents_before", "lines_before")
         after = {name: F.col(f"{name}_before") + F.col(name) for name in ("cents", "lines")}
         touched = materialize(shifts.join(before, _CELL, "left").fillna(0).withColumns(after))
@@ -68,6 +64,15 @@ class StoreMonthMart:
             from_cents(F.col("cents")).alias("revenue_after"),
         )
 
+    def _moves(self, batch: int) -> DataFrame:
+        """The line versions that a batch of corrections takes out of the mart, and those it puts in."""
+        corrections = self.applied.read_batches([batch])
+        originals = self.lines.withColumn("is_deleted", F.lit(False))
+        versions = self.applied.read(before=batch).unionByName(originals, allowMissingColumns=True)
+        replaced = winning_changes(KeyFilter(corrections, _LINE).rows_of(versions), _LINE)
+        live = ~F.col("is_deleted")
+        return _signed(replaced.where(live), -1).union(_signed(corrections.where(live), 1))
+
     def _sum_cells(self, moves: DataFrame, orders: DataFrame) -> DataFrame:
         sums = [total(name).alias(name) for name in ("cents", "lines")]
         by_order = moves.groupBy("order_id").agg(*sums).join(unique_orders(orders), "order_id")

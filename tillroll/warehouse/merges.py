@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
 from tillroll.operators.ordering import latest_per_key
-from tillroll.plans.sales import unique_lines, with_order
+from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, unique_lines
 from tillroll.plans.star import dim_customer
-from tillroll.runtime import materialize
 from tillroll.warehouse.tables import UpsertTable
 
 PRECEDENCE = ["changed_at", "update_id"]
@@ -50,10 +49,11 @@ class _FollowedTable:
         }
         self.table.upsert(0, rows.withColumns(untouched))
 
-    def _merge(self, changes: DataFrame) -> None:
-        winners = materialize(winning_changes(changes, self.key))
-        stored = self.table.read(only=KeyFilter(winners, [self.key]))
-        self.table.upsert(self.table.next_batch(), newer_than(winners, stored, self.key))
+    def _merge(self, changes: DataFrame, keys: KeyFilter) -> None:
+        # Any change beats a starting row, so only rows that a change has written need to be compared.
+        applied = self.table.read(near=keys).where(F.col("update_id").isNotNull())
+        newer = newer_than(winning_changes(changes, self.key), applied, self.key)
+        self.table.upsert(self.table.next_batch(), newer)
 
 
 class CustomerDimension(_FollowedTable):
@@ -68,7 +68,8 @@ class CustomerDimension(_FollowedTable):
         self._start(dim_customer(customers))
 
     def merge(self, updates: DataFrame) -> None:
-        self._merge(dim_customer(updates, *PRECEDENCE, "is_deleted"))
+        """Apply the inserts, updates and deletes of ``customer_updates`` rows, all or none."""
+        self._merge(dim_customer(updates, *PRECEDENCE, "is_deleted"), KeyFilter(updates, self.key))
 
 
 class CorrectedFact(_FollowedTable):
@@ -84,11 +85,14 @@ class CorrectedFact(_FollowedTable):
 
     def start(self, lines: DataFrame) -> None:
         """Write the starting rows, unless the table has been started."""
-        self._start(self._as_facts(unique_lines(lines), self.orders))
+        self._start(_as_facts(unique_lines(lines, *LINE_COLUMNS), self.orders))
 
     def merge(self, updates: DataFrame) -> None:
-        self._merge(self._as_facts(updates, KeyFilter(updates, ["order_id"]).rows_of(self.orders)))
+        """Apply the inserts, updates and deletes of ``order_item_updates`` rows, all or none."""
+        orders = KeyFilter(updates, "order_id").narrow(self.orders)
+        self._merge(_as_facts(updates, orders), KeyFilter(updates, self.key))
 
-    @staticmethod
-    def _as_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
-        return with_order(lines, orders, "order_date", how="left").withColumn("line_total", from_cents(line_cents()))
+
+def _as_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    placed = lines.join(distinct_orders(orders, "order_date"), "order_id", "left")
+    return placed.withColumn("line_total", from_cents(line_cents()))

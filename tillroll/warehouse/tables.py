@@ -30,6 +30,10 @@ class _StoredTable:
     def next_batch(self) -> int:
         return max(self.batches(), default=-1) + 1
 
+    def read_batches(self, batches: Sequence[int]) -> DataFrame:
+        """The rows that some finished batches wrote."""
+        return self._scan(batches).select(self.schema.names)
+
     def _markers(self, before: int | None = None) -> dict[int, str]:
         names = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_finished"))
         markers = sorted((int(batch), kind) for batch, kind in names)
@@ -58,11 +62,9 @@ class AppendTable(_StoredTable):
         return self.read_batches([batch])
 
     def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch."""
         return self.read_batches(self.batches(before))
 
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        return self._scan(batches).select(self.schema.names)
-
 
 class UpsertTable(_StoredTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one's.
@@ -88,20 +90,23 @@ class UpsertTable(_StoredTable):
     def upsert(self, batch: int, rows: DataFrame) -> None:
         """Insert or replace rows, of which there is one per key."""
         layers = len(self._layers(batch))
-        if 0 < layers < self.snapshot_every:
-            self._write(batch, rows.sortWithinPartitions(self.keys), _CHANGES)
-        else:
+        if layers >= self.snapshot_every:
             unchanged = self.read(before=batch).join(rows, self.keys, "left_anti")
-            whole = unchanged.unionByName(rows.select(self.schema.names))
-            self._write(batch, whole.sortWithinPartitions(self.keys), _SNAPSHOT)
+            rows = unchanged.unionByName(rows.select(self.schema.names))
+        kind = _CHANGES if 0 < layers < self.snapshot_every else _SNAPSHOT
+        # Key order lets lookups skip most pages of each file.
+        self._write(batch, rows.sortWithinPartitions(self.keys), kind)
+
+    def read(self, before: int | None = None, near: KeyFilter | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch; all of it, or narrowed to some keys."""
+
+        def scan(batches: list[int]) -> DataFrame:
+            return near.narrow(self._scan(batches)) if near else self._scan(batches)
 
-    def read(self, before: int | None = None, only: KeyFilter | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch; all of it, or only some keys."""
         layers = self._layers(before)
-        rows, changes = self._scan(layers[:1]), self._scan(layers[1:])
-        if only:
-            rows, changes = only.rows_of(rows), only.rows_of(changes)
+        rows = scan(layers[:1])
         if len(layers) > 1:
+            changes = scan(layers[1:])
             latest = latest_per_key(changes, self.keys, ["batch"]) if len(layers) > 2 else changes
             rows = rows.join(changes, self.keys, "left_anti").unionByName(latest)
         return rows.select(self.schema.names)
