@@ -5,6 +5,7 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,14 @@ import tillroll
 import tillroll.jobs
 from tillroll.sources.sinks import write_table
 
+# Parameters that only some jobs have, and how the command line takes them.
+_OPTIONS = {
+    "models_dir": {"help": "score with the models that an earlier run saved here, instead of training"},
+    "today": {"type": date.fromisoformat, "help": "leave the quarter of this date for a later run"},
+    "offer_start": {"type": date.fromisoformat, "help": "first day of the offer"},
+    "offer_category": {"help": "menu category that the offer promoted"},
+}
+
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every public function of the modules in ``tillroll.jobs``, by name."""
@@ -24,15 +33,23 @@ def available_jobs() -> dict[str, Callable[..., DataFrame]]:
     return jobs
 
 
-def run_job(spark: SparkSession, name: str, data_dir: str, output_dir: str) -> DataFrame:
-    """Run a job. One that writes nothing by itself has its result stored as a table of its name."""
-    job = available_jobs()[name]
-    if "output_dir" in inspect.signature(job).parameters:
-        return job(spark, data_dir, output_dir)
-    return write_table(job(spark, data_dir), output_dir, name)
+def run_job(spark: SparkSession, job: str, data_dir: str, output_dir: str, **options) -> DataFrame:
+    """Run a job by name. One that writes nothing by itself has its result stored as a table of that name."""
+    function = available_jobs()[job]
+    if "output_dir" in inspect.signature(function).parameters:
+        return function(spark, data_dir, output_dir, **options)
+    return write_table(function(spark, data_dir, **options), output_dir, job)
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    options = vars(_parser().parse_args(arguments))
+    shown_rows = options.pop("show")
+    builder = SparkSession.builder.appName(f"tillroll {options['job']}")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
+    run_job(spark, **options).show(shown_rows, truncate=40)
+
+
+def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=tillroll.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for name, job in sorted(available_jobs().items()):
@@ -40,7 +57,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         command.add_argument("--data-dir", required=True, help="folder with the tables, as Parquet or CSV")
         command.add_argument("--output-dir", required=True, help="folder for everything that the job writes")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
-    options = parser.parse_args(arguments)
-
-    spark = SparkSession.builder.appName(f"tillroll {options.job}").getOrCreate()
-    run_job(spark, options.job, options.data_dir, options.output_dir).show(options.show, truncate=40)
+        for parameter in inspect.signature(job).parameters:
+            if parameter in _OPTIONS:
+                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+    return parser

@@ -1,4 +1,7 @@
-"""The figures of the sales dashboard that rest on forecasts, singly or all from one run."""
+"""The figures of the sales dashboard that rest on forecasts, singly or all from one run.
+
+A single figure trains the model it needs, unless ``models_dir`` says where an earlier run saved it.
+"""
 
 from functools import partial
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.analysis import Analysis
 from tillroll.functions.measures import total
-from tillroll.models.forecast import Forecast
+from tillroll.models.forecast import Forecast, ForecastModel
 from tillroll.models.segmentation import Segmentation, segment_summary
 from tillroll.models.specs import PRODUCT_DEMAND, STORE_REVENUE, ForecastSpec
 from tillroll.plans import headlines, menu, series, stores
@@ -17,37 +20,43 @@ from tillroll.sources.sinks import write_report
 
 
 def projected_network_revenue(
-    spark: SparkSession, data_dir: str, spec: ForecastSpec = STORE_REVENUE
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, spec: ForecastSpec = STORE_REVENUE
 ) -> DataFrame:
     """Tomorrow's revenue of the whole chain, as the sum of the store forecasts."""
     panel = _store_panel(Delivery(spark, data_dir))
-    return headlines.projected_revenue(panel, _next_day(spec, panel))
+    return headlines.projected_revenue(panel, _next_day(spec, panel, models_dir))
 
 
-def sales_momentum(spark: SparkSession, data_dir: str, spec: ForecastSpec = STORE_REVENUE) -> DataFrame:
+def sales_momentum(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, spec: ForecastSpec = STORE_REVENUE
+) -> DataFrame:
     """Growth of the last 30 days over the 30 before, and of tomorrow's projection over a usual day."""
     panel = _store_panel(Delivery(spark, data_dir))
-    return headlines.momentum(panel, _next_day(spec, panel))
+    return headlines.momentum(panel, _next_day(spec, panel, models_dir))
 
 
-def top_store_forecasts(spark: SparkSession, data_dir: str, spec: ForecastSpec = STORE_REVENUE) -> DataFrame:
+def top_store_forecasts(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, spec: ForecastSpec = STORE_REVENUE
+) -> DataFrame:
     """The four stores with the highest predicted revenue tomorrow."""
-    return headlines.top_stores(_next_day(spec, _store_panel(Delivery(spark, data_dir))))
+    return headlines.top_stores(_next_day(spec, _store_panel(Delivery(spark, data_dir)), models_dir))
 
 
 def top_product_forecasts(
-    spark: SparkSession, data_dir: str, spec: ForecastSpec = PRODUCT_DEMAND
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, spec: ForecastSpec = PRODUCT_DEMAND
 ) -> DataFrame:
-    """The five products with the highest predicted demand tomorrow; the first three are to be stocked first."""
-    return headlines.top_products(_next_day(spec, _product_panel(Delivery(spark, data_dir))))
+    """The five products with the highest predicted demand tomorrow, three of them to be stocked first."""
+    return headlines.top_products(_next_day(spec, _product_panel(Delivery(spark, data_dir)), models_dir))
 
 
-def category_focus(spark: SparkSession, data_dir: str, spec: ForecastSpec = PRODUCT_DEMAND) -> DataFrame:
+def category_focus(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, spec: ForecastSpec = PRODUCT_DEMAND
+) -> DataFrame:
     """Growing categories ranked by how reliable their growth is, each with its top item for tomorrow."""
     source = Delivery(spark, data_dir)
     panel = _product_panel(source)
     trends = menu.category_trends(materialize(menu.category_totals(panel.sales(), source.products)))
-    return headlines.category_focus(trends, _next_day(spec, panel))
+    return headlines.category_focus(trends, _next_day(spec, panel, models_dir))
 
 
 def dashboard_refresh(
@@ -59,7 +68,7 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Write the dashboard's panels and headline figures from one run, and return the headline row.
 
-    Every model is fitted before anything is written, so a failure in training leaves the last refresh whole.
+    All models are fitted before anything is written, so a failed training leaves the last refresh whole.
     """
     analysis = Analysis.of(Delivery(spark, data_dir))
     steps = {
@@ -91,7 +100,7 @@ def dashboard_refresh(
         "loyal_vs_occasional": (audiences, "audience"),
     }
     folder = f"{output_folder(spark, output_dir)}/dashboard"
-    writes = {name: partial(write_report, rows, folder, name, order) for name, (rows, order) in panels.items()}
+    writes = {name: partial(write_report, rows, folder, name, key) for name, (rows, key) in panels.items()}
     side_by_side(spark, writes)
     return write_report(headline, folder, "headline", "prediction_date")
 
@@ -104,7 +113,9 @@ def _product_panel(source: Delivery) -> series.Panel:
     return series.product_panel(source.lines, source.orders, source.products).materialized()
 
 
-def _next_day(spec: ForecastSpec, panel: series.Panel) -> DataFrame:
+def _next_day(spec: ForecastSpec, panel: series.Panel, models_dir: str | None) -> DataFrame:
+    if models_dir:
+        return ForecastModel.load(panel.totals.sparkSession, spec, models_dir).next_day(panel)
     return Forecast.train(spec, panel.features()).model.next_day(panel)
 
 

@@ -1,5 +1,7 @@
 """Reports on stores and on the menu."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll import publishing
@@ -40,9 +42,14 @@ def approx_order_value_quartiles(spark: SparkSession, data_dir: str) -> DataFram
     return stores.order_value_quartiles(order_sales(source.lines, source.orders), source.stores)
 
 
-def local_offer_uplift(spark: SparkSession, data_dir: str, offer: offers.Offer = offers.Offer()) -> DataFrame:
-    """Daily revenue uplift of an offer in the low-performing stores, measured against the other stores."""
-    source = Delivery(spark, data_dir)
+def local_offer_uplift(
+    spark: SparkSession, data_dir: str, offer_start: date | None = None, offer_category: str | None = None
+) -> DataFrame:
+    """Daily revenue uplift of an offer in the low-performing stores, measured against the other stores.
+
+    The offer runs for 28 days from ``offer_start``, by default up to the latest sale.
+    """
+    source, offer = Delivery(spark, data_dir), offers.Offer(offer_start, offer_category)
     return offers.daily_uplift(source.lines, source.orders, source.stores, source.products, offer)
 
 

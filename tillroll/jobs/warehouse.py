@@ -1,5 +1,7 @@
 """Loading the star schema, in full or by increments and corrections."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -65,12 +67,15 @@ def dimension_surrogate_keys(spark: SparkSession, data_dir: str, output_dir: str
 
 
 def warehouse_incremental_load(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, today: date | None = None
 ) -> DataFrame:
-    """Load the fact by quarter of arrival, resuming after a stop; report what each batch added per month."""
+    """Load the fact by quarter of arrival, resuming after a stop; report what each batch added per month.
+
+    A loaded quarter is closed for good. With ``today``, the quarter that is still running is left open.
+    """
     source = Delivery(spark, data_dir)
     fact = IncrementalFact(spark, output_folder(spark, output_dir))
-    fact.catch_up(source.lines, source.orders)
+    fact.catch_up(source.lines, source.orders, today)
     return fact.monthly_totals()
 
 

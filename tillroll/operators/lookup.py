@@ -27,5 +27,5 @@ class KeyFilter:
         return table.where(self._in_range).join(self._ids, self._key, "left_semi").select(table.columns)
 
     def narrow(self, table: DataFrame) -> DataFrame:
-        """At least those rows, ahead of a join or grouping: others stay in if finding them takes a shuffle."""
+        """At least those rows, ahead of a join: others stay in if it would take a shuffle to drop them."""
         return self.rows_of(table) if self._is_small else table.where(self._in_range)

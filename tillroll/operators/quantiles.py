@@ -17,15 +17,12 @@ def exact_quantiles(frame: DataFrame, wanted: Sequence[tuple[str, float]]) -> li
     with a sketch, and the second clamps all values into the bracket. That leaves the ranks inside it as
     they were, and under a thousandth of the values distinct. The frame is read twice.
     """
-    sketches = [
-        F.when(
-            F.count(name) > _ACCURACY,
-            F.percentile_approx(name, [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)], _ACCURACY),
-        )
-        for name, fraction in wanted
-    ]
+    sketches = []
+    for name, fraction in wanted:
+        around = [max(fraction - _MARGIN, 0.0), min(fraction + _MARGIN, 1.0)]
+        sketches.append(F.when(F.count(name) > _ACCURACY, F.percentile_approx(name, around, _ACCURACY)))
     quantiles = []
-    for (name, fraction), bracket in zip(wanted, frame.agg(*sketches).first()):
+    for (name, fraction), bracket in zip(wanted, frame.agg(*sketches).first(), strict=True):
         value = F.col(name)
         if bracket:
             low, high = bracket

@@ -59,19 +59,15 @@ def upcoming_lags(series: DataFrame, lags: Lags, keys: Sequence[str]) -> DataFra
     return recent.groupBy(*keys).agg(F.max("order_date").alias("last_sale_date"), *values, *means)
 
 
-def fill_gaps(
-    series: DataFrame, date: str, step_days: int, keys: Sequence[str] = (), until: Column | None = None
-) -> DataFrame:
-    """Add a row of nulls for each missing date between a key's first row and its last, or ``until``."""
-    before_next = F.date_sub(F.lead(date).over(Window.partitionBy(*keys).orderBy(date)), step_days)
-    gap_end = F.coalesce(before_next, date if until is None else until)
+def fill_gaps(series: DataFrame, date: str, step_days: int) -> DataFrame:
+    """Add a row of nulls for each date that is missing between the first row of a series and its last."""
+    gap_end = F.coalesce(F.date_sub(F.lead(date).over(Window.orderBy(date)), step_days), date)
     dates = F.sequence(date, "gap_end", F.make_dt_interval(F.lit(step_days)))
-    values = [name for name in series.columns if name not in (date, *keys)]
+    values = {name: F.when(F.col("gap_step") == 0, F.col(name)) for name in series.columns}
     return (
         series.withColumn("gap_end", gap_end)
         .select("*", F.posexplode(dates).alias("gap_step", "gap_date"))
-        .withColumns({name: F.when(F.col("gap_step") == 0, F.col(name)) for name in values})
-        .withColumn(date, F.col("gap_date"))
+        .withColumns({**values, date: F.col("gap_date")})
         .select(series.columns)
     )
 

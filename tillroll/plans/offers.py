@@ -29,7 +29,7 @@ class Offer:
 
 
 def daily_uplift(
-    lines: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame, offer: Offer = Offer()
+    lines: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame, offer: Offer
 ) -> DataFrame:
     """Per day of the offer, what the test stores took against what they would have taken without it.
 

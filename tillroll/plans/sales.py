@@ -89,18 +89,26 @@ def sales_fact(
 ) -> DataFrame:
     """Every order line with its order, product, store and customer; what cannot be found is null.
 
-    ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. Texts are joined last,
-    so that only narrow lines are shuffled. Adaptive execution splits guests and any hot customer or order.
+    ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. The small tables join
+    last, so their texts are never shuffled. Adaptive execution splits guests and any hot customer or order.
     """
-    descriptions = {
-        "product_id": products.withColumnRenamed("unit_price", "unit_price_product"),
-        "store_id": stores,
-        "customer_id": customers.withColumnsRenamed({"city": "city_customer", "state": "state_customer"}),
-    }
-    fact = unique_lines(lines, *LINE_COLUMNS, "line_total")
-    for key, table in {"order_id": distinct_orders(orders, *ORDER_COLUMNS), **descriptions}.items():
-        fact = fact.join(table, key, "left").select(*fact.columns, *table.drop(key).columns)
-    return fact.withColumn("revenue", from_cents(line_cents()))
+    menu = products.withColumnRenamed("unit_price", "unit_price_product")
+    accounts = customers.withColumnsRenamed({"city": "city_customer", "state": "state_customer"})
+    sold = unique_lines(lines, *LINE_COLUMNS, "line_total")
+    return (
+        sold.join(distinct_orders(orders, *ORDER_COLUMNS), "order_id", "left")
+        .join(accounts, "customer_id", "left")
+        .join(menu, "product_id", "left")
+        .join(stores, "store_id", "left")
+        .select(
+            *sold.columns,
+            *ORDER_COLUMNS,
+            *menu.drop("product_id").columns,
+            *stores.drop("store_id").columns,
+            *accounts.drop("customer_id").columns,
+            from_cents(line_cents()).alias("revenue"),
+        )
+    )
 
 
 def order_totals(sales: DataFrame) -> DataFrame:

@@ -11,7 +11,8 @@ from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
 from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, unique_lines
-from tillroll.runtime import output_folder, side_by_side
+from tillroll.runtime import side_by_side
+from tillroll.sources.files import scratch_folder
 from tillroll.sources.schemas import ARRIVAL_TIME
 from tillroll.sources.sinks import write_table
 from tillroll.warehouse.tables import AppendTable
@@ -42,13 +43,14 @@ class IncrementalFact:
         A finished quarter is never read again. While rows are still arriving, pass ``today``: its quarter
         is then left for a later run.
         """
-        lines, orders = self._staged(lines, orders)
         batch_start = F.col("batch_start")
-        for start, lowest_order, highest_order in self._pending_quarters(lines, orders, today):
-            # Waiting lines have been tried against all earlier orders, so only new lines can need one.
-            within_reach = (batch_start < start) & F.col("order_id").between(lowest_order, highest_order)
-            arrived = orders.where(batch_start == start).union(orders.where(within_reach))
-            self._load(start, lines.where(batch_start == start), arrived)
+        with scratch_folder(self.spark) as staging:
+            lines, orders = self._staged(lines, orders, staging)
+            for start, lowest_order, highest_order in self._pending_quarters(lines, orders, today):
+                # Waiting lines have been tried against all earlier orders, so only new lines can need one.
+                within_reach = (batch_start < start) & F.col("order_id").between(lowest_order, highest_order)
+                arrived = orders.where(batch_start == start).union(orders.where(within_reach))
+                self._load(start, lines.where(batch_start == start), arrived)
 
     def waiting(self) -> DataFrame:
         """The lines whose order has not arrived."""
@@ -67,7 +69,7 @@ class IncrementalFact:
             .agg(F.count("*").alias("lines"), from_cents(total(line_cents())).alias("revenue"))
         )
 
-    def _staged(self, lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _staged(self, lines: DataFrame, orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
         """The rows that are still needed, without copies and sorted into a folder per quarter."""
         quarter = F.trunc(ARRIVAL_TIME, "quarter").alias("batch_start")
         is_pending = date_key(quarter) >= self.table.next_batch()
@@ -79,7 +81,7 @@ class IncrementalFact:
             "lines": unique_lines(new_lines, *LINE_COLUMNS, quarter),
             "orders": distinct_orders(needed_orders, "customer_id", "store_id", "order_date", quarter),
         }
-        write = partial(write_table, folder=output_folder(self.spark), partition_by=("batch_start",))
+        write = partial(write_table, folder=folder, partition_by=("batch_start",))
         steps = {name: partial(write, rows, name=name) for name, rows in tables.items()}
         staged = side_by_side(self.spark, steps)
         return staged["lines"], staged["orders"]

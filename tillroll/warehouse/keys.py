@@ -25,7 +25,7 @@ class KeyMap:
         load_no = len(self.table.batches()) + 1
         keyed = self.table.read()
         offered = stacked(
-            rows.select(F.lit(dimension), f"{dimension}_id").toDF(*_MEMBER) for dimension, rows in members.items()
+            rows.select(F.lit(name), f"{name}_id").toDF(*_MEMBER) for name, rows in members.items()
         )
         newcomers = with_row_index(offered.distinct().join(keyed, _MEMBER, "left_anti"), "place", *_MEMBER)
         highest = F.coalesce(keyed.agg(F.max("surrogate_key")).scalar(), F.lit(0))

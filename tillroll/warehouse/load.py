@@ -60,7 +60,10 @@ def check_fact_keys(tables: dict[str, DataFrame]) -> None:
 
 def load_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """Each table's row count, and for the fact its units and revenue."""
-    measures = {"total_quantity": total("quantity"), "total_revenue": from_cents(total(to_cents(F.col("line_total"))))}
+    measures = {
+        "total_quantity": total("quantity"),
+        "total_revenue": from_cents(total(to_cents(F.col("line_total")))),
+    }
     return stacked(
         rows.agg(
             F.lit(name).alias("table_name"),
