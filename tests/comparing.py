@@ -1,9 +1,11 @@
-"""Comparing Spark results with SQL over the same files."""
+"""Reading results back, and comparing them with SQL over the same files."""
 
+import csv
 import math
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -19,9 +21,13 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return pa.table(connection.sql(statement))
 
 
-def select(data_dir: str, statement: str) -> list[dict]:
+def select(data_dir: str, statement: str) -> pd.DataFrame:
     """The rows of a statement that may use the shared views."""
-    return run_sql(data_dir, with_shared_views(statement)).to_pylist()
+    return run_sql(data_dir, with_shared_views(statement)).to_pandas()
+
+
+def to_pandas(frame: DataFrame, *order: str) -> pd.DataFrame:
+    return frame.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
@@ -29,10 +35,20 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows((frame.select(*columns) if columns else frame).toArrow())
 
 
+def written_csv(path: str) -> list[dict[str, str]]:
+    """The records of a folder of CSV files, in the order in which they were written."""
+    records = []
+    for part in sorted(Path(path).glob("*.csv")):
+        with part.open(newline="", encoding="utf-8") as lines:
+            records += csv.DictReader(lines)
+    return records
+
+
 def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert len(actual) == len(expected)
-    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
+    for found, wanted in zip(_sorted_rows(actual), _sorted_rows(expected), strict=True):
         assert found == wanted or all(map(_agree, found, wanted)), f"{found} should be {wanted}"
 
 
@@ -44,7 +60,7 @@ def _sorted_rows(table: pa.Table) -> list[tuple]:
     """Floating-point columns sort last, so that their rounding errors cannot reorder rows."""
     order = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
     table = table.sort_by([(field.name, "ascending") for field in order], null_placement="at_start")
-    return list(zip(*(column.to_pylist() for column in table.columns)))
+    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
 
 
 def _agree(found, wanted) -> bool:
