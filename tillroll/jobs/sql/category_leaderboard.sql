@@ -1,4 +1,4 @@
-SELECT row_number() OVER (ORDER BY quantity_growth_pct DESC NULLS LAST, category) AS rank_no,
+SELECT row_number() OVER (ORDER BY quantity_growth_pct DESC NULLS LAST, category)::INT AS rank_no,
     category, quantity_growth_pct,
     if(leader > 0 AND quantity_growth_pct IS NOT NULL, greatest(100 * quantity_growth_pct / leader, 8), 8)
         AS bar_pct

@@ -1,4 +1,5 @@
-SELECT customer_id, row_number() OVER (PARTITION BY customer_id ORDER BY quantity DESC, product_id) AS rank_no,
+SELECT customer_id,
+    row_number() OVER (PARTITION BY customer_id ORDER BY quantity DESC, product_id)::INT AS rank_no,
     product_id, quantity, orders
 FROM (
     SELECT customer_id, product_id, sum(quantity)::BIGINT AS quantity, count(DISTINCT order_id) AS orders

@@ -11,9 +11,9 @@ SELECT customer_id,
         / nullif(stddev_pop(recency_days) OVER (), 0), 0) AS recency_z,
     coalesce((account_age_days - avg(account_age_days) OVER ())
         / nullif(stddev_pop(account_age_days) OVER (), 0), 0) AS account_age_z,
-    if(membership_type IS NULL, NULL, dense_rank() OVER (ORDER BY membership_type) - 1) AS membership_slot,
-    if(city IS NULL, NULL, dense_rank() OVER (ORDER BY city) - 1) AS city_slot,
-    if(state IS NULL, NULL, dense_rank() OVER (ORDER BY state) - 1) AS state_slot
+    if(membership_type IS NULL, NULL, dense_rank() OVER (ORDER BY membership_type) - 1)::INT AS membership_slot,
+    if(city IS NULL, NULL, dense_rank() OVER (ORDER BY city) - 1)::INT AS city_slot,
+    if(state IS NULL, NULL, dense_rank() OVER (ORDER BY state) - 1)::INT AS state_slot
 FROM (
     SELECT * REPLACE (
         coalesce(membership_type, (

@@ -1,4 +1,4 @@
-SELECT *,
+SELECT network_days.*,
     lag(revenue, 1) OVER w AS revenue_lag_1,
     lag(revenue, 7) OVER w AS revenue_lag_7,
     lag(revenue, 14) OVER w AS revenue_lag_14,
@@ -6,6 +6,5 @@ SELECT *,
         AS revenue_rolling_7,
     if(row_number() OVER w > 14, avg(revenue) OVER (w ROWS BETWEEN 14 PRECEDING AND 1 PRECEDING), NULL)
         AS revenue_rolling_14,
-    isodow(order_date) - 1 AS day_of_week, day(order_date) AS day_of_month, month(order_date) AS month,
-    quarter(order_date) AS quarter, year(order_date) AS year, (isodow(order_date) > 5)::INT AS is_weekend
-FROM network_days WINDOW w AS (ORDER BY order_date)
+    calendar.* EXCLUDE (order_date)
+FROM network_days JOIN calendar USING (order_date) WINDOW w AS (ORDER BY order_date)

@@ -8,7 +8,7 @@ changes AS (
     SELECT * FROM timeline
     QUALIFY entry IS DISTINCT FROM lag(entry) OVER (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)
 )
-SELECT customer_id, count(*) FILTER (NOT closed) OVER w AS version_no, city, state, membership_type,
+SELECT customer_id, (count(*) FILTER (NOT closed) OVER w)::INT AS version_no, city, state, membership_type,
     changed_at AS valid_from, lead(changed_at) OVER w AS valid_to, valid_to IS NULL AS is_current
 FROM changes WINDOW w AS (PARTITION BY customer_id ORDER BY changed_at NULLS FIRST)
 QUALIFY NOT closed

@@ -8,5 +8,5 @@ SELECT customer_id,
     len(list_filter(
         [c.first_name, c.last_name, c.email, c.city, c.state, c.membership_type],
         lambda text: list_contains(words, text)
-    )) AS cleared
+    ))::INT AS cleared
 FROM customers c, null_words

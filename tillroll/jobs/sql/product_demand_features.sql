@@ -1,4 +1 @@
-SELECT *,
-    isodow(order_date) - 1 AS day_of_week, day(order_date) AS day_of_month, month(order_date) AS month,
-    quarter(order_date) AS quarter, year(order_date) AS year, (isodow(order_date) > 5)::INT AS is_weekend
-FROM product_lags
+SELECT * FROM product_lags JOIN calendar USING (order_date)

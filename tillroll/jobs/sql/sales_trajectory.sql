@@ -1,2 +1,2 @@
-SELECT row_number() OVER (ORDER BY order_date) AS point_no, *
+SELECT (row_number() OVER (ORDER BY order_date))::INT AS point_no, *
 FROM (SELECT * FROM network_days ORDER BY order_date DESC LIMIT 28)

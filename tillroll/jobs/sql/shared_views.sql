@@ -14,6 +14,12 @@ sold AS (
 ),
 dated AS (SELECT * FROM sold WHERE order_date IS NOT NULL),
 latest AS (SELECT max(order_date) AS sale FROM dated),
+calendar AS (
+    SELECT order_date, isodow(order_date)::INT - 1 AS day_of_week, day(order_date)::INT AS day_of_month,
+        month(order_date)::INT AS month, quarter(order_date)::INT AS quarter, year(order_date)::INT AS year,
+        (isodow(order_date) > 5)::INT AS is_weekend
+    FROM (SELECT order_date FROM store_orders UNION SELECT order_date + 1 FROM store_orders)
+),
 described_stores AS (
     SELECT store_id, store_name, city, state, store_type FROM stores
     WHERE store_name IS NOT NULL AND city IS NOT NULL AND state IS NOT NULL AND store_type IS NOT NULL

@@ -1,6 +1,6 @@
 WITH training AS (SELECT * FROM store_split WHERE split = 'train'),
 levels AS (
-    SELECT *, row_number() OVER (ORDER BY feature, id, text) - 1 AS slot,
+    SELECT *, (row_number() OVER (ORDER BY feature, id, text))::INT - 1 AS slot,
         row_number() OVER (PARTITION BY feature ORDER BY uses DESC, text) = 1 AS commonest
     FROM (
         SELECT 0 AS feature, store_id AS id, NULL AS text, count(*) AS uses FROM training GROUP BY store_id
@@ -14,5 +14,5 @@ SELECT store_id,
     (SELECT slot FROM levels WHERE feature = 1 AND coalesce(text = city, commonest)) AS city_slot,
     (SELECT slot FROM levels WHERE feature = 2 AND coalesce(text = state, commonest)) AS state_slot,
     (SELECT slot FROM levels WHERE feature = 3 AND coalesce(text = store_type, commonest)) AS store_type_slot,
-    (SELECT count(*) FROM levels) AS width
+    (SELECT count(*)::INT FROM levels) AS width
 FROM stores

@@ -1,8 +1,5 @@
-SELECT *,
-    isodow(order_date) - 1 AS day_of_week, day(order_date) AS day_of_month, month(order_date) AS month,
-    quarter(order_date) AS quarter, year(order_date) AS year, (isodow(order_date) > 5)::INT AS is_weekend
-FROM (
+SELECT * FROM (
     SELECT product_id, (FROM latest) + 1 AS order_date, d.order_date AS last_sale_date,
         quantity, revenue, orders, COLUMNS('_lag_|_rolling_')
     FROM product_lags d QUALIFY d.order_date = max(d.order_date) OVER (PARTITION BY product_id)
-)
+) JOIN calendar USING (order_date)

@@ -1,4 +1,4 @@
-SELECT row_number() OVER (ORDER BY revenue DESC, product_id) AS rank_no, *
+SELECT row_number() OVER (ORDER BY revenue DESC, product_id)::INT AS rank_no, *
 FROM (
     SELECT product_id, product_name, category, coalesce(sum(amount), 0)::DOUBLE AS revenue,
         coalesce(sum(quantity), 0)::BIGINT AS quantity

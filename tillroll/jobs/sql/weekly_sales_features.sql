@@ -6,5 +6,5 @@ SELECT *,
         AS revenue_rolling_4,
     if(row_number() OVER w > 8, avg(revenue) OVER (w ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING), NULL)
         AS revenue_rolling_8,
-    month(week_ending) AS month, quarter(week_ending) AS quarter, year(week_ending) AS year
+    month(week_ending)::INT AS month, quarter(week_ending)::INT AS quarter, year(week_ending)::INT AS year
 FROM network_weeks WINDOW w AS (ORDER BY week_ending)
