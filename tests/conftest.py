@@ -8,8 +8,8 @@ from pyspark.sql import SparkSession
 
 from tests.deliveries import Chain, awkward_chain
 
-# Tests run thousands of tiny plans, so the JVM is tuned to start code quickly rather than to perfect it.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# Tests compile thousands of tiny plans, which need more room for code than the JVM has by default.
+_JVM_OPTIONS = "-XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC -XX:+UseTransparentHugePages -Xms4g"
 
 
 @pytest.fixture(scope="session")

@@ -18,6 +18,7 @@ from tillroll.operators.lookup import KeyFilter
 from tillroll.operators.ordering import PIECE, in_ordered_pieces, latest_per_key, top, with_row_index
 from tillroll.operators.preparation import Indicators, Scaling, band_edges, medians
 from tillroll.operators.quantiles import exact_quantiles
+from tillroll.operators.skew import has_hot_key
 from tillroll.operators.timeseries import Lags, as_of_join, fill_gaps, upcoming_lags, with_lags
 from tillroll.runtime import small_frame
 
@@ -78,6 +79,12 @@ def test_ordered_pieces_split_a_key_that_holds_most_rows(spark, many_pieces):
     assert max(size for _, size in rows_of(sizes)) < 1_000
 
 
+@pytest.mark.parametrize(("one_in", "is_hot"), [(3, True), (100, False)])
+def test_a_key_is_hot_if_it_would_swell_its_partition(spark, one_in, is_hot):
+    rows = spark.range(200_000).selectExpr(f"if(id % {one_in} = 0, 0, id) AS key")
+    assert has_hot_key(rows, "key") == is_hot
+
+
 def test_row_index_follows_the_order_without_gaps(spark, many_pieces):
     rows = spark.range(500).select((F.col("id") * 7 % 500).alias("value"))
     assert rows_of(with_row_index(rows, "index", "value")) == [(value, value) for value in range(500)]

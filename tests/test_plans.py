@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.comparing import assert_matches_definition
 from tillroll.jobs import customers, features, quality, sales
 from tillroll.operators.lookup import KeyFilter
 from tillroll.plans import star
@@ -28,9 +29,10 @@ def plan_of(configured, capsys):
 @pytest.mark.parametrize(
     ("job", "most_shuffles"),
     [
-        (sales.order_totals, 3),
-        (sales.daily_sales, 4),
-        (features.store_revenue_features, 6),
+        (sales.order_totals, 2),
+        (sales.daily_sales, 3),
+        (features.store_revenue_features, 5),
+        (features.product_demand_features, 5),
         (customers.customer_comebacks, 3),
         (customers.approx_store_customers, 2),
         (quality.line_total_check, 1),
@@ -72,3 +74,13 @@ def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, medium_di
     joined = join(lines, source.orders, source.products, source.stores, source.customers)
     joined.toArrow()
     assert "SortMergeJoin(skew=true) [order_id" in plan_of(joined)
+
+
+@pytest.mark.parametrize(
+    "job", [sales.sales_fact, sales.order_totals, sales.product_daily_demand, sales.category_daily_sales]
+)
+def test_the_plan_for_a_hot_order_gives_the_same_rows(spark, awkward_dir, monkeypatch, plan_of, job):
+    monkeypatch.setattr("tillroll.plans.sales.has_hot_key", lambda rows, key: True)
+    result = job(spark, awkward_dir)
+    assert "REPARTITION" not in plan_of(result)
+    assert_matches_definition(result, job.__name__, awkward_dir)

@@ -8,6 +8,8 @@ import pytest
 from tests.comparing import rows_of
 from tests.deliveries import day
 from tillroll import cli
+from tillroll.models.forecast import ForecastModel
+from tillroll.models.specs import FULL_DEPTH, STORE_REVENUE
 from tillroll.runtime import SHARED_FOLDER_SETTING, materialize, output_folder, shared_folder, side_by_side
 
 
@@ -51,3 +53,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_failing_step_fails_the_steps_beside_it(spark):
     with pytest.raises(ZeroDivisionError):
         side_by_side(spark, {"fine": spark.range(3).count, "broken": lambda: 1 / 0})
+
+
+def test_the_command_line_can_vary_a_model(spark, chain, out):
+    for number in range(10):
+        chain.sale(day(number), float(number))
+    arguments = ["store_revenue_forecast", "--data-dir", chain.write(), "--output-dir", out]
+    cli.main([*arguments, "--trees", "2", "--fully-grown"])
+    forest = ForecastModel.load(spark, STORE_REVENUE, f"{out}/models").pipeline.stages[-1]
+    assert (forest.getNumTrees, forest.getMaxDepth()) == (2, FULL_DEPTH)

@@ -119,6 +119,12 @@ def test_new_customers_go_to_the_nearest_saved_centre(spark, chain, out):
     np.testing.assert_allclose(placed["distance"], expected.min(axis=1))
 
 
+def test_words_for_missing_can_be_kept_from_setting_customers_apart(spark, chain):
+    chain.customer(2, membership_type="Club", city="N/A")
+    found = segments.customer_segments(spark, chain.write(), clear_null_tokens=True)
+    assert rows_of(found, "membership_type", "city", "segment") == [(None, "Brill", 0), ("Club", None, 0)]
+
+
 def test_customers_who_are_all_alike_form_one_segment(spark, chain):
     chain.customer(2)
     assert rows_of(segments.customer_segment_summary(spark, chain.write())) == [(0, 2, 0.0, 0.0, 999.0)]

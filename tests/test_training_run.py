@@ -54,7 +54,9 @@ def test_each_saved_model_clearly_beats_the_training_mean(spark, medium_dir, run
     assert ForecastModel.load(spark, spec, run.models).pipeline.stages[-1].getNumTrees == trees
 
 
-@pytest.mark.parametrize(("spec", "series"), [(STORE_REVENUE, "store_days"), (PRODUCT_DEMAND, "product_days")])
+@pytest.mark.parametrize(
+    ("spec", "series"), [(STORE_REVENUE, "store_days"), (PRODUCT_DEMAND, "product_days")]
+)
 def test_tomorrows_predictions_are_sorted_and_follow_the_latest_day(medium_dir, run, spec, series):
     statement = f"SELECT {spec.keys[0]} AS id, arg_max({spec.target}, order_date) FROM {series} GROUP BY ALL"
     latest, predicted = select(medium_dir, statement).set_index("id").iloc[:, 0], predictions(run, spec)

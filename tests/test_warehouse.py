@@ -30,16 +30,19 @@ def test_upserts_replace_rows_across_snapshots_and_replays_are_skipped(spark, ou
     assert all("batch=3" in path or "batch=4" in path for path in table.read().inputFiles())
 
 
-def test_a_second_load_replaces_all_tables(spark, chain, awkward_dir, out):
-    warehouse.warehouse_load(spark, awkward_dir, out)
+def test_a_second_load_replaces_all_tables_also_for_sql(spark, chain, awkward_dir, out):
+    warehouse.warehouse_load(spark, awkward_dir, out, database="sales")
+    assert_matches_definition(spark.table("sales.fact_sales").drop("month_key"), "fact_sales", awkward_dir)
     chain.sale(day(400), 2.5, quantity=2)
-    assert rows_of(warehouse.warehouse_load(spark, chain.write(), out)) == [
+    assert rows_of(warehouse.warehouse_load(spark, chain.write(), out, database="sales")) == [
         ("dim_customer", 1, None, None),
         ("dim_date", 1, None, None),
         ("dim_product", 1, None, None),
         ("dim_store", 1, None, None),
         ("fact_sales", 1, 2, 5.0),
     ]
+    star = spark.sql("SELECT * FROM sales.fact_sales LEFT JOIN sales.dim_date ON date_key = date_id")
+    assert rows_of(star, "month_key", "calendar_date", "line_total") == [(202502, day(400), 5.0)]
 
 
 def test_a_fact_key_without_its_dimension_row_fails_the_load(spark, chain, out, monkeypatch):
@@ -50,6 +53,9 @@ def test_a_fact_key_without_its_dimension_row_fails_the_load(spark, chain, out,
 
 
 def test_surrogate_keys_are_unique_and_never_change(spark, awkward_dir, out):
+    with stopped_before_marker("dimension_keys", after=1):
+        warehouse.dimension_surrogate_keys(spark, awkward_dir, out)
+    first_load = rows_of(KeyMap(spark, out).read())
     keys = rows_of(warehouse.dimension_surrogate_keys(spark, awkward_dir, out))
     members = select(
         awkward_dir,
@@ -65,7 +71,7 @@ def test_surrogate_keys_are_unique_and_never_change(spark, awkward_dir, out):
     )
     assert [row[:3] for row in keys] == list(members.itertuples(index=False, name=None))
     assert sorted(row[3] for row in keys) == list(range(1, len(keys) + 1))
-    assert rows_of(KeyMap(spark, out).table.read(before=2)) == [row for row in keys if row[2] == 1]
+    assert [row for row in keys if row[2] == 1] == first_load
     assert rows_of(warehouse.dimension_surrogate_keys(spark, awkward_dir, out)) == keys
 
 

@@ -11,11 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 import tillroll
 import tillroll.jobs
+from tillroll.models.specs import ForecastSpec
 from tillroll.sources.sinks import write_table
 
 # Parameters that only some jobs have, and how the command line takes them.
 _OPTIONS = {
     "models_dir": {"help": "score with the models that an earlier run saved here, instead of training"},
+    "database": {"help": "also register the tables in this database of the catalog"},
+    "clear_null_tokens": {"action": "store_true", "help": 'count texts such as "N/A" and "None" as missing'},
     "today": {"type": date.fromisoformat, "help": "leave the quarter of this date for a later run"},
     "offer_start": {"type": date.fromisoformat, "help": "first day of the offer"},
     "offer_category": {"help": "menu category that the offer promoted"},
@@ -43,12 +46,25 @@ def run_job(spark: SparkSession, job: str, data_dir: str, output_dir: str, **opt
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    shown_rows = options.pop("show")
+    shown_rows, trees, fully_grown = (options.pop(name, None) for name in ("show", "trees", "fully_grown"))
+
+    def varied(spec: ForecastSpec) -> ForecastSpec:
+        spec = spec.with_trees(trees) if trees else spec
+        return spec.fully_grown() if fully_grown else spec
+
+    for name, specs in _models_of(available_jobs()[options["job"]]).items():
+        options[name] = varied(specs) if isinstance(specs, ForecastSpec) else [*map(varied, specs)]
     builder = SparkSession.builder.appName(f"tillroll {options['job']}")
     spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", True).getOrCreate()
     run_job(spark, **options).show(shown_rows, truncate=40)
 
 
+def _models_of(job: Callable[..., DataFrame]) -> dict[str, ForecastSpec | Sequence[ForecastSpec]]:
+    """A job's parameters that choose its forecast models, with their defaults."""
+    parameters = inspect.signature(job).parameters.items()
+    return {name: parameter.default for name, parameter in parameters if name.endswith(("spec", "specs"))}
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=tillroll.__doc__)
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
@@ -60,4 +76,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(job).parameters:
             if parameter in _OPTIONS:
                 command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        if _models_of(job):
+            command.add_argument("--trees", type=int, help="trees per model, for a quick trial")
+            command.add_argument(
+                "--fully-grown", action="store_true", help="forests of full depth over one-hot categories"
+            )
     return parser

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 
 def to_cents(amount: Column) -> Column:
+    """Rounded, since a price such as 4.35 times 100 falls just short of 435."""
     return F.rint(amount * 100).cast("long")
 
 

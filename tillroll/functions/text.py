@@ -21,7 +21,6 @@ _SPELLINGS = {
     "double": r"-?[0-9]+(\.[0-9]+)?",
     "date": "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}",
 }
-_EXPONENT = "([eE][-+]?[0-9]+)?"
 
 
 def is_null_token(text: Column, keep: Collection[str] = ()) -> Column:
@@ -43,14 +42,14 @@ def full_name() -> Column:
     return F.when(F.coalesce(*parts).isNotNull(), F.concat_ws(" ", *parts))
 
 
-def parse_value(text: Column, data_type: DataType, allow_exponent: bool = False) -> Column:
-    """The typed value of a text, or null if it is misspelt, impossible or too large for the type."""
-    kind = data_type.typeName()
+def cast_value(text: Column, data_type: DataType) -> Column:
+    """The typed value of a text as Spark reads it, or null if there is none or it is not finite."""
     value = text.try_cast(data_type)
-    if kind not in _SPELLINGS:
-        return value
-    spelling = _SPELLINGS[kind]
-    if kind == "double":
-        value = F.when(F.abs(value) < float("inf"), value)
-        spelling += _EXPONENT if allow_exponent else ""
-    return F.when(text.rlike(rf"\A{spelling}\z"), value)
+    return F.when(F.abs(value) < float("inf"), value) if data_type.typeName() == "double" else value
+
+
+def parse_value(text: Column, data_type: DataType) -> Column:
+    """Like ``cast_value``, but also null unless the value is spelt in the one plain way."""
+    spelling = _SPELLINGS.get(data_type.typeName())
+    value = cast_value(text, data_type)
+    return F.when(text.rlike(rf"\A{spelling}\z"), value) if spelling else value

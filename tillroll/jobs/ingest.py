@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.text import is_null_token, null_if_token
-from tillroll.plans.quality import column_profile
+from tillroll.plans.quality import column_profile, without_null_tokens
 from tillroll.runtime import cached, materialize, output_folder
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.schemas import ARRIVAL_TIME, business_fields
@@ -38,11 +37,7 @@ def ingest_customers_csv(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def null_token_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer text with every word for "missing" turned into null, even the membership "None"."""
-    customers = Delivery(spark, data_dir).customers
-    texts = [name for name, data_type in customers.dtypes if data_type == "string"]
-    cleaned = [null_if_token(F.col(name)).alias(name) for name in texts]
-    cleared = sum(F.when(is_null_token(F.col(name)), 1).otherwise(0) for name in texts)
-    return customers.select("customer_id", *cleaned, cleared.alias("cleared"))
+    return without_null_tokens(Delivery(spark, data_dir).customers.drop("signup_date"))
 
 
 def _ingest(source: Delivery, table: str, folder: str) -> DataFrame:

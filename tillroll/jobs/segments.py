@@ -8,6 +8,7 @@ from tillroll.models import audiences, segmentation
 from tillroll.models.segmentation import FeatureSpace, Segmentation, SegmentModel
 from tillroll.plans import headlines
 from tillroll.plans.customers import clustering_profiles
+from tillroll.plans.quality import without_null_tokens
 from tillroll.plans.sales import order_sales
 from tillroll.runtime import output_folder
 from tillroll.sources.delivery import Delivery
@@ -21,9 +22,16 @@ def customer_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return FeatureSpace.fit(profiles).matrix(profiles)
 
 
-def customer_segments(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Cluster all customers by behaviour, membership and place; write their segments and the model."""
+def customer_segments(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, clear_null_tokens: bool = False
+) -> DataFrame:
+    """Cluster all customers by behaviour, membership and place; write their segments and the model.
+
+    With ``clear_null_tokens``, words such as "N/A" count as missing, and so does the membership "None".
+    """
     profiles, folder = _profiles(spark, data_dir), output_folder(spark, output_dir)
+    if clear_null_tokens:
+        profiles = without_null_tokens(profiles)
     search = Segmentation.fit(profiles)
     publishing.segmentation_model(search, folder)
     return publishing.customer_segments(search.model.assign(profiles), folder)

@@ -9,6 +9,7 @@ _SHARED = "shared_views"
 
 
 def defined_jobs() -> list[str]:
+    """The names of the jobs that have a statement."""
     names = (entry.name for entry in files(__name__).iterdir() if entry.name.endswith(".sql"))
     return sorted({name.removesuffix(".sql") for name in names} - {_SHARED})
 

@@ -16,9 +16,18 @@ from tillroll.warehouse.mart_refresh import StoreMonthMart
 from tillroll.warehouse.merges import CorrectedFact, CustomerDimension
 
 
-def warehouse_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the four dimensions and the fact, check the fact's keys, and report each table's totals."""
-    return load.load_totals(load.load_warehouse(Delivery(spark, data_dir), output_folder(spark, output_dir)))
+def warehouse_load(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Write the four dimensions and the fact, check the fact's keys, and report each table's totals.
+
+    With ``database`` the tables are also registered in the catalog, where analysts can query them by name.
+    """
+    folder = output_folder(spark, output_dir)
+    tables = load.load_warehouse(Delivery(spark, data_dir), folder)
+    if database:
+        load.register(tables, folder, database)
+    return load.load_totals(tables)
 
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -61,8 +70,8 @@ def dimension_surrogate_keys(spark: SparkSession, data_dir: str, output_dir: str
     """Give lasting keys to all customers, stores and products, then to the change feed's new customers."""
     source = Delivery(spark, data_dir)
     keys = KeyMap(spark, output_folder(spark, output_dir))
-    keys.extend(customer=source.customers, store=source.stores, product=source.products)
-    keys.extend(customer=source.customer_updates.where(~F.col("is_deleted")))
+    keys.extend(1, customer=source.customers, store=source.stores, product=source.products)
+    keys.extend(2, customer=source.customer_updates.where(~F.col("is_deleted")))
     return keys.read()
 
 

@@ -6,6 +6,7 @@ from functools import cached_property
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,13 +38,10 @@ class ForecastModel:
         if rows == 0:
             statement = f"SELECT *, CAST(NULL AS DOUBLE) AS {spec.prediction} FROM __THIS__"
             return cls(spec, PipelineModel([SQLTransformer(statement=statement)]))
-        preparation = fit_preparation(spec, training)
-        # Bootstrap samples follow the layout of the rows, so that is made to depend on the rows alone.
-        grain = (*spec.keys, spec.date)
-        tasks = max(min(rows // FEWEST_ROWS_PER_TASK, USUAL_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
-        laid_out = training.repartition(tasks, *grain).sortWithinPartitions(*grain)
-        examples = preparation.transform(laid_out).select("features", _exact_label(spec.target, squares))
-        trees = spec.learner.estimator().setPredictionCol(spec.prediction).fit(materialize(examples))
+        labelled = training.withColumn("label", _exactly_summable(spec.target, squares))
+        preparation = fit_preparation(spec, labelled)
+        examples = _examples(labelled, rows, [*spec.keys, spec.date], preparation)
+        trees = spec.learner.estimator().setPredictionCol(spec.prediction).fit(examples)
         return cls(spec, PipelineModel([*preparation.stages, trees]))
 
     @classmethod
@@ -58,6 +56,7 @@ class ForecastModel:
         return self.pipeline.transform(rows).select(*rows.columns, self.spec.prediction)
 
     def predict_at_least_zero(self, rows: DataFrame) -> DataFrame:
+        """Like ``predict``, for figures that are planned with and so must not be negative."""
         name = self.spec.prediction
         return self.predict(rows).withColumn(name, F.greatest(name, F.lit(0.0)))
 
@@ -77,6 +76,7 @@ class Forecast:
 
     @classmethod
     def train(cls, spec: ForecastSpec, features: DataFrame) -> "Forecast":
+        """Split a series with its predictors by time, and fit on the training rows alone."""
         split = with_split(materialize(features.dropna(subset=spec.target)), spec.keys, spec.date)
         model = ForecastModel.fit(spec, training_rows(split))
         return cls(model, held_out_rows(split).select(features.columns))
@@ -101,11 +101,22 @@ class Forecast:
         return self.scores.select(*ERROR_METRICS).first().asDict()
 
 
-def _exact_label(target: str, squares: float) -> Column:
-    """The target as ``label``, rounded just enough for all sums of labels and their squares to be exact.
+def _exactly_summable(target: str, squares: float) -> Column:
+    """The target, rounded just enough for all sums of its values and of their squares to be exact.
 
     Tasks finish in any order, and the rounding errors of their sums would otherwise decide between equally
     good splits. Of a double's 53 bits the sum of squares takes 48, which leaves room for bootstrap weights.
     """
     unit = 2.0 ** (math.frexp(math.sqrt(squares))[1] - 24)
-    return (F.rint(F.col(target) / unit) * unit).alias("label")
+    return F.rint(F.col(target) / unit) * unit
+
+
+def _examples(labelled: DataFrame, rows: int, grain: list[str], preparation: PipelineModel) -> DataFrame:
+    """Prepared rows, partitioned and sorted by their values alone, since bootstrap samples follow the layout.
+
+    Similar rows end up side by side. They take the same paths through the trees, which saves cache misses.
+    """
+    tasks = max(min(rows // FEWEST_ROWS_PER_TASK, USUAL_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
+    prepared = preparation.transform(labelled.repartition(tasks, *grain))
+    ordered = prepared.sortWithinPartitions(vector_to_array(F.col("features")), *grain)
+    return materialize(ordered.select("features", "label"))

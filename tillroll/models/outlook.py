@@ -36,6 +36,7 @@ def revenue_outlook(days: DataFrame) -> DataFrame:
     needs no extrapolation. Each horizon is predicted directly, and errors do not compound.
     """
     days = materialize(days)
+    # The window sees one row per day.
     in_time = Window.orderBy("order_date")
     scale = F.greatest(F.abs("recent_mean"), F.lit(1.0))
     origins = (

@@ -1,15 +1,18 @@
 """Turning the predictor columns of a series into the ``features`` vector of a forecast model."""
 
+from functools import partial
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 
 from tillroll.models.specs import ForecastSpec
 from tillroll.operators.preparation import band_edges, medians
+from tillroll.runtime import side_by_side
 
 
 def fit_preparation(spec: ForecastSpec, training: DataFrame) -> PipelineModel:
-    """Learn the preparation from materialised training rows. All stages are built in and can be saved."""
+    """Learn the preparation from materialised rows with a ``label``. All of its stages can be saved."""
     stages, derived, indicators = [], _banded_amounts(spec, training), []
     if spec.categories:
         indexes, codes = ([f"{name}_{step}" for name in spec.categories] for step in ("index", "code"))
@@ -18,7 +21,7 @@ def fit_preparation(spec: ForecastSpec, training: DataFrame) -> PipelineModel:
             # The indexer gives unseen values the last index, which is the one that this encoder drops.
             encoder, indicators = OneHotEncoder(), codes
         else:
-            encoder = TargetEncoder(labelCol=spec.target, targetType="continuous", handleInvalid="keep")
+            encoder = TargetEncoder(labelCol="label", targetType="continuous", handleInvalid="keep")
             # This encoder marks its means as nominal. Arithmetic drops the mark, and trees see numbers.
             derived |= {f"{code}_mean": f"{code} + 0" for code in codes}
         stages.append(indexer.setInputCols(list(spec.categories)).setOutputCols(indexes))
@@ -36,9 +39,13 @@ def _banded_amounts(spec: ForecastSpec, training: DataFrame) -> dict[str, str]:
     in one bin with others a tenth its size. The medians are frozen into the SQL because Spark's
     ``Imputer`` is approximate. An amount without training values becomes a constant.
     """
-    fills = medians(training, spec.amounts)
+    passes = {
+        "medians": partial(medians, training, spec.amounts),
+        "edges": partial(band_edges, training, spec.amounts, spec.learner.bins),
+    }
+    fills, all_edges = side_by_side(training.sparkSession, passes).values()
     bands = dict.fromkeys(spec.amounts, "0")
-    for name, edges in band_edges(training, spec.amounts, spec.learner.bins).items():
+    for name, edges in all_edges.items():
         literals = ", ".join(f"{edge!r}D" for edge in edges)
         bands[name] = f"size(filter(array({literals}), edge -> edge < coalesce({name}, {fills[name]!r}D)))"
     return {f"{name}_band": expression for name, expression in bands.items()}

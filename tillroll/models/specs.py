@@ -48,7 +48,7 @@ class Forest:
             minInstancesPerNode=self.rows_per_leaf,
             featureSubsetStrategy="all",
             maxBins=self.bins,
-            maxMemoryInMB=64,
+            maxMemoryInMB=32,
             seed=SEED,
         )
 

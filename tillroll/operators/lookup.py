@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The ids of a batch with at most this many rows are sent to every executor.
-BROADCAST_ROWS = 100_000
+from tillroll.runtime import BROADCAST_ROWS
 
 
 class KeyFilter:

@@ -84,6 +84,7 @@ class Indicators:
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Indicators":
+        """Number the values that occur in the given rows, and note each column's commonest one."""
         counts = _level_counts(rows, columns)
         slots = with_row_index(counts, "slot", "feature", "number", "level")
         slots = materialize(slots.withColumn("slot", F.col("slot").cast("int")))

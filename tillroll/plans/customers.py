@@ -71,6 +71,7 @@ def clustering_profiles(sales: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def reactivation_list(profiles: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Whom to send a return offer, from ``customer_profiles``. Those who never ordered are included."""
     inactive = profiles.where(F.col("recency_days") >= inactive_days)
     return inactive.select(
         "customer_id", "email", "membership_type", "last_order_date", "recency_days", "spending"

@@ -1,4 +1,7 @@
-"""The dashboard's figures, derived from forecasts, reports and segments that already exist."""
+"""The dashboard's figures, derived from forecasts, reports and segments that already exist.
+
+The windows here have no keys, and need none: they rank one row per category, model or segment.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,10 +20,12 @@ LOYAL, OCCASIONAL = "loyal", "occasional"
 
 
 def top_stores(predictions: DataFrame) -> DataFrame:
+    """Tomorrow's leaders among the stores; of equal ones, the smaller id."""
     return top(predictions, TOP_STORES, F.desc("predicted_revenue"), "store_id")
 
 
 def top_products(predictions: DataFrame) -> DataFrame:
+    """Tomorrow's leaders on the menu, and which of them to stock first."""
     leaders = top(predictions, TOP_PRODUCTS, F.desc("predicted_quantity"), "product_id")
     return leaders.withColumn("recommended", F.col("rank_no") <= RECOMMENDED_PRODUCTS)
 

@@ -8,25 +8,30 @@ from tillroll.functions.money import from_cents, revenue
 from tillroll.functions.text import or_unknown
 from tillroll.operators.ordering import latest_per_key, top
 from tillroll.operators.timeseries import as_of_join
-from tillroll.plans.sales import dated, line_sales, sum_orders, sum_sales
+from tillroll.plans.sales import dated, line_measures, sum_orders, sum_sales, unique_lines
 
 TOP_PRODUCTS = 10
 
 
 def store_month_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+    """Revenue, units and orders of each known store per calendar month."""
     months = sum_orders(dated(sales), "store_id", month_start("order_date").alias("order_month"))
     named = months.join(stores, "store_id")
     return named.select("store_id", "order_month", "store_name", revenue(), "quantity", "orders")
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    totals = sum_sales(line_sales(lines, "product_id"), "product_id").join(products, "product_id")
+    """The products with the highest revenue, whether or not the lines' orders are known."""
+    sold = unique_lines(lines, "product_id", *line_measures())
+    totals = sum_sales(sold, "product_id").join(products, "product_id")
     leaders = top(totals, count, F.desc("cents"), "product_id")
     return leaders.select("rank_no", "product_id", "product_name", "category", revenue(), "quantity")
 
 
 def revenue_by_channel(sales: DataFrame) -> DataFrame:
+    """Revenue, units and orders per channel, with its share of all revenue."""
     channels = sum_orders(sales, or_unknown("order_channel").alias("order_channel"))
+    # The window sees one row per channel.
     share = F.try_divide("cents", F.sum("cents").over(Window.partitionBy()))
     return channels.select("order_channel", revenue(), "quantity", "orders", share.alias("revenue_share"))
 

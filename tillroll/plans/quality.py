@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents, to_cents
+from tillroll.functions.text import is_null_token, null_if_token
 from tillroll.plans.sales import distinct_orders
 from tillroll.runtime import stacked
 from tillroll.sources.schemas import key_of
@@ -26,6 +27,7 @@ OK = "ok"
 
 
 def primary_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Per table, its rows, its distinct keys and the keys that occur more than once."""
     checks = (
         _row_counts(rows, key_of(table)).agg(
             F.lit(table).alias("table_name"),
@@ -62,6 +64,7 @@ def references(links: Iterable[tuple[str, DataFrame, DataFrame]]) -> DataFrame:
 
 
 def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """``references`` for each link between the source tables."""
     return references(
         (table, tables[table].select(key_of(target)), tables[target].select(key_of(target)))
         for table, target in REFERENCES
@@ -69,6 +72,7 @@ def foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The true nulls of every column, from one scan of each table."""
     checks = (
         rows.agg(
             F.lit(table).alias("table_name"),
@@ -155,6 +159,14 @@ def with_verdict(lines: DataFrame, orders: DataFrame, products: DataFrame) -> Da
     )
 
 
+def without_null_tokens(rows: DataFrame) -> DataFrame:
+    """Turn every word for "missing" in the text columns into null, and add how many were ``cleared``."""
+    texts = {name: F.col(name) for name, data_type in rows.dtypes if data_type == "string"}
+    cleared = sum(F.when(is_null_token(text), 1).otherwise(0) for text in texts.values())
+    cleaned = {name: null_if_token(text) for name, text in texts.items()}
+    return rows.withColumn("cleared", cleared).withColumns(cleaned)
+
+
 def _total_difference() -> Column:
     return to_cents(F.col("line_total")) - line_cents()
 

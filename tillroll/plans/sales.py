@@ -1,15 +1,21 @@
 """Order lines joined to their orders, at the three grains that all other plans start from.
 
 Rows that were sent twice are exact copies, so the distinct values of the columns that a plan needs are
-enough. That is an aggregate, and copies collapse before they are shuffled. Revenue travels as ``cents``
-until a result is presented.
+enough. Revenue travels as ``cents`` until a result is presented.
+
+Lines are by far the largest table. Normally they are shuffled once, by order, after which dropping copies,
+summing and joining all happen in place. If one order or one set of copies is too large for a task, that
+shuffle is left out; each step then aggregates before it shuffles on keys of its own, and none is skewed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
+from tillroll.operators.skew import has_hot_key
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_channel")
@@ -20,9 +26,14 @@ def unique_lines(lines: DataFrame, *columns: Column | str) -> DataFrame:
     return lines.select("order_item_id", *columns).distinct()
 
 
-def line_sales(lines: DataFrame, *keys: str) -> DataFrame:
-    """Each order line once, with the given keys, its ``cents`` and its ``quantity``."""
-    return unique_lines(lines, *keys, line_cents().alias("cents"), "quantity")
+def line_measures() -> list[Column]:
+    """An order line's ``cents`` and ``quantity``."""
+    return [line_cents().alias("cents"), F.col("quantity")]
+
+
+def by_order(lines: DataFrame) -> DataFrame:
+    """The same lines, partitioned by order unless some order is too large for that."""
+    return lines if has_hot_key(lines, "order_id") else lines.repartition("order_id")
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:
@@ -31,7 +42,7 @@ def unique_orders(orders: DataFrame) -> DataFrame:
 
 
 def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
-    """Each order once, with the given columns, for a join with single lines.
+    """Each order once, with the given columns, for a join with lines among which one order may dominate.
 
     Unlike ``unique_orders`` this is shuffled again for the join, on purpose. Only with a plain shuffle on
     both sides does adaptive execution split an order that has a great many lines.
@@ -39,6 +50,22 @@ def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
     return orders.select("order_id", *columns).distinct()
 
 
+def lines_with_orders(
+    lines: DataFrame,
+    line_columns: Sequence[Column | str],
+    orders: DataFrame,
+    order_columns: Sequence[str],
+    how: str,
+) -> DataFrame:
+    """Each order line once, with some columns of its own, among them ``order_id``, and some of its order."""
+    if has_hot_key(lines, "order_id"):
+        placed = distinct_orders(orders, *order_columns)
+    else:
+        lines = lines.repartition("order_id")
+        placed = unique_orders(orders).select("order_id", *order_columns)
+    return unique_lines(lines, *line_columns).join(placed, "order_id", how)
+
+
 def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("order_date").isNotNull())
 
@@ -69,19 +96,18 @@ def order_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     Lines are summed before the join. An enormous order is then a single row, both sides arrive already
     partitioned by order, and counting distinct orders later is just counting rows.
     """
-    return sum_sales(line_sales(lines, "order_id"), "order_id").join(unique_orders(orders), "order_id")
+    return _summed_with_orders(lines, orders, "order_id")
 
 
 def order_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order and product, so no order has more rows than the menu has items."""
-    keys = ("order_id", "product_id")
-    return sum_sales(line_sales(lines, *keys), *keys).join(unique_orders(orders), "order_id")
+    return _summed_with_orders(lines, orders, "order_id", "product_id")
 
 
 def dated_line_sales(lines: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
     """One row per line of a dated order, for totals that need no count of orders."""
-    sold = line_sales(lines, "order_id", "product_id")
-    return sold.join(distinct_orders(dated(orders), "order_date", *order_columns), "order_id")
+    sold = ("order_id", "product_id", *line_measures())
+    return lines_with_orders(lines, sold, dated(orders), ("order_date", *order_columns), "inner")
 
 
 def sales_fact(
@@ -90,18 +116,19 @@ def sales_fact(
     """Every order line with its order, product, store and customer; what cannot be found is null.
 
     ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. The small tables join
-    last, so their texts are never shuffled. Adaptive execution splits guests and any hot customer or order.
+    last, so their texts are never shuffled. Adaptive execution splits guests and any hot customer.
     """
     menu = products.withColumnRenamed("unit_price", "unit_price_product")
     accounts = customers.withColumnsRenamed({"city": "city_customer", "state": "state_customer"})
-    sold = unique_lines(lines, *LINE_COLUMNS, "line_total")
+    sold = (*LINE_COLUMNS, "line_total")
     return (
-        sold.join(distinct_orders(orders, *ORDER_COLUMNS), "order_id", "left")
+        lines_with_orders(lines, sold, orders, ORDER_COLUMNS, "left")
         .join(accounts, "customer_id", "left")
         .join(menu, "product_id", "left")
         .join(stores, "store_id", "left")
         .select(
-            *sold.columns,
+            "order_item_id",
+            *sold,
             *ORDER_COLUMNS,
             *menu.drop("product_id").columns,
             *stores.drop("store_id").columns,
@@ -120,3 +147,8 @@ def order_totals(sales: DataFrame) -> DataFrame:
         from_cents(F.col("cents")).alias("order_revenue"),
         F.col("quantity").alias("order_quantity"),
     )
+
+
+def _summed_with_orders(lines: DataFrame, orders: DataFrame, *keys: str) -> DataFrame:
+    sold = unique_lines(by_order(lines), *keys, *line_measures())
+    return sum_sales(sold, *keys).join(unique_orders(orders), "order_id")

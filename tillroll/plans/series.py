@@ -70,6 +70,7 @@ class Panel:
         return replace(self, totals=materialize(self.totals))
 
     def tomorrow(self) -> Column:
+        """The day after the latest sale."""
         return F.date_add(last_date(self.totals), 1)
 
     def sales(self) -> DataFrame:
@@ -77,6 +78,7 @@ class Panel:
         return self.totals.withColumn("cents", to_cents(F.col("revenue")))
 
     def days(self) -> DataFrame:
+        """The members' rows, with their attributes."""
         return self._described(self.totals)
 
     def features(self) -> DataFrame:
@@ -127,10 +129,12 @@ def network_weeks(sales: DataFrame) -> DataFrame:
 
 
 def daily_features(days: DataFrame) -> DataFrame:
+    """``network_days`` with lags, rolling means and calendar features."""
     return with_lags(days, DAILY_LAGS).withColumns(calendar_features("order_date"))
 
 
 def weekly_features(weeks: DataFrame) -> DataFrame:
+    """``network_weeks`` with lags, rolling means and the month, quarter and year of the closing Monday."""
     calendar = calendar_features("week_ending")
     lagged = with_lags(weeks, WEEKLY_LAGS, date="week_ending")
     return lagged.withColumns({name: calendar[name] for name in WEEKLY_CALENDAR})

@@ -8,7 +8,7 @@ from tillroll.functions.money import from_cents, line_cents
 from tillroll.functions.text import full_name
 from tillroll.operators.history import versions
 from tillroll.operators.ordering import latest_per_key
-from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, unique_lines
+from tillroll.plans.sales import LINE_COLUMNS, by_order, distinct_orders, unique_lines
 
 TRACKED_ATTRIBUTES = ["city", "state", "membership_type"]
 
@@ -57,7 +57,7 @@ def fact_sales(
     """One row per order line with a recomputed total. A key is null unless its dimension has the row."""
     placed = distinct_orders(orders, "customer_id", "store_id", "order_date")
     keyed_orders = _with_key(_with_key(placed, customers, "customer"), stores, "store")
-    sold = unique_lines(lines, *LINE_COLUMNS).join(keyed_orders, "order_id", "left")
+    sold = unique_lines(by_order(lines), *LINE_COLUMNS).join(keyed_orders, "order_id", "left")
     return _with_key(sold, products, "product").select(
         "order_item_id",
         "order_id",

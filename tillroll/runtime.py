@@ -16,6 +16,9 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# The most narrow rows that are sent to every executor: a few megabytes.
+BROADCAST_ROWS = 100_000
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
@@ -47,6 +50,12 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def broadcast_if_few(frame: DataFrame) -> DataFrame:
+    """Materialise a frame of narrow rows for a join, and have it broadcast only if they prove to be few."""
+    stored = materialize(frame)
+    return stored.hint("broadcast") if stored.count() <= BROADCAST_ROWS else stored
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame in the executors' memory for the length of a ``with`` block."""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from tillroll.functions.text import null_if_token, parse_value
+from tillroll.functions.text import cast_value, null_if_token, parse_value
 from tillroll.sources.schemas import REAL_VALUES, SCHEMAS, business_fields
 from tillroll.sources.sinks import CSV_DIALECT, write_csv
 
@@ -34,7 +34,11 @@ def write_csv_table(frame: DataFrame, folder: str, table: str) -> None:
 
 
 def _typed(table: str, field: StructField) -> Column:
-    text = null_if_token(F.col(field.name), keep=REAL_VALUES.get(field.name, ()))
+    text, kind = F.col(field.name), field.dataType.typeName()
+    present = null_if_token(text, keep=REAL_VALUES.get(field.name, ()))
+    if kind == "string":
+        return present.alias(field.name)
+    # A cast reads any spelling of a number rightly, but would take "2024-1" for the first of January.
+    value = parse_value(text, field.dataType) if kind == "date" else cast_value(text, field.dataType)
     complaint = F.concat(F.lit(f"{table}.{field.name} is no {field.dataType.simpleString()}: "), text)
-    value = F.coalesce(parse_value(text, field.dataType, allow_exponent=True), F.raise_error(complaint))
-    return F.when(text.isNotNull(), value).alias(field.name)
+    return F.coalesce(value, F.when(present.isNotNull(), F.raise_error(complaint))).alias(field.name)

@@ -20,6 +20,7 @@ class Delivery:
         self.folder = str(folder)
 
     def path_of(self, table: str) -> str:
+        """Where a table lies. Parquet is preferred to CSV."""
         names = [f"{table}.parquet", f"{table}.csv"]
         if table in STORE_SIDE_NAMES:
             names.append(f"{STORE_SIDE_NAMES[table]}.csv")

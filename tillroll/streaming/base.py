@@ -44,7 +44,7 @@ class StreamJob(ABC):
 
 def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
     """Each row of a batch once, unless its key has been seen. Copies collapse before the shuffle."""
-    return rows.distinct().join(seen, key, "left_anti")
+    return rows.dropDuplicates([key]).join(seen, key, "left_anti")
 
 
 class Ledger(AppendTable):

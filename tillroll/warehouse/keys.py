@@ -20,9 +20,8 @@ class KeyMap:
     def __init__(self, spark: SparkSession, folder: str):
         self.table = AppendTable(spark, folder, "dimension_keys", _SCHEMA)
 
-    def extend(self, **members: DataFrame) -> None:
-        """As the next load, give keys to the members that have none. Each frame has its ``<name>_id``."""
-        load_no = len(self.table.batches()) + 1
+    def extend(self, load_no: int, **members: DataFrame) -> None:
+        """Give keys to the members that have none, and note the load. Each frame has its ``<name>_id``."""
         keyed = self.table.read()
         offered = stacked(
             rows.select(F.lit(name), f"{name}_id").toDF(*_MEMBER) for name, rows in members.items()
@@ -30,7 +29,7 @@ class KeyMap:
         newcomers = with_row_index(offered.distinct().join(keyed, _MEMBER, "left_anti"), "place", *_MEMBER)
         highest = F.coalesce(keyed.agg(F.max("surrogate_key")).scalar(), F.lit(0))
         keys = {"load_no": F.lit(load_no), "surrogate_key": highest + F.col("place") + 1}
-        self.table.append(load_no, newcomers.withColumns(keys))
+        self.table.append(self.table.next_batch(), newcomers.withColumns(keys))
 
     def read(self) -> DataFrame:
         return self.table.read()

@@ -9,6 +9,7 @@ from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, to_cents
 from tillroll.plans import quality, star
 from tillroll.runtime import side_by_side, stacked
+from tillroll.sources import files
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.sinks import write_table
 
@@ -49,6 +50,7 @@ def load_warehouse(source: Delivery, folder: str) -> dict[str, DataFrame]:
 
 
 def check_fact_keys(tables: dict[str, DataFrame]) -> None:
+    """Raise ``BrokenReferenceError`` unless every non-null key of the fact is in its dimension."""
     checks = quality.references(
         (FACT, tables[FACT].select(key), tables[dimension].select(column))
         for key, (dimension, column) in FACT_KEYS.items()
@@ -58,6 +60,23 @@ def check_fact_keys(tables: dict[str, DataFrame]) -> None:
         raise BrokenReferenceError(f"{FACT} has keys without a dimension row: {', '.join(broken)}.")
 
 
+def register(tables: dict[str, DataFrame], folder: str, database: str) -> None:
+    """Make a loaded warehouse available to SQL, as external tables of a database in the session's catalog.
+
+    A table that the database already has keeps its definition, and is only refreshed.
+    """
+    spark = tables[FACT].sparkSession
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database)", {"database": database})
+    for name, rows in tables.items():
+        names = {"table": f"{database}.{name}", "path": files.qualified(spark, f"{folder}/{name}")}
+        layout = f"({rows.schema.toDDL()}) USING parquet"
+        if name == FACT:
+            layout += " PARTITIONED BY (month_key INT)"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:table) {layout} LOCATION :path", names)
+        spark.catalog.refreshTable(names["table"])
+    spark.sql("REPAIR TABLE IDENTIFIER(:table) SYNC PARTITIONS", {"table": f"{database}.{FACT}"})
+
+
 def load_totals(tables: dict[str, DataFrame]) -> DataFrame:
     """Each table's row count, and for the fact its units and revenue."""
     measures = {

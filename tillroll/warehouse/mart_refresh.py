@@ -7,7 +7,7 @@ from tillroll.functions.dates import month_start
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents, revenue
 from tillroll.operators.lookup import KeyFilter
-from tillroll.plans.sales import dated, known, unique_lines, unique_orders
+from tillroll.plans.sales import by_order, dated, known, unique_lines, unique_orders
 from tillroll.runtime import materialize
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.warehouse.merges import newer_than, winning_changes
@@ -34,7 +34,7 @@ class StoreMonthMart:
 
     def start(self) -> None:
         """Write the mart as it is before any correction, unless that has been done."""
-        lines = unique_lines(self.lines, "order_id", "quantity", "unit_price")
+        lines = unique_lines(by_order(self.lines), "order_id", "quantity", "unit_price")
         self.cells.upsert(0, self._sum_cells(_signed(lines, 1), self.orders))
 
     def refresh(self, updates: DataFrame) -> DataFrame:
@@ -75,8 +75,8 @@ class StoreMonthMart:
 
     def _sum_cells(self, moves: DataFrame, orders: DataFrame) -> DataFrame:
         sums = [total(name).alias(name) for name in ("cents", "lines")]
-        by_order = moves.groupBy("order_id").agg(*sums).join(unique_orders(orders), "order_id")
-        cells = by_order.groupBy("store_id", month_start("order_date").alias("order_month")).agg(*sums)
+        placed = moves.groupBy("order_id").agg(*sums).join(unique_orders(orders), "order_id")
+        cells = placed.groupBy("store_id", month_start("order_date").alias("order_month")).agg(*sums)
         return known(cells, self.stores, "store_id")
 
 

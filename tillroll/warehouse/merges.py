@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
 from tillroll.operators.ordering import latest_per_key
-from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, unique_lines
+from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, lines_with_orders
 from tillroll.plans.star import dim_customer
 from tillroll.warehouse.tables import UpsertTable
 
@@ -85,14 +85,13 @@ class CorrectedFact(_FollowedTable):
 
     def start(self, lines: DataFrame) -> None:
         """Write the starting rows, unless the table has been started."""
-        self._start(_as_facts(unique_lines(lines, *LINE_COLUMNS), self.orders))
+        self._start(_with_total(lines_with_orders(lines, LINE_COLUMNS, self.orders, ["order_date"], "left")))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the inserts, updates and deletes of ``order_item_updates`` rows, all or none."""
-        orders = KeyFilter(updates, "order_id").narrow(self.orders)
-        self._merge(_as_facts(updates, orders), KeyFilter(updates, self.key))
+        dates = distinct_orders(KeyFilter(updates, "order_id").narrow(self.orders), "order_date")
+        self._merge(_with_total(updates.join(dates, "order_id", "left")), KeyFilter(updates, self.key))
 
 
-def _as_facts(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    placed = lines.join(distinct_orders(orders, "order_date"), "order_id", "left")
-    return placed.withColumn("line_total", from_cents(line_cents()))
+def _with_total(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_total", from_cents(line_cents()))
