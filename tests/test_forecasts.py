@@ -112,16 +112,18 @@ def test_the_backtest_trains_on_the_past_of_each_fold_and_beats_its_mean(spark,
         assert fold.mae < min(fold.rmse, 0.8 * fold.baseline_mae)
 
 
-def test_the_outlook_continues_a_weekly_rhythm_on_a_growing_level(spark, chain):
+@pytest.mark.parametrize(("freak_sale", "tolerance"), [(0.0, 0.05), (500_000.0, 0.25)])
+def test_the_outlook_continues_a_weekly_rhythm_on_a_growing_level(spark, chain, freak_sale, tolerance):
     def revenue(number: int) -> float:
         return (1000 + number) * (2.0 if day(number).weekday() >= 5 else 1.0)
 
     for number in range(200):
         chain.sale(day(number), revenue(number))
+    chain.sale(day(100), freak_sale)
     outlook = to_pandas(forecasts.seven_day_revenue_outlook(spark, chain.write()), "horizon")
     assert list(outlook["order_date"]) == [day(number) for number in range(200, 207)]
     np.testing.assert_allclose(outlook["recent_mean"], np.mean([revenue(n) for n in range(172, 200)]))
-    np.testing.assert_allclose(outlook["predicted_revenue"], [revenue(n) for n in range(200, 207)], rtol=0.05)
+    np.testing.assert_allclose(outlook["predicted_revenue"], [revenue(n) for n in range(200, 207)], tolerance)
 
 
 def test_weekly_demand_beats_repeating_the_last_week(spark, medium_dir, tmp_path):
@@ -151,6 +153,16 @@ def test_weekly_demand_beats_repeating_the_last_week(spark, medium_dir, tmp_path
     assert squared_error < sold["next_week"].var()
 
 
+def test_one_enormous_order_does_not_flatten_the_demand_of_other_products(spark, chain):
+    for product_id in range(2, 22):
+        chain.product(product_id)
+        for week in range(30):
+            chain.sale(day(7 * week), product_id=product_id, quantity=product_id + week % 2)
+    chain.sale(day(70), product_id=2, quantity=1_000_000)
+    demand = to_pandas(forecasts.store_product_weekly_demand(spark, chain.write()), "product_id")[1:]
+    np.testing.assert_allclose(demand["predicted_quantity"], demand["product_id"], rtol=0.2, atol=2)
+
+
 def test_a_single_sale_is_enough_to_forecast(spark, chain, out):
     chain.sale(day(0), 2.0, quantity=3)
     data_dir = chain.write()

@@ -33,7 +33,7 @@ def plan_of(configured, capsys):
         (sales.daily_sales, 3),
         (features.store_revenue_features, 5),
         (features.product_demand_features, 5),
-        (customers.customer_comebacks, 3),
+        (customers.customer_comebacks, 1),
         (customers.approx_store_customers, 2),
         (quality.line_total_check, 1),
     ],
@@ -77,10 +77,18 @@ def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, medium_di
 
 
 @pytest.mark.parametrize(
-    "job", [sales.sales_fact, sales.order_totals, sales.product_daily_demand, sales.category_daily_sales]
+    "job",
+    [
+        sales.sales_fact,
+        sales.order_totals,
+        sales.product_daily_demand,
+        sales.category_daily_sales,
+        customers.repeat_purchase_30d,
+    ],
 )
-def test_the_plan_for_a_hot_order_gives_the_same_rows(spark, awkward_dir, monkeypatch, plan_of, job):
-    monkeypatch.setattr("tillroll.plans.sales.has_hot_key", lambda rows, key: True)
+def test_the_plan_for_a_hot_key_gives_the_same_rows(spark, awkward_dir, monkeypatch, plan_of, job):
+    # The delivery is so small that its hot keys show only if every row is probed.
+    monkeypatch.setattr("tillroll.operators.skew.PROBED_SHARE", 1.0)
     result = job(spark, awkward_dir)
     assert "REPARTITION" not in plan_of(result)
     assert_matches_definition(result, job.__name__, awkward_dir)

@@ -7,7 +7,8 @@ import pytest
 from tests.comparing import rows_of, select, to_pandas
 from tests.deliveries import day
 from tillroll.jobs import segments
-from tillroll.models.segmentation import ATTRIBUTES, Segmentation, SegmentModel
+from tillroll.models.kmeans import best_clusterings
+from tillroll.models.segmentation import ATTRIBUTES, STARTS, Segmentation, SegmentModel
 from tillroll.plans.customers import BEHAVIOUR, clustering_profiles
 from tillroll.plans.sales import order_sales
 from tillroll.sources.delivery import Delivery
@@ -95,6 +96,14 @@ def test_clusters_are_tight_and_chosen_by_silhouette(request, spark, monkeypatch
     assert assigned.groupby("segment")["spending"].mean().is_monotonic_decreasing
 
 
+def test_two_enormous_customers_among_many_each_get_a_centre(spark):
+    # Halving the crowd would lower the cost by about 16,000; a centre for the lesser giant does so by 19,600.
+    numbers = "array(sin(id), cos(3 * id), sin(7 * id), if(id = 5, 200D, 0), if(id = 6, 140D, 0)) AS numbers"
+    points = spark.range(40_000).selectExpr("id", numbers, "array(int(id % 40)) AS slots")
+    found = best_clusterings(points, width=40, starts={3: STARTS}, seed=1)[3]
+    assert sorted(found.sizes) == [1, 1, 39_998]
+
+
 def test_segments_do_not_depend_on_partitioning(spark, small_dir, configured):
     first = rows_of(segments.customer_segments(spark, small_dir))
     configured({"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 150})

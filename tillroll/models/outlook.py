@@ -24,6 +24,11 @@ REVENUE_SHIFT = ForecastSpec(
     keys=("horizon",),
 )
 
+# A freak day or an enormous order says nothing about next week, so the models learn from an outcome only up
+# to this many times the usual level. A pair that hardly sells is allowed some units more.
+LARGEST_JUMP = 3
+SPARE_UNITS = 10
+
 # A pair's mean weekly units over this many latest weeks predict its next week.
 DEMAND_SPANS = {f"mean_{weeks}": weeks for weeks in (1, 4, 13, 52)}
 
@@ -51,7 +56,7 @@ def revenue_outlook(days: DataFrame) -> DataFrame:
         .withColumn("order_date", F.date_add("origin", "horizon"))
         .withColumns(calendar_features("order_date"))
     )
-    shift = (F.col("revenue") - F.col("recent_mean")) / scale
+    shift = _within((F.col("revenue") - F.col("recent_mean")) / scale, F.lit(LARGEST_JUMP - 1))
     examples = materialize(origins.join(days, "order_date").withColumn("shift", shift))
     coming_week = origins.where(F.col("origin") == last_date(days))
     ahead = ForecastModel.fit(REVENUE_SHIFT, examples).predict(coming_week)
@@ -109,10 +114,18 @@ def _latest_week(pairs: DataFrame) -> DataFrame:
 def _linear_fit(examples: DataFrame, target: str) -> Column:
     """The regression of a target on the means, as an expression.
 
-    The slight ridge keeps short histories, whose averages coincide, solvable. Weights are rounded because
-    their last digits depend on the order in which tasks finish.
+    Errors count relative to a pair's level, or the few busiest pairs would decide the fit alone. The slight
+    ridge keeps short histories, whose averages coincide, solvable. Coefficients are rounded because their
+    last digits depend on the order in which tasks finish.
     """
-    vectors = VectorAssembler(inputCols=list(DEMAND_SPANS), outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(labelCol=target, regParam=1e-4).fit(vectors)
-    weights = zip(DEMAND_SPANS, model.coefficients.toArray().round(6).tolist(), strict=True)
-    return sum((F.col(name) * weight for name, weight in weights), F.lit(round(model.intercept, 6)))
+    level = 1 + F.greatest(*[F.abs(name) for name in DEMAND_SPANS])
+    label = _within(F.col(target), LARGEST_JUMP * level + SPARE_UNITS)
+    weighted = examples.withColumns({"label": label, "weight": level**-2})
+    vectors = VectorAssembler(inputCols=list(DEMAND_SPANS), outputCol="features").transform(weighted)
+    model = GeneralizedLinearRegression(weightCol="weight", regParam=1e-4).fit(vectors)
+    factors = zip(DEMAND_SPANS, model.coefficients.toArray().round(6).tolist(), strict=True)
+    return sum((F.col(name) * factor for name, factor in factors), F.lit(round(model.intercept, 6)))
+
+
+def _within(value: Column, limit: Column) -> Column:
+    return F.least(F.greatest(value, -limit), limit)

@@ -1,11 +1,11 @@
-"""Finding out whether it is safe to partition a table by a key."""
+"""Partitioning a table by a key, where a look at the data shows that to be safe."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PROBED_SHARE = 0.001
+PROBED_SHARE = 0.001
 # A key that is drawn less often than this has a few thousand rows at most, which no task minds.
-_FEWEST_DRAWS = 5
+FEWEST_DRAWS = 5
 
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
@@ -14,7 +14,15 @@ def has_hot_key(rows: DataFrame, key: str) -> bool:
     Only that column is read, and its frequencies are estimated from a thousandth of it. The answer is for
     choosing between plans with equal results, so a wrong guess can cost time but never rows.
     """
-    draws = rows.select(key).sample(fraction=_PROBED_SHARE, seed=0).groupBy(key).count()
+    draws = rows.select(key).sample(fraction=PROBED_SHARE, seed=0).groupBy(key).count()
     commonest, drawn = draws.agg(F.max("count"), F.sum("count")).first()
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return drawn is not None and commonest >= max(_FEWEST_DRAWS, drawn / partitions / 2)
+    return drawn is not None and commonest >= max(FEWEST_DRAWS, drawn / partitions / 2)
+
+
+def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
+    """The same rows, shuffled once by a key so that later groupings, windows and joins on it need no more.
+
+    With a hot key they are left as they are. Each later grouping then aggregates before a shuffle of its own.
+    """
+    return rows if has_hot_key(rows, key) else rows.repartition(key)

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_start
 from tillroll.functions.money import from_cents
+from tillroll.operators.skew import partitioned_unless_hot
 from tillroll.operators.timeseries import last_date
-from tillroll.plans.sales import dated, known, sum_orders, unique_orders
+from tillroll.plans.sales import dated, known, sum_orders
 from tillroll.runtime import materialize
 
 NEVER_ORDERED_DAYS = 999
@@ -81,8 +82,11 @@ def reactivation_list(profiles: DataFrame, inactive_days: int = INACTIVE_DAYS) -
 def visits(orders: DataFrame) -> DataFrame:
     """One row per customer and day with orders, with the dates of their previous and next visit."""
     in_time = Window.partitionBy("customer_id").orderBy("order_date")
+    identified = dated(orders).where(F.col("customer_id").isNotNull())
     return (
-        unique_orders(dated(orders).where(F.col("customer_id").isNotNull()))
+        partitioned_unless_hot(identified, "customer_id")
+        .select("customer_id", "order_date", "order_id")
+        .distinct()
         .groupBy("customer_id", "order_date")
         .agg(F.count("*").alias("orders"))
         .withColumn("previous_order_date", F.lag("order_date").over(in_time))

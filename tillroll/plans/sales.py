@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
-from tillroll.operators.skew import has_hot_key
+from tillroll.operators.skew import has_hot_key, partitioned_unless_hot
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_channel")
@@ -33,7 +33,7 @@ def line_measures() -> list[Column]:
 
 def by_order(lines: DataFrame) -> DataFrame:
     """The same lines, partitioned by order unless some order is too large for that."""
-    return lines if has_hot_key(lines, "order_id") else lines.repartition("order_id")
+    return partitioned_unless_hot(lines, "order_id")
 
 
 def unique_orders(orders: DataFrame) -> DataFrame:

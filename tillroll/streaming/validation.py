@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.lookup import KeyFilter
 from tillroll.plans.quality import OK, with_verdict
-from tillroll.runtime import cached
+from tillroll.runtime import materialize
 from tillroll.sources.schemas import SCHEMAS
 from tillroll.streaming.base import StreamJob, unseen
 from tillroll.warehouse.tables import AppendTable
@@ -26,9 +26,9 @@ class LineValidation(StreamJob):
     def process(self, rows: DataFrame, batch: int) -> None:
         touched = KeyFilter(rows, "order_id")
         lines = unseen(rows, touched.narrow(self.read(before=batch)), "order_item_id")
-        with cached(with_verdict(lines, touched.narrow(self.orders), self.products)) as judged:
-            self.accepted.append(batch, judged.where(F.col("verdict") == OK))
-            self.quarantine.append(batch, judged.where(F.col("verdict") != OK))
+        judged = materialize(with_verdict(lines, touched.narrow(self.orders), self.products))
+        self.accepted.append(batch, judged.where(F.col("verdict") == OK))
+        self.quarantine.append(batch, judged.where(F.col("verdict") != OK))
 
     def read(self, before: int | None = None) -> DataFrame:
         return self.accepted.read(before).union(self.quarantine.read(before))
