@@ -80,3 +80,11 @@ def test_a_folder_of_files_is_followed_where_it_lies(spark, chain, tmp_path, out
     write_rows(tmp_path / "order_items.parquet/later.parquet", "order_items", [chain.line(order_id=1)])
     assert rows_of(streams.stream_daily_sales(spark, str(tmp_path), out)) == [(day(0), 4.0, 4, 3)]
     assert not Path(out, "landing").exists()
+
+
+def test_a_stopped_stream_finishes_its_delivery_and_takes_in_the_next(spark, chain, out):
+    chain.sale(day(0), 1.0)
+    with stopped_before_marker("totals"):
+        streams.stream_daily_sales(spark, chain.write(), out)
+    chain.tables["order_items"] = [chain.sale(day(0), 2.0)]
+    assert rows_of(streams.stream_daily_sales(spark, chain.write(), out)) == [(day(0), 3.0, 2, 2)]

@@ -19,6 +19,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def modified_at(spark: SparkSession, path: str) -> int:
+    """When a file or folder was last written, in milliseconds since 1970."""
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getModificationTime()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its file system and from its root, so that it means the same to every application."""
     file_system, location = _locate(spark, path)

@@ -24,23 +24,19 @@ def read_feed(
 
 
 def replay(source: Delivery, table: str, folder: str) -> DataFrame:
-    """A delivered table as a stream of several batches, to fill a streaming table from history.
+    """A delivered table as a stream, to fill a streaming table from history.
 
-    A folder of enough Parquet files is followed where it lies. Anything else is first cut into such
-    files under ``folder``, once per delivery, so that a resumed stream finds the files it knows.
+    It comes in several batches, so that a stop costs only a part of the work. A folder of enough Parquet
+    files is followed where it lies; anything else is first cut into such files under ``folder``.
     """
     spark, rows, path = source.spark, source.read(table), source.path_of(table)
-    parts = rows.inputFiles()
-    if len(parts) < FEWEST_BATCHES or not path.endswith(".parquet"):
-        count = rows.count()
-        delivery = hashlib.sha256(repr((sorted(parts), count)).encode()).hexdigest()[:16]
-        path = f"{folder}/landing/{table}-{delivery}"
-        if not files.exists(spark, f"{path}/_landed"):
-            rows_per_file = min(math.ceil(count / FEWEST_BATCHES), MOST_ROWS_PER_FILE)
-            rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
-            files.write_text(spark, f"{path}/_landed")
-        parts = spark.read.schema(rows.schema).parquet(path).inputFiles()
-    return read_feed(spark, path, table, min(max(len(parts) // FEWEST_BATCHES, 1), MOST_FILES_PER_BATCH))
+    parts = len(rows.inputFiles())
+    if parts < FEWEST_BATCHES or not path.endswith(".parquet"):
+        landing = f"{folder}/landing/{table}"
+        parts = len(_land(rows, path, landing).inputFiles())
+        path = f"{landing}/*"
+    files_per_batch = math.ceil(parts / FEWEST_BATCHES) if parts > FEWEST_BATCHES + 1 else 1
+    return read_feed(spark, path, table, min(files_per_batch, MOST_FILES_PER_BATCH))
 
 
 def interleave(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -52,3 +48,15 @@ def separate(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines and the orders in a batch of an interleaved stream."""
     is_line = F.col("order_item_id").isNotNull()
     return batch.where(is_line), batch.where(~is_line)
+
+
+def _land(rows: DataFrame, origin: str, landing: str) -> DataFrame:
+    """Write rows as several files, once per delivery, so that a resumed stream finds the files it knows."""
+    spark, count = rows.sparkSession, rows.count()
+    delivery = f"{origin} {files.modified_at(spark, origin)} {count}"
+    path = f"{landing}/{hashlib.sha256(delivery.encode()).hexdigest()[:16]}"
+    if not files.exists(spark, f"{path}/_landed"):
+        rows_per_file = min(math.ceil(count / FEWEST_BATCHES), MOST_ROWS_PER_FILE)
+        rows.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        files.write_text(spark, f"{path}/_landed")
+    return spark.read.schema(rows.schema).parquet(path)
