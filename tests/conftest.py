@@ -50,16 +50,28 @@ def configured(spark):
         spark.conf.set(name, value)
 
 
+def _sample(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_dir() -> str:
     """A sample export with some six thousand order lines."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return _sample("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir() -> str:
     """A sample export that is large enough for models to learn from."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir() -> str:
+    """A sample that is large enough to measure how often a classifier errs."""
+    return _sample("sf0.1")
 
 
 @pytest.fixture(scope="session")

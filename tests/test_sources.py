@@ -11,6 +11,7 @@ from tillroll.sources.csv_tables import write_csv_table
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.files import scratch_folder, write_text
 
+ORDERS_HEADER = "order_id,customer_id,store_id,order_date,order_channel\n"
 PRODUCTS_HEADER = "product_id,product_name,category,unit_price\n"
 
 
@@ -64,6 +65,26 @@ def test_a_file_that_does_not_fit_fails(spark, tmp_path, content, complaint):
         Delivery(spark, str(tmp_path)).products.collect()
 
 
+@pytest.mark.parametrize("record", ["2,1,1,3", "2,1,1,3,1.00", "3,1,1,1,1,250.00,1250.00"])
+def test_a_short_or_long_record_fails_a_job_that_reads_only_some_columns(spark, tmp_path, record):
+    (tmp_path / "orders.csv").write_text(f"{ORDERS_HEADER}1,1,1,2024-01-01,Counter\n")
+    header = "order_item_id,order_id,product_id,quantity,unit_price,line_total"
+    (tmp_path / "order_items.csv").write_text(f"{header}\n1,1,1,1,1.00,1.00\n{record}\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        sales.daily_sales(spark, str(tmp_path)).collect()
+
+
+def test_a_large_file_is_read_by_several_tasks_even_beside_one_with_line_breaks(spark, tmp_path, configured):
+    configured({"spark.sql.files.maxPartitionBytes": "64k"})
+    (tmp_path / "orders.csv").mkdir()
+    records = "".join(f'{number},1,1,2024-01-01,"a ""b"""\n' for number in range(1, 20_000))
+    (tmp_path / "orders.csv/large.csv").write_text(ORDERS_HEADER + records)
+    (tmp_path / "orders.csv/line breaks.csv").write_text(f'{ORDERS_HEADER}0,1,1,2024-01-01,"a\nb"\n')
+    orders = Delivery(spark, str(tmp_path)).orders.selectExpr("order_channel", "spark_partition_id() AS task")
+    assert dict(rows_of(orders.groupBy("order_channel").count())) == {'a "b"': 19_999, "a\nb": 1}
+    assert orders.distinct().count() > 8
+
+
 def test_a_missing_file_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="stores.csv"):
         ingest.arrival_report(spark, str(tmp_path))

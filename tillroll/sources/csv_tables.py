@@ -13,14 +13,11 @@ def read_csv_table(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a file, or a folder of files, under the table's declared schema.
 
     Columns are found by name. Words for "missing" become null in columns of every type, which is why
-    values are read as text first. A missing column raises at once; a broken record, or a value that
-    does not fit its type, fails the job that reads it.
+    values are read as text first. A missing column raises at once. A record with too few or too many
+    fields fails any job that reads a column of it, and a value that does not fit its type any that reads it.
     """
     required = business_fields(table)
-    # Only text can hold a line break. Files without text are split over many tasks.
-    has_text = any(field.dataType.typeName() == "string" for field in required)
-    reader = spark.read.options(**CSV_DIALECT, multiLine=has_text, mode="FAILFAST", enforceSchema=False)
-    texts = reader.csv(path)
+    texts = _read_texts(spark, path, has_text=any(field.dataType.typeName() == "string" for field in required))
     missing = [field.name for field in required if field.name not in texts.columns]
     if missing:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)} of {table}.")
@@ -33,6 +30,23 @@ def write_csv_table(frame: DataFrame, folder: str, table: str) -> None:
     write_csv(frame.select([field.name for field in business_fields(table)]), folder, table)
 
 
+def _read_texts(spark: SparkSession, path: str, has_text: bool) -> DataFrame:
+    """Files are split over many tasks, except those in which a quoted text runs over a line end."""
+
+    def read(whole_files: bool) -> DataFrame:
+        # With pruned columns the parser would no longer count a record's fields.
+        strict = {"mode": "FAILFAST", "enforceSchema": False, "columnPruning": False}
+        return spark.read.options(**CSV_DIALECT, **strict, multiLine=whole_files).csv(path)
+
+    file = F.col("_metadata.file_path")
+    unclosed = spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1)
+    unsplittable = [name for (name,) in unclosed.select(file).distinct().collect()] if has_text else []
+    if not unsplittable:
+        return read(whole_files=False)
+    whole = read(whole_files=True).where(file.isin(unsplittable))
+    return whole.unionByName(read(whole_files=False).where(~file.isin(unsplittable)))
+
+
 def _typed(table: str, field: StructField) -> Column:
     text, kind = F.col(field.name), field.dataType.typeName()
     present = null_if_token(text, keep=REAL_VALUES.get(field.name, ()))
