@@ -1,6 +1,7 @@
 """Properties of the physical plans on which running at scale depends."""
 
 import re
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
@@ -76,6 +77,24 @@ def test_an_order_with_a_third_of_all_lines_is_split_over_tasks(spark, medium_di
     assert "SortMergeJoin(skew=true) [order_id" in plan_of(joined)
 
 
+def test_guests_are_spread_over_all_tasks_and_match_no_customer(spark, configured):
+    configured({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1})
+    orders = spark.range(24_000).selectExpr("id AS order_id", "if(id % 3 = 0, NULL, id) AS customer_id")
+    accounts = spark.range(24_000).selectExpr("if(id % 3 = 0, xxhash64(id), id) AS customer_id")
+    keyed = star.with_key(orders, accounts, "customer")
+    assert keyed.where("customer_key <=> customer_id").count() == 24_000
+    assert keyed.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 4_000
+
+
+def test_the_wide_table_shuffles_lines_once_and_probes_them_once(spark, small_dir, plan_of):
+    source = Delivery(spark, small_dir)
+    with mock.patch.object(source.lines, "select", wraps=source.lines.select) as probe:
+        plan = plan_of(sales_fact(source.lines, source.orders, source.products, source.stores, source.customers))
+    assert probe.call_count == 1
+    assert "hashpartitioning(customer_id" not in plan
+    assert plan.index("Join [order_id") < plan.index("Join [coalesce(customer_id")
+
+
 @pytest.mark.parametrize(
     "job",
     [

@@ -8,12 +8,13 @@ import pytest
 from tests.comparing import assert_matches_definition, rows_of
 from tests.deliveries import NOON, day, write_rows
 from tests.stops import stopped_before_marker
-from tillroll.jobs import streams
+from tillroll.jobs import sales, streams
 from tillroll.operators import lookup
 from tillroll.sources.delivery import Delivery
 from tillroll.streaming.feeds import FEWEST_BATCHES, interleave, read_feed
 from tillroll.streaming.matching import UnmatchedLines
 from tillroll.streaming.totals import DailySales
+from tillroll.warehouse import tables
 
 
 @pytest.mark.parametrize(
@@ -53,7 +54,7 @@ def test_a_late_line_restates_only_its_day_and_counts_its_order_once(spark, chai
     finally:
         query.stop()
     assert rows_of(job.read()) == [(day(0), 3.0, 2, 1), (day(1), 5.0, 1, 1)]
-    assert rows_of(job.totals.read_batches([1]), "order_date") == [(day(0),)]
+    assert rows_of(job.totals.read_batch(1), "order_date") == [(day(0),)]
 
 
 def test_an_alert_is_withdrawn_or_confirmed_when_the_order_turns_up(spark, chain, tmp_path, out):
@@ -88,3 +89,46 @@ def test_a_stopped_stream_finishes_its_delivery_and_takes_in_the_next(spark, cha
         streams.stream_daily_sales(spark, chain.write(), out)
     chain.tables["order_items"] = [chain.sale(day(0), 2.0)]
     assert rows_of(streams.stream_daily_sales(spark, chain.write(), out)) == [(day(0), 3.0, 2, 2)]
+
+
+def test_a_stopped_stream_resumes_on_more_files_and_on_a_delivery_of_another_kind(spark, chain, tmp_path, out):
+    lines = [chain.sale(day(number)) for number in range(4)]
+    write_rows(tmp_path / "store_orders.parquet", "store_orders", chain.tables["store_orders"])
+    for number in (0, 1):
+        write_rows(tmp_path / f"order_items.parquet/{number}.parquet", "order_items", [lines[number]])
+    with stopped_before_marker("totals", after=1):
+        streams.stream_daily_sales(spark, str(tmp_path), out)
+    write_rows(tmp_path / "order_items.parquet/2.parquet", "order_items", [lines[2]])
+    for data_dir in (str(tmp_path), chain.write()):
+        assert rows_of(streams.stream_daily_sales(spark, data_dir, out)) == rows_of(sales.daily_sales(spark, data_dir))
+
+
+def test_a_line_waits_for_an_order_that_comes_a_delivery_later(spark, chain, tmp_path, out):
+    def days() -> list[tuple]:
+        write_rows(tmp_path / "store_orders.parquet", "store_orders", chain.tables["store_orders"])
+        return rows_of(streams.stream_daily_sales(spark, str(tmp_path), out))
+
+    lines = [chain.sale(day(0), 1.0), chain.line(order_id=2, unit_price=7.0)]
+    write_rows(tmp_path / "order_items.parquet/only.parquet", "order_items", lines)
+    assert days() == [(day(0), 1.0, 1, 1)]
+    chain.order(day(1))
+    with stopped_before_marker("waiting"):
+        days()
+    assert days() == [(day(0), 1.0, 1, 1), (day(1), 7.0, 1, 1)]
+
+
+def test_the_files_that_a_batch_reads_do_not_grow_with_history(spark, chain, out, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_LAYERS", 2)
+    ledger, files_read = DailySales(spark, out, Delivery(spark, chain.write()).orders).lines, []
+    for batch in range(10):
+        # Each batch has a line of a current order and one of the very first.
+        chain.tables["order_items"] = [
+            chain.line(order_id, order_item_id=2 * batch + place)
+            for place, order_id in enumerate([1, (1 + batch // 2) << lookup.RUN_BITS])
+        ]
+        rows = Delivery(spark, chain.write()).lines.selectExpr("*", "date(NULL) AS order_date")
+        touched = lookup.KeyFilter(rows, "order_id")
+        files_read.append(len(ledger.read(batch, touched).inputFiles()))
+        ledger.admit(batch, rows, touched)
+    assert max(files_read) == max(files_read[:4])
+    assert ledger.read().count() == 20

@@ -1,6 +1,7 @@
 """The stored tables: reruns, stops halfway, and feeds that come in several parts."""
 
 from datetime import date, datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,9 +10,10 @@ from tests.comparing import assert_matches_definition, rows_of, select
 from tests.deliveries import NOON, day
 from tests.stops import stopped_before_marker
 from tillroll.jobs import warehouse
+from tillroll.operators.lookup import RUN_BITS
 from tillroll.runtime import small_frame
 from tillroll.sources.delivery import Delivery
-from tillroll.warehouse import load
+from tillroll.warehouse import load, tables
 from tillroll.warehouse.incremental import IncrementalFact
 from tillroll.warehouse.keys import KeyMap
 from tillroll.warehouse.mart_refresh import StoreMonthMart
@@ -19,15 +21,27 @@ from tillroll.warehouse.merges import CustomerDimension
 from tillroll.warehouse.tables import UpsertTable
 
 
-def test_upserts_replace_rows_across_snapshots_and_replays_are_skipped(spark, out):
+def test_upserts_replace_rows_across_compactions_and_replays_are_skipped(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_LAYERS", 3)
+    monkeypatch.setattr(tables, "_MARKERS_PER_FOLDER", 2)
     schema = "key bigint, value string"
-    table = UpsertTable(spark, out, "notes", schema, ["key"], snapshot_every=3)
+    table = UpsertTable(spark, out, "notes", schema, ["key"])
     batches = [{1: "a", 2: "a"}, {2: "b", 3: "b"}, {3: None}, {4: "d"}, {1: "e"}]
     for batch, rows in [*enumerate(batches), (4, {1: "replayed"})]:
         table.upsert(batch, small_frame(spark, list(rows.items()), schema))
     assert dict(rows_of(table.read())) == {1: "e", 2: "b", 3: None, 4: "d"}
     assert dict(rows_of(table.read(before=3))) == {1: "a", 2: "b", 3: None}
-    assert all("batch=3" in path or "batch=4" in path for path in table.read().inputFiles())
+    assert {path.split("/")[-3] for path in table.read().inputFiles()} == {"before=3", "batch=3", "batch=4"}
+
+
+def test_only_the_buckets_that_change_are_compacted(spark, out, monkeypatch):
+    monkeypatch.setattr(tables, "MOST_LAYERS", 2)
+    schema, far = "key bigint, value bigint", 5 << RUN_BITS
+    table = UpsertTable(spark, out, "notes", schema, ["key"], bucket_by="key")
+    for batch, keys in enumerate([[1, far], [far], [far]]):
+        table.upsert(batch, small_frame(spark, [(key, batch) for key in keys], schema))
+    assert dict(rows_of(table.read())) == {1: 0, far: 2}
+    assert [path.name for path in Path(out).glob("notes/before=*/bucket=*")] == ["bucket=5"]
 
 
 def test_a_second_load_replaces_all_tables_also_for_sql(spark, chain, awkward_dir, out):
@@ -121,8 +135,8 @@ def test_lines_wait_for_their_order_and_the_running_quarter_stays_open(spark, ch
 
 def test_a_mart_refreshed_in_parts_and_after_a_stop_equals_a_rebuild(spark, awkward_dir, out):
     source = Delivery(spark, awkward_dir)
-    mart = StoreMonthMart(spark, out, source.lines, source.orders, source.stores)
-    mart.start()
+    mart = StoreMonthMart(spark, out, source.orders, source.stores)
+    mart.load(source.lines)
     with stopped_before_marker("store_month_cells"):
         mart.refresh(source.line_updates.where(F.col("update_id") % 2 == 0))
     mart.refresh(source.line_updates.where(F.col("update_id") % 2 == 1))

@@ -1,10 +1,14 @@
 """Taking in CSV files and uploads."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans import cleanup
 from tillroll.plans.quality import column_profile, without_null_tokens
-from tillroll.runtime import cached, materialize, output_folder
+from tillroll.runtime import cached, materialize, output_folder, side_by_side
+from tillroll.sources import files
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.schemas import ARRIVAL_TIME, business_fields
 from tillroll.sources.sinks import write_table
@@ -40,6 +44,24 @@ def null_token_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
     return without_null_tokens(Delivery(spark, data_dir).customers.drop("signup_date"))
 
 
+def source_delivery_cleanup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write a delivery without repeated rows and with one spelling per place and label; return the mapping.
+
+    The other jobs accept the folder ``clean`` as their input. The delivered tables stay as they are.
+    """
+    folder = output_folder(spark, output_dir)
+    if files.qualified(spark, f"{folder}/clean") == files.qualified(spark, data_dir):
+        raise ValueError("The cleaned tables would replace the delivered ones; choose another output folder.")
+    tables = {name: rows.distinct() for name, rows in Delivery(spark, data_dir).source_tables().items()}
+    mapping = write_table(cleanup.spellings(tables), folder, "spellings")
+    writes = {
+        name: partial(write_table, cleanup.respelled(name, rows, mapping), f"{folder}/clean", f"{name}.parquet")
+        for name, rows in tables.items()
+    }
+    side_by_side(spark, writes)
+    return mapping
+
+
 def _ingest(source: Delivery, table: str, folder: str) -> DataFrame:
     """Returns every record, as read back from both outputs, with its status and typed values."""
     columns = [field.name for field in business_fields(table)]

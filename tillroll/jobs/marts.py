@@ -1,12 +1,25 @@
-"""Data marts on top of the warehouse."""
+"""Data marts, each straight from a delivery or all together from the stored warehouse."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import marts
-from tillroll.plans.sales import order_sales
-from tillroll.runtime import output_folder
+from tillroll.plans.sales import order_sales, unique_lines
+from tillroll.runtime import output_folder, side_by_side
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.sinks import write_table
+from tillroll.warehouse.current import Warehouse
+
+
+def warehouse_marts(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the three marts from the warehouse that ``warehouse_update`` keeps in ``data_dir``.
+
+    No source table is read, and every delivery and correction so far counts. Returns all marts as one list.
+    """
+    folder, built = output_folder(spark, output_dir), Warehouse(spark, data_dir).marts()
+    written = side_by_side(spark, {name: partial(write_table, mart, folder, name) for name, mart in built.items()})
+    return marts.as_one_list(written)
 
 
 def store_month_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -19,7 +32,7 @@ def store_month_revenue(spark: SparkSession, data_dir: str, output_dir: str | No
 def top_products_by_revenue(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the mart of the ten products with the highest revenue."""
     source = Delivery(spark, data_dir)
-    mart = marts.top_products(source.lines, source.products)
+    mart = marts.top_products(unique_lines(source.lines, "product_id", "quantity", "unit_price"), source.products)
     return write_table(mart, output_folder(spark, output_dir), "top_products_by_revenue")
 
 

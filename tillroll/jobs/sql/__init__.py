@@ -1,8 +1,10 @@
 """What the jobs return, stated a second time in plain SQL (DuckDB dialect) over the delivered tables.
 
 Each file is named after its job and favours obviousness over speed. The tests compare the two.
+A dollar sign before the name of a job stands for its statement.
 """
 
+import re
 from importlib.resources import files
 
 _SHARED = "shared_views"
@@ -16,7 +18,7 @@ def defined_jobs() -> list[str]:
 
 def definition(job: str) -> str:
     """A job's statement, complete with the views that it builds on."""
-    return with_shared_views(_text(job))
+    return with_shared_views(re.sub(r"\$(\w+)", lambda other: _text(other[1]), _text(job)))
 
 
 def with_shared_views(statement: str) -> str:

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.runtime import output_folder
 from tillroll.sources.delivery import Delivery
 from tillroll.streaming.dimensions import CustomerChanges
-from tillroll.streaming.feeds import interleave, replay
+from tillroll.streaming.feeds import interleave, replay, wake
 from tillroll.streaming.matching import SalesFact, UnmatchedLines
-from tillroll.streaming.totals import CategoryWindows, CustomerPurchases, DailySales, StoreFeatures
+from tillroll.streaming.totals import CategoryWindows, CustomerPurchases, DailySales, RunningTotals, StoreFeatures
 from tillroll.streaming.validation import LineValidation
 
 
@@ -30,7 +30,7 @@ def stream_unmatched_lines(spark: SparkSession, data_dir: str, output_dir: str |
 def stream_daily_sales(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep the chain's daily sales current from the stream of lines, restating days for late ones."""
     source, folder = Delivery(spark, data_dir), output_folder(spark, output_dir)
-    return DailySales(spark, folder, source.orders).catch_up(_lines(source, folder))
+    return _totals(DailySales(spark, folder, source.orders), source, folder)
 
 
 def stream_store_latest_features(
@@ -38,7 +38,7 @@ def stream_store_latest_features(
 ) -> DataFrame:
     """Keep each store's next-day lags and rolling means current from the stream of lines."""
     source, folder = Delivery(spark, data_dir), output_folder(spark, output_dir)
-    return StoreFeatures(spark, folder, source.orders, source.stores).catch_up(_lines(source, folder))
+    return _totals(StoreFeatures(spark, folder, source.orders, source.stores), source, folder)
 
 
 def stream_category_30d_totals(
@@ -46,13 +46,13 @@ def stream_category_30d_totals(
 ) -> DataFrame:
     """Keep each menu category's sliding 30-day units and revenue current from the stream of lines."""
     source, folder = Delivery(spark, data_dir), output_folder(spark, output_dir)
-    return CategoryWindows(spark, folder, source.orders, source.products).catch_up(_lines(source, folder))
+    return _totals(CategoryWindows(spark, folder, source.orders, source.products), source, folder)
 
 
 def stream_customer_features(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Keep each customer's frequency, spending and last order current from the stream of lines."""
     source, folder = Delivery(spark, data_dir), output_folder(spark, output_dir)
-    return CustomerPurchases(spark, folder, source.orders).catch_up(_lines(source, folder))
+    return _totals(CustomerPurchases(spark, folder, source.orders), source, folder)
 
 
 def stream_line_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -69,6 +69,12 @@ def stream_dim_customer(spark: SparkSession, data_dir: str, output_dir: str | No
     return CustomerChanges(spark, folder, source.customers).catch_up(changes).drop("last_update_id")
 
 
+def _totals(job: RunningTotals, source: Delivery, folder: str) -> DataFrame:
+    if job.may_have_waiting_lines():
+        wake(source.spark, "order_items", folder)
+    return job.catch_up(_lines(source, folder))
+
+
 def _lines(source: Delivery, folder: str) -> DataFrame:
     return replay(source, "order_items", folder)
 

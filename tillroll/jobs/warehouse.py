@@ -1,19 +1,23 @@
 """Loading the star schema, in full or by increments and corrections."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.plans import star
-from tillroll.runtime import output_folder
+from tillroll.runtime import output_folder, side_by_side
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.sinks import write_table
+from tillroll.sources.uploads import ORIGIN
 from tillroll.warehouse import load
+from tillroll.warehouse.current import Warehouse
 from tillroll.warehouse.incremental import IncrementalFact
 from tillroll.warehouse.keys import KeyMap
 from tillroll.warehouse.mart_refresh import StoreMonthMart
 from tillroll.warehouse.merges import CorrectedFact, CustomerDimension
+from tillroll.warehouse.uploads import LOADED, UPLOADED_TABLES, file_account, judge_uploads
 
 
 def warehouse_load(
@@ -30,6 +34,40 @@ def warehouse_load(
     return load.load_totals(tables)
 
 
+def warehouse_update(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Work a delivery and its line corrections into the warehouse that is kept current; report its totals.
+
+    Unlike ``warehouse_load`` this writes only what has changed. ``warehouse_marts`` reads the result.
+    """
+    source, warehouse = Delivery(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    warehouse.load(source.source_tables())
+    if source.has("order_item_updates"):
+        warehouse.correct(source.line_updates)
+    tables = warehouse.tables()
+    load.check_fact_keys(tables)
+    return load.load_totals(tables)
+
+
+def uploads_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Take uploaded CSV files into the warehouse that is kept current, and account for every file.
+
+    Each id is loaded once, and references resolve across files and tables. Records that are unfit or repeat
+    an id go to the folder ``quarantine``, with their place, their text and the reason as ``status``.
+    """
+    source, warehouse = Delivery(spark, data_dir), Warehouse(spark, output_folder(spark, output_dir))
+    delivered, is_loaded = source.source_tables(), F.col("status") == LOADED
+
+    def judge(table: str) -> DataFrame:
+        records = judge_uploads(source.uploads, table, delivered[table])
+        write_table(records.where(~is_loaded).select(*ORIGIN, "status"), f"{warehouse.folder}/quarantine", table)
+        return records
+
+    warehouse.load(delivered)
+    judged = side_by_side(spark, {table: partial(judge, table) for table in UPLOADED_TABLES})
+    warehouse.load(delivered | {table: records.where(is_loaded) for table, records in judged.items()})
+    return file_account(source.uploads, judged, warehouse.tables()[load.FACT])
+
+
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the customer dimension."""
     dimension = star.dim_customer(Delivery(spark, data_dir).customers)
@@ -80,7 +118,7 @@ def warehouse_incremental_load(
 ) -> DataFrame:
     """Load the fact by quarter of arrival, resuming after a stop; report what each batch added per month.
 
-    A loaded quarter is closed for good. With ``today``, the quarter that is still running is left open.
+    Rows that a later delivery adds to any quarter are loaded then. With ``today``, its quarter is left for later.
     """
     source = Delivery(spark, data_dir)
     fact = IncrementalFact(spark, output_folder(spark, output_dir))
@@ -92,16 +130,17 @@ def fact_sales_merge(spark: SparkSession, data_dir: str, output_dir: str | None
     """Merge corrections, voids and forgotten lines into the stored sales fact."""
     source = Delivery(spark, data_dir)
     fact = CorrectedFact(spark, output_folder(spark, output_dir), source.orders)
-    fact.start(source.lines)
+    fact.load(source.lines)
     fact.merge(source.line_updates)
-    return fact.read().drop("changed_at")
+    measures = ("quantity", "unit_price", "line_total")
+    return fact.read().select("order_item_id", "order_id", "product_id", "order_date", *measures, "last_update_id")
 
 
 def dim_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Bring the stored customer dimension up to date from the change feed, overwriting old values."""
     source = Delivery(spark, data_dir)
     dimension = CustomerDimension(spark, output_folder(spark, output_dir))
-    dimension.start(source.customers)
+    dimension.load(source.customers)
     dimension.merge(source.customer_updates)
     return dimension.read().drop("changed_at")
 
@@ -109,6 +148,6 @@ def dim_customer_upsert(spark: SparkSession, data_dir: str, output_dir: str | No
 def store_month_mart_refresh(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Refresh the store-month cells that new line corrections touch, and report them before and after."""
     source = Delivery(spark, data_dir)
-    mart = StoreMonthMart(spark, output_folder(spark, output_dir), source.lines, source.orders, source.stores)
-    mart.start()
+    mart = StoreMonthMart(spark, output_folder(spark, output_dir), source.orders, source.stores)
+    mart.load(source.lines)
     return mart.refresh(source.line_updates)

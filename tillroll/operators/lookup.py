@@ -1,29 +1,40 @@
 """Cutting a large table down to the rows that a batch refers to, before anything is shuffled."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.runtime import BROADCAST_ROWS
 
+# Runs of 16 million consecutive ids are dealt round so many buckets.
+RUN_BITS = 24
+BUCKETS = 1_024
+
+
+def bucket_of(key: str) -> Column:
+    """The bucket in which stored tables keep an id. Where ids rise with time, a batch touches only a few."""
+    return F.pmod(F.shiftright(F.zeroifnull(key), RUN_BITS), BUCKETS)
+
 
 class KeyFilter:
     """The values of an id column in a batch, as a filter for other tables with that column.
 
-    Their range reaches the Parquet scan, which skips the row groups outside it. That saves most of the
-    reading wherever ids rise with time, and is merely useless where they do not. The batch is read more
-    than once, so it should be stored or materialised.
+    Their range reaches the Parquet scan, which skips the row groups outside it, and a stored table opens
+    only their ``buckets``. That saves most of the reading wherever ids rise with time, and is merely useless
+    where they do not. The batch is read more than once, so it should be stored or materialised.
     """
 
     def __init__(self, batch: DataFrame, key: str):
-        low, high, rows = batch.agg(F.min(key), F.max(key), F.count("*")).first()
-        self._key = key
+        figures = F.min(key), F.max(key), F.count("*"), F.collect_set(bucket_of(key))
+        low, high, rows, buckets = batch.agg(*figures).first()
+        self.key = key
+        self.buckets = set(buckets)
         self._in_range = F.col(key).between(low, high)
         self._is_small = rows <= BROADCAST_ROWS
         self._ids = F.broadcast(batch.select(key)) if self._is_small else batch.select(key).distinct()
 
     def rows_of(self, table: DataFrame) -> DataFrame:
         """Exactly the rows that have one of the batch's ids."""
-        return table.where(self._in_range).join(self._ids, self._key, "left_semi").select(table.columns)
+        return table.where(self._in_range).join(self._ids, self.key, "left_semi").select(table.columns)
 
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows, ahead of a join: others stay in if it would take a shuffle to drop them."""

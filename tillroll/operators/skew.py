@@ -1,4 +1,6 @@
-"""Partitioning a table by a key, where a look at the data shows that to be safe."""
+"""Partitioning and joining by keys of which one may hold a large share of the rows."""
+
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,15 +9,20 @@ PROBED_SHARE = 0.001
 # A key that is drawn less often than this has a few thousand rows at most, which no task minds.
 FEWEST_DRAWS = 5
 
+_PROBES: WeakKeyDictionary[DataFrame, dict] = WeakKeyDictionary()
+
 
 def has_hot_key(rows: DataFrame, key: str) -> bool:
     """Whether a single value of a column would fill half of an average shuffle partition or more.
 
-    Only that column is read, and its frequencies are estimated from a thousandth of it. The answer is for
-    choosing between plans with equal results, so a wrong guess can cost time but never rows.
+    Only that column is read, once per frame, and its frequencies are estimated from a thousandth of it. The
+    answer is for choosing between plans with equal results, so a wrong guess can cost time but never rows.
     """
-    draws = rows.select(key).sample(fraction=PROBED_SHARE, seed=0).groupBy(key).count()
-    commonest, drawn = draws.agg(F.max("count"), F.sum("count")).first()
+    probes = _PROBES.setdefault(rows, {})
+    if key not in probes:
+        draws = rows.select(key).sample(fraction=PROBED_SHARE, seed=0).groupBy(key).count()
+        probes[key] = draws.agg(F.max("count"), F.sum("count")).first()
+    commonest, drawn = probes[key]
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return drawn is not None and commonest >= max(FEWEST_DRAWS, drawn / partitions / 2)
 
@@ -26,3 +33,10 @@ def partitioned_unless_hot(rows: DataFrame, key: str) -> DataFrame:
     With a hot key they are left as they are. Each later grouping then aggregates before a shuffle of its own.
     """
     return rows if has_hot_key(rows, key) else rows.repartition(key)
+
+
+def join_optional(rows: DataFrame, dimension: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """Left-join on an id that many rows lack. Those are spread by another column instead of meeting in one task."""
+    members = dimension.withColumnRenamed(key, "_member")
+    route = F.coalesce(key, F.xxhash64(spread_by))
+    return rows.join(members, (route == F.col("_member")) & F.col(key).isNotNull(), "left").drop("_member")

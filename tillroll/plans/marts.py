@@ -1,5 +1,7 @@
 """Data marts: narrow summaries of sales. ``sales`` is always the output of ``order_sales``."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,7 +10,8 @@ from tillroll.functions.money import from_cents, revenue
 from tillroll.functions.text import or_unknown
 from tillroll.operators.ordering import latest_per_key, top
 from tillroll.operators.timeseries import as_of_join
-from tillroll.plans.sales import dated, line_measures, sum_orders, sum_sales, unique_lines
+from tillroll.plans.sales import dated, line_measures, sum_orders, sum_sales
+from tillroll.runtime import stacked
 
 TOP_PRODUCTS = 10
 
@@ -21,9 +24,8 @@ def store_month_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def top_products(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    """The products with the highest revenue, whether or not the lines' orders are known."""
-    sold = unique_lines(lines, "product_id", *line_measures())
-    totals = sum_sales(sold, "product_id").join(products, "product_id")
+    """The products with the highest revenue, from lines without copies, whether or not their orders are known."""
+    totals = sum_sales(lines.select("product_id", *line_measures()), "product_id").join(products, "product_id")
     leaders = top(totals, count, F.desc("cents"), "product_id")
     return leaders.select("rank_no", "product_id", "product_name", "category", revenue(), "quantity")
 
@@ -36,6 +38,14 @@ def revenue_by_channel(sales: DataFrame) -> DataFrame:
     return channels.select("order_channel", revenue(), "quantity", "orders", share.alias("revenue_share"))
 
 
+def as_one_list(marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The rows of the store, product and channel marts, each under its ``mart``, ``member`` and ``period``."""
+    rows = stacked(mart.withColumn("mart", F.lit(name)) for name, mart in marts.items())
+    member = F.coalesce(F.coalesce("store_id", "product_id").cast("string"), "order_channel").alias("member")
+    period = F.coalesce(F.date_format("order_month", "yyyy-MM"), F.lit("all")).alias("period")
+    return rows.select("mart", member, period, "revenue", "quantity", "orders", "rank_no")
+
+
 def revenue_by_membership(sales: DataFrame, customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Monthly revenue by the membership held when the day of the order began.
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
-from tillroll.operators.skew import has_hot_key, partitioned_unless_hot
+from tillroll.operators.skew import has_hot_key, join_optional, partitioned_unless_hot
 
 LINE_COLUMNS = ("order_id", "product_id", "quantity", "unit_price")
 ORDER_COLUMNS = ("customer_id", "store_id", "order_date", "order_channel")
@@ -50,22 +50,6 @@ def distinct_orders(orders: DataFrame, *columns: Column | str) -> DataFrame:
     return orders.select("order_id", *columns).distinct()
 
 
-def lines_with_orders(
-    lines: DataFrame,
-    line_columns: Sequence[Column | str],
-    orders: DataFrame,
-    order_columns: Sequence[str],
-    how: str,
-) -> DataFrame:
-    """Each order line once, with some columns of its own, among them ``order_id``, and some of its order."""
-    if has_hot_key(lines, "order_id"):
-        placed = distinct_orders(orders, *order_columns)
-    else:
-        lines = lines.repartition("order_id")
-        placed = unique_orders(orders).select("order_id", *order_columns)
-    return unique_lines(lines, *line_columns).join(placed, "order_id", how)
-
-
 def dated(rows: DataFrame) -> DataFrame:
     return rows.where(F.col("order_date").isNotNull())
 
@@ -107,7 +91,8 @@ def order_product_sales(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def dated_line_sales(lines: DataFrame, orders: DataFrame, *order_columns: str) -> DataFrame:
     """One row per line of a dated order, for totals that need no count of orders."""
     sold = ("order_id", "product_id", *line_measures())
-    return lines_with_orders(lines, sold, dated(orders), ("order_date", *order_columns), "inner")
+    placed = _orders_to_join(lines, dated(orders), ("order_date", *order_columns))
+    return unique_lines(by_order(lines), *sold).join(placed, "order_id")
 
 
 def sales_fact(
@@ -115,15 +100,16 @@ def sales_fact(
 ) -> DataFrame:
     """Every order line with its order, product, store and customer; what cannot be found is null.
 
-    ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. The small tables join
-    last, so their texts are never shuffled. Adaptive execution splits guests and any hot customer.
+    ``unit_price`` is the price charged and ``city`` and ``state`` are the store's. Customers join
+    orders, so lines are shuffled only once, and the small tables join last, so their texts never are.
     """
     menu = products.withColumnRenamed("unit_price", "unit_price_product")
     accounts = customers.withColumnsRenamed({"city": "city_customer", "state": "state_customer"})
     sold = (*LINE_COLUMNS, "line_total")
+    placed = join_optional(_orders_to_join(lines, orders, ORDER_COLUMNS), accounts, "customer_id", "order_id")
     return (
-        lines_with_orders(lines, sold, orders, ORDER_COLUMNS, "left")
-        .join(accounts, "customer_id", "left")
+        unique_lines(by_order(lines), *sold)
+        .join(placed, "order_id", "left")
         .join(menu, "product_id", "left")
         .join(stores, "store_id", "left")
         .select(
@@ -149,6 +135,13 @@ def order_totals(sales: DataFrame) -> DataFrame:
     )
 
 
+def _orders_to_join(lines: DataFrame, orders: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Each order once, in the form that suits a join with these lines one by one."""
+    if has_hot_key(lines, "order_id"):
+        return distinct_orders(orders, *columns)
+    return unique_orders(orders).select("order_id", *columns)
+
+
 def _summed_with_orders(lines: DataFrame, orders: DataFrame, *keys: str) -> DataFrame:
     sold = unique_lines(by_order(lines), *keys, *line_measures())
     return sum_sales(sold, *keys).join(unique_orders(orders), "order_id")

@@ -8,6 +8,7 @@ from tillroll.functions.money import from_cents, line_cents
 from tillroll.functions.text import full_name
 from tillroll.operators.history import versions
 from tillroll.operators.ordering import latest_per_key
+from tillroll.operators.skew import join_optional
 from tillroll.plans.sales import LINE_COLUMNS, by_order, distinct_orders, unique_lines
 
 TRACKED_ATTRIBUTES = ["city", "state", "membership_type"]
@@ -55,10 +56,9 @@ def fact_sales(
     lines: DataFrame, orders: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame
 ) -> DataFrame:
     """One row per order line with a recomputed total. A key is null unless its dimension has the row."""
-    placed = distinct_orders(orders, "customer_id", "store_id", "order_date")
-    keyed_orders = _with_key(_with_key(placed, customers, "customer"), stores, "store")
-    sold = unique_lines(by_order(lines), *LINE_COLUMNS).join(keyed_orders, "order_id", "left")
-    return _with_key(sold, products, "product").select(
+    placed = keyed_orders(distinct_orders(orders, "customer_id", "store_id", "order_date"), stores, customers)
+    sold = unique_lines(by_order(lines), *LINE_COLUMNS).join(placed, "order_id", "left")
+    return with_key(sold, products, "product").select(
         "order_item_id",
         "order_id",
         "customer_key",
@@ -71,6 +71,12 @@ def fact_sales(
     )
 
 
-def _with_key(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
+def keyed_orders(orders: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:
+    return with_key(with_key(orders, customers, "customer"), stores, "store")
+
+
+def with_key(rows: DataFrame, dimension: DataFrame, name: str) -> DataFrame:
+    """Add ``<name>_key`` to orders or lines: their ``<name>_id`` if the dimension has it, and else null."""
     natural_id = f"{name}_id"
-    return rows.join(dimension.select(natural_id, F.col(natural_id).alias(f"{name}_key")), natural_id, "left")
+    keys = dimension.select(natural_id, F.col(natural_id).alias(f"{name}_key"))
+    return join_optional(rows, keys, natural_id, "order_id")

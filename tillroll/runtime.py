@@ -74,13 +74,15 @@ def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> Data
 
 
 def stacked(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, which have the same columns."""
-    return reduce(lambda upper, lower: upper.unionByName(lower), frames)
+    """The rows of all frames. A column that a frame lacks is null in its rows."""
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
 
 
-def side_by_side(spark: SparkSession, steps: Mapping[Name, Callable[[], Result]]) -> dict[Name, Result]:
+def side_by_side(
+    spark: SparkSession, steps: Mapping[Name, Callable[[], Result]], most_at_once: int | None = None
+) -> dict[Name, Result]:
     """Submit independent steps at once, so that one step's short stages do not leave the cluster idle."""
     shared_folder(spark)
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(most_at_once or len(steps)) as pool:
         running = {name: pool.submit(inheritable_thread_target(spark)(step)) for name, step in steps.items()}
         return {name: future.result() for name, future in running.items()}

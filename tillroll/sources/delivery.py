@@ -19,15 +19,15 @@ class Delivery:
         self.spark = spark
         self.folder = str(folder)
 
+    def has(self, table: str) -> bool:
+        return any(files.exists(self.spark, f"{self.folder}/{name}") for name in _file_names(table))
+
     def path_of(self, table: str) -> str:
         """Where a table lies. Parquet is preferred to CSV."""
-        names = [f"{table}.parquet", f"{table}.csv"]
-        if table in STORE_SIDE_NAMES:
-            names.append(f"{STORE_SIDE_NAMES[table]}.csv")
-        for name in names:
+        for name in _file_names(table):
             if files.exists(self.spark, f"{self.folder}/{name}"):
                 return f"{self.folder}/{name}"
-        raise FileNotFoundError(f"{self.folder} holds none of {', '.join(names)}.")
+        raise FileNotFoundError(f"{self.folder} holds none of {', '.join(_file_names(table))}.")
 
     def read(self, table: str) -> DataFrame:
         path = self.path_of(table)
@@ -69,3 +69,8 @@ class Delivery:
     @cached_property
     def uploads(self) -> DataFrame:
         return self.read("csv_lines")
+
+
+def _file_names(table: str) -> list[str]:
+    store_side = [f"{STORE_SIDE_NAMES[table]}.csv"] if table in STORE_SIDE_NAMES else []
+    return [f"{table}.parquet", f"{table}.csv", *store_side]

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
+
+
 def modified_at(spark: SparkSession, path: str) -> int:
     """When a file or folder was last written, in milliseconds since 1970."""
     file_system, location = _locate(spark, path)
@@ -57,6 +62,12 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
+def copy_folder(spark: SparkSession, path: str, new_path: str) -> None:
+    """Copy a folder to a place that does not exist yet, leaving the original as it is."""
+    places = (*_locate(spark, path), *_locate(spark, new_path))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
 @contextmanager
 def scratch_folder(spark: SparkSession) -> Iterator[str]:
     """A new folder inside the shared one, made here and removed again at the end of the ``with`` block."""

@@ -50,21 +50,15 @@ def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
 class Ledger(AppendTable):
     """Some columns of every distinct line or order that a stream has brought, under its first batch.
 
-    Rows are looked up by order, which all copies of a row share. ``orders`` below is always a filter made
-    from the order ids of the batch in hand.
+    Rows are bucketed and looked up by order, which all copies of a row share.
     """
 
     def __init__(self, spark: SparkSession, folder: str, table: str, columns: tuple[str, ...]):
         self.key = key_of(table)
-        schema = StructType([SCHEMAS[table][name] for name in (self.key, *columns)])
-        super().__init__(spark, folder, f"seen_{table}", schema)
+        fields = {field.name: field for name in ("store_orders", "order_items") for field in SCHEMAS[name]}
+        schema = StructType([fields[name] for name in (self.key, *columns)])
+        super().__init__(spark, folder, f"seen_{table}", schema, "order_id")
 
     def admit(self, batch: int, rows: DataFrame, orders: KeyFilter) -> DataFrame:
-        """Store and return the rows of a batch that were not seen before."""
-        new = unseen(rows.select(self.schema.names), self.earlier(batch, orders), self.key)
-        # Sorted files let later lookups skip most of their pages.
-        return self.append(batch, new.sortWithinPartitions("order_id"))
-
-    def earlier(self, batch: int, orders: KeyFilter) -> DataFrame:
-        """Rows from before a batch, among them all that belong to its orders."""
-        return orders.narrow(self.read(before=batch))
+        """Store and return the rows of a batch that were not seen before, given a filter for its orders."""
+        return self.append(batch, unseen(rows.select(self.schema.names), self.read(batch, orders), self.key))

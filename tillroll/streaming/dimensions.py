@@ -14,7 +14,7 @@ class CustomerChanges(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, customers: DataFrame):
         super().__init__(spark, folder)
         self.dimension = CustomerDimension(spark, self.folder)
-        self.dimension.start(customers)
+        self.dimension.load(customers)
 
     def process(self, rows: DataFrame, batch: int) -> None:
         self.dimension.merge(rows)

@@ -2,10 +2,12 @@
 
 import hashlib
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.runtime import small_frame
 from tillroll.sources import files
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.schemas import SCHEMAS
@@ -13,30 +15,47 @@ from tillroll.sources.schemas import SCHEMAS
 MOST_FILES_PER_BATCH = 10_000
 MOST_ROWS_PER_FILE = 5_000_000
 FEWEST_BATCHES = 3
+ANY_AGE = "36500d"
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = MOST_FILES_PER_BATCH
+    spark: SparkSession,
+    folder: str,
+    table: str,
+    files_per_batch: int = MOST_FILES_PER_BATCH,
+    max_file_age: str = ANY_AGE,
 ) -> DataFrame:
-    """A table as a stream of the Parquet files that appear in a folder, however old their timestamps."""
+    """A table as a stream of the Parquet files that appear in a folder, however old their timestamps.
+
+    Spark remembers each file's name for ``max_file_age``. Where files are stamped on arrival, an age such as
+    "30d" bounds that memory; a file that is stamped so much earlier than the newest would be passed over.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
-    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(folder)
+    return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=max_file_age).parquet(folder)
 
 
 def replay(source: Delivery, table: str, folder: str) -> DataFrame:
     """A delivered table as a stream, to fill a streaming table from history.
 
-    It comes in several batches, so that a stop costs only a part of the work. A folder of enough Parquet
-    files is followed where it lies; anything else is first cut into such files under ``folder``.
+    It comes in several batches, so that a stop costs only a part of the work. If the first delivery is a
+    folder of Parquet files, that folder is followed where it lies for the life of the stream. Any other
+    delivery is first cut into such files under ``folder``.
     """
-    spark, rows, path = source.spark, source.read(table), source.path_of(table)
-    parts = len(rows.inputFiles())
-    if parts < FEWEST_BATCHES or not path.endswith(".parquet"):
-        landing = f"{folder}/landing/{table}"
-        parts = len(_land(rows, path, landing).inputFiles())
-        path = f"{landing}/*"
-    files_per_batch = math.ceil(parts / FEWEST_BATCHES) if parts > FEWEST_BATCHES + 1 else 1
-    return read_feed(spark, path, table, min(files_per_batch, MOST_FILES_PER_BATCH))
+    spark, rows, path = source.spark, source.read(table), files.qualified(source.spark, source.path_of(table))
+    landing, followed = _landing(folder, table), _followed_folder(spark, path, f"{folder}/followed/{table}")
+    parts = len((rows if path == followed else _land(rows, path, landing)).inputFiles())
+    files_per_batch = min(math.ceil(parts / FEWEST_BATCHES), MOST_FILES_PER_BATCH) if parts > FEWEST_BATCHES + 1 else 1
+    landed = read_feed(spark, f"{landing}/*", table, files_per_batch)
+    if not followed:
+        return landed
+    # As a pattern, a folder that has since been removed merely has no files.
+    place = followed if files.is_folder(spark, followed) else f"{followed}/*"
+    return landed.union(read_feed(spark, place, table, files_per_batch))
+
+
+def wake(spark: SparkSession, table: str, folder: str) -> None:
+    """Land a file without rows, so that the next ``replay`` has a batch even if nothing else has arrived."""
+    small_frame(spark, [], SCHEMAS[table].toDDL()).write.parquet(f"{_landing(folder, table)}/{uuid.uuid4().hex}")
 
 
 def interleave(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -50,6 +69,17 @@ def separate(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
     return batch.where(is_line), batch.where(~is_line)
 
 
+def _landing(folder: str, table: str) -> str:
+    return f"{folder}/landing/{table}"
+
+
+def _followed_folder(spark: SparkSession, path: str, record: str) -> str:
+    """The folder that the stream follows in place, or nothing. The first delivery decides, by its kind."""
+    if not files.exists(spark, record):
+        files.write_text(spark, record, path if path.endswith(".parquet") and files.is_folder(spark, path) else "")
+    return files.read_text(spark, record)
+
+
 def _land(rows: DataFrame, origin: str, landing: str) -> DataFrame:
     """Write rows as several files, once per delivery, so that a resumed stream finds the files it knows."""
     spark, count = rows.sparkSession, rows.count()

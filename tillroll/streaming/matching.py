@@ -40,7 +40,7 @@ class _Matching(StreamJob):
 
         def known_rows(ledger: Ledger, arrivals: DataFrame) -> DataFrame:
             new = ledger.admit(batch, arrivals, touched).withColumn("new", F.lit(True))
-            return new.unionByName(ledger.earlier(batch, touched).withColumn("new", F.lit(False)))
+            return new.unionByName(ledger.read(batch, touched).withColumn("new", F.lit(False)))
 
         sides = zip((self.lines, self.orders), separate(rows), strict=True)
         steps = {ledger: partial(known_rows, ledger, arrivals) for ledger, arrivals in sides}
@@ -66,7 +66,7 @@ class SalesFact(_Matching):
             order_item_id bigint, order_id bigint, product_id bigint, customer_id bigint, store_id bigint,
             order_date date, order_channel string, quantity int, unit_price double, revenue double
         """
-        self.fact = AppendTable(spark, self.folder, "fact", schema)
+        self.fact = AppendTable(spark, self.folder, "fact", schema, "order_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         matched = self._affected_lines(rows, batch).where("has_order")
@@ -90,7 +90,7 @@ class UnmatchedLines(_Matching):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         schema = "order_item_id bigint, order_id bigint, recorded_at timestamp_ntz, reason string"
-        self.alerts = UpsertTable(spark, self.folder, "alerts", schema, ["order_item_id"])
+        self.alerts = UpsertTable(spark, self.folder, "alerts", schema, ["order_item_id"], "order_item_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         recorded, span = F.col(ARRIVAL_TIME), F.make_dt_interval(mins=F.lit(MATCH_MINUTES))

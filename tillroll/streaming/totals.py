@@ -1,4 +1,4 @@
-"""Running sales totals from the stream of order lines. Orders, stores and products are static."""
+"""Running sales totals from the stream of order lines. Orders, stores and products are static in a run."""
 
 from abc import abstractmethod
 
@@ -10,53 +10,65 @@ from tillroll.operators.lookup import KeyFilter
 from tillroll.operators.timeseries import upcoming_lags
 from tillroll.plans.customers import purchase_measures
 from tillroll.plans.menu import PERIOD_DAYS, category_totals
-from tillroll.plans.sales import (
-    LINE_COLUMNS,
-    dated,
-    distinct_orders,
-    known,
-    sales_sums,
-    sum_sales,
-    unique_orders,
-)
+from tillroll.plans.sales import LINE_COLUMNS, dated, distinct_orders, known, sales_sums, sum_sales
 from tillroll.plans.series import STORE
 from tillroll.runtime import materialize
-from tillroll.streaming.base import Ledger, StreamJob
-from tillroll.warehouse.tables import UpsertTable
+from tillroll.streaming.base import Ledger, StreamJob, unseen
+from tillroll.warehouse.tables import AppendTable, UpsertTable
 
 _SALES = "cents bigint, quantity bigint"
 
 
-class _RunningTotals(StreamJob):
-    """Adds each batch's new lines to stored totals, rewriting only the keys that they touch."""
+class RunningTotals(StreamJob):
+    """Adds each batch's new lines to stored totals, rewriting only the keys that they touch.
+
+    A line whose order is not known waits. Orders change only when a job is started with another delivery,
+    so waiting lines are tried again in the first batch of each start.
+    """
 
     keys: tuple[str, ...]
     schema: str
+    order_columns: tuple[str, ...] = ("order_date",)
+    bucket_by: str | None = None
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
         super().__init__(spark, folder)
-        self.orders = dated(orders)
-        self.lines = Ledger(spark, self.folder, "order_items", LINE_COLUMNS)
-        self.totals = UpsertTable(spark, self.folder, "totals", self.schema, self.keys)
+        self.orders = orders
+        self.lines = Ledger(spark, self.folder, "order_items", (*LINE_COLUMNS, *self.order_columns))
+        self.waiting = AppendTable(spark, self.folder, "waiting", self.lines.schema[: 1 + len(LINE_COLUMNS)])
+        self.totals = UpsertTable(spark, self.folder, "totals", self.schema, self.keys, self.bucket_by)
+        self._is_first_batch = True
+
+    def may_have_waiting_lines(self) -> bool:
+        return self.lines.next_batch() > self.waiting.next_batch() or not self.waiting.read().isEmpty()
 
     def process(self, rows: DataFrame, batch: int) -> None:
+        # A batch that was cut short has settled which lines it counts, so the retry falls to the next.
+        retries = self._is_first_batch and not self.lines.is_finished(batch)
+        rows = rows.select(self.waiting.schema.names)
+        if retries:
+            rows, self._is_first_batch = rows.union(self.waiting.read(before=batch)), False
         touched = KeyFilter(rows, "order_id")
-        self._count(self.lines.admit(batch, rows, touched).withColumn("cents", line_cents()), touched, batch)
+        new = materialize(unseen(rows, self.lines.read(batch, touched), self.lines.key))
+        placed = new.join(distinct_orders(touched.narrow(self.orders), *self.order_columns), "order_id")
+        admitted = self.lines.append(batch, placed)
+        self.waiting.append(batch, new.join(admitted, self.lines.key, "left_anti"), afresh=retries)
+        self._count(dated(admitted).withColumn("cents", line_cents()), touched, batch)
 
     @abstractmethod
     def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
-        """Bring the tables up to date with new lines, whose orders are among the ``touched`` ones."""
+        """Bring the tables up to date with new dated lines, whose orders are among the ``touched`` ones."""
 
     def _order_gains(self, lines: DataFrame, touched: KeyFilter, batch: int) -> DataFrame:
         """What new lines add to each order. ``is_first`` holds only in the batch of its first line."""
-        earlier = self.lines.earlier(batch, touched).select("order_id", F.lit(False).alias("new"))
+        order = ("order_id", *self.order_columns)
+        earlier = self.lines.read(batch, touched).select(*order, F.lit(False).alias("new"))
         return (
             lines.withColumn("new", F.lit(True))
             .unionByName(earlier, allowMissingColumns=True)
-            .groupBy("order_id")
+            .groupBy(*order)
             .agg(*sales_sums(), F.bool_or("new").alias("has_gained"), F.bool_and("new").alias("is_first"))
             .where("has_gained")
-            .join(unique_orders(touched.narrow(self.orders)), "order_id")
         )
 
     def _add(self, gains: DataFrame, batch: int, near: KeyFilter | None = None) -> None:
@@ -73,7 +85,7 @@ class _RunningTotals(StreamJob):
         self.totals.upsert(batch, matched.withColumns(values))
 
 
-class DailySales(_RunningTotals):
+class DailySales(RunningTotals):
     """The chain's sales per day. A late line restates the day of its order."""
 
     name = "daily_sales"
@@ -88,12 +100,14 @@ class DailySales(_RunningTotals):
         self._add(by_day.agg(*sales_sums(), F.count_if("is_first").alias("orders")), batch)
 
 
-class CustomerPurchases(_RunningTotals):
+class CustomerPurchases(RunningTotals):
     """Each identified customer's frequency, spending and latest order date."""
 
     name = "customer_purchases"
     keys = ("customer_id",)
     schema = f"customer_id bigint, {_SALES}, orders bigint, last_order_date date"
+    order_columns = ("order_date", "customer_id")
+    bucket_by = "customer_id"
 
     def read(self) -> DataFrame:
         measures = [value.alias(name) for name, value in purchase_measures().items()]
@@ -113,7 +127,7 @@ class CustomerPurchases(_RunningTotals):
         self._add(gains, batch, near=KeyFilter(gains, "customer_id"))
 
 
-class CategoryWindows(_RunningTotals):
+class CategoryWindows(RunningTotals):
     """Each category's sales in the 30 days that end on every calendar day.
 
     Lines are summed per day first, so it is days and not lines that are copied into their 30 windows.
@@ -131,18 +145,18 @@ class CategoryWindows(_RunningTotals):
         return self.totals.read().select(*self.keys, "quantity", revenue())
 
     def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
-        sold = lines.join(distinct_orders(touched.narrow(self.orders), "order_date"), "order_id")
-        days = category_totals(sold, self.products).where(F.col("category").isNotNull())
+        days = category_totals(lines, self.products).where(F.col("category").isNotNull())
         window_end = F.explode(F.sequence("order_date", F.date_add("order_date", PERIOD_DAYS - 1)))
         self._add(sum_sales(days.withColumn("window_end", window_end), *self.keys), batch)
 
 
-class StoreFeatures(_RunningTotals):
+class StoreFeatures(RunningTotals):
     """Each store's revenue lags for its next day, recomputed from its daily totals when one changes."""
 
     name = "store_features"
     keys = ("store_id", "order_date")
     schema = f"store_id bigint, order_date date, {_SALES}"
+    order_columns = keys
 
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, stores: DataFrame):
         super().__init__(spark, folder, orders)
@@ -155,8 +169,7 @@ class StoreFeatures(_RunningTotals):
         return self.features.read()
 
     def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
-        sold = sum_sales(lines, "order_id").join(unique_orders(touched.narrow(self.orders)), "order_id")
-        self._add(known(sum_sales(sold, *self.keys), self.stores, "store_id"), batch)
-        changed_stores = self.totals.read_batches([batch]).select("store_id").distinct()
+        self._add(known(sum_sales(lines, *self.keys), self.stores, "store_id"), batch)
+        changed_stores = self.totals.read_batch(batch).select("store_id").distinct()
         days = known(self.totals.read(), changed_stores, "store_id").withColumn("revenue", revenue())
         self.features.upsert(batch, upcoming_lags(days, STORE.lags, ["store_id"]))

@@ -20,15 +20,15 @@ class LineValidation(StreamJob):
         super().__init__(spark, folder)
         self.orders, self.products = orders, products
         schema = f"{SCHEMAS['order_items'].toDDL()}, verdict string"
-        self.accepted = AppendTable(spark, self.folder, "accepted", schema)
-        self.quarantine = AppendTable(spark, self.folder, "quarantine", schema)
+        self.accepted = AppendTable(spark, self.folder, "accepted", schema, "order_id")
+        self.quarantine = AppendTable(spark, self.folder, "quarantine", schema, "order_id")
 
     def process(self, rows: DataFrame, batch: int) -> None:
         touched = KeyFilter(rows, "order_id")
-        lines = unseen(rows, touched.narrow(self.read(before=batch)), "order_item_id")
+        lines = unseen(rows, self.read(batch, touched), "order_item_id")
         judged = materialize(with_verdict(lines, touched.narrow(self.orders), self.products))
         self.accepted.append(batch, judged.where(F.col("verdict") == OK))
         self.quarantine.append(batch, judged.where(F.col("verdict") != OK))
 
-    def read(self, before: int | None = None) -> DataFrame:
-        return self.accepted.read(before).union(self.quarantine.read(before))
+    def read(self, before: int | None = None, near: KeyFilter | None = None) -> DataFrame:
+        return self.accepted.read(before, near).union(self.quarantine.read(before, near))

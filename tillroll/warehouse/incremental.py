@@ -3,10 +3,10 @@
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_key, month_start
+from tillroll.functions.dates import month_start
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
@@ -19,7 +19,7 @@ from tillroll.warehouse.tables import AppendTable
 
 LOADED, WAITING, UNDATED = "loaded", "waiting", "undated"
 
-_LINE = ["order_item_id", *LINE_COLUMNS]
+_LINE = ["order_item_id", *LINE_COLUMNS, "batch_start"]
 _SCHEMA = """
     order_item_id bigint, order_id bigint, product_id bigint, quantity int, unit_price double,
     customer_id bigint, store_id bigint, order_date date, batch_start date, status string
@@ -29,78 +29,93 @@ _SCHEMA = """
 class IncrementalFact:
     """A sales fact that a line enters as soon as both it and its order have arrived.
 
-    A batch stores the lines it loaded and those that still wait in one step, so the two cannot disagree
-    after a stop. Copies of a row share its arrival time, and so its batch.
+    A batch stores the lines it loaded, those that still wait and a checksum of its quarter in one step, so
+    they cannot disagree after a stop. Copies of a row share its arrival time, and so its quarter.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.table = AppendTable(spark, folder, "fact_sales_by_arrival", _SCHEMA)
+        self.table = AppendTable(spark, folder, "fact_sales_by_arrival", _SCHEMA, "order_id")
 
     def catch_up(self, lines: DataFrame, orders: DataFrame, today: date | None = None) -> None:
-        """Load, oldest first, each quarter of ``recorded_at`` after the last finished one.
+        """Load, oldest first, each quarter of ``recorded_at`` that is new or has gained rows.
 
-        A finished quarter is never read again. While rows are still arriving, pass ``today``: its quarter
-        is then left for a later run.
+        No quarter is ever closed: whenever its checksum changes, the lines that are not stored yet are
+        added. With ``today``, its quarter and any later one are left for a later run.
         """
-        batch_start = F.col("batch_start")
+        finished, batch_start = self.table.note(), F.col("batch_start")
+        quarters = _quarters(lines, orders, today)
+        pending = [quarter for quarter in quarters if finished.get(str(quarter.start)) != quarter.checksum]
+        if not pending:
+            return
+        reached = max(map(date.fromisoformat, finished), default=pending[0].start)
         with scratch_folder(self.spark) as staging:
-            lines, orders = self._staged(lines, orders, staging)
-            for start, lowest_order, highest_order in self._pending_quarters(lines, orders, today):
-                # Waiting lines have been tried against all earlier orders, so only new lines can need one.
-                within_reach = (batch_start < start) & F.col("order_id").between(lowest_order, highest_order)
+            lines, orders = self._staged(lines, orders, [quarter.start for quarter in pending], staging)
+            for start, checksum, lowest_order, highest_order in pending:
+                # Waiting lines have been tried against all other orders, so only new lines can need one.
+                has_arrived = (batch_start != start) & (batch_start <= max(start, reached))
+                within_reach = has_arrived & F.col("order_id").between(lowest_order, highest_order)
                 arrived = orders.where(batch_start == start).union(orders.where(within_reach))
-                self._load(start, lines.where(batch_start == start), arrived)
+                finished[str(start)] = checksum
+                self._load(lines.where(batch_start == start), arrived, finished)
 
     def waiting(self) -> DataFrame:
-        """The lines whose order has not arrived."""
-        latest = self.table.read_batches(self.table.batches()[-1:])
-        return latest.where(F.col("status") == WAITING).select(_LINE)
+        """The lines whose order has not arrived, each with the ``batch_start`` of its own quarter."""
+        latest = self.table.next_batch() - 1
+        rows = self.table.read_batch(latest) if latest >= 0 else self.table.read()
+        return rows.where(F.col("status") == WAITING).select(_LINE)
 
     def read(self) -> DataFrame:
-        """The lines that have entered the fact, each with the ``batch_start`` of its quarter."""
+        """The lines that have entered the fact, each with the ``batch_start`` of the quarter in which it could."""
         return self.table.read().where(F.col("status") == LOADED).drop("status")
 
     def monthly_totals(self) -> DataFrame:
-        """What each batch added to each month of orders."""
+        """What each quarter added to each month of orders."""
         return (
             self.read()
             .groupBy("batch_start", month_start("order_date").alias("order_month"))
             .agg(F.count("*").alias("lines"), from_cents(total(line_cents())).alias("revenue"))
         )
 
-    def _staged(self, lines: DataFrame, orders: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
-        """The rows that are still needed, without copies and sorted into a folder per quarter."""
-        quarter = F.trunc(ARRIVAL_TIME, "quarter").alias("batch_start")
-        is_pending = date_key(quarter) >= self.table.next_batch()
+    def _staged(self, lines: DataFrame, orders: DataFrame, pending: list[date], folder: str) -> list[DataFrame]:
+        """The lines and orders that are still needed, without copies and sorted into a folder per quarter."""
+        is_pending = _quarter().isin(pending)
         new_lines, needed_orders = lines.where(is_pending), orders.where(is_pending)
-        if self.table.batches():
-            earlier_orders = KeyFilter(new_lines, "order_id").narrow(orders.where(~is_pending))
-            needed_orders = needed_orders.union(earlier_orders)
+        unique = unique_lines(new_lines, *LINE_COLUMNS, _quarter())
+        if self.table.next_batch():
+            touched = KeyFilter(new_lines, "order_id")
+            unique = unique.join(self.table.read(near=touched), "order_item_id", "left_anti")
+            needed_orders = needed_orders.union(touched.narrow(orders.where(~is_pending)))
         tables = {
-            "lines": unique_lines(new_lines, *LINE_COLUMNS, quarter),
-            "orders": distinct_orders(needed_orders, "customer_id", "store_id", "order_date", quarter),
+            "lines": unique,
+            "orders": distinct_orders(needed_orders, "customer_id", "store_id", "order_date", _quarter()),
         }
         write = partial(write_table, folder=folder, partition_by=("batch_start",))
         steps = {name: partial(write, rows, name=name) for name, rows in tables.items()}
-        staged = side_by_side(self.spark, steps)
-        return staged["lines"], staged["orders"]
-
-    def _pending_quarters(self, lines: DataFrame, orders: DataFrame, today: date | None) -> list[Row]:
-        """Each quarter to load, oldest first, with the lowest and highest order id among its lines."""
-        arrivals = lines.unionByName(orders.select("batch_start"), allowMissingColumns=True)
-        pending = arrivals.where(date_key("batch_start") >= self.table.next_batch())
-        if today:
-            pending = pending.where(F.col("batch_start") < F.trunc(F.lit(today), "quarter"))
-        return sorted(pending.groupBy("batch_start").agg(F.min("order_id"), F.max("order_id")).collect())
-
-    def _load(self, start: date, lines: DataFrame, orders: DataFrame) -> None:
+        return list(side_by_side(self.spark, steps).values())
+
+    def _load(self, lines: DataFrame, orders: DataFrame, finished: dict[str, str]) -> None:
         outcome = F.when(F.col("order_date").isNull(), UNDATED).otherwise(LOADED)
         placed = (
             lines.select(_LINE)
             .union(self.waiting())
-            .join(orders.withColumn("status", outcome), "order_id", "left")
+            .join(orders.withColumnRenamed("batch_start", "ordered").withColumn("status", outcome), "order_id", "left")
             .fillna(WAITING, "status")
-            .withColumn("batch_start", F.lit(start))
+            .withColumn("batch_start", F.greatest("batch_start", "ordered"))
         )
-        self.table.append(int(start.strftime("%Y%m%d")), placed, partition_by=["status"])
+        self.table.append(self.table.next_batch(), placed, note=finished)
+
+
+def _quarter() -> Column:
+    return F.trunc(ARRIVAL_TIME, "quarter").alias("batch_start")
+
+
+def _quarters(lines: DataFrame, orders: DataFrame, today: date | None) -> list[Row]:
+    """Each quarter, oldest first, with a checksum of its ids and the lowest and highest order among its lines."""
+    arrivals = lines.unionByName(orders, allowMissingColumns=True).withColumn("start", _quarter())
+    if today:
+        arrivals = arrivals.where(F.col("start") < F.trunc(F.lit(today), "quarter"))
+    checksum = F.sum(F.xxhash64("order_item_id", "order_id").cast("decimal(20)")).cast("string").alias("checksum")
+    order_of_line = F.when(F.col("order_item_id").isNotNull(), F.col("order_id"))
+    quarters = arrivals.dropna(subset="start").groupBy("start")
+    return sorted(quarters.agg(checksum, F.min(order_of_line), F.max(order_of_line)).collect())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, to_cents
-from tillroll.plans import quality, star
+from tillroll.plans import star
 from tillroll.runtime import side_by_side, stacked
 from tillroll.sources import files
 from tillroll.sources.delivery import Delivery
@@ -51,11 +51,13 @@ def load_warehouse(source: Delivery, folder: str) -> dict[str, DataFrame]:
 
 def check_fact_keys(tables: dict[str, DataFrame]) -> None:
     """Raise ``BrokenReferenceError`` unless every non-null key of the fact is in its dimension."""
-    checks = quality.references(
-        (FACT, tables[FACT].select(key), tables[dimension].select(column))
+    members = stacked(
+        tables[dimension].select(F.lit(key).alias("key"), F.col(column).cast("long").alias("value"))
         for key, (dimension, column) in FACT_KEYS.items()
     )
-    broken = [f"{row.column_name} in {row.orphan_rows} rows" for row in checks.collect() if not row.passed]
+    used = tables[FACT].unpivot([], list(FACT_KEYS), "key", "value").dropna().groupBy("key", "value").count()
+    orphans = used.join(members, ["key", "value"], "left_anti").groupBy("key").sum("count")
+    broken = [f"{key} in {rows} rows" for key, rows in sorted(orphans.collect())]
     if broken:
         raise BrokenReferenceError(f"{FACT} has keys without a dimension row: {', '.join(broken)}.")
 

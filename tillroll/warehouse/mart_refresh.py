@@ -1,4 +1,4 @@
-"""Keeping the store-by-month revenue mart in step with line corrections."""
+"""Keeping the store-by-month revenue mart in step with deliveries and line corrections."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,79 +7,73 @@ from tillroll.functions.dates import month_start
 from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents, revenue
 from tillroll.operators.lookup import KeyFilter
-from tillroll.plans.sales import by_order, dated, known, unique_lines, unique_orders
+from tillroll.plans.sales import known
 from tillroll.runtime import materialize
-from tillroll.sources.schemas import SCHEMAS
-from tillroll.warehouse.merges import newer_than, winning_changes
-from tillroll.warehouse.tables import AppendTable, UpsertTable
+from tillroll.warehouse.merges import CorrectedFact
+from tillroll.warehouse.tables import UpsertTable
 
-_LINE = "order_item_id"
 _CELL = ["store_id", "order_month"]
 _SCHEMA = "store_id bigint, order_month date, cents bigint, lines bigint"
 
 
 class StoreMonthMart:
-    """Revenue per store and month over the given lines and the corrections applied so far.
+    """Revenue per store and month over the lines and corrections taken in so far.
 
-    A refresh takes each corrected line's previous version out of its cell and puts the new version into
-    its own. It never adds up a whole cell again: a few scattered corrections can touch nearly all cells.
+    The mart follows a stored fact batch by batch. It takes the stored version of each changed line out of
+    its cell and puts the new version into its own. It never adds up a whole cell again: a few scattered
+    corrections can touch nearly all cells.
     """
 
-    def __init__(
-        self, spark: SparkSession, folder: str, lines: DataFrame, orders: DataFrame, stores: DataFrame
-    ):
+    def __init__(self, spark: SparkSession, folder: str, orders: DataFrame, stores: DataFrame):
+        self.fact = CorrectedFact(spark, f"{folder}/store_month_lines", orders)
         self.cells = UpsertTable(spark, folder, "store_month_cells", _SCHEMA, _CELL)
-        self.applied = AppendTable(spark, folder, "store_month_corrections", SCHEMAS["order_item_updates"])
-        self.lines, self.orders, self.stores = lines, dated(orders), stores
+        self.stores = stores
 
-    def start(self) -> None:
-        """Write the mart as it is before any correction, unless that has been done."""
-        lines = unique_lines(by_order(self.lines), "order_id", "quantity", "unit_price")
-        self.cells.upsert(0, self._sum_cells(_signed(lines, 1), self.orders))
+    def load(self, lines: DataFrame) -> None:
+        """Add the delivered lines that are new, and those whose order has arrived since."""
+        self.fact.load(lines)
+        self._catch_up()
 
     def refresh(self, updates: DataFrame) -> DataFrame:
         """Apply the corrections that are new, and return the cells they touch, before and after."""
-        # Corrections are recorded first, so a stopped refresh can be finished from the record.
-        for unfinished in sorted(set(self.applied.batches()) - set(self.cells.batches())):
-            self._apply(unfinished)
-        batch = self.cells.next_batch()
-        in_force = winning_changes(KeyFilter(updates, _LINE).narrow(self.applied.read()), _LINE)
-        self.applied.append(batch, newer_than(winning_changes(updates, _LINE), in_force, _LINE))
-        return self._apply(batch)
+        self.fact.merge(updates)
+        return known(self._catch_up(), self.stores, "store_id").select(
+            *_CELL,
+            from_cents(F.col("cents_before")).alias("revenue_before"),
+            from_cents(F.col("cents")).alias("revenue_after"),
+        )
 
     def read(self) -> DataFrame:
-        """The cells that have lines."""
-        return self.cells.read().where(F.col("lines") > 0).select(*_CELL, revenue(), "lines")
+        """The cells of known stores that have lines."""
+        filled = self.cells.read().where(F.col("lines") > 0)
+        return known(filled, self.stores, "store_id").select(*_CELL, revenue(), "lines")
+
+    def _catch_up(self) -> DataFrame:
+        """Follow the fact's latest batch, after any that a stop left unfinished, and return its cells."""
+        *unfinished, latest = range(self.cells.next_batch(), self.fact.table.next_batch())
+        for batch in unfinished:
+            self._follow(batch)
+        return self._follow(latest)
 
-    def _apply(self, batch: int) -> DataFrame:
-        moves = materialize(self._moves(batch))
-        shifts = self._sum_cells(moves, KeyFilter(moves, "order_id").narrow(self.orders))
+    def _follow(self, batch: int) -> DataFrame:
+        written = self.fact.table.read_batch(batch)
+        moves = _signed(written, 1)
+        if batch:
+            changed = KeyFilter(written, self.fact.key)
+            moves = moves.union(_signed(changed.rows_of(self.fact.table.read(batch, changed)), -1))
+        shifts = moves.groupBy(*_CELL).agg(total("cents").alias("cents"), total("lines").alias("lines"))
         before = self.cells.read(before=batch).toDF(*_CELL, "cents_before", "lines_before")
         after = {name: F.col(f"{name}_before") + F.col(name) for name in ("cents", "lines")}
         touched = materialize(shifts.join(before, _CELL, "left").fillna(0).withColumns(after))
         self.cells.upsert(batch, touched)
-        return touched.select(
-            *_CELL,
-            from_cents(F.col("cents_before")).alias("revenue_before"),
-            from_cents(F.col("cents")).alias("revenue_after"),
-        )
-
-    def _moves(self, batch: int) -> DataFrame:
-        """The line versions that a batch of corrections takes out of the mart, and those it puts in."""
-        corrections = self.applied.read_batches([batch])
-        originals = self.lines.withColumn("is_deleted", F.lit(False))
-        versions = self.applied.read(before=batch).unionByName(originals, allowMissingColumns=True)
-        replaced = winning_changes(KeyFilter(corrections, _LINE).rows_of(versions), _LINE)
-        live = ~F.col("is_deleted")
-        return _signed(replaced.where(live), -1).union(_signed(corrections.where(live), 1))
-
-    def _sum_cells(self, moves: DataFrame, orders: DataFrame) -> DataFrame:
-        sums = [total(name).alias(name) for name in ("cents", "lines")]
-        placed = moves.groupBy("order_id").agg(*sums).join(unique_orders(orders), "order_id")
-        cells = placed.groupBy("store_id", month_start("order_date").alias("order_month")).agg(*sums)
-        return known(cells, self.stores, "store_id")
+        return touched
 
 
 def _signed(lines: DataFrame, sign: int) -> DataFrame:
     """What adding (1) or removing (-1) each line does to its cell."""
-    return lines.select("order_id", (sign * line_cents()).alias("cents"), F.lit(sign).alias("lines"))
+    return (
+        lines.where(~F.col("is_deleted"))
+        .withColumn("order_month", month_start("order_date"))
+        .dropna(subset=_CELL)
+        .select(*_CELL, (sign * line_cents()).alias("cents"), F.lit(sign).alias("lines"))
+    )

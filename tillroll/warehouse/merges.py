@@ -1,22 +1,24 @@
-"""Stored tables that follow a change feed.
+"""Stored tables that take in deliveries and follow a change feed.
 
 Each row remembers the change that wrote it, and a deleted row stays behind as a hidden marker. A change
-is applied only if it is newer than that, so feeds may repeat, arrive late or come in any order.
+is applied only if it is newer than that, so feeds may repeat, arrive late or come in any order. A delivery
+never undoes a change, and never removes a row by leaving it out.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, line_cents
 from tillroll.operators.lookup import KeyFilter
 from tillroll.operators.ordering import latest_per_key
-from tillroll.plans.sales import LINE_COLUMNS, distinct_orders, lines_with_orders
+from tillroll.plans.sales import LINE_COLUMNS, by_order, distinct_orders, unique_lines
 from tillroll.plans.star import dim_customer
 from tillroll.warehouse.tables import UpsertTable
 
 PRECEDENCE = ["changed_at", "update_id"]
 
 _CHANGE_SCHEMA = "changed_at timestamp_ntz, update_id bigint, is_deleted boolean"
+_CHANGE = [*PRECEDENCE, "is_deleted"]
 
 
 def winning_changes(changes: DataFrame, key: str) -> DataFrame:
@@ -31,29 +33,31 @@ def newer_than(changes: DataFrame, applied: DataFrame, key: str) -> DataFrame:
     return compared.where(F.col("applied").isNull() | (precedence > F.col("applied"))).drop("applied")
 
 
+def differing(rows: DataFrame, stored: DataFrame, key: str, protected: Column | bool = False) -> DataFrame:
+    """The rows whose key is not stored, or is stored with other values in a row that is not ``protected``."""
+    values = F.struct(*rows.columns)
+    before = stored.select(key, values.alias("before"), F.lit(protected).alias("protected"))
+    is_settled = F.col("protected").eqNullSafe(True) | values.eqNullSafe(F.col("before"))
+    return rows.join(before, key, "left").where(~is_settled).select(rows.columns)
+
+
 class _FollowedTable:
     def __init__(self, spark: SparkSession, folder: str, name: str, key: str, columns: str):
         self.key = key
-        self.table = UpsertTable(spark, folder, name, f"{key} bigint, {columns}, {_CHANGE_SCHEMA}", [key])
+        self.table = UpsertTable(spark, folder, name, f"{key} bigint, {columns}, {_CHANGE_SCHEMA}", [key], key)
 
     def read(self) -> DataFrame:
         """The live rows, with the ``changed_at`` and ``last_update_id`` of the change that wrote each."""
         live = self.table.read().where(~F.col("is_deleted")).drop("is_deleted")
         return live.withColumnRenamed("update_id", "last_update_id")
 
-    def _start(self, rows: DataFrame) -> None:
-        untouched = {
-            "changed_at": F.lit(None).cast("timestamp_ntz"),
-            "update_id": F.lit(None).cast("long"),
-            "is_deleted": F.lit(False),
-        }
-        self.table.upsert(0, rows.withColumns(untouched))
+    def _store(self, rows: DataFrame) -> None:
+        self.table.upsert(self.table.next_batch(), rows)
 
-    def _merge(self, changes: DataFrame, keys: KeyFilter) -> None:
-        # Any change beats a starting row, so only rows that a change has written need to be compared.
-        applied = self.table.read(near=keys).where(F.col("update_id").isNotNull())
-        newer = newer_than(winning_changes(changes, self.key), applied, self.key)
-        self.table.upsert(self.table.next_batch(), newer)
+    def _newer(self, changes: DataFrame) -> DataFrame:
+        # Any change beats a delivered row, so only rows that a change has written need to be compared.
+        applied = self.table.read(near=KeyFilter(changes, self.key)).where(F.col("update_id").isNotNull())
+        return newer_than(winning_changes(changes, self.key), applied, self.key)
 
 
 class CustomerDimension(_FollowedTable):
@@ -63,35 +67,57 @@ class CustomerDimension(_FollowedTable):
         columns = "name string, city string, state string, membership_type string, signup_date date"
         super().__init__(spark, folder, "dim_customer_current", "customer_id", columns)
 
-    def start(self, customers: DataFrame) -> None:
-        """Write the starting rows, unless the table has been started."""
-        self._start(dim_customer(customers))
+    def load(self, customers: DataFrame) -> None:
+        """Take in delivered customers who are new, or differ from a stored row that no change has written."""
+        rows = dim_customer(customers)
+        if self.table.next_batch():
+            rows = differing(rows, self.table.read(), self.key, protected=F.col("update_id").isNotNull())
+        self._store(_as_delivered(rows))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the inserts, updates and deletes of ``customer_updates`` rows, all or none."""
-        self._merge(dim_customer(updates, *PRECEDENCE, "is_deleted"), KeyFilter(updates, self.key))
+        self._store(self._newer(dim_customer(updates, *_CHANGE)))
 
 
 class CorrectedFact(_FollowedTable):
     """The sales fact with corrections, voids and forgotten lines worked in."""
 
+    name = "fact_sales_corrected"
+    # What ``_linked`` looks up for a line.
+    links = {"has_order": "boolean", "store_id": "bigint", "order_date": "date"}
+
     def __init__(self, spark: SparkSession, folder: str, orders: DataFrame):
-        columns = """
-            order_id bigint, product_id bigint, order_date date,
-            quantity int, unit_price double, line_total double
-        """
-        super().__init__(spark, folder, "fact_sales_corrected", "order_item_id", columns)
+        own = "order_id bigint, product_id bigint, quantity int, unit_price double, line_total double"
+        columns = ", ".join([own, *map(" ".join, self.links.items())])
+        super().__init__(spark, folder, self.name, "order_item_id", columns)
         self.orders = orders
 
-    def start(self, lines: DataFrame) -> None:
-        """Write the starting rows, unless the table has been started."""
-        self._start(_with_total(lines_with_orders(lines, LINE_COLUMNS, self.orders, ["order_date"], "left")))
+    def load(self, lines: DataFrame) -> None:
+        """Add the delivered lines that are new, and let stored lines find what has arrived for them since."""
+        new = _as_delivered(unique_lines(by_order(lines), *LINE_COLUMNS))
+        if not self.table.next_batch():
+            self._store(self._linked(new, self.orders))
+            return
+        stored, links = self.table.read(), F.struct(*self.links)
+        unlinked = stored.where(~F.col("is_deleted") & self._is_unlinked()).select(*new.columns, links.alias("was"))
+        candidates = new.join(stored, self.key, "left_anti").unionByName(unlinked, allowMissingColumns=True)
+        self._store(self._linked(candidates, self.orders).where(~links.eqNullSafe(F.col("was"))))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the inserts, updates and deletes of ``order_item_updates`` rows, all or none."""
-        dates = distinct_orders(KeyFilter(updates, "order_id").narrow(self.orders), "order_date")
-        self._merge(_with_total(updates.join(dates, "order_id", "left")), KeyFilter(updates, self.key))
+        self._store(self._linked(self._newer(updates), KeyFilter(updates, "order_id").narrow(self.orders)))
+
+    def _is_unlinked(self) -> Column:
+        return ~F.col("has_order")
+
+    def _linked(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+        taken = [name for name in self.links if name in orders.columns]
+        placed = lines.join(distinct_orders(orders, *taken).withColumn("has_order", F.lit(True)), "order_id", "left")
+        return placed.fillna({"has_order": False}).withColumn("line_total", from_cents(line_cents()))
 
 
-def _with_total(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_total", from_cents(line_cents()))
+def _as_delivered(rows: DataFrame) -> DataFrame:
+    never = F.lit(None)
+    return rows.withColumns(
+        {"changed_at": never.cast("timestamp_ntz"), "update_id": never.cast("long"), "is_deleted": F.lit(False)}
+    )

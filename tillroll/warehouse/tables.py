@@ -1,77 +1,128 @@
 """Parquet tables that change batch by batch, all or nothing.
 
-A batch writes a folder of its own and then a marker, and readers see only marked batches. A stop halfway
-therefore changes nothing, and writing a marked batch again is skipped. A table has one writer at a time.
+A batch writes a folder of its own, a manifest of the folders that now make up the table, and lastly a
+marker. Readers see only marked batches, so a stop halfway changes nothing, and writing a marked batch again
+is skipped. A table has one writer at a time. Folders that no recent manifest names may be expired.
+
+Rows lie in buckets by an id column, and a bucket is compacted when a batch finds too many layers in it. What
+a batch reads and rewrites therefore depends on the buckets it touches, not on how many batches came before.
 """
 
+import json
+from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.operators.lookup import KeyFilter
+from tillroll.operators.lookup import KeyFilter, bucket_of
 from tillroll.operators.ordering import latest_per_key
 from tillroll.runtime import small_frame
 from tillroll.sources import files
 
-_CHANGES, _SNAPSHOT = "changes", "snapshot"
+MOST_LAYERS = 16
+
+_MARKERS_PER_FOLDER = 256
 
 
-class _StoredTable:
-    def __init__(self, spark: SparkSession, folder: str, name: str, schema: StructType | str):
+class _StoredTable(ABC):
+    def __init__(
+        self, spark: SparkSession, folder: str, name: str, schema: StructType | str, bucket_by: str | None = None
+    ):
         self.spark = spark
         self.path = f"{folder}/{name}"
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-    def batches(self, before: int | None = None) -> list[int]:
-        """The finished batches, oldest first."""
-        return list(self._markers(before))
+        self.bucket_by = bucket_by
 
     def next_batch(self) -> int:
-        return max(self.batches(), default=-1) + 1
-
-    def read_batches(self, batches: Sequence[int]) -> DataFrame:
-        """The rows that some finished batches wrote."""
-        return self._scan(batches).select(self.schema.names)
-
-    def _markers(self, before: int | None = None) -> dict[int, str]:
-        names = (name.split(".") for name in files.list_names(self.spark, f"{self.path}/_finished"))
-        markers = sorted((int(batch), kind) for batch, kind in names)
-        return {batch: kind for batch, kind in markers if before is None or batch < before}
-
-    def _write(self, batch: int, rows: DataFrame, kind: str, partition_by: Sequence[str] = ()) -> None:
-        if batch not in self._markers():
-            writer = rows.select(self.schema.names).write.option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").partitionBy(*partition_by).parquet(f"{self.path}/batch={batch}")
-            files.write_text(self.spark, f"{self.path}/_finished/{batch}.{kind}")
-
-    def _scan(self, batches: Sequence[int]) -> DataFrame:
-        schema = StructType([*self.schema, StructField("batch", LongType())])
-        if not batches:
+        return self._last_batch() + 1
+
+    def is_finished(self, batch: int) -> bool:
+        return files.exists(self.spark, self._marker(batch))
+
+    def note(self) -> dict:
+        """What the writer recorded together with the latest batch."""
+        return self._manifest()["note"]
+
+    def read(self, before: int | None = None, near: KeyFilter | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch; all of it, or narrowed to some keys."""
+        buckets = self._manifest(before)["buckets"]
+        if near and near.key == self.bucket_by:
+            buckets = {bucket: layers for bucket, layers in buckets.items() if int(bucket) in near.buckets}
+        return self._combined(list(buckets.values()), near).select(self.schema.names)
+
+    def read_batch(self, batch: int) -> DataFrame:
+        """The rows that a finished batch wrote."""
+        return self._scan([f"batch={batch}"]).select(self.schema.names)
+
+    @abstractmethod
+    def _combined(self, buckets: list[list[str]], near: KeyFilter | None = None) -> DataFrame:
+        """The rows of some buckets, each given as its layers from the oldest on."""
+
+    def _commit(self, batch: int, rows: DataFrame, afresh: bool = False, note: dict | None = None) -> None:
+        buckets = {} if afresh else self._manifest(before=batch)["buckets"]
+        stamped = rows.select(*self.schema.names, F.lit(batch).cast("long").alias("written_in"))
+        written = self._write(stamped, f"batch={batch}")
+        if full := [buckets[bucket] for bucket in written if len(buckets.get(bucket, ())) >= MOST_LAYERS]:
+            compacted = self._write(self._combined(full), f"before={batch}", gathered=True)
+            buckets |= {bucket: [layer] for bucket, layer in compacted.items()}
+        for bucket, layer in written.items():
+            buckets.setdefault(bucket, []).append(layer)
+        manifest = json.dumps({"buckets": buckets, "note": note or {}})
+        files.write_text(self.spark, f"{self.path}/batch={batch}/_manifest.json", manifest)
+        files.write_text(self.spark, self._marker(batch))
+
+    def _write(self, rows: DataFrame, name: str, gathered: bool = False) -> dict[str, str]:
+        """Write a layer for each bucket that has rows. Id order lets lookups skip most pages of each file."""
+        bucket, order = (bucket_of(self.bucket_by), [self.bucket_by]) if self.bucket_by else (F.lit(0), [])
+        rows = rows.withColumn("bucket", bucket)
+        laid_out = (rows.hint("rebalance", "bucket") if gathered else rows).sortWithinPartitions("bucket", *order)
+        writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer.partitionBy("bucket").parquet(f"{self.path}/{name}")
+        folders = (entry for entry in files.list_names(self.spark, f"{self.path}/{name}") if "=" in entry)
+        return {folder.removeprefix("bucket="): f"{name}/{folder}" for folder in folders}
+
+    def _scan(self, layers: Sequence[str], near: KeyFilter | None = None) -> DataFrame:
+        schema = StructType([*self.schema, StructField("written_in", LongType())])
+        if not layers:
             return small_frame(self.spark, [], schema.toDDL())
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*[f"{self.path}/batch={batch}" for batch in batches])
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{layer}" for layer in layers])
+        return near.narrow(rows) if near else rows
+
+    def _marker(self, batch: int) -> str:
+        return f"{self.path}/_finished/{batch // _MARKERS_PER_FOLDER}/{batch}"
+
+    def _last_batch(self, before: int | None = None) -> int:
+        for group in sorted(map(int, files.list_names(self.spark, f"{self.path}/_finished")), reverse=True):
+            batches = map(int, files.list_names(self.spark, f"{self.path}/_finished/{group}"))
+            if earlier := [batch for batch in batches if before is None or batch < before]:
+                return max(earlier)
+        return -1
+
+    def _manifest(self, before: int | None = None) -> dict:
+        if (batch := self._last_batch(before)) < 0:
+            return {"buckets": {}, "note": {}}
+        return json.loads(files.read_text(self.spark, f"{self.path}/batch={batch}/_manifest.json"))
 
 
 class AppendTable(_StoredTable):
-    """A table to which batches only add rows."""
+    """A table to which batches add rows."""
 
-    def append(self, batch: int, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Store a batch and return its rows as stored."""
-        self._write(batch, rows, _CHANGES, partition_by)
-        return self.read_batches([batch])
+    def append(self, batch: int, rows: DataFrame, afresh: bool = False, note: dict | None = None) -> DataFrame:
+        """Store a batch and return its rows as stored. With ``afresh`` they replace all earlier rows."""
+        if not self.is_finished(batch):
+            self._commit(batch, rows, afresh, note)
+        return self.read_batch(batch)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch."""
-        return self.read_batches(self.batches(before))
+    def _combined(self, buckets: list[list[str]], near: KeyFilter | None = None) -> DataFrame:
+        return self._scan([layer for layers in buckets for layer in layers], near)
 
 
 class UpsertTable(_StoredTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one's.
 
-    A batch writes only the rows it changes, so its cost does not grow with the table. Readers lay those
-    over the last full snapshot, and every so many batches a new snapshot keeps that cheap. Folders older
-    than the last snapshot are no longer read and may be expired.
+    A batch writes only the rows it changes, and readers lay those over the oldest layer of their bucket.
     """
 
     def __init__(
@@ -81,38 +132,23 @@ class UpsertTable(_StoredTable):
         name: str,
         schema: StructType | str,
         keys: Sequence[str],
-        snapshot_every: int = 32,
+        bucket_by: str | None = None,
     ):
-        super().__init__(spark, folder, name, schema)
+        super().__init__(spark, folder, name, schema, bucket_by)
         self.keys = list(keys)
-        self.snapshot_every = snapshot_every
-
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace rows, of which there is one per key."""
-        layers = len(self._layers(batch))
-        if layers >= self.snapshot_every:
-            unchanged = self.read(before=batch).join(rows, self.keys, "left_anti")
-            rows = unchanged.unionByName(rows.select(self.schema.names))
-        kind = _CHANGES if 0 < layers < self.snapshot_every else _SNAPSHOT
-        # Key order lets lookups skip most pages of each file.
-        self._write(batch, rows.sortWithinPartitions(self.keys), kind)
 
-    def read(self, before: int | None = None, near: KeyFilter | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch; all of it, or narrowed to some keys."""
+    def upsert(self, batch: int, rows: DataFrame, redo: bool = False) -> None:
+        """Insert or replace rows, of which there is one per key.
 
-        def scan(batches: list[int]) -> DataFrame:
-            return near.narrow(self._scan(batches)) if near else self._scan(batches)
+        ``redo`` writes the latest batch anew, for a table whose readers go by another table's markers.
+        """
+        if redo or not self.is_finished(batch):
+            self._commit(batch, rows)
 
-        layers = self._layers(before)
-        rows = scan(layers[:1])
-        if len(layers) > 1:
-            changes = scan(layers[1:])
-            latest = latest_per_key(changes, self.keys, ["batch"]) if len(layers) > 2 else changes
+    def _combined(self, buckets: list[list[str]], near: KeyFilter | None = None) -> DataFrame:
+        rows = self._scan([layers[0] for layers in buckets], near)
+        if (depth := max(map(len, buckets), default=0)) > 1:
+            changes = self._scan([layer for layers in buckets for layer in layers[1:]], near)
+            latest = latest_per_key(changes, self.keys, ["written_in"]) if depth > 2 else changes
             rows = rows.join(changes, self.keys, "left_anti").unionByName(latest)
-        return rows.select(self.schema.names)
-
-    def _layers(self, before: int | None) -> list[int]:
-        """The last snapshot and the batches after it."""
-        markers = self._markers(before)
-        start = max((batch for batch, kind in markers.items() if kind == _SNAPSHOT), default=0)
-        return [batch for batch in markers if batch >= start]
+        return rows
