@@ -163,4 +163,9 @@ def awkward_chain(folder: Path, seed: int = 7) -> Chain:
     for source_table, records in _AWKWARD_UPLOADS.items():
         for line_no, raw_line in enumerate(["a header", *records, "", "a header"], start=1):
             made.upload(source_table, raw_line, line_no)
+    for first in range(-20, 340, 15):
+        dates = {"first_day": maybe(day(first)), "last_day": maybe(day(first + dice.choice([-3, 0, 30, 30, 9000])))}
+        offer = made.add("offers", **texts("offer_name"), category=dice.choice([None, *AWKWARD_TEXTS[:4]]), **dates)
+        for _ in range(dice.randrange(8)):
+            made.add("offer_stores", offer_id=offer["offer_id"], store_id=maybe(dice.randrange(14)))
     return made

@@ -77,6 +77,18 @@ def test_the_offer_review_finds_a_planted_uplift_under_a_chain_wide_peak(spark,
     assert (review.expected_revenue, review.uplift_pct) == pytest.approx((30.0, 20.0))
 
 
+def test_the_offer_review_takes_the_stores_and_length_of_a_real_offer(spark, chain):
+    chain.store(2)
+    for number, gain in ((0, 0.0), (10, 4.0), (11, 8.0), (12, 99.0)):
+        chain.sale(day(number), 10.0)
+        chain.sale(day(number), 40.0 + gain, store_id=2)
+    chain.add("offers", first_day=day(10), last_day=day(11))
+    chain.add("offer_stores", store_id=2)
+    review = reports.local_offer_uplift(spark, chain.write(), day(10), offer_stores=[2], offer_days=2)
+    assert rows_of(review, "offer_day", "uplift") == [(1, 4.0), (2, 8.0)]
+    assert rows_of(reports.offer_reviews(spark, chain.write()), "stores", "selling_days", "uplift") == [(1, 2, 12.0)]
+
+
 def test_a_membership_change_counts_from_the_next_midnight(spark, chain):
     chain.customer_update(1, datetime(2024, 1, 2), membership_type="Club")
     chain.customer_update(1, datetime(2024, 1, 3, 23, 59), is_deleted=True)

@@ -1,5 +1,6 @@
 """Reports on stores and on the menu."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,16 +44,28 @@ def approx_order_value_quartiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def local_offer_uplift(
-    spark: SparkSession, data_dir: str, offer_start: date | None = None, offer_category: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    offer_start: date | None = None,
+    offer_category: str | None = None,
+    offer_stores: Sequence[int] | None = None,
+    offer_days: int = offers.OFFER_DAYS,
 ) -> DataFrame:
-    """Daily revenue uplift of an offer in the low-performing stores, measured against the other stores.
+    """Daily revenue uplift of an offer in some stores, measured against the other stores.
 
-    The offer runs for 28 days from ``offer_start``, by default up to the latest sale.
+    By default the offer ran in the low-performing stores, for the 28 days up to the latest sale.
     """
-    source, offer = Delivery(spark, data_dir), offers.Offer(offer_start, offer_category)
+    source, offer = Delivery(spark, data_dir), offers.Offer(offer_start, offer_category, offer_stores, offer_days)
     return offers.daily_uplift(source.lines, source.orders, source.stores, source.products, offer)
 
 
+def offer_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue uplift of every offer in ``offers``, in the stores that ``offer_stores`` lists for it."""
+    source = Delivery(spark, data_dir)
+    listed = source.read("offers"), source.read("offer_stores")
+    return offers.offer_reviews(source.lines, source.orders, source.stores, source.products, *listed)
+
+
 def category_trends(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write which menu categories grew or declined in the last 30 days against the 30 days before."""
     return publishing.category_trends(_trends(Delivery(spark, data_dir)), output_folder(spark, output_dir))

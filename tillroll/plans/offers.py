@@ -1,5 +1,6 @@
-"""Review of an offer that was tried in the low-performing stores."""
+"""Reviews of local offers, in which the stores without an offer show what the others would have taken."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -9,23 +10,27 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import growth_pct, total
 from tillroll.functions.money import from_cents
 from tillroll.operators.timeseries import last_date
-from tillroll.plans.sales import dated_line_sales, sum_sales
+from tillroll.plans.sales import dated_line_sales, known, sum_sales
 from tillroll.plans.stores import LOW, StoreRanking
 from tillroll.runtime import materialize
 
+OFFER_DAYS = 28
+BASELINE_DAYS = 84
+
 
 @dataclass(frozen=True)
 class Offer:
-    """When an offer ran and which menu category it promoted.
+    """When and where an offer ran, and which menu category it promoted.
 
     Without a ``start`` it ends with the latest sale. Without a ``category``, the one that took the most
-    revenue in the baseline period is followed.
+    revenue in the baseline period is followed. Without ``stores`` it ran in the low-performing ones.
     """
 
     start: date | None = None
     category: str | None = None
-    days: int = 28
-    baseline_days: int = 84
+    stores: Sequence[int] | None = None
+    days: int = OFFER_DAYS
+    baseline_days: int = BASELINE_DAYS
 
 
 def daily_uplift(
@@ -38,7 +43,7 @@ def daily_uplift(
     chain-wide peaks cancel out. The same is done for the promoted category alone.
 
     Stores are ranked on their sales before the baseline: picking them for a weak baseline would make
-    their return to normal look like uplift. Only stores that sold in all three periods take part.
+    their return to normal look like uplift. Only stores that sold in each period take part.
     """
     days = _store_category_days(lines, orders, products)
     start = F.lit(offer.start) if offer.start else F.date_sub(last_date(days), offer.days - 1)
@@ -50,8 +55,12 @@ def daily_uplift(
         F.sum(F.when(~in_offer & ~in_baseline, F.col("cents"))).alias("cents"),
         (F.bool_or(in_baseline) & F.bool_or(in_offer)).alias("trading"),
     )
-    ranking = StoreRanking.of(history.where(F.col("trading") & F.col("cents").isNotNull()), stores)
-    groups = ranking.stores.select("store_id", (F.col("performance_label") == LOW).alias("tested"))
+    if offer.stores is None:
+        ranking = StoreRanking.of(history.where(F.col("trading") & F.col("cents").isNotNull()), stores)
+        groups = ranking.stores.select("store_id", (F.col("performance_label") == LOW).alias("tested"))
+    else:
+        trading = known(history.where("trading"), stores, "store_id")
+        groups = trading.select("store_id", F.col("store_id").isin(list(offer.stores)).alias("tested"))
 
     category = F.lit(offer.category) if offer.category else _best_selling(days.where(in_baseline))
     tested, cents = F.col("tested"), F.col("cents")
@@ -75,12 +84,53 @@ def daily_uplift(
         "offer_day",
         "test_stores",
         "control_stores",
-        *_uplift("", in_baseline),
+        *_daily_figures("", in_baseline),
         "offer_category",
-        *_uplift("category_", in_baseline),
+        *_daily_figures("category_", in_baseline),
     ).where(in_offer)
 
 
+def offer_reviews(
+    lines: DataFrame, orders: DataFrame, stores: DataFrame, products: DataFrame, offers: DataFrame, runs: DataFrame
+) -> DataFrame:
+    """For each listed offer, what its category took in the stores that ran it against the expectation.
+
+    ``runs`` pairs offers with stores. The comparison is that of ``daily_uplift``, over the whole offer.
+    Categories match regardless of case and outer spaces, and an offer without one is on the whole menu.
+    An offer that has not had a selling day has no amounts.
+    """
+    days = known(_store_category_days(lines, orders, products), stores, "store_id")
+    scope = F.struct(F.lower(F.trim("category")).alias("name"))
+    whole_menu = F.struct(F.lit(None).cast("string").alias("name"))
+    scoped = days.withColumn("scope", F.explode(F.array_distinct(F.array(scope, whole_menu))))
+    sales = materialize(sum_sales(scoped, "scope", "order_date", "store_id"))
+
+    span = offers.withColumns(
+        {"from": F.date_sub("first_day", BASELINE_DAYS), "to": F.least("last_day", last_date(sales))}
+    ).where(F.col("first_day") <= F.col("to"))
+    calendar = span.withColumn("order_date", F.explode(F.sequence("from", "to"))).select(
+        "offer_id", scope.alias("scope"), "order_date", (F.col("order_date") >= F.col("first_day")).alias("in_offer")
+    )
+    during, before = (total(F.when(period, F.col("cents"))) for period in (F.col("in_offer"), ~F.col("in_offer")))
+    runs = known(runs.distinct(), stores, "store_id")
+    tested = calendar.join(runs, "offer_id").join(sales, ["scope", "order_date", "store_id"]).groupBy("offer_id")
+    chain = calendar.join(sum_sales(sales, "scope", "order_date"), ["scope", "order_date"]).groupBy("offer_id")
+    totals = (
+        chain.agg(during.alias("all"), before.alias("usual_all"), F.count_if("in_offer").alias("selling_days"))
+        .where(F.col("selling_days") > 0)
+        .join(tested.agg(during.alias("test"), before.alias("usual_test")), "offer_id", "left")
+        .fillna(0)
+    )
+    test, usual_test = F.col("test"), F.col("usual_test")
+    expected = (F.col("all") - test) * F.try_divide(usual_test, F.col("usual_all") - usual_test)
+    return (
+        offers.join(totals, "offer_id", "left")
+        .join(runs.groupBy("offer_id").agg(F.count("*").alias("stores")), "offer_id", "left")
+        .fillna(0, ["stores", "selling_days"])
+        .select("offer_id", "offer_name", "category", "stores", "selling_days", *_uplift(test, expected))
+    )
+
+
 def _store_category_days(lines: DataFrame, orders: DataFrame, products: DataFrame) -> DataFrame:
     sold = dated_line_sales(lines, orders, "store_id")
     categorised = sold.join(products.select("product_id", "category"), "product_id", "left")
@@ -92,11 +142,14 @@ def _best_selling(days: DataFrame) -> Column:
     return totals.agg(F.min_by("category", F.struct(-F.col("cents"), "category"))).scalar()
 
 
-def _uplift(prefix: str, in_baseline: Column) -> list[Column]:
+def _daily_figures(prefix: str, in_baseline: Column) -> list[Column]:
     test, control = F.col(f"{prefix}test"), F.col(f"{prefix}control")
     all_days = Window.partitionBy()
     usual_test, usual_control = (F.sum(F.when(in_baseline, side)).over(all_days) for side in (test, control))
-    expected = control * F.try_divide(usual_test, usual_control)
+    return _uplift(test, control * F.try_divide(usual_test, usual_control), prefix)
+
+
+def _uplift(test: Column, expected: Column, prefix: str = "") -> list[Column]:
     return [
         from_cents(test).alias(f"{prefix}revenue"),
         from_cents(expected).alias(f"{prefix}expected_revenue"),

@@ -49,6 +49,8 @@ SCHEMAS = {
         update_id=_ID, order_item_id=_ID, changed_at=_TIME, is_deleted=_FLAG, **_LINE
     ),
     "csv_lines": _schema(line_id=_ID, file_name=_TEXT, source_table=_TEXT, line_no=_COUNT, raw_line=_TEXT),
+    "offers": _schema(offer_id=_ID, offer_name=_TEXT, category=_TEXT, first_day=_DATE, last_day=_DATE),
+    "offer_stores": _schema(offer_id=_ID, store_id=_ID),
 }
 
 SOURCE_TABLES = ("stores", "products", "customers", "store_orders", "order_items")
