@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tests.comparing import rows_of, select, to_pandas
 from tests.deliveries import day
-from tillroll.jobs import features, forecasts
+from tillroll.jobs import dashboard, features, forecasts
+from tillroll.models import groves
 from tillroll.models.forecast import Forecast, ForecastModel
 from tillroll.models.predictors import fit_preparation
 from tillroll.models.specs import DAILY_SALES, PRODUCT_DEMAND, STORE_REVENUE, WEEKLY_SALES
@@ -78,8 +79,22 @@ def test_a_loaded_model_predicts_the_same_also_for_unseen_stores(spark, store_fo
     assert np.isfinite(predicted).all()
 
 
+def test_a_forest_in_groves_predicts_the_mean_of_all_its_trees(spark, store_features, monkeypatch, out):
+    monkeypatch.setattr(groves, "LARGEST_GROVE", 1_000)
+    rows = materialize(store_features.orderBy("order_date", "store_id").limit(400))
+    for trees in (7, FEW_TREES):
+        ForecastModel.fit(STORES.with_trees(trees), rows).save(out)
+    model = ForecastModel.load(spark, STORES, out)
+    trees = [tree for grove in model.groves for tree in grove.open(spark).stages[0].trees]
+    assert [grove.trees for grove in model.groves] == [3, 2]
+    assert len(list(Path(out).glob("*/groves/*"))) == 2
+    assert len({tree.toDebugString.partition("\n")[2] for tree in trees}) == FEW_TREES
+    for row in model.preparation.transform(model.predict(rows)).take(3):
+        assert row.predicted_revenue == pytest.approx(np.mean([tree.predict(row.features) for tree in trees]))
+
+
 def test_one_hot_preparation_keeps_every_level_and_sets_none_for_the_unseen(store_features):
-    spec = STORES.fully_grown()
+    spec = STORES.with_indicators()
     preparation = fit_preparation(spec, store_features)
     levels = sum(store_features.agg(*[F.count_distinct(name) for name in spec.categories]).first())
     vector = preparation.transform(store_features.withColumn("store_id", F.lit(404))).first().features
@@ -126,6 +141,32 @@ def test_the_outlook_continues_a_weekly_rhythm_on_a_growing_level(spark, chain,
     np.testing.assert_allclose(outlook["predicted_revenue"], [revenue(n) for n in range(200, 207)], tolerance)
 
 
+def test_the_outlook_learns_a_recurring_fivefold_peak(spark, chain):
+    # Saturdays take five times the mean of all days.
+    revenues = [1500.0 if day(number).weekday() == 5 else 100.0 for number in range(207)]
+    for number, revenue in enumerate(revenues[:200]):
+        chain.sale(day(number), revenue)
+    outlook = to_pandas(forecasts.seven_day_revenue_outlook(spark, chain.write()), "horizon")
+    np.testing.assert_allclose(outlook["predicted_revenue"], revenues[200:], rtol=0.05)
+
+
+def test_weekly_demand_learns_a_peak_that_recurs_for_every_product(spark, chain):
+    for product_id in range(2, 12):
+        chain.product(product_id)
+        chain.sale(day(0), product_id=product_id, quantity=20 * product_id)
+        chain.sale(day(7), product_id=product_id, quantity=100 * product_id)
+    chain.sale(day(7), quantity=100)
+    demand = forecasts.store_product_weekly_demand(spark, chain.write()).where("product_id = 1")
+    assert demand.first().predicted_quantity == pytest.approx(500, rel=0.05)
+
+
+@pytest.mark.parametrize(("growth", "spike", "lowest", "highest"), [(0.0, 200.0, -10, 10), (2.0, 0.0, 1, 20)])
+def test_expected_momentum_follows_growth_and_not_the_last_day(spark, chain, growth, spike, lowest, highest):
+    for number in range(120):
+        chain.sale(day(number), 100.0 + growth * number + spike * (number == 119))
+    assert lowest < dashboard.sales_momentum(spark, chain.write()).first().expected_momentum_pct < highest
+
+
 def test_weekly_demand_beats_repeating_the_last_week(spark, medium_dir, tmp_path):
     latest = select(medium_dir, "FROM latest")["sale"][0]
     for table in ("order_items", "stores", "products"):

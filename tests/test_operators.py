@@ -51,7 +51,7 @@ def test_the_median_is_a_midpoint_and_needs_values(spark):
 
 def test_bands_resolve_the_few_largest_values_and_survive_an_outlier(spark):
     value = "CASE WHEN id = 0 THEN 1e12 WHEN id < 100 THEN id * 1000 ELSE id % 50 END AS value"
-    edges = band_edges(spark.range(10_000).selectExpr(value), ["value"], 32)["value"]
+    edges = band_edges(spark.range(10_000).selectExpr(value), {"value": 32})["value"]
     assert len(edges) < 32
     assert sum(edge > 1000 for edge in edges) >= 5
     assert sum(edge < 50 for edge in edges) >= 15

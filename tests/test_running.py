@@ -4,6 +4,7 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.ml.feature import OneHotEncoderModel
 
 from tests.comparing import rows_of
 from tests.deliveries import day
@@ -26,7 +27,7 @@ def test_the_command_line_passes_on_a_jobs_own_options(spark, chain, out):
     cli.main([*arguments, "--today", "2024-03-31"])
     assert not Path(out).exists()
     cli.main([*arguments, "--today", "2024-04-01"])
-    assert Path(out, "fact_sales_by_arrival", "batch=20240101").exists()
+    assert Path(out, "fact_sales_by_arrival", "batch=0").exists()
 
 
 def test_the_readme_names_every_job():
@@ -59,6 +60,8 @@ def test_the_command_line_can_vary_a_model(spark, chain, out):
     for number in range(10):
         chain.sale(day(number), float(number))
     arguments = ["store_revenue_forecast", "--data-dir", chain.write(), "--output-dir", out]
-    cli.main([*arguments, "--trees", "2", "--fully-grown"])
-    forest = ForecastModel.load(spark, STORE_REVENUE, f"{out}/models").pipeline.stages[-1]
+    cli.main([*arguments, "--trees", "2", "--one-hot"])
+    model = ForecastModel.load(spark, STORE_REVENUE, f"{out}/models")
+    (forest,) = model.groves[0].open(spark).stages
+    assert any(isinstance(stage, OneHotEncoderModel) for stage in model.preparation.stages)
     assert (forest.getNumTrees, forest.getMaxDepth()) == (2, FULL_DEPTH)

@@ -7,7 +7,7 @@ import pytest
 from tests.comparing import rows_of, select, to_pandas
 from tests.deliveries import day
 from tillroll.jobs import segments
-from tillroll.models.kmeans import best_clusterings
+from tillroll.models.kmeans import COST_TOLERANCE, best_clusterings, converged_starts
 from tillroll.models.segmentation import ATTRIBUTES, STARTS, Segmentation, SegmentModel
 from tillroll.plans.customers import BEHAVIOUR, clustering_profiles
 from tillroll.plans.sales import order_sales
@@ -87,6 +87,8 @@ def test_clusters_are_tight_and_chosen_by_silhouette(request, spark, monkeypatch
     assert tried["within_share"].is_monotonic_decreasing
     for row in tried.itertuples():
         assert row.within_share * len(points) * points.var(axis=0).sum() <= 1.02 * lowest_cost(points, row.k)
+        own_labels = distances(points, search.alternatives[row.k].centres).argmin(axis=1)
+        assert row.silhouette == pytest.approx(exact_silhouettes(points, own_labels).mean(), abs=0.02)
 
     (chosen,) = tried[tried["chosen"]].itertuples()
     assert chosen.silhouette == tried["silhouette"].max()
@@ -104,6 +106,54 @@ def test_two_enormous_customers_among_many_each_get_a_centre(spark):
     assert sorted(found.sizes) == [1, 1, 39_998]
 
 
+def test_every_start_is_its_own_and_converges_on_all_points(spark):
+    numbers = "array(sin(id), cos(3 * id) * sin(id / 7), sin(7 * id)) AS numbers"
+    points = spark.range(6_000).selectExpr("id", numbers, "CAST(array() AS array<int>) AS slots").coalesce(2)
+    plain = np.array(points.toArrow()["numbers"].to_pylist())
+    runs = converged_starts(points, width=0, starts={5: STARTS}, seed=1)[5]
+    assert len({run.centres.tobytes() for run in runs}) > len(runs) / 2 == STARTS / 2
+    for run in runs:
+        labels = distances(plain, run.centres).argmin(axis=1)
+        after_another_pass = ((plain - means(plain, labels)[labels]) ** 2).sum()
+        assert run.has_converged and run.sizes.sum() == len(plain)
+        assert after_another_pass == pytest.approx(run.cost, rel=10 * COST_TOLERANCE)
+
+
+def test_texts_beyond_those_of_the_centres_are_clustered_too(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr("tillroll.models.segmentation.MOST_CENTRE_TEXTS", 10)
+    source = Delivery(spark, awkward_dir)
+    profiles = clustering_profiles(order_sales(source.lines, source.orders), source.customers)
+    model = Segmentation.fit(profiles).model
+    assert model.centres.shape[1] == len(BEHAVIOUR) + 10 < model.space.indicators.width
+    assert model.assign(profiles).where("distance >= 0").count() == source.customers.count()
+
+
+def test_saved_segments_score_a_later_delivery_and_set_the_loyal_apart(spark, chain, out):
+    for customer_id in range(2, 9):
+        chain.customer(customer_id)
+    for customer_id in range(1, 9):
+        for number in range(95, 101) if customer_id <= 2 else [40]:
+            chain.sale(day(number), 10.0, customer_id=customer_id)
+    segments.customer_segments(spark, chain.write(), out)
+    audiences = segments.loyal_vs_occasional(spark, chain.write(), f"{out}/models")
+    assert rows_of(audiences, "audience", "customers", "customer_share", "spend_ratio", "recency_gap_days") == [
+        ("loyal", 2, 0.25, 6.0, -60.0),
+        ("occasional", 6, 0.75, 1 / 6, 60.0),
+    ]
+
+    chain.customer(9)
+    for number in range(95, 101):
+        chain.sale(day(number), 10.0, customer_id=3)
+    moves = segments.segment_migration(spark, chain.write(), run_dir=out)
+    changed = moves.where("NOT segment <=> segment_before")
+    assert rows_of(changed, "customer_id", "frequency_before", "segment_before", "segment") == [
+        (3, 1, 1, 0),
+        (9, None, None, 1),
+    ]
+    scored = segments.customer_segments(spark, chain.write(), models_dir=f"{out}/models")
+    assert rows_of(scored, "customer_id", "segment") == rows_of(moves, "customer_id", "segment")
+
+
 def test_segments_do_not_depend_on_partitioning(spark, small_dir, configured):
     first = rows_of(segments.customer_segments(spark, small_dir))
     configured({"spark.sql.shuffle.partitions": 3, "spark.sql.execution.arrow.maxRecordsPerBatch": 150})

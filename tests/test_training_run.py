@@ -1,4 +1,8 @@
-"""One training run with the full-size models, and the dashboard figures that rest on what it saved."""
+"""One training run, and the dashboard figures that rest on what it saved.
+
+Its store and product forests have trees of full depth but fewer of them, which can only make them less
+accurate. Their full size is tested on a smaller delivery.
+"""
 
 import json
 from datetime import timedelta
@@ -9,28 +13,51 @@ import pandas as pd
 import pytest
 
 from tests.comparing import rows_of, run_sql, select, to_pandas, written_csv
-from tillroll.jobs import dashboard, forecasts, training
+from tillroll.jobs import dashboard, forecasts, segments, training
 from tillroll.jobs.sql import definition
-from tillroll.models.forecast import ForecastModel
 from tillroll.models.specs import DAILY_SALES, FORECASTS, PRODUCT_DEMAND, STORE_REVENUE, WEEKLY_SALES
+from tillroll.saved_run import SavedRun, UnfinishedRunError
 
 QUICK_FORECASTS = [spec.with_trees(3) for spec in FORECASTS]
+RUN_TREES = 8
+RUN_FORECASTS = [DAILY_SALES, WEEKLY_SALES, STORE_REVENUE.with_trees(RUN_TREES), PRODUCT_DEMAND.with_trees(RUN_TREES)]
 
 
 @pytest.fixture(scope="module")
 def run(spark, medium_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("run")
-    returned = rows_of(training.full_training_run(spark, medium_dir, str(folder)))
+    returned = rows_of(training.full_training_run(spark, medium_dir, str(folder), RUN_FORECASTS))
     metrics = json.loads((folder / "metrics.json").read_text())
     return SimpleNamespace(folder=folder, models=f"{folder}/models", returned=returned, metrics=metrics)
 
 
+@pytest.fixture(scope="module")
+def published(spark, medium_dir, run, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("dashboard")
+    figures = dashboard.dashboard_from_saved_run(spark, medium_dir, str(folder), str(run.folder))
+    edition = folder / json.loads((folder / "current_edition.json").read_text())["edition"]
+
+    def panel(name: str) -> pd.DataFrame:
+        return pd.concat(map(pd.read_csv, sorted(edition.glob(f"{name}.csv/*.csv"))))
+
+    return SimpleNamespace(figures=to_pandas(figures, "panel", "row_no"), panel=panel)
+
+
 def predictions(run, spec) -> pd.Series:
     """Tomorrow's written predictions by id, in the order of the file."""
     written = written_csv(f"{run.folder}/predictions/tomorrow_{spec.name}.csv")
     return pd.Series({int(row[spec.keys[0]]): float(row[spec.prediction]) for row in written})
 
 
+def saved_shape(folder: Path, spec) -> tuple:
+    """The trees, depth and rows per leaf that Spark ML recorded for a saved model, over all its groves."""
+    saved = folder.glob(f"models/{spec.name}_model/groves/*/stages/*/metadata/part-*")
+    groves = [json.loads(path.read_text()) for path in saved]
+    (shape,) = {(grove["paramMap"]["maxDepth"], grove["paramMap"].get("minInstancesPerNode")) for grove in groves}
+    assert len({grove["paramMap"]["seed"] for grove in groves}) == len(groves)
+    return sum(grove["numTrees"] for grove in groves), *shape
+
+
 def test_the_returned_metrics_are_the_written_ones(run):
     written = [(model, *metric) for model, metrics in run.metrics.items() for metric in metrics.items()]
     assert run.returned == sorted(written)
@@ -42,16 +69,26 @@ def test_the_returned_metrics_are_the_written_ones(run):
     [
         (DAILY_SALES, "network_days", 250),
         (WEEKLY_SALES, "network_weeks", 300),
-        (STORE_REVENUE, "store_days", 400),
-        (PRODUCT_DEMAND, "product_days", 400),
+        (STORE_REVENUE, "store_days", RUN_TREES),
+        (PRODUCT_DEMAND, "product_days", RUN_TREES),
     ],
 )
-def test_each_saved_model_clearly_beats_the_training_mean(spark, medium_dir, run, spec, series, trees):
+def test_each_saved_model_clearly_beats_the_training_mean(medium_dir, run, spec, series, trees):
     rows = select(medium_dir, f"SELECT epoch({spec.date}) AS moment, {spec.target} AS actual FROM {series}")
     trains = rows["moment"] <= rows["moment"].quantile(0.8)
     naive_mae = (rows["actual"][~trains] - rows["actual"][trains].mean()).abs().mean()
     assert run.metrics[spec.name]["mae"] < 0.6 * naive_mae
-    assert ForecastModel.load(spark, spec, run.models).pipeline.stages[-1].getNumTrees == trees
+    assert saved_shape(run.folder, spec) == ((trees, 3, None) if spec is DAILY_SALES else (trees, 30, 2))
+
+
+@pytest.mark.parametrize(
+    ("job", "spec"),
+    [(forecasts.store_revenue_forecast, STORE_REVENUE), (forecasts.product_demand_forecast, PRODUCT_DEMAND)],
+)
+def test_by_default_a_forest_has_400_trees_of_full_depth_with_two_rows_per_leaf(spark, awkward_dir, out, job, spec):
+    job(spark, awkward_dir, out)
+    assert saved_shape(Path(out), spec) == (400, 30, 2)
+    assert spec in FORECASTS
 
 
 @pytest.mark.parametrize(
@@ -113,18 +150,40 @@ def test_the_projection_sums_the_store_predictions(spark, medium_dir, run):
     assert row.projected_revenue == pytest.approx(predictions(run, STORE_REVENUE).sum())
 
 
-def test_momentum_compares_two_months_and_tomorrow_with_a_usual_day(spark, medium_dir, run):
-    row = dashboard.sales_momentum(spark, medium_dir, run.models).first()
+def test_momentum_compares_two_months_and_tomorrow_with_a_usual_day(medium_dir, published):
+    row = published.panel("sales_momentum").iloc[0]
     periods = select(medium_dir, "SELECT (sale - order_date) // 30 AS ago, revenue FROM network_days, latest")
     last, previous = periods.groupby("ago")["revenue"].sum()[:2]
     days = select(medium_dir, "FROM store_days ORDER BY order_date")
     usual = days.groupby("store_id").tail(28).groupby("store_id")["revenue"].mean().sum()
     assert row.sales_momentum_pct == pytest.approx(100 * (last / previous - 1))
-    projected = predictions(run, STORE_REVENUE).sum()
-    assert row.expected_momentum_pct == pytest.approx(100 * (projected / usual - 1))
+    assert row.expected_momentum_pct == pytest.approx(100 * (row.projected_revenue / usual - 1))
+    assert abs(row.expected_momentum_pct) < 25
+
+
+def test_the_published_figures_are_those_of_the_run_and_of_the_single_jobs(spark, medium_dir, run, published):
+    def shown(panel: str, kind: str) -> dict:
+        return dict(published.figures.loc[published.figures["panel"] == panel, ["label", kind]].to_numpy())
+
+    def stated(job: str, label: str, value: str) -> dict:
+        rows = run_sql(medium_dir, definition(job)).to_pandas()
+        return pytest.approx(dict(zip(rows[label].astype(str), rows[value], strict=True)), nan_ok=True)
+
+    assert shown("sales_trajectory", "actual") == stated("sales_trajectory", "order_date", "revenue")
+    assert shown("category_leaderboard", "actual") == stated("category_leaderboard", "category", "quantity_growth_pct")
+    at_risk = run_sql(medium_dir, definition("at_risk_stores")).to_pylist()[0]
+    assert published.panel("at_risk_stores").iloc[0].to_dict() == pytest.approx(at_risk)
+    assert shown("model_health_ranking", "estimate") == {spec.name: run.metrics[spec.name]["r2"] for spec in FORECASTS}
+    assert shown("top_store_forecasts", "estimate") == predictions(run, STORE_REVENUE)[:4].rename(str).to_dict()
+    assert shown("top_product_forecasts", "estimate") == predictions(run, PRODUCT_DEMAND)[:5].rename(str).to_dict()
+    audiences = segments.loyal_vs_occasional(spark, medium_dir, run.models)
+    assert shown("loyal_vs_occasional", "estimate") == dict(rows_of(audiences, "audience", "customer_share"))
+    outlook = rows_of(forecasts.seven_day_revenue_outlook(spark, medium_dir), "order_date", "predicted_revenue")
+    assert shown("seven_day_revenue_outlook", "estimate") == {str(date): revenue for date, revenue in outlook}
+    assert published.figures["panel"].nunique() == 10
 
 
-def test_the_category_focus_ranks_growing_categories_with_their_top_item(spark, medium_dir, run):
+def test_the_category_focus_ranks_growing_categories_with_their_top_item(spark, medium_dir, run, published):
     focus = to_pandas(dashboard.category_focus(spark, medium_dir, run.models), "rank_no")
     growing = select(
         medium_dir,
@@ -137,6 +196,7 @@ def test_the_category_focus_ranks_growing_categories_with_their_top_item(spark,
     top_items = written.groupby("category")["product_id"].first().astype(int)
     assert list(focus["category"]) == list(growing["category"])
     assert list(focus["product_id"]) == list(top_items[focus["category"]])
+    assert list(published.panel("category_focus")["product_id"]) == list(focus["product_id"])
 
 
 def test_the_dashboard_headline_agrees_with_its_panels(spark, small_dir, out):
@@ -170,3 +230,7 @@ def test_a_rerun_replaces_every_output_even_without_any_rows(spark, awkward_dir,
     reports = list(Path(out).glob("*/*.csv"))
     assert len(reports) == 6
     assert not any(map(written_csv, reports))
+    assert dashboard.dashboard_from_saved_run(spark, empty_dir, run_dir=out).where("estimate > 0").isEmpty()
+    reports[0].touch()
+    with pytest.raises(UnfinishedRunError):
+        SavedRun(spark, out).check_finished()

@@ -22,6 +22,9 @@ _OPTIONS = {
     "today": {"type": date.fromisoformat, "help": "leave the quarter of this date for a later run"},
     "offer_start": {"type": date.fromisoformat, "help": "first day of the offer"},
     "offer_category": {"help": "menu category that the offer promoted"},
+    "offer_stores": {"type": int, "nargs": "+", "help": "ids of the stores that ran the offer"},
+    "offer_days": {"type": int, "help": "length of the offer in days"},
+    "run_dir": {"help": "output folder of an earlier run, whose results are used instead of training"},
 }
 
 
@@ -46,11 +49,11 @@ def run_job(spark: SparkSession, job: str, data_dir: str, output_dir: str, **opt
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = vars(_parser().parse_args(arguments))
-    shown_rows, trees, fully_grown = (options.pop(name, None) for name in ("show", "trees", "fully_grown"))
+    shown_rows, trees, one_hot = (options.pop(name, None) for name in ("show", "trees", "one_hot"))
 
     def varied(spec: ForecastSpec) -> ForecastSpec:
         spec = spec.with_trees(trees) if trees else spec
-        return spec.fully_grown() if fully_grown else spec
+        return spec.with_indicators() if one_hot else spec
 
     for name, specs in _models_of(available_jobs()[options["job"]]).items():
         options[name] = varied(specs) if isinstance(specs, ForecastSpec) else [*map(varied, specs)]
@@ -73,12 +76,11 @@ def _parser() -> argparse.ArgumentParser:
         command.add_argument("--data-dir", required=True, help="folder with the tables, as Parquet or CSV")
         command.add_argument("--output-dir", required=True, help="folder for everything that the job writes")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="result rows to print")
-        for parameter in inspect.signature(job).parameters:
-            if parameter in _OPTIONS:
-                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        for option, parameter in inspect.signature(job).parameters.items():
+            if option in _OPTIONS:
+                unless_given = {"required": parameter.default is parameter.empty, "default": argparse.SUPPRESS}
+                command.add_argument(f"--{option.replace('_', '-')}", **unless_given, **_OPTIONS[option])
         if _models_of(job):
             command.add_argument("--trees", type=int, help="trees per model, for a quick trial")
-            command.add_argument(
-                "--fully-grown", action="store_true", help="forests of full depth over one-hot categories"
-            )
+            command.add_argument("--one-hot", action="store_true", help="an indicator per value of a category")
     return parser

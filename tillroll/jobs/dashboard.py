@@ -3,6 +3,7 @@
 A single figure trains the model it needs, unless ``models_dir`` says where an earlier run saved it.
 """
 
+import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,17 @@ from pyspark.sql import functions as F
 
 from tillroll.analysis import Analysis
 from tillroll.functions.measures import total
+from tillroll.functions.money import to_cents
+from tillroll.jobs import training
+from tillroll.models import outlook
 from tillroll.models.forecast import Forecast, ForecastModel
 from tillroll.models.segmentation import Segmentation, segment_summary
-from tillroll.models.specs import PRODUCT_DEMAND, STORE_REVENUE, ForecastSpec
+from tillroll.models.specs import PRODUCT_DEMAND, STORE_OUTLOOK, STORE_REVENUE, ForecastSpec
 from tillroll.plans import headlines, menu, series, stores
 from tillroll.runtime import materialize, output_folder, side_by_side
+from tillroll.saved_run import SavedRun
 from tillroll.sources.delivery import Delivery
-from tillroll.sources.sinks import write_report
+from tillroll.sources.sinks import write_json, write_report
 
 
 def projected_network_revenue(
@@ -27,12 +32,12 @@ def projected_network_revenue(
     return headlines.projected_revenue(panel, _next_day(spec, panel, models_dir))
 
 
-def sales_momentum(
-    spark: SparkSession, data_dir: str, models_dir: str | None = None, spec: ForecastSpec = STORE_REVENUE
-) -> DataFrame:
-    """Growth of the last 30 days over the 30 before, and of tomorrow's projection over a usual day."""
-    panel = _store_panel(Delivery(spark, data_dir))
-    return headlines.momentum(panel, _next_day(spec, panel, models_dir))
+def sales_momentum(spark: SparkSession, data_dir: str, spec: ForecastSpec = STORE_OUTLOOK) -> DataFrame:
+    """Growth of the last 30 days over the 30 before, and of tomorrow's expected revenue over a usual day.
+
+    The expectation comes from a model without same-day predictors, which would carry the last day forward.
+    """
+    return _momentum(_store_panel(Delivery(spark, data_dir)), spec)
 
 
 def top_store_forecasts(
@@ -105,6 +110,62 @@ def dashboard_refresh(
     return write_report(headline, folder, "headline", "prediction_date")
 
 
+def dashboard_from_saved_run(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dir: str | None = None
+) -> DataFrame:
+    """Publish every panel of the dashboard from the stored outputs of one training run, and list their figures.
+
+    Without ``run_dir`` that run is made first. Each publication is a folder of its own, and the file
+    ``current_edition.json`` names it once all panels are there, so that readers never see two runs mixed.
+    """
+    source, folder = Delivery(spark, data_dir), output_folder(spark, output_dir)
+    if not run_dir:
+        run_dir = f"{folder}/training_run"
+        training.full_training_run(spark, data_dir, run_dir)
+    panels, edition = _all_panels(source, SavedRun(spark, run_dir)), f"editions/{uuid.uuid4().hex}"
+    writes = {
+        name: partial(write_report, rows, f"{folder}/{edition}", name, headlines.reading_order(rows))
+        for name, rows in panels.items()
+    }
+    written = side_by_side(spark, writes)
+    write_json(spark, {"edition": edition, "training_run": run_dir}, folder, "current_edition")
+    return headlines.figures(written)
+
+
+def _all_panels(source: Delivery, run: SavedRun) -> dict[str, DataFrame]:
+    store_forecasts = run.read("predictions/tomorrow_store_revenue")
+    product_forecasts = run.read("predictions/tomorrow_product_demand")
+    trends, segments = run.read("reports/category_trends"), run.read("reports/customer_segment_summary")
+    takings = run.read("reports/store_performance").select("store_id", to_cents(F.col("revenue")).alias("cents"))
+    scores = run.model_scores()
+    run.check_finished()
+
+    store_panel = _store_panel(source)
+    days = materialize(store_panel.chain_days())
+    fits = {
+        "seven_day_revenue_outlook": partial(outlook.revenue_outlook, days),
+        "sales_momentum": partial(_momentum, store_panel, STORE_OUTLOOK),
+    }
+    return {
+        **side_by_side(source.spark, fits),
+        "sales_trajectory": series.trajectory(days),
+        "projected_network_revenue": headlines.projected_revenue(store_panel, store_forecasts),
+        "at_risk_stores": stores.StoreRanking.of(takings, source.stores).at_risk(),
+        "top_store_forecasts": headlines.top_stores(store_forecasts),
+        "top_product_forecasts": headlines.top_products(product_forecasts),
+        "category_leaderboard": menu.category_leaderboard(trends),
+        "category_focus": headlines.category_focus(trends, product_forecasts),
+        "model_health_ranking": headlines.model_health(scores),
+        "loyal_vs_occasional": headlines.audiences(segments),
+    }
+
+
+def _momentum(panel: series.Panel, spec: ForecastSpec) -> DataFrame:
+    # Fitted on all days: trees predict no level that they have not seen, and the latest is what matters.
+    model = ForecastModel.fit(spec, materialize(panel.features()))
+    return headlines.momentum(panel, materialize(model.predict_at_least_zero(panel.advanced())))
+
+
 def _store_panel(source: Delivery) -> series.Panel:
     return series.store_panel(source.lines, source.orders, source.stores).materialized()
 

@@ -1,4 +1,7 @@
-"""Customer segmentation."""
+"""Customer segmentation.
+
+With ``models_dir`` a job fits nothing, and scores customers with the segments that an earlier run saved there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +14,9 @@ from tillroll.plans.customers import clustering_profiles
 from tillroll.plans.quality import without_null_tokens
 from tillroll.plans.sales import order_sales
 from tillroll.runtime import output_folder
+from tillroll.saved_run import SavedRun
 from tillroll.sources.delivery import Delivery
+from tillroll.sources.sinks import write_table
 
 NEW_CUSTOMER_DAYS = 30
 
@@ -23,7 +28,11 @@ def customer_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, clear_null_tokens: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    clear_null_tokens: bool = False,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Cluster all customers by behaviour, membership and place; write their segments and the model.
 
@@ -32,19 +41,33 @@ def customer_segments(
     profiles, folder = _profiles(spark, data_dir), output_folder(spark, output_dir)
     if clear_null_tokens:
         profiles = without_null_tokens(profiles)
+    if models_dir:
+        return publishing.customer_segments(SegmentModel.load(spark, models_dir).assign(profiles), folder)
     search = Segmentation.fit(profiles)
     publishing.segmentation_model(search, folder)
     return publishing.customer_segments(search.model.assign(profiles), folder)
 
 
-def customer_segment_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_migration(spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_dir: str) -> DataFrame:
+    """Score a later delivery with the segments of an earlier run, and write who was where and is where now.
+
+    ``run_dir`` is the output folder of ``full_training_run`` or of ``customer_segments``.
+    """
+    scored = SegmentModel.load(spark, publishing.models_folder(run_dir)).assign(_profiles(spark, data_dir))
+    moves = segmentation.migration(SavedRun(spark, run_dir).read("reports/customer_segments"), scored)
+    return write_table(moves, output_folder(spark, output_dir), "segment_migration")
+
+
+def customer_segment_summary(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Write each segment's size and its mean frequency, spending and recency."""
-    return publishing.segment_summary(_summary(spark, data_dir), output_folder(spark, output_dir))
+    return publishing.segment_summary(_summary(spark, data_dir, models_dir), output_folder(spark, output_dir))
 
 
-def loyal_vs_occasional(spark: SparkSession, data_dir: str) -> DataFrame:
+def loyal_vs_occasional(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """The segment that orders most often against all other customers, in size, spending and recency."""
-    return headlines.audiences(_summary(spark, data_dir))
+    return headlines.audiences(_summary(spark, data_dir, models_dir))
 
 
 def segment_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -52,13 +75,16 @@ def segment_count_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return Segmentation.fit(_profiles(spark, data_dir)).candidates
 
 
-def segment_new_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def segment_new_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, models_dir: str | None = None
+) -> DataFrame:
     """Place the last 30 days' sign-ups into segments that were fitted on all others, saved and loaded."""
     profiles = _profiles(spark, data_dir)
-    models = publishing.models_folder(f"{output_folder(spark, output_dir)}/established_customers")
     is_new = F.coalesce(F.datediff("as_of", "signup_date") < NEW_CUSTOMER_DAYS, F.lit(False))
-    Segmentation.fit(profiles.where(~is_new)).model.save(models)
-    placed = SegmentModel.load(spark, models).assign(profiles.where(is_new))
+    if not models_dir:
+        models_dir = publishing.models_folder(f"{output_folder(spark, output_dir)}/established_customers")
+        Segmentation.fit(profiles.where(~is_new)).model.save(models_dir)
+    placed = SegmentModel.load(spark, models_dir).assign(profiles.where(is_new))
     return placed.select("customer_id", "purchase_frequency", "spending", "segment", "distance")
 
 
@@ -77,6 +103,7 @@ def _profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering_profiles(order_sales(source.lines, source.orders), source.customers)
 
 
-def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def _summary(spark: SparkSession, data_dir: str, models_dir: str | None) -> DataFrame:
     profiles = _profiles(spark, data_dir)
-    return segmentation.segment_summary(Segmentation.fit(profiles).model.assign(profiles))
+    model = SegmentModel.load(spark, models_dir) if models_dir else Segmentation.fit(profiles).model
+    return segmentation.segment_summary(model.assign(profiles))

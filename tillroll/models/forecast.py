@@ -1,59 +1,73 @@
 """Fitting, testing, saving and applying the forecast models."""
 
+import json
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.models.groves import Grove, fit_groves, with_prediction
 from tillroll.models.predictors import fit_preparation
 from tillroll.models.specs import ForecastSpec
 from tillroll.operators.holdout import error_metrics, held_out_rows, training_rows, with_split
 from tillroll.plans.series import Panel
 from tillroll.runtime import materialize
+from tillroll.sources import files
+from tillroll.sources.sinks import write_json
 
 ERROR_METRICS = ("mae", "rmse", "r2")
 METRIC_DECIMALS = 4
 
-# Every row visits every tree at every level, so even a modest series is spread over several tasks.
-USUAL_TASKS = 8
-FEWEST_ROWS_PER_TASK, MOST_ROWS_PER_TASK = 2_000, 16_000
+# Each task sends statistics for every node of every tree, so a task pays only with many rows. Groves that
+# are fitted side by side keep the other cores busy.
+ROWS_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
 class ForecastModel:
-    """A fitted model with its preparation. It has only built-in stages, so any Spark job can load it."""
+    """Fitted trees with their preparation. All stages are built-in ones, so any Spark job can load them."""
 
     spec: ForecastSpec
-    pipeline: PipelineModel
+    preparation: PipelineModel
+    groves: Sequence[Grove]
 
     @classmethod
     def fit(cls, spec: ForecastSpec, training: DataFrame) -> "ForecastModel":
         """Fit on materialised rows. Equal rows give an equal model; without any, it predicts null."""
         rows, squares = training.agg(F.count("*"), F.sum(F.pow(spec.target, 2))).first()
         if rows == 0:
-            statement = f"SELECT *, CAST(NULL AS DOUBLE) AS {spec.prediction} FROM __THIS__"
-            return cls(spec, PipelineModel([SQLTransformer(statement=statement)]))
+            return cls(spec, PipelineModel([]), [])
         labelled = training.withColumn("label", _exactly_summable(spec.target, squares))
         preparation = fit_preparation(spec, labelled)
         examples = _examples(labelled, rows, [*spec.keys, spec.date], preparation)
-        trees = spec.learner.estimator().setPredictionCol(spec.prediction).fit(examples)
-        return cls(spec, PipelineModel([*preparation.stages, trees]))
+        return cls(spec, preparation, fit_groves(spec.learner, examples, rows))
 
     @classmethod
     def load(cls, spark: SparkSession, spec: ForecastSpec, folder: str) -> "ForecastModel":
-        return cls(spec, PipelineModel.read().session(spark).load(f"{folder}/{spec.name}_model"))
+        path = f"{folder}/{spec.name}_model"
+        sizes = json.loads(files.read_text(spark, f"{path}/groves.json"))["trees"]
+        groves = [Grove(trees, f"{path}/groves/{number}") for number, trees in enumerate(sizes)]
+        return cls(spec, PipelineModel.read().session(spark).load(path), groves)
 
     def save(self, folder: str) -> None:
-        self.pipeline.write().overwrite().save(f"{folder}/{self.spec.name}_model")
+        """Write the preparation as a Spark ML pipeline, and inside its folder each grove as another."""
+        spark, path = SparkSession.active(), f"{folder}/{self.spec.name}_model"
+        self.preparation.write().overwrite().save(path)
+        for number, grove in enumerate(self.groves):
+            grove.save(spark, f"{path}/groves/{number}")
+        write_json(spark, {"trees": [grove.trees for grove in self.groves]}, path, "groves")
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add ``predicted_<target>`` to rows that have the model's predictors."""
-        return self.pipeline.transform(rows).select(*rows.columns, self.spec.prediction)
+        if not self.groves:
+            return rows.withColumn(self.spec.prediction, F.lit(None).cast("double"))
+        scored = with_prediction(self.groves, self.preparation.transform(rows).select(*rows.columns, "features"))
+        return scored.select(*rows.columns, F.col("prediction").alias(self.spec.prediction, metadata={}))
 
     def predict_at_least_zero(self, rows: DataFrame) -> DataFrame:
         """Like ``predict``, for figures that are planned with and so must not be negative."""
@@ -116,7 +130,6 @@ def _examples(labelled: DataFrame, rows: int, grain: list[str], preparation: Pip
 
     Similar rows end up side by side. They take the same paths through the trees, which saves cache misses.
     """
-    tasks = max(min(rows // FEWEST_ROWS_PER_TASK, USUAL_TASKS), math.ceil(rows / MOST_ROWS_PER_TASK))
-    prepared = preparation.transform(labelled.repartition(tasks, *grain))
+    prepared = preparation.transform(labelled.repartition(math.ceil(rows / ROWS_PER_TASK), *grain))
     ordered = prepared.sortWithinPartitions(vector_to_array(F.col("features")), *grain)
     return materialize(ordered.select("features", "label"))

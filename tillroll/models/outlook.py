@@ -1,5 +1,6 @@
 """Forecasts for the week ahead, which use nothing from the days they predict."""
 
+import numpy as np
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
@@ -18,16 +19,17 @@ WEEK = 7
 REVENUE_SHIFT = ForecastSpec(
     name="revenue_shift",
     target="shift",
-    learner=Forest(trees=100, depth=5, rows_per_leaf=5 * WEEK, bins=32),
+    learner=Forest(trees=100, rows_per_leaf=5 * WEEK),
     amounts=("recent_shift",),
     calendar=("horizon", "day_of_week", "month"),
     keys=("horizon",),
 )
 
-# A freak day or an enormous order says nothing about next week, so the models learn from an outcome only up
-# to this many times the usual level. A pair that hardly sells is allowed some units more.
-LARGEST_JUMP = 3
-SPARE_UNITS = 10
+# Revenue is learned on a scale that is logarithmic above this share of the usual level, and linear below.
+LINEAR_SHARE = 0.1
+# Huber's loss for demand: an error counts squared up to this many times a pair's level, and linearly beyond.
+HUBER_LEVELS = 10
+MOST_REWEIGHTINGS = 20
 
 # A pair's mean weekly units over this many latest weeks predict its next week.
 DEMAND_SPANS = {f"mean_{weeks}": weeks for weeks in (1, 4, 13, 52)}
@@ -37,8 +39,9 @@ def revenue_outlook(days: DataFrame) -> DataFrame:
     """The chain's revenue on each of the seven days after the latest sale, from ``network_days``.
 
     Every observed day serves as a past starting point. A forest learns how far the following days lay
-    from the 28-day mean known at that point, as a share of that mean, so growth beyond the training range
-    needs no extrapolation. Each horizon is predicted directly, and errors do not compound.
+    from the 28-day mean known at that point, as the logarithm of their ratio. Growth beyond the training
+    range then needs no extrapolation, a recurring peak is learned at its full height, and a freak day weighs
+    little. Each horizon is predicted directly, and errors do not compound.
     """
     days = materialize(days)
     # The window sees one row per day.
@@ -56,11 +59,11 @@ def revenue_outlook(days: DataFrame) -> DataFrame:
         .withColumn("order_date", F.date_add("origin", "horizon"))
         .withColumns(calendar_features("order_date"))
     )
-    shift = _within((F.col("revenue") - F.col("recent_mean")) / scale, F.lit(LARGEST_JUMP - 1))
+    shift = F.asinh(F.col("revenue") / scale / LINEAR_SHARE)
     examples = materialize(origins.join(days, "order_date").withColumn("shift", shift))
     coming_week = origins.where(F.col("origin") == last_date(days))
     ahead = ForecastModel.fit(REVENUE_SHIFT, examples).predict(coming_week)
-    predicted = F.col("recent_mean") + scale * F.coalesce(REVENUE_SHIFT.prediction, F.lit(0.0))
+    predicted = F.coalesce(F.sinh(REVENUE_SHIFT.prediction) * LINEAR_SHARE * scale, "recent_mean")
     floored = F.greatest(predicted, F.lit(0.0)).alias("predicted_revenue")
     return ahead.select("horizon", "order_date", "recent_mean", floored)
 
@@ -69,8 +72,8 @@ def pair_demand(days: DataFrame, stores: DataFrame, products: DataFrame) -> Data
     """Next week's units of each product in each store, from ``pair_days``.
 
     Weeks are counted back from the latest sale, and hold 0 wherever a pair sold nothing after its first
-    sale. Such series are many and sparse, so one linear model, fitted in a single pass over all of them,
-    learns how to weigh a pair's short and long averages.
+    sale. Such series are many and sparse, so one linear model over all of them learns how to weigh a
+    pair's short and long averages. While there is only one week of sales, that week is the forecast.
     """
     weeks_ago = F.floor(F.datediff(last_date(days), "order_date") / WEEK).cast("int")
     pairs = materialize(
@@ -79,7 +82,7 @@ def pair_demand(days: DataFrame, stores: DataFrame, products: DataFrame) -> Data
         .agg(total("quantity").alias("units"))
     )
     has_history = not pairs.where(F.col("weeks_ago") > 0).isEmpty()
-    predicted = _linear_fit(_past_weeks(pairs), "next_units") if has_history else F.col("mean_1")
+    predicted = _linear_fit(materialize(_past_weeks(pairs)), "next_units") if has_history else F.col("mean_1")
     floored = F.greatest(predicted, F.lit(0.0)).alias("predicted_quantity")
     return _latest_week(pairs).select(*PAIR, "quantity_last_28d", floored)
 
@@ -112,20 +115,25 @@ def _latest_week(pairs: DataFrame) -> DataFrame:
 
 
 def _linear_fit(examples: DataFrame, target: str) -> Column:
-    """The regression of a target on the means, as an expression.
+    """The regression of a target on the means under Huber's loss, by reweighted least squares, as an expression.
 
     Errors count relative to a pair's level, or the few busiest pairs would decide the fit alone. The slight
     ridge keeps short histories, whose averages coincide, solvable. Coefficients are rounded because their
     last digits depend on the order in which tasks finish.
     """
     level = 1 + F.greatest(*[F.abs(name) for name in DEMAND_SPANS])
-    label = _within(F.col(target), LARGEST_JUMP * level + SPARE_UNITS)
-    weighted = examples.withColumns({"label": label, "weight": level**-2})
-    vectors = VectorAssembler(inputCols=list(DEMAND_SPANS), outputCol="features").transform(weighted)
-    model = GeneralizedLinearRegression(weightCol="weight", regParam=1e-4).fit(vectors)
-    factors = zip(DEMAND_SPANS, model.coefficients.toArray().round(6).tolist(), strict=True)
-    return sum((F.col(name) * factor for name, factor in factors), F.lit(round(model.intercept, 6)))
-
-
-def _within(value: Column, limit: Column) -> Column:
-    return F.least(F.greatest(value, -limit), limit)
+    vectors = VectorAssembler(inputCols=list(DEMAND_SPANS), outputCol="features").transform(examples)
+    regression = GeneralizedLinearRegression(labelCol=target, weightCol="weight", regParam=1e-4)
+
+    def prediction(factors: np.ndarray) -> Column:
+        terms = zip([F.lit(1.0), *map(F.col, DEMAND_SPANS)], factors.tolist(), strict=True)
+        return sum(value * factor for value, factor in terms)
+
+    factors = np.zeros(1 + len(DEMAND_SPANS))
+    for _ in range(MOST_REWEIGHTINGS):
+        excess = F.greatest(F.abs(F.col(target) - prediction(factors)) / level / HUBER_LEVELS, F.lit(1.0))
+        model = regression.fit(vectors.withColumn("weight", level**-2 / excess))
+        previous, factors = factors, np.round([model.intercept, *model.coefficients], 6)
+        if np.allclose(factors, previous, atol=1e-3):
+            break
+    return prediction(factors)

@@ -1,51 +1,64 @@
 """Turning the predictor columns of a series into the ``features`` vector of a forecast model."""
 
+import math
 from functools import partial
 
-from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
+from pyspark.ml import Pipeline, PipelineModel, Transformer
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, SQLTransformer, StringIndexer, TargetEncoder, VectorAssembler
 from pyspark.sql import DataFrame
 
-from tillroll.models.specs import ForecastSpec
+from tillroll.models.specs import SAME_DAY_MEASURES, ForecastSpec
 from tillroll.operators.preparation import band_edges, medians
 from tillroll.runtime import side_by_side
 
 
 def fit_preparation(spec: ForecastSpec, training: DataFrame) -> PipelineModel:
     """Learn the preparation from materialised rows with a ``label``. All of its stages can be saved."""
-    stages, derived, indicators = [], _banded_amounts(spec, training), []
-    if spec.categories:
-        indexes, codes = ([f"{name}_{step}" for name in spec.categories] for step in ("index", "code"))
-        indexer = StringIndexer(stringOrderType="alphabetAsc", handleInvalid="keep")
-        if spec.one_hot:
-            # The indexer gives unseen values the last index, which is the one that this encoder drops.
-            encoder, indicators = OneHotEncoder(), codes
-        else:
-            encoder = TargetEncoder(labelCol="label", targetType="continuous", handleInvalid="keep")
-            # This encoder marks its means as nominal. Arithmetic drops the mark, and trees see numbers.
-            derived |= {f"{code}_mean": f"{code} + 0" for code in codes}
-        stages.append(indexer.setInputCols(list(spec.categories)).setOutputCols(indexes))
-        stages.append(encoder.setInputCols(indexes).setOutputCols(codes))
-    columns = ", ".join(f"{expression} AS {name}" for name, expression in derived.items())
-    stages.append(SQLTransformer(statement=f"SELECT *, {columns} FROM __THIS__"))
-    stages.append(VectorAssembler(inputCols=[*derived, *spec.calendar, *indicators], outputCol="features"))
-    return Pipeline(stages=stages).fit(training)
-
-
-def _banded_amounts(spec: ForecastSpec, training: DataFrame) -> dict[str, str]:
-    """SQL for the number of the band that each amount lies in. A missing amount takes the training median.
-
-    Left to itself, Spark would cut an amount into bins of equally many rows, and so put the busiest store
-    in one bin with others a tenth its size. The medians are frozen into the SQL because Spark's
-    ``Imputer`` is approximate. An amount without training values becomes a constant.
-    """
-    passes = {
-        "medians": partial(medians, training, spec.amounts),
-        "edges": partial(band_edges, training, spec.amounts, spec.learner.bins),
+    codes = [f"{name}_code" for name in spec.categories]
+    encoding = _fit_encoding(spec, training, codes)
+    means, indicators = ([], codes) if spec.one_hot else (codes, [])
+    bands = {
+        name: spec.learner.bins if name in SAME_DAY_MEASURES else spec.learner.context_bins
+        for name in (*spec.amounts, *means)
     }
-    fills, all_edges = side_by_side(training.sparkSession, passes).values()
-    bands = dict.fromkeys(spec.amounts, "0")
-    for name, edges in all_edges.items():
-        literals = ", ".join(f"{edge!r}D" for edge in edges)
-        bands[name] = f"size(filter(array({literals}), edge -> edge < coalesce({name}, {fills[name]!r}D)))"
-    return {f"{name}_band": expression for name, expression in bands.items()}
+    banding = _fit_bands(encoding.transform(training), bands)
+    columns = [*(f"{name}_band" for name in bands), *spec.calendar, *indicators]
+    return PipelineModel([*encoding.stages, *banding, VectorAssembler(inputCols=columns, outputCol="features")])
+
+
+def _fit_encoding(spec: ForecastSpec, training: DataFrame, codes: list[str]) -> PipelineModel:
+    if not spec.categories:
+        return PipelineModel([])
+    indexes = [f"{name}_index" for name in spec.categories]
+    indexer = StringIndexer(stringOrderType="alphabetAsc", handleInvalid="keep")
+    if spec.one_hot:
+        # The indexer gives unseen values the last index, which is the one that this encoder drops.
+        encoder = OneHotEncoder()
+    else:
+        encoder = TargetEncoder(labelCol="label", targetType="continuous", handleInvalid="keep")
+    indexer.setInputCols(list(spec.categories)).setOutputCols(indexes)
+    return Pipeline(stages=[indexer, encoder.setInputCols(indexes).setOutputCols(codes)]).fit(training)
+
+
+def _fit_bands(training: DataFrame, bands: dict[str, int]) -> list[Transformer]:
+    """Stages that add the number of the band in which each amount lies. A missing one takes the training median.
+
+    Spark's trees always bin. Left to themselves they cut an amount into bins of equally many rows, and so put
+    the busiest store in one bin with others a tenth its size. The medians are frozen into SQL because
+    Spark's ``Imputer`` is approximate. An amount without training values becomes a constant.
+    """
+    passes = {"medians": partial(medians, training, list(bands)), "edges": partial(band_edges, training, bands)}
+    fills, edges = side_by_side(training.sparkSession, passes).values()
+    bucketizer = Bucketizer(
+        inputCols=[f"{name}_filled" for name in bands],
+        outputCols=[f"{name}_bucket" for name in bands],
+        splitsArray=[[-math.inf, *edges.get(name, [0.0]), math.inf] for name in bands],
+    )
+    filled = (f"coalesce({name}, {fills.get(name, 0.0)!r}D) AS {name}_filled" for name in bands)
+    # Buckets are marked as nominal. Arithmetic drops the mark, and trees see ordered numbers.
+    ordered = (f"{name}_bucket + 0 AS {name}_band" for name in bands)
+    return [_adding(*filled), bucketizer, _adding(*ordered)]
+
+
+def _adding(*columns: str) -> SQLTransformer:
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")

@@ -16,12 +16,17 @@ FULL_DEPTH = 30
 
 @dataclass(frozen=True)
 class Boosting:
-    """Gradient-boosted trees. ``bins`` is the number of values of a predictor that a tree can tell apart."""
+    """Gradient-boosted trees.
+
+    ``bins`` is the number of values of the predicted day's own sales that a tree can tell apart, and
+    ``context_bins`` the same for lags, rolling means and categories.
+    """
 
     trees: int
     depth: int
     learning_rate: float
     bins: int = 128
+    context_bins: int = 128
 
     def estimator(self) -> GBTRegressor:
         return GBTRegressor(
@@ -31,15 +36,13 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Forest:
-    """A random forest that tries every predictor at every split.
-
-    Its depth bounds the size of the model, which the application holds and every scoring task receives.
-    """
+    """A random forest that tries every predictor at every split, and grows each tree as far as it can."""
 
     trees: int
-    depth: int = 6
+    depth: int = FULL_DEPTH
     rows_per_leaf: int = 2
-    bins: int = 32
+    bins: int = 256
+    context_bins: int = 32
 
     def estimator(self) -> RandomForestRegressor:
         return RandomForestRegressor(
@@ -48,7 +51,9 @@ class Forest:
             minInstancesPerNode=self.rows_per_leaf,
             featureSubsetStrategy="all",
             maxBins=self.bins,
-            maxMemoryInMB=32,
+            maxMemoryInMB=64,
+            cacheNodeIds=True,
+            checkpointInterval=50,
             seed=SEED,
         )
 
@@ -60,7 +65,7 @@ class ForecastSpec:
     ``amounts`` are measured predictors, which may be missing; ``calendar`` ones are small whole numbers.
     Trees see one of the ``categories`` as the mean training target of its value, and an unseen value as
     the overall mean. One split can then divide all stores or products, and the cost does not grow with
-    their number. ``one_hot`` gives each value an indicator instead, which needs far deeper trees.
+    their number. ``one_hot`` gives each value an indicator instead, which takes a split per value.
     """
 
     name: str
@@ -86,11 +91,9 @@ class ForecastSpec:
         """The same model with another number of trees, for a quick trial."""
         return replace(self, learner=replace(self.learner, trees=trees))
 
-    def fully_grown(self) -> "ForecastSpec":
-        """The same model with forests of full depth over one-hot categories, for short series only."""
-        if not isinstance(self.learner, Forest):
-            return self
-        return replace(self, learner=replace(self.learner, depth=FULL_DEPTH), one_hot=True)
+    def with_indicators(self) -> "ForecastSpec":
+        """The same model over one-hot categories."""
+        return replace(self, one_hot=True)
 
 
 DAILY_SALES = ForecastSpec(
@@ -102,7 +105,7 @@ DAILY_SALES = ForecastSpec(
 WEEKLY_SALES = ForecastSpec(
     name="weekly_sales",
     target="revenue",
-    learner=Forest(trees=300, depth=FULL_DEPTH, bins=128),
+    learner=Forest(trees=300, bins=128, context_bins=128),
     amounts=("quantity", "orders", *WEEKLY_LAGS.names),
     calendar=WEEKLY_CALENDAR,
     date="week_ending",
@@ -123,5 +126,8 @@ PRODUCT_DEMAND = ForecastSpec(
     categories=("product_id", "category"),
     keys=("product_id",),
 )
+# For the chain's expected momentum. Leaves of a fortnight's rows keep one odd day from being carried forward,
+# and a sum over all stores evens out the noise of single trees, so that few will do.
+STORE_OUTLOOK = replace(STORE_REVENUE.leak_free(), learner=Forest(trees=48, rows_per_leaf=14))
 
 FORECASTS = (DAILY_SALES, WEEKLY_SALES, STORE_REVENUE, PRODUCT_DEMAND)

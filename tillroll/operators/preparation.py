@@ -1,7 +1,7 @@
 """Feature preparation that is learned from some rows and applied to others."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -25,17 +25,21 @@ def medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float]:
     return {name: median for name, median in zip(columns, found, strict=True) if median is not None}
 
 
-def band_edges(rows: DataFrame, columns: Sequence[str], bands: int) -> dict[str, list[float]]:
-    """For each column that has values, edges that cut it into at most ``bands`` bands.
+def band_edges(rows: DataFrame, bands: Mapping[str, int]) -> dict[str, list[float]]:
+    """For each given column that has values, edges that cut it into at most the given number of bands.
 
     Bands hold ever fewer rows towards the top, where the values of sales figures lie furthest apart.
     Quantiles are taken on a grid, which keeps their counters few and, unlike a sketch, is repeatable.
     """
-    fractions = F.lit([1 - (band / bands) ** 3 for band in range(1, bands)])
-    found = rows.agg(*[F.percentile(F.rint(F.asinh(name) * _GRID), fractions) for name in columns]).first()
+
+    def quantiles(name: str) -> Column:
+        fractions = ", ".join(f"{1 - (band / bands[name]) ** 3!r}D" for band in range(1, bands[name]))
+        return F.percentile(F.rint(F.asinh(name) * _GRID), F.expr(f"array({fractions})"))
+
+    found = rows.agg(*map(quantiles, bands)).first()
     return {
         name: sorted({math.sinh((math.floor(step) + 0.5) / _GRID) for step in steps})
-        for name, steps in zip(columns, found, strict=True)
+        for name, steps in zip(bands, found, strict=True)
         if steps
     }
 
@@ -83,10 +87,13 @@ class Indicators:
     size_in_bytes: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str]) -> "Indicators":
-        """Number the values that occur in the given rows, and note each column's commonest one."""
-        counts = _level_counts(rows, columns)
-        slots = with_row_index(counts, "slot", "feature", "number", "level")
+    def fit(cls, rows: DataFrame, columns: Sequence[str], commonest_first: bool = False) -> "Indicators":
+        """Number the values that occur in the given rows, and note each column's commonest one.
+
+        With ``commonest_first`` slots go by frequency instead, whichever column a value is in.
+        """
+        counts = _level_counts(rows, columns).withColumn("rarity", -F.col("rows") * int(commonest_first))
+        slots = with_row_index(counts, "slot", "rarity", "feature", "number", "level")
         slots = materialize(slots.withColumn("slot", F.col("slot").cast("int")))
         features = (
             slots.groupBy("feature")

@@ -3,6 +3,8 @@
 The windows here have no keys, and need none: they rank one row per category, model or segment.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from tillroll.operators.ordering import top
 from tillroll.operators.timeseries import last_date, latest_rows
 from tillroll.plans.menu import PERIOD_DAYS
 from tillroll.plans.series import TRAJECTORY_DAYS, Panel
+from tillroll.runtime import stacked
 
 TOP_STORES = 4
 TOP_PRODUCTS = 5
@@ -32,7 +35,7 @@ def top_products(predictions: DataFrame) -> DataFrame:
 
 def projection(predictions: DataFrame) -> Column:
     """The sum of tomorrow's store forecasts, as the column ``projected_revenue``."""
-    return predictions.agg(total("predicted_revenue")).scalar().alias("projected_revenue")
+    return predictions.agg(_exact_sum("predicted_revenue")).scalar().alias("projected_revenue")
 
 
 def projected_revenue(stores: Panel, predictions: DataFrame) -> DataFrame:
@@ -53,7 +56,7 @@ def momentum(stores: Panel, predictions: DataFrame) -> DataFrame:
     """
     period = F.floor(F.datediff(last_date(stores.totals), "order_date") / PERIOD_DAYS)
     usual_days = latest_rows(stores.days(), ["store_id"], TRAJECTORY_DAYS)
-    usual = usual_days.groupBy("store_id").agg(F.avg("revenue").alias("revenue")).agg(total("revenue"))
+    usual = usual_days.groupBy("store_id").agg(F.avg("revenue").alias("revenue")).agg(_exact_sum("revenue"))
     return (
         stores.totals.withColumn("period", period)
         .agg(
@@ -115,6 +118,42 @@ def audiences(segments: DataFrame) -> DataFrame:
     )
 
 
+def reading_order(panel: DataFrame) -> str:
+    """The column by which a panel is sorted: its rank if it has one, and else its first."""
+    return "rank_no" if "rank_no" in panel.columns else panel.columns[0]
+
+
+def figures(panels: Mapping[str, DataFrame]) -> DataFrame:
+    """The main figure of each row of the dashboard's panels, as an ``actual`` value or as an ``estimate``."""
+    first, second = F.lit(1), F.lit(2)
+    audience_no = F.when(F.col("audience") == LOYAL, first).otherwise(second)
+    shown = [
+        ("sales_trajectory", "point_no", "order_date", "actual", "revenue"),
+        ("category_leaderboard", "rank_no", "category", "actual", "quantity_growth_pct"),
+        ("at_risk_stores", first, F.lit("stores"), "actual", "at_risk_stores"),
+        ("sales_momentum", first, F.lit("sales"), "actual", "sales_momentum_pct"),
+        ("sales_momentum", second, F.lit("expected"), "estimate", "expected_momentum_pct"),
+        ("seven_day_revenue_outlook", "horizon", "order_date", "estimate", "predicted_revenue"),
+        ("projected_network_revenue", first, "order_date", "estimate", "projected_revenue"),
+        ("top_store_forecasts", "rank_no", "store_id", "estimate", "predicted_revenue"),
+        ("top_product_forecasts", "rank_no", "product_id", "estimate", "predicted_quantity"),
+        ("model_health_ranking", "rank_no", "model", "estimate", "r2"),
+        ("loyal_vs_occasional", audience_no, "audience", "estimate", "customer_share"),
+    ]
+    return stacked(
+        panels[name]
+        .select(F.lit(name), row_no, label, F.col(value).cast("double"))
+        .toDF("panel", "row_no", "label", kind)
+        .withColumn("label", F.col("label").cast("string"))
+        for name, row_no, label, kind, value in shown
+    )
+
+
+def _exact_sum(name: str) -> Column:
+    """A sum of doubles whose last digits do not depend on the order of its terms."""
+    return total(F.col(name).cast("decimal(38, 18)")).cast("double")
+
+
 def _of_other_audience(name: str) -> Column:
     both = Window.orderBy("audience")
     return F.coalesce(F.lead(name).over(both), F.lag(name).over(both))

@@ -14,6 +14,7 @@ from tillroll.plans.sales import (
     known,
     order_product_sales,
     order_sales,
+    sales_sums,
     sum_orders,
     sum_sales,
 )
@@ -77,6 +78,11 @@ class Panel:
         """``totals`` with exact ``cents``, to be summed further."""
         return self.totals.withColumn("cents", to_cents(F.col("revenue")))
 
+    def chain_days(self) -> DataFrame:
+        """The same as ``network_days``, for a panel in which each order belongs to one id, as with stores."""
+        days = self.sales().groupBy("order_date").agg(*sales_sums(), F.sum("orders").alias("orders"))
+        return days.select("order_date", revenue(), "quantity", "orders")
+
     def days(self) -> DataFrame:
         """The members' rows, with their attributes."""
         return self._described(self.totals)
