@@ -181,7 +181,8 @@ def _co_occurrences(texts: DataFrame, context_words: int, min_support: int) -> D
     suspects = texts.where(F.col("text").rlike("[0-9@]")).withColumn("wording", F.xxhash64("text"))
     contexts = suspects.mapInArrow(pair, "entity string, wording long, terms array<string>")
     pairs = contexts.select(F.xxhash64("entity").alias("entity"), "wording", F.explode("terms").alias("term"))
-    counts = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), F.count_distinct("wording").alias("support"))
+    support = F.count_distinct("wording").alias("support")
+    counts = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), support)
     return counts.where(F.col("support") >= min_support).drop("support")
 
 
