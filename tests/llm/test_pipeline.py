@@ -28,7 +28,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir, tmp_path,
         (5_001, first[1][:300] + " you stup1d, w0rthless idiot"),
         (5_002, second[1]),
         (5_003, second[1] + " the end"),
-        (5_004, third[1][:300] + " write to ann@post.example or call +1 (555) 010-9999."),
+        (5_004, third[1][:300] + " to Xyzzy ann@post.example or +1 (555) 010-9999."),
     ]
     labels = pa.table({"doc_id": list(toxic), "toxic": list(toxic.values())})
     plan = corpus_pipeline.run(spark, write_corpus(tmp_path, [*sample, *planted, *ODD_ROWS], labels), out)
@@ -42,7 +42,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir, tmp_path,
     assert len(set(tables[2]["text"].to_pylist())) == len(tables[2]) == len(tables[3])
 
     rows = {row["doc_id"]: row for row in tables[3].to_pylist()}
-    assert rows[5_004]["text"].endswith(" write to [EMAIL] or call [PHONE].")
+    assert rows[5_004]["text"].endswith(" to [REMOVED] [EMAIL] or [PHONE].")
     assert all(row["n_chars"] == len(row["text"]) and "@" not in row["text"] for row in rows.values())
     assert {row[name] for row in rows.values() for name in CLASHING_NAMES} == {"mine"}
     assert {row.doc_id for row in plan.collect()} == sanitised == distinct

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, sample_rows, with_clashing_columns
 from tillroll.llm import jobs
 from tillroll.llm.identifiers import find_identifiers
-from tillroll.llm.sanitising import REMOVED, revealing_terms, rewrite_texts, sanitise
+from tillroll.llm.sanitising import REMOVED, Thresholds, revealing_terms, rewrite_texts, sanitise
 
 PLAIN_PATTERNS = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+",
@@ -22,9 +22,10 @@ PLAIN_PATTERNS = {
 SIGNS = [*"a@@...+ -(é🍜01", "255", "256", "0007", "x.y", "1.2.3", "4111 1111", "-11111111", "+1 (555) 010"]
 ROWS = [
     (1, "write to Quillon of Marlowe at 10.1.2.3 today"),
-    (2, "QUILLON of Marlowe has 10.1.2.3"),
+    (2, "QUILLON of Marlowe at 10.1.2.3"),
     (3, "Quillon is away"),
-    *((key, f"write to the market today at 10 1 2 3 of {key}") for key in range(10, 107)),
+    (4, "Todd at 10.2.3.1"),
+    *((key, f"write to the market today at 10 1 2 3 of {key}") for key in range(10, 106)),
 ]
 
 
@@ -44,7 +45,7 @@ def plain_spans(text: str) -> list[tuple]:
 
 @pytest.fixture(scope="module")
 def terms(spark):
-    return revealing_terms(documents(spark, ROWS), max_disclosure=0.8)
+    return revealing_terms(documents(spark, ROWS), thresholds=Thresholds(0.8, 0.8))
 
 
 @given(st.lists(st.sampled_from(SIGNS), max_size=25).map("".join))
@@ -60,16 +61,19 @@ def test_long_runs_are_searched_in_linear_time():
 
 def test_disclosure_is_mutual_information_over_information_content(terms):
     assert in_any_order(terms) == [
-        ("marlowe", pytest.approx(1.0), "mar*"),
-        ("quillon", pytest.approx(math.log((2 / 3) / (2 / 100)) / math.log(100 / 2)), REMOVED),
+        ("marlowe", pytest.approx(1.0), "mar*", True),
+        ("quillon", pytest.approx(math.log((2 / 3) / (2 / 100)) / math.log(100 / 2)), REMOVED, True),
+        ("todd", pytest.approx(1.0), "tod*", False),
     ]
 
 
 @pytest.mark.parametrize("most_broadcast_bytes", [2**20, 0])
-def test_terms_are_hidden_everywhere_whether_broadcast_or_joined(spark, terms, most_broadcast_bytes):
+def test_terms_are_hidden_alike_whether_broadcast_or_joined(spark, terms, most_broadcast_bytes):
     hidden = {
         ROWS[0][1]: "write to [REMOVED] of mar* at [IP] today",
         "🍜 quillon is away": "🍜 [REMOVED] is away",
+        "Todd at 10.2.3.1": "tod* at [IP]",
+        "Todd is away": "Todd is away",
         "quillon@post.example, 4111-1111-1111-1111, 4111-1111-1111-1112": "[EMAIL], [CARD], 4111-1111-1111-1112",
         "call +1.22.133.244 55 now": "call [PHONE] now",
     }
@@ -83,9 +87,10 @@ def test_terms_are_hidden_everywhere_whether_broadcast_or_joined(spark, terms, m
     assert spans["call +1.22.133.244 55 now"] == [("phone", 5, 21), ("ip", 6, 18)]
 
 
-def test_copies_of_one_text_and_entities_that_are_everywhere_reveal_nothing(spark):
+def test_copies_of_one_text_prove_nothing_and_an_entity_in_every_text_has_no_secret(spark):
     copies = [*ODD_ROWS, *((key, ROWS[0][1]) for key in range(150))]
-    assert revealing_terms(with_clashing_columns(documents(spark, copies))).isEmpty()
+    found = revealing_terms(with_clashing_columns(documents(spark, copies)))
+    assert {row.anywhere for row in found.collect()} == {False}
     assert revealing_terms(documents(spark, ROWS[:2])).isEmpty()
 
 

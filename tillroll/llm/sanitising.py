@@ -9,23 +9,23 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tillroll.llm.batches import each_text
+from tillroll.llm.bloom import BlockedBloomFilter
 from tillroll.llm.columns import spare_name, text_or_empty, with_fields
 from tillroll.llm.hot_keys import look_up
 from tillroll.llm.identifiers import find_identifiers
 from tillroll.runtime import materialize
 
-MAX_DISCLOSURE = 0.95
-# A term occurs with an entity if it stands within so many words of it,
+# A term occurs with an entity if it stands within so many words of it.
 CONTEXT_WORDS = 25
-# and is judged once it does so in this many different texts.
-MIN_SUPPORT = 2
 STEM_LETTERS = 3
 REMOVED = "[REMOVED]"
 # Terms that take more than this are joined to the documents instead of being broadcast.
@@ -37,6 +37,7 @@ _ANY_TERM = ""
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SANITISED = "spans array<struct<kind: string, start: long, end: long, replacement: string>>, rewritten string"
 _ROWS_AT_ONCE = 100_000
+_ENTRY_BYTES = 32
 
 
 class Span(NamedTuple):
@@ -46,36 +47,44 @@ class Span(NamedTuple):
     replacement: str
 
 
+@dataclass(frozen=True)
+class Thresholds:
+    """The disclosure above which a term is hidden.
+
+    Beside a hidden identifier a term can undo the hiding, so one sighting is enough there. Documents without
+    any identifier are touched only for a term that stands with its entity in ``min_support`` different texts.
+    """
+
+    beside_identifier: float = 0.95
+    anywhere: float = 0.98
+    min_support: int = 2
+
+
+THRESHOLDS = Thresholds()
+
+
 def revealing_terms(
-    documents: DataFrame,
-    text: str = "text",
-    max_disclosure: float = MAX_DISCLOSURE,
-    context_words: int = CONTEXT_WORDS,
-    min_support: int = MIN_SUPPORT,
+    documents: DataFrame, text: str = "text", thresholds: Thresholds = THRESHOLDS, context_words: int = CONTEXT_WORDS
 ) -> DataFrame:
-    """Each lower-case ``term`` whose ``disclosure`` of some entity is too high, with its ``replacement``.
+    """Each lower-case ``term`` with too high a ``disclosure``, its ``replacement``, and whether it goes ``anywhere``.
 
     A term is generalised to its stem, such as ``smi*``, and removed if it has none or the stem is revealing
     as well. An entity that every document names holds no information, so no term discloses it.
     """
-    texts = documents.select(text_or_empty(text).alias("text"))
-    together = materialize(_co_occurrences(texts, context_words, min_support))
-    entities = together.where(F.col("term") == _ANY_TERM).select("entity", F.col("both").alias("with_entity"))
-    pairs = together.where(F.col("term") != _ANY_TERM)
-    frequencies = _document_frequencies(texts).join(pairs.select("term").distinct(), "term", "left_semi")
-    counted = look_up(materialize(look_up(pairs, entities, "entity")), materialize(frequencies), "term")
-
-    information = F.log(texts.count() / F.col("with_entity"))
-    mutual_information = F.log(F.col("both") / F.col("with_term")) + information
-    disclosures = counted.groupBy("term").agg(F.max(F.try_divide(mutual_information, information)).alias("disclosure"))
-    revealing = materialize(disclosures.where(F.col("disclosure") > max_disclosure))
-
+    disclosure = F.col("disclosure")
+    is_proven = (disclosure > thresholds.anywhere) & (F.col("support") >= thresholds.min_support)
+    revealing = materialize(
+        _disclosures(documents.select(text_or_empty(text).alias("text")), context_words)
+        .where(is_proven | (disclosure > thresholds.beside_identifier))
+        .groupBy("term")
+        .agg(F.max(disclosure).alias("disclosure"), F.bool_or(is_proven).alias("anywhere"))
+    )
     is_stem = F.col("term").endswith("*")
     stems = revealing.where(is_stem).select(F.col("term").alias("stem"), F.lit(True).alias("is_revealing"))
     words = revealing.where(~is_stem).withColumn("stem", F.concat(F.left("term", F.lit(STEM_LETTERS)), F.lit("*")))
     must_go = F.col("is_revealing") | (F.length("term") <= STEM_LETTERS)
     replacement = F.when(must_go, REMOVED).otherwise(F.col("stem")).alias("replacement")
-    return materialize(look_up(words, stems, "stem").select("term", "disclosure", replacement))
+    return materialize(look_up(words, stems, "stem").select("term", "disclosure", replacement, "anywhere"))
 
 
 def sanitise(
@@ -106,19 +115,19 @@ def _with_findings(
     documents: DataFrame, terms: DataFrame, key: str, text: str, most_broadcast_bytes: int
 ) -> tuple[DataFrame, str]:
     """The documents with one more column, which has their spans and any rewritten text, and its name."""
-    name, terms = spare_name(documents, "findings"), terms.select("term", "replacement")
-    size = terms.agg(F.sum(F.octet_length("term") + F.octet_length("replacement"))).first()[0] or 0
+    name, terms = spare_name(documents, "findings"), terms.select("term", "replacement", "anywhere")
+    size = terms.agg(F.sum(F.octet_length("term") + _ENTRY_BYTES)).first()[0] or 0
     if size <= most_broadcast_bytes:
-        everywhere, own = dict(terms.collect()), F.lit(None).cast("map<string,string>")
+        entries, own = terms.toArrow().to_pylist(), F.lit(None).cast(ArrayType(terms.schema))
     else:
-        everywhere, own, documents = {}, F.col(name), _with_own_terms(documents, terms, key, text, name)
-    shared = documents.sparkSession.sparkContext.broadcast(everywhere)
+        entries, own, documents = [], F.col(name), _with_own_terms(documents, terms, key, text, name)
+    shared = documents.sparkSession.sparkContext.broadcast(_replacements(entries))
 
     @F.arrow_udf(_SANITISED)
     def sanitised(texts: pa.Array, own_terms: pa.Array) -> pa.Array:
         spans, rewritten = [], []
-        for original, replacements in zip(each_text(texts), own_terms.to_pylist(), strict=True):
-            spans.append(_spans(original, dict(replacements) if replacements else shared.value))
+        for original, joined in zip(each_text(texts), own_terms.to_pylist(), strict=True):
+            spans.append(_spans(original, *(_replacements(joined) if joined else shared.value)))
             rewritten.append(_hidden(original, spans[-1]) if spans[-1] else None)
         columns = [pa.array(spans, pa.list_(_SPAN)), pa.array(rewritten, pa.string())]
         return pa.StructArray.from_arrays(columns, ["spans", "rewritten"])
@@ -127,19 +136,39 @@ def _with_findings(
 
 
 def _with_own_terms(documents: DataFrame, terms: DataFrame, key: str, text: str, name: str) -> DataFrame:
-    """Add, as a map, the replacements for just those terms that each document has."""
+    """Add, as an array, the rows of just those terms that each document has."""
 
     @F.arrow_udf("array<string>")
     def distinct_terms(texts: pa.Array) -> pa.Array:
         return pa.array(map(_terms, each_text(texts)), pa.list_(pa.string()))
 
     row, identity = spare_name(documents, "row"), F.xxhash64(key, text)
-    mentions = documents.select(identity.alias(row), F.explode_outer(distinct_terms(text_or_empty(text))).alias("term"))
-    hits = look_up(materialize(mentions.dropna()), terms, "term").dropna()
-    own = hits.groupBy(row).agg(F.map_from_entries(F.collect_set(F.struct("term", "replacement"))).alias(name))
+    each_term = F.explode_outer(distinct_terms(text_or_empty(text))).alias("term")
+    possible, _ = BlockedBloomFilter.of(terms, "term").split(documents.select(identity.alias(row), each_term), "term")
+    hits = look_up(materialize(possible.dropna()), terms, "term").dropna()
+    own = hits.groupBy(row).agg(F.collect_set(F.struct(*terms.columns)).alias(name))
     return look_up(documents.withColumn(row, identity), materialize(own), row).drop(row)
 
 
+def _replacements(entries: list[dict]) -> tuple[dict[str, str], dict[str, str]]:
+    """Those for documents with an identifier, and those for all others."""
+    beside_identifier = {entry["term"]: entry["replacement"] for entry in entries}
+    return beside_identifier, {entry["term"]: entry["replacement"] for entry in entries if entry["anywhere"]}
+
+
+def _disclosures(texts: DataFrame, context_words: int) -> DataFrame:
+    """Each ``term`` that stands near an entity, with its ``disclosure`` of it and its ``support`` in texts."""
+    together = materialize(_co_occurrences(texts, context_words))
+    entities = together.where(F.col("term") == _ANY_TERM).select("entity", F.col("both").alias("with_entity"))
+    pairs = look_up(together.where(F.col("term") != _ANY_TERM), entities, "entity")
+    cases = materialize(pairs.drop("entity").distinct())
+    frequencies = _document_frequencies(texts).join(cases.select("term").distinct(), "term", "left_semi")
+    information = F.log(texts.count() / F.col("with_entity"))
+    mutual_information = F.log(F.col("both") / F.col("with_term")) + information
+    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
+    return look_up(cases, materialize(frequencies), "term").select("term", disclosure, "support")
+
+
 def _terms(text: str) -> set[str]:
     return set(map(str.lower, _TERM.findall(text)))
 
@@ -162,8 +191,8 @@ def _contexts(text: str, context_words: int) -> dict[str, set[str]]:
     return contexts
 
 
-def _co_occurrences(texts: DataFrame, context_words: int, min_support: int) -> DataFrame:
-    """For each ``entity``, as a hash, and each ``term`` with enough support, the documents that have ``both``."""
+def _co_occurrences(texts: DataFrame, context_words: int) -> DataFrame:
+    """For each ``entity``, as a hash, and ``term``: the documents with ``both``, and as ``support`` their texts."""
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,8 +211,7 @@ def _co_occurrences(texts: DataFrame, context_words: int, min_support: int) -> D
     contexts = suspects.mapInArrow(pair, "entity string, wording long, terms array<string>")
     pairs = contexts.select(F.xxhash64("entity").alias("entity"), "wording", F.explode("terms").alias("term"))
     support = F.count_distinct("wording").alias("support")
-    counts = pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), support)
-    return counts.where(F.col("support") >= min_support).drop("support")
+    return pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), support)
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
@@ -198,8 +226,9 @@ def _document_frequencies(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(count, "term string, count long").groupBy("term").agg(F.sum("count").alias("with_term"))
 
 
-def _spans(text: str, replacements: Mapping[str, str]) -> list[Span]:
+def _spans(text: str, beside_identifier: Mapping[str, str], anywhere: Mapping[str, str]) -> list[Span]:
     spans = [Span(kind, start, end, f"[{kind.upper()}]") for kind, start, end, _ in find_identifiers(text)]
+    replacements = beside_identifier if spans else anywhere
     if replacements and not replacements.keys().isdisjoint(map(str.lower, _TERM.findall(text))):
         covered = bytearray(len(text))
         for span in spans:

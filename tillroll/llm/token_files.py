@@ -24,7 +24,7 @@ from tillroll.llm import vbyte
 from tillroll.llm.batches import list_array, offsets_of, slices_by_size
 from tillroll.sources.files import scratch_folder
 
-# The bound on the rank table, which the driver holds and every task is sent.
+# The bound on the rank table, which every task is sent.
 MOST_IDS = 2**22
 
 _CODED = StructType().add("n_tokens", "long").add("control", "binary").add("data", "binary")
