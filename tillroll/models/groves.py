@@ -1,7 +1,7 @@
 """Forests that are too large for one process, as the weighted mean of several Spark ML forests.
 
-A tree of full depth has about as many nodes as it has training rows, and Spark ML holds a whole model on the
-driver. So a forest is fitted as groves with different seeds. Each is parked in the shared folder as soon as
+A tree of full depth has about as many nodes as it has training rows, and Spark ML holds a whole model in one
+process. So a forest is fitted as groves with different seeds. Each is parked in the shared folder as soon as
 it stands, and opened again only for as long as it scores.
 """
 
