@@ -21,7 +21,7 @@ from tillroll.runtime import materialize, output_folder, side_by_side, stacked
 from tillroll.sources import files
 
 # A grove's size is its trees times the training rows. Even a modest forest is divided, to use more cores.
-SMALLEST_GROVE, LARGEST_GROVE = 50_000, 400_000
+SMALLEST_GROVE, LARGEST_GROVE = 50_000, 200_000
 USUAL_GROVES = 8
 # The memory that fitting the largest grove takes.
 GROVE_BYTES = 320 * 2**20

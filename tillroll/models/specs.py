@@ -51,7 +51,7 @@ class Forest:
             minInstancesPerNode=self.rows_per_leaf,
             featureSubsetStrategy="all",
             maxBins=self.bins,
-            maxMemoryInMB=64,
+            maxMemoryInMB=32,
             cacheNodeIds=True,
             checkpointInterval=50,
             seed=SEED,
