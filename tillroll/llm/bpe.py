@@ -1,36 +1,31 @@
 """Byte-level byte-pair encoding and decoding by Spark's higher-order functions.
 
-Texts are split into words, and the ranked merges are folded over each distinct word of a block of documents.
-Blocks are formed inside the scan, because joining every word of a corpus to one table of distinct words
-would shuffle several times the corpus. Python only splits and numbers the words.
+Texts are split into words, and the ranked merges are folded over distinct words only: once for the commonest
+words of the corpus, whose ids are then broadcast, and once per block of documents for the rest. Joining every
+word of a corpus to one table would shuffle several times the corpus. Python only splits and numbers words.
 """
 
 import base64
 import json
-from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+import math
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from itertools import count, pairwise
+from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, ByteType, IntegerType, StructType
 
-from tillroll.llm.batches import bytes_of, each_text, list_array, offsets_of, slices_by_size
-from tillroll.llm.columns import text_or_empty
+from tillroll.llm.chunks import SPLIT_PATTERN
+from tillroll.llm.columns import let, text_or_empty
+from tillroll.llm.words import WordSplitter
 from tillroll.sources import files
 
-# What counts as a word for the public byte-level vocabularies: contractions, letters, digits, marks, spaces.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 BLOCK_BYTES = 32 * 2**20
+# The bound on the broadcast: so many words that are not long, usually some 20 MB with their ids.
+COMMON_WORDS = 500_000
 
-# Spark searches a map entry by entry, so the rank map is an array of so many small maps.
-_BUCKETS = 2**15
-_SPREAD = 181
+# A word of more tokens than this has all occurrences of a pair merged in one step.
+_LONG_WORD = 32
 
 
 @dataclass(frozen=True)
@@ -48,14 +43,22 @@ class BytePairCodec:
         return cls(tuple(by_rank.get(rank, b"") for rank in range(max(by_rank) + 1)), pattern)
 
     def encode(
-        self, documents: DataFrame, key: str = "doc_id", text: str = "text", block_bytes: int = BLOCK_BYTES
+        self,
+        documents: DataFrame,
+        key: str = "doc_id",
+        text: str = "text",
+        block_bytes: int = BLOCK_BYTES,
+        common_words: int = COMMON_WORDS,
     ) -> DataFrame:
         """For each row its key and the ``ids`` of its whole text; none for a null or empty text.
 
         There are no special tokens. Of overlapping pairs with equal rank the leftmost is merged. A word costs
         its length times the number of different merges in it, so long runs of one character are cheap.
         """
-        blocks = _word_blocks(documents.select(key, text_or_empty(text)), self.pattern, block_bytes)
+        texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
+        splitter, encode_word = WordSplitter(self.pattern, block_bytes), self._word_encoder()
+        common = splitter.common_words(texts, common_words, _LONG_WORD)
+        blocks = splitter.blocks(texts, common.select("word", encode_word(F.col("bytes")).alias("ids")).toArrow())
 
         def assembled(words: Column) -> Column:
             def one(document: Column) -> Column:
@@ -64,7 +67,7 @@ class BytePairCodec:
 
             return F.transform("documents", one)
 
-        return blocks.select(F.inline(_let(F.transform("words", self._word_encoder()), assembled)))
+        return blocks.select(F.inline(let(F.concat("known", F.transform("unknown", encode_word)), assembled)))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that some ids stand for. Null stays null, and an id beyond the vocabulary is an error."""
@@ -88,33 +91,32 @@ class BytePairCodec:
             if len(piece) > 1:
                 parts = [piece[at : at + 1] for at in range(len(piece))]
                 while len(parts) > 2:
-                    best, at = min((earlier.get(a + b, np.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
-                    if best == np.inf:
+                    best, at = min((earlier.get(a + b, math.inf), at) for at, (a, b) in enumerate(pairwise(parts)))
+                    if best == math.inf:
                         raise ValueError(f"Token {rank} is not a merge of two earlier tokens.")
                     parts[at : at + 2] = [parts[at] + parts[at + 1]]
                 merges[earlier[parts[0]], earlier[parts[1]]] = earlier[piece] = rank
         return merges
 
     def _word_encoder(self) -> Callable[[Column], Column]:
-        """The fold from a word's array of signed bytes to its ids."""
-        buckets = [{} for _ in range(_BUCKETS)]
+        """The fold from a word's array of bytes to its ids."""
+        # Spark searches a map entry by entry, so the rank map is an array of tiny maps.
+        buckets = [{} for _ in range(1 << (len(self.pieces) - 1).bit_length())]
         for (left, right), rank in self.merges().items():
-            buckets[(left * _SPREAD + right) % _BUCKETS][left * len(self.pieces) + right] = rank
-        rank_map = _literal(buckets, "array<map<string,int>>").cast("array<map<long,int>>")
+            buckets[left ^ right][left] = rank
+        rank_map = _literal(buckets, "array<map<string,int>>").cast("array<map<int,int>>")
         byte_ids = _literal([self.pieces.index(bytes([byte])) for byte in range(256)], "array<int>")
 
         def rank_of(left: Column, right: Column) -> Column:
-            bucket = rank_map[(left * _SPREAD + right).bitwiseAND(_BUCKETS - 1)]
-            return bucket[left * F.lit(len(self.pieces)).cast("long") + right]
+            return rank_map[left.bitwiseXOR(right)][left]
 
         def step(state: Column, _: Column) -> Column:
-            ranks = F.transform(state.ids, lambda left, at: rank_of(left, F.get(state.ids, at + 1)))
-            return F.when(state.finished, state).otherwise(_let(ranks, lambda known: _merged(state.ids, known)))
+            ranks = F.zip_with(state.ids, F.slice(state.ids, 2, F.size(state.ids)), rank_of)
+            return F.when(state.finished, state).otherwise(let(ranks, lambda known: _merged(state.ids, known)))
 
         def encode(word: Column) -> Column:
-            start = _state(F.transform(word, lambda byte: byte_ids[byte.bitwiseAND(255)]), False)
-            steps = F.slice(word, 2, len(self.pieces))
-            return F.aggregate(steps, start, step, lambda state: state.ids)
+            start = _state(F.transform(word, lambda byte: byte_ids[byte]), False)
+            return F.aggregate(word, start, step, lambda state: state.ids)
 
         return encode
 
@@ -124,36 +126,23 @@ def _state(ids: Column, finished: bool) -> Column:
 
 
 def _merged(ids: Column, ranks: Column) -> Column:
-    """The state after merging the best pair wherever it occurs, given the rank of the pair at each place."""
+    """The state after merging a word's best pair, given the rank of the pair at each place."""
 
-    def at_places(best: Column, is_merged: Callable[[Column], Column]) -> Column:
-        marked = F.transform(ids, lambda token, at: F.when(is_merged(at), best).otherwise(token))
-        return F.filter(marked, lambda _, at: ~is_merged(at - 1))
+    def once(place: Column) -> Column:
+        return F.concat(F.slice(ids, 1, place - 1), F.slice(ranks, place, 1), F.slice(ids, place + 2, _LONG_WORD))
 
-    def within_runs(best: Column, token: Column) -> Column:
+    def everywhere(place: Column) -> Column:
         # Pairs of equal tokens can overlap. Replacing in a text picks them from the left, as is wanted.
         spelled = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-        replaced = F.replace(spelled, F.format_string("<%d><%d>", token, token), F.format_string("<%d>", best))
+        pair = F.format_string("<%d><%d>", ids[place - 1], ids[place])
+        replaced = F.replace(spelled, pair, F.format_string("<%d>", ranks[place - 1]))
         return F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
 
-    def merge(best: Column) -> Column:
-        def is_best(at: Column) -> Column:
-            return F.get(ranks, at).eqNullSafe(best)
+    def given(place: Column) -> Column:
+        merged = F.when(F.size(ids) > _LONG_WORD, everywhere(place)).otherwise(once(place))
+        return F.when(place.isNull(), _state(ids, True)).otherwise(_state(merged, False))
 
-        def given_first(first: Column) -> Column:
-            overlaps = F.size(F.filter(ranks, lambda _, at: is_best(at) & is_best(at + 1))) > 0
-            has_runs = (ids[first] == ids[first + 1]) & overlaps
-            return F.when(has_runs, within_runs(best, ids[first])).otherwise(at_places(best, is_best))
-
-        merged = _let((F.array_position(ranks, best) - 1).cast("int"), given_first)
-        return F.when(best.isNull(), _state(ids, True)).otherwise(_state(merged, False))
-
-    return _let(F.array_min(ranks), merge)
-
-
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once for all its uses in ``body``; inside lambdas Spark would repeat it."""
-    return F.transform(F.array(value), body)[0]
+    return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), given)
 
 
 def _literal(value: Sequence, ddl: str) -> Column:
@@ -166,27 +155,3 @@ def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
     unknown = F.raise_error("An id is null or beyond the vocabulary.")
     return F.array_join(F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown)), "").cast("binary")
-
-
-def _word_blocks(texts: DataFrame, pattern: str, block_bytes: int) -> DataFrame:
-    """A row per block: its distinct ``words`` as byte arrays, and its ``documents`` as numbers of words."""
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        find_words = regex.compile(pattern).findall
-        for batch in batches:
-            for rows in slices_by_size(pc.binary_length(batch["text"]).to_numpy(), block_bytes):
-                yield _word_block(batch[rows], find_words)
-
-    document = StructType().add("key", texts.schema[0].dataType).add("words", ArrayType(IntegerType()))
-    schema = StructType().add("words", ArrayType(ArrayType(ByteType()))).add("documents", ArrayType(document))
-    return texts.toDF("key", "text").mapInArrow(split, schema)
-
-
-def _word_block(block: pa.RecordBatch, find_words: Callable[[str], list[str]]) -> pa.RecordBatch:
-    number_of = defaultdict(count().__next__)
-    numbers = [np.fromiter(map(number_of.__getitem__, find_words(text)), np.int32) for text in each_text(block["text"])]
-    spelled = list_array(np.concatenate(numbers), offsets_of([len(own) for own in numbers]))
-    documents = pa.StructArray.from_arrays([block["key"], spelled], ["key", "words"])
-    data, offsets = bytes_of(pa.array(list(number_of), pa.large_string()))
-    words = list_array(data.view(np.int8), offsets)
-    return pa.record_batch([list_array(one, [0, len(one)]) for one in (words, documents)], ["words", "documents"])

@@ -1,6 +1,7 @@
 """Column expressions and naming rules that the corpus operators share."""
 
 import string
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +23,11 @@ def is_held_out(key: str) -> Column:
     return (F.crc32(F.col(key).cast("string")) % FOLDS).eqNullSafe(0)
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once for all its uses in ``body``, as a fold over nothing. In a lambda Spark repeats it."""
+    return F.aggregate(F.array(), value, lambda same, _: same, body)
+
+
 def spare_name(frame: DataFrame, name: str) -> str:
     """A name for a working column that none of a frame's own columns has."""
     taken = {column.lower() for column in frame.columns}

@@ -3,6 +3,7 @@
 import json
 import os
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -12,14 +13,12 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillroll.llm.batches import binary_array, bytes_of, list_array, offsets_of, slices_by_size, spread_ranges
+from tillroll.llm.batches import list_array, offsets_of, slices_by_size
+from tillroll.llm.chunks import SLICE_BYTES, map_chunks
 from tillroll.llm.columns import text_or_empty
 from tillroll.sources import files
 
-_SLICE_BYTES = 2**20
 _CHUNKS_AT_ONCE = 2_000
-# The first bytes of all characters that are white space or a control, in UTF-8.
-_MAY_BE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3])
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -48,10 +47,10 @@ class TextEncoder:
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _load(definition.value)
             for texts in batches:
-                for ids, offsets in encode(tokenizer, texts):
+                for ids, lengths in encode(tokenizer, texts):
                     if end_id is not None:
-                        ids, offsets = np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
-                    yield list_array(ids, offsets)
+                        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                    yield list_array(ids, offsets_of(lengths))
 
         return token_ids(text_or_empty(text))
 
@@ -63,7 +62,7 @@ class TextEncoder:
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             tokenizer = _load(definition.value)
             for texts in batches:
-                yield from (pa.array(np.diff(offsets) + extra) for _, offsets in encode(tokenizer, texts))
+                yield from (pa.array(lengths + extra) for _, lengths in encode(tokenizer, texts))
 
         return token_count(text_or_empty(text))
 
@@ -76,7 +75,7 @@ def _load(definition: str) -> Tokenizer:
 
 
 def _splits_at_words(definition: dict) -> bool:
-    """Whether the cuts of ``_chunk_offsets`` are sure to leave this tokenizer's ids unchanged."""
+    """Whether the cuts of ``map_chunks`` are sure to leave this tokenizer's ids unchanged."""
     splitter = definition.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     spans_a_cut = any(
@@ -87,43 +86,15 @@ def _splits_at_words(definition: dict) -> bool:
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for rows in slices_by_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
+    """For consecutive slices of the texts, all their ids in a row and how many belong to each text."""
+    for rows in slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         encoded = tokenizer.encode_batch(texts[rows].to_pylist(), add_special_tokens=False)
         ids = [np.array(one.ids, np.int32) for one in encoded]
-        yield np.concatenate(ids), offsets_of([len(own) for own in ids])
+        yield np.concatenate(ids), np.array([len(own) for own in ids])
 
 
 def _encode_chunks(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For consecutive slices of the texts, all their ids and the offsets of each text in them."""
-    chunks, first_chunks = [], []
-    for rows in slices_by_size(pc.binary_length(texts).to_numpy(), _SLICE_BYTES):
-        data, text_offsets = bytes_of(texts[rows])
-        offsets = _chunk_offsets(data, text_offsets)
-        # An empty last chunk, because Arrow leaves out a slice that has none at all.
-        chunks.append(binary_array(data, np.append(offsets, offsets[-1])))
-        first_chunks.append(offsets.searchsorted(text_offsets))
-    numbered = pa.chunked_array(chunks, pa.binary()).dictionary_encode().chunks
-    if numbered:
-        ids, lengths = _encode_each(tokenizer, numbered[-1].dictionary.cast(pa.string()))
-        starts = offsets_of(lengths)
-        for own, firsts in zip(numbered, first_chunks, strict=True):
-            numbers = own.indices.to_numpy()
-            own_lengths = lengths[numbers]
-            yield ids[spread_ranges(starts[numbers], own_lengths)], offsets_of(own_lengths)[firsts]
-
-
-def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Places at which the byte-level split pattern begins a new word, whatever lies further away."""
-    previous, current = data[:-2], data[1:-1]
-    is_cut = np.zeros(len(data) + 1, bool)
-    after_mark, after_letter = previous - 0x21 < 0x5E, (previous | 0x20) - ord("a") < 26
-    is_cut[1:-2] = (
-        (current == ord(" ")) & ~_MAY_BE_SPACE[data[2:]]
-        | (current == ord("\n")) & after_mark
-        | ((current == ord(".")) | (current == ord(","))) & after_letter
-    )
-    is_cut[text_offsets] = True
-    return np.flatnonzero(is_cut)
+    return map_chunks(texts, partial(_encode_each, tokenizer))
 
 
 def _encode_each(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
