@@ -166,10 +166,10 @@ class StoreFeatures(RunningTotals):
         self.features = UpsertTable(spark, self.folder, "features", schema, ["store_id"])
 
     def read(self) -> DataFrame:
-        return self.features.read()
+        return known(self.features.read(), self.stores, "store_id")
 
     def _count(self, lines: DataFrame, touched: KeyFilter, batch: int) -> None:
-        self._add(known(sum_sales(lines, *self.keys), self.stores, "store_id"), batch)
+        self._add(sum_sales(lines.dropna(subset="store_id"), *self.keys), batch)
         changed_stores = self.totals.read_batch(batch).select("store_id").distinct()
         days = known(self.totals.read(), changed_stores, "store_id").withColumn("revenue", revenue())
         self.features.upsert(batch, upcoming_lags(days, STORE.lags, ["store_id"]))
