@@ -6,6 +6,7 @@ The term's disclosure is the ratio of the two, which is 1 for a term that never
 """
 
 import re
+from array import array
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -181,13 +182,14 @@ def _with_stems(terms: set[str]) -> set[str]:
 def _contexts(text: str, context_words: int) -> dict[str, set[str]]:
     """For each entity of a text, the terms and stems around its mentions."""
     identifiers = find_identifiers(text)
-    words = list(_TERM.finditer(text)) if identifiers else []
-    starts = [word.start() for word in words]
-    contexts = {}
+    if not identifiers:
+        return {}
+    starts, contexts = array("q", map(re.Match.start, _TERM.finditer(text))), {}
+    starts.append(len(text))
     for kind, start, end, value in identifiers:
-        first, beyond = bisect_left(starts, start), bisect_left(starts, end)
-        near = words[max(first - context_words, 0) : beyond + context_words]
-        contexts.setdefault(f"{kind}:{value}", {_ANY_TERM}).update(_with_stems({word[0].lower() for word in near}))
+        first, beyond = max(bisect_left(starts, start) - context_words, 0), bisect_left(starts, end) + context_words
+        near = text[starts[first] : starts[min(beyond, len(starts) - 1)]]
+        contexts.setdefault(f"{kind}:{value}", {_ANY_TERM}).update(_with_stems(_terms(near)))
     return contexts
 
 
