@@ -23,8 +23,8 @@ ODD_TEXTS = [
     "12 345 ?!",
     "One",
     "It's  Two\n\n  WORDS, isn't it.  ",
-    "ÉÀ ß İstanbul non breaking  em 　 wide é \x1c\x85 nul\0byte",
-    "日本語のテキスト、 カタカナ 🍜🍜 👩‍👩‍👧 Привет мир ٣٤٥",
+    "ÉÀ ß İstanbul non breaking  em \u3000 wide é \x1c\x85 nul\0byte",
+    "日本語のテキスト、 カタカナ 🍜🍜 👩\u200d👩\u200d👧 Привет мир ٣٤٥",
     "<|endoftext|> stands in the text",
     "a" * 50_001,
     prose(0, 40_000),

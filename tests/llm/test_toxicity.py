@@ -19,7 +19,7 @@ def labels(spark, rows):
 @pytest.mark.parametrize(
     ("text", "words"),
     [
-        ("ІDІОT ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id​iot", "idiot idiot idiot idiot"),
+        ("ІDІОT ｉｄｉｏｔ 𝐢𝐝𝐢𝐨𝐭 id\u200biot", "idiot idiot idiot idiot"),
         ("l0$3r 5cum worthle$$ st!nk", "loser scum worthless stink"),
         ("IDIOT!! idiot$$$ !idiot", "idiot idiot idiot"),
         ("costs 455 or $5, déjà_vu", "costs 455 or 5 déjà vu"),

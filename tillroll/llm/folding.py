@@ -31,7 +31,7 @@ HOMOGLYPHS = {
     "z": "Ζ",
 }
 # The soft hyphen and the characters of zero width.
-INVISIBLE = "­​‌‍⁠﻿"
+INVISIBLE = "\u00ad\u200b\u200c\u200d\u2060\ufeff"
 # Digits and signs that stand for one letter, and those that can be read in two ways.
 STAND_INS = {"0": "o", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "$": "s", "!": "i"}
 READINGS = ({"1": "i", "@": "a"}, {"1": "l", "@": " "})
