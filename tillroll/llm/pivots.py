@@ -28,14 +28,16 @@ BITS = 64
 TWINS_PER_BAND = 8
 # A larger cell is cut into parts of about this size, and each two parts meet in a tile of their own.
 PART_SIZE = 256
-# Bands are added, up to the limit, until evenly spread fingerprints would share a cell with this many.
+# A cell is named by two bands, which suits some forty million fingerprints. Beyond that, bands are added up to
+# the limit until evenly spread fingerprints would share a cell with the usual number of others.
+FEWEST_UNTOUCHED_BANDS = 2
 USUAL_CELL_SIZE = 16
 MOST_CELLS_PER_FINGERPRINT = 128
 
 
 @dataclass(frozen=True)
 class Pivots:
-    """Reference fingerprints, indexed by band, by pair of twins and by twin."""
+    """The fingerprints to measure distances from, indexed by band, by pair of twins and by twin."""
 
     values: np.ndarray
     radius: int
@@ -45,7 +47,7 @@ class Pivots:
         """Pivots suited to so many fingerprints. Their number and the seed change the work, not the links."""
         if not 0 <= radius < BITS:
             raise ValueError(f"The bit distance must be from 0 to {BITS - 1}.")
-        bands = radius + 1
+        bands = radius + FEWEST_UNTOUCHED_BANDS
         while (
             fingerprints > USUAL_CELL_SIZE * 2 ** (BITS * (bands - radius) / bands)
             and math.comb(bands + 1, radius) <= MOST_CELLS_PER_FINGERPRINT
