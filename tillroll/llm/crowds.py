@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.batches import run_bounds, whole_groups
 from tillroll.llm.hot_keys import in_tiles, look_up
-from tillroll.llm.vectors import dot, unit_rows, with_unit_vector
+from tillroll.llm.vectors import dot, unit_rows, unit_vector
 from tillroll.runtime import materialize
 
 PART_SIZE = 1_024
@@ -49,10 +49,10 @@ def count_links(members: DataFrame, threshold: float, part_size: int = PART_SIZE
 
 
 def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    units = with_unit_vector(members, "vector", "unit")
+    units = members.withColumn("unit", unit_vector("vector"))
     sums = units.select("root", F.posexplode("unit")).groupBy("root", "pos").agg(F.sum("col").alias("total"))
     totals = sums.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("total"))
-    centres = materialize(with_unit_vector(totals, "total", "centre").drop("total"))
+    centres = materialize(totals.select("root", unit_vector("total").alias("centre")))
     # The cosine of half the angle, with a margin for rounding.
     in_core = (dot("unit", "centre") >= math.sqrt((1 + threshold) / 2) + 1e-9).eqNullSafe(True)
     return materialize(look_up(units, centres, "root").select("root", "id", "vector", in_core.alias("in_core")))

@@ -5,9 +5,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.llm.columns import let
+
 
 def has_direction(vector: str) -> Column:
     """Whether a vector is present, not zero, and free of null and non-finite components."""
@@ -19,16 +21,14 @@ def dot(first: Column | str, second: Column | str) -> Column:
     return F.aggregate(F.zip_with(first, second, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
 
 
-def with_unit_vector(rows: DataFrame, vector: str, name: str) -> DataFrame:
-    """Add a vector scaled to length one; that of a zero vector holds nulls."""
-    scaled = F.transform(vector, lambda value: F.try_divide(value.cast("double"), F.col("_scale")))
-    return (
-        rows.withColumn("_scale", F.greatest(F.array_max(vector), -F.array_min(vector)))
-        .withColumn(name, scaled)
-        .withColumn("_scale", F.sqrt(dot(name, name)))
-        .withColumn(name, F.transform(name, lambda value: value / F.col("_scale")))
-        .drop("_scale")
-    )
+def unit_vector(vector: Column | str) -> Column:
+    """A vector scaled to length one; that of a zero vector holds nulls."""
+
+    def divided(values: Column | str, divisor: Column) -> Column:
+        return let(divisor, lambda by: F.transform(values, lambda value: F.try_divide(value.cast("double"), by)))
+
+    scaled = divided(vector, F.greatest(F.array_max(vector), -F.array_min(vector)))
+    return let(scaled, lambda values: divided(values, F.sqrt(dot(values, values))))
 
 
 def unit_rows(vectors: pa.Array) -> np.ndarray:
