@@ -20,7 +20,7 @@ from tillroll.llm.columns import let, text_or_empty
 from tillroll.llm.words import WordSplitter
 from tillroll.sources import files
 
-BLOCK_BYTES = 32 * 2**20
+BLOCK_BYTES = 16 * 2**20
 # The bound on the broadcast: so many words that are not long, usually some 20 MB with their ids.
 COMMON_WORDS = 500_000
 
@@ -110,39 +110,62 @@ class BytePairCodec:
         def rank_of(left: Column, right: Column) -> Column:
             return rank_map[left.bitwiseXOR(right)][left]
 
-        def step(state: Column, _: Column) -> Column:
-            ranks = F.zip_with(state.ids, F.slice(state.ids, 2, F.size(state.ids)), rank_of)
-            return F.when(state.finished, state).otherwise(let(ranks, lambda known: _merged(state.ids, known)))
-
         def encode(word: Column) -> Column:
-            start = _state(F.transform(word, lambda byte: byte_ids[byte]), False)
-            return F.aggregate(word, start, step, lambda state: state.ids)
+            ids = F.transform(word, lambda byte: byte_ids[byte])
+            return F.when(F.size(word) > _LONG_WORD, _fold_long(ids, rank_of)).otherwise(_fold_short(ids, rank_of))
 
         return encode
 
 
-def _state(ids: Column, finished: bool) -> Column:
-    return F.struct(ids.alias("ids"), F.lit(finished).alias("finished"))
+def _fold_short(ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """Merge the best pair, one step at a time, and look up only the two pairs that it changes.
+
+    The state has a cell for each token with the rank of its pair with the next, after one empty cell.
+    """
+
+    def cell(token: Column, following: Column) -> Column:
+        return F.struct(token.alias("token"), rank_of(token, following).alias("rank"))
+
+    def step(cells: Column, _: Column) -> Column:
+        def merged_at(place: Column) -> Column:
+            token = F.element_at(cells, place).rank
+            changed = F.array(cell(cells[place - 2].token, token), cell(token, F.get(cells, place + 1).token))
+            merged = F.concat(F.slice(cells, 1, place - 2), changed, F.slice(cells, place + 2, _LONG_WORD))
+            return F.when(place.isNull(), cells).otherwise(merged)
+
+        return let(_best_place(cells.rank), merged_at)
 
+    def fold(tokens: Column) -> Column:
+        start = F.zip_with(F.array_prepend(tokens, F.lit(None).cast("int")), tokens, cell)
+        return F.aggregate(tokens, start, step, lambda cells: F.slice(cells.token, 2, _LONG_WORD))
 
-def _merged(ids: Column, ranks: Column) -> Column:
-    """The state after merging a word's best pair, given the rank of the pair at each place."""
+    return let(ids, fold)
 
-    def once(place: Column) -> Column:
-        return F.concat(F.slice(ids, 1, place - 1), F.slice(ranks, place, 1), F.slice(ids, place + 2, _LONG_WORD))
 
-    def everywhere(place: Column) -> Column:
-        # Pairs of equal tokens can overlap. Replacing in a text picks them from the left, as is wanted.
-        spelled = F.concat(F.lit("<"), F.array_join(ids.cast("array<string>"), "><"), F.lit(">"))
-        pair = F.format_string("<%d><%d>", ids[place - 1], ids[place])
+def _fold_long(ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
+    """Merge all occurrences of the best pair in each step. Replacing in a text picks overlapping ones from the left."""
+
+    def state_of(tokens: Column, finished: bool) -> Column:
+        return F.struct(tokens.alias("tokens"), F.lit(finished).alias("finished"))
+
+    def merged(tokens: Column, ranks: Column, place: Column) -> Column:
+        spelled = F.concat(F.lit("<"), F.array_join(tokens.cast("array<string>"), "><"), F.lit(">"))
+        pair = F.format_string("<%d><%d>", tokens[place - 1], tokens[place])
         replaced = F.replace(spelled, pair, F.format_string("<%d>", ranks[place - 1]))
-        return F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
+        shorter = F.split(F.btrim(replaced, F.lit("<>")), "><").cast("array<int>")
+        return F.when(place.isNull(), state_of(tokens, True)).otherwise(state_of(shorter, False))
+
+    def step(state: Column, _: Column) -> Column:
+        all_ranks = F.zip_with(state.tokens, F.slice(state.tokens, 2, F.size(state.tokens)), rank_of)
+        following = let(all_ranks, lambda ranks: let(_best_place(ranks), lambda at: merged(state.tokens, ranks, at)))
+        return F.when(state.finished, state).otherwise(following)
+
+    return F.aggregate(ids, state_of(ids, False), step, lambda state: state.tokens)
 
-    def given(place: Column) -> Column:
-        merged = F.when(F.size(ids) > _LONG_WORD, everywhere(place)).otherwise(once(place))
-        return F.when(place.isNull(), _state(ids, True)).otherwise(_state(merged, False))
 
-    return let(F.array_position(ranks, F.array_min(ranks)).cast("int"), given)
+def _best_place(ranks: Column) -> Column:
+    """Where the first of the lowest ranks stands, counted from 1; null if no pair has a rank."""
+    return F.array_position(ranks, F.array_min(ranks)).cast("int")
 
 
 def _literal(value: Sequence, ddl: str) -> Column:
@@ -152,6 +175,7 @@ def _literal(value: Sequence, ddl: str) -> Column:
 
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:
     """Pieces are joined as strings, which keeps their bytes as they are and takes linear time."""
-    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>").cast("array<string>")
+    table = _literal([base64.b64encode(piece).decode() for piece in pieces], "array<binary>")
     unknown = F.raise_error("An id is null or beyond the vocabulary.")
-    return F.array_join(F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown)), "").cast("binary")
+    own = F.transform(ids, lambda token: F.coalesce(F.get(table, token), unknown))
+    return F.array_join(own.cast("array<string>"), "").cast("binary")

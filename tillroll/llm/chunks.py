@@ -24,23 +24,30 @@ def map_chunks(
     It takes some texts, and returns numbers for all of them in a row and how many belong to each. Here it
     sees only the distinct chunks that result from cutting the texts between words of ``SPLIT_PATTERN``.
     """
-    chunks, first_chunks = [], []
-    for rows in slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
-        data, text_offsets = bytes_of(texts[rows])
-        offsets = _chunk_offsets(data, text_offsets)
-        # An empty last chunk, because Arrow leaves out a slice that has none at all.
-        chunks.append(binary_array(data, np.append(offsets, offsets[-1])))
-        first_chunks.append(offsets.searchsorted(text_offsets))
-    numbered = pa.chunked_array(chunks, pa.binary()).dictionary_encode().chunks
+    slices = list(_cut(texts))
+    numbered = pa.chunked_array([chunks for chunks, _ in slices], pa.binary()).dictionary_encode().chunks
     if numbered:
         values, lengths = convert(numbered[-1].dictionary.cast(pa.string()))
         starts = offsets_of(lengths)
-        for own, firsts in zip(numbered, first_chunks, strict=True):
+        for own, (_, firsts) in zip(numbered, slices, strict=True):
             numbers = own.indices.to_numpy()
             own_lengths = lengths[numbers]
             yield values[spread_ranges(starts[numbers], own_lengths)], np.diff(offsets_of(own_lengths)[firsts])
 
 
+def distinct_chunks(texts: pa.Array) -> pa.Array:
+    return pa.chunked_array([chunks for chunks, _ in _cut(texts)], pa.binary()).unique().cast(pa.string())
+
+
+def _cut(texts: pa.Array) -> Iterator[tuple[pa.Array, np.ndarray]]:
+    """For consecutive slices of the texts, their chunks and the offsets of each text among them."""
+    for rows in slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
+        data, text_offsets = bytes_of(texts[rows])
+        offsets = _chunk_offsets(data, text_offsets)
+        # An empty last chunk, because Arrow leaves out a slice that has none at all.
+        yield binary_array(data, np.append(offsets, offsets[-1])), offsets.searchsorted(text_offsets)
+
+
 def _chunk_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """Places at which the split pattern begins a new word, whatever lies further away."""
     previous, current = data[:-2], data[1:-1]

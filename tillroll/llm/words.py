@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 
 from tillroll.llm.batches import bytes_of, list_array, offsets_of, slices_by_size
-from tillroll.llm.chunks import SPLIT_PATTERN, map_chunks
+from tillroll.llm.chunks import SPLIT_PATTERN, distinct_chunks, map_chunks
 
 
 @dataclass(frozen=True)
@@ -25,19 +25,20 @@ class WordSplitter:
     block_bytes: int
 
     def common_words(self, texts: DataFrame, most: int, longest: int) -> DataFrame:
-        """The ``word`` and array of ``bytes`` of at most so many short words, those that most blocks share."""
+        """Each ``word``, with its array of ``bytes``, in the so many short chunks of text that most batches share."""
 
         def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch([words], ["word"]) for _, words, _, _ in self._split(batches))
+            return (pa.record_batch([distinct_chunks(batch["text"])], ["text"]) for batch in batches)
 
-        @F.arrow_udf("array<int>")
-        def byte_arrays(words: pa.Array) -> pa.Array:
-            return _byte_arrays(words)
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                words, _, _ = self._numbered(batch["text"])
+                yield pa.record_batch([words, _byte_arrays(words)], ["word", "bytes"])
 
-        short = texts.mapInArrow(distinct, "word string").where(F.octet_length("word") <= longest)
-        common = short.groupBy("word").count().where("count > 1").orderBy(F.desc("count"), "word").limit(most)
-        spread = common.repartition(texts.sparkSession.sparkContext.defaultParallelism, "word")
-        return spread.select("word", byte_arrays("word").alias("bytes"))
+        short = texts.mapInArrow(distinct, "text string").where(F.octet_length("text") <= longest)
+        common = short.groupBy("text").count().where("count > 1").orderBy(F.desc("count"), "text").limit(most)
+        spread = common.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
+        return spread.mapInArrow(split, "word string, bytes array<int>")
 
     def blocks(self, texts: DataFrame, encoded: pa.Table) -> DataFrame:
         """A row per block, given a bounded table of each ``word`` whose ``ids`` are known already.
