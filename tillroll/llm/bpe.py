@@ -56,9 +56,9 @@ class BytePairCodec:
         its length times the number of different merges in it, so long runs of one character are cheap.
         """
         texts = documents.select(F.col(key).alias("key"), text_or_empty(text).alias("text"))
-        splitter, encode_word = WordSplitter(self.pattern, block_bytes), self._word_encoder()
+        splitter, encode_words = WordSplitter(self.pattern, block_bytes), self._word_encoder()
         common = splitter.common_words(texts, common_words, _LONG_WORD)
-        blocks = splitter.blocks(texts, common.select("word", encode_word(F.col("bytes")).alias("ids")).toArrow())
+        blocks = splitter.blocks(texts, common.select("words", encode_words("bytes").alias("ids")).toArrow())
 
         def assembled(words: Column) -> Column:
             def one(document: Column) -> Column:
@@ -67,7 +67,7 @@ class BytePairCodec:
 
             return F.transform("documents", one)
 
-        return blocks.select(F.inline(let(F.concat("known", F.transform("unknown", encode_word)), assembled)))
+        return blocks.select(F.inline(let(F.concat("known", encode_words("unknown")), assembled)))
 
     def decode(self, ids: Column | str) -> Column:
         """The bytes that some ids stand for. Null stays null, and an id beyond the vocabulary is an error."""
@@ -98,23 +98,29 @@ class BytePairCodec:
                 merges[earlier[parts[0]], earlier[parts[1]]] = earlier[piece] = rank
         return merges
 
-    def _word_encoder(self) -> Callable[[Column], Column]:
-        """The fold from a word's array of bytes to its ids."""
+    def _word_encoder(self) -> Callable[[str], Column]:
+        """The fold from a column of many words, each an array of bytes, to their ids."""
         # Spark searches a map entry by entry, so the rank map is an array of tiny maps.
         buckets = [{} for _ in range(1 << (len(self.pieces) - 1).bit_length())]
         for (left, right), rank in self.merges().items():
             buckets[left ^ right][left] = rank
-        rank_map = _literal(buckets, "array<map<string,int>>").cast("array<map<int,int>>")
+        # As a folded constant the map would be shipped as half a million objects, which takes each task seconds.
+        # So it stays one literal text, and is parsed once for each row of many words.
+        parsed = let(F.lit(_json(buckets)), lambda text: F.from_json(text, "array<map<string,int>>"))
         byte_ids = _literal([self.pieces.index(bytes([byte])) for byte in range(256)], "array<int>")
 
-        def rank_of(left: Column, right: Column) -> Column:
-            return rank_map[left.bitwiseXOR(right)][left]
+        def encode(word: Column, rank_map: Column) -> Column:
+            def rank_of(left: Column, right: Column) -> Column:
+                return rank_map[left.bitwiseXOR(right)][left]
 
-        def encode(word: Column) -> Column:
             ids = F.transform(word, lambda byte: byte_ids[byte])
             return F.when(F.size(word) > _LONG_WORD, _fold_long(ids, rank_of)).otherwise(_fold_short(ids, rank_of))
 
-        return encode
+        def encode_all(words: str) -> Column:
+            ranks = parsed.cast("array<map<int,int>>")
+            return let(ranks, lambda rank_map: F.transform(words, lambda word: encode(word, rank_map)))
+
+        return encode_all
 
 
 def _fold_short(ids: Column, rank_of: Callable[[Column, Column], Column]) -> Column:
@@ -168,9 +174,13 @@ def _best_place(ranks: Column) -> Column:
     return F.array_position(ranks, F.array_min(ranks)).cast("int")
 
 
+def _json(value: Sequence) -> str:
+    return json.dumps(value, separators=(",", ":"))
+
+
 def _literal(value: Sequence, ddl: str) -> Column:
     """A large constant, handed over as one text that the optimizer folds into a literal."""
-    return F.from_json(F.lit(json.dumps(value, separators=(",", ":"))), ddl)
+    return F.from_json(F.lit(_json(value)), ddl)
 
 
 def _concatenated(ids: Column | str, pieces: Sequence[bytes]) -> Column:

@@ -25,7 +25,7 @@ class WordSplitter:
     block_bytes: int
 
     def common_words(self, texts: DataFrame, most: int, longest: int) -> DataFrame:
-        """Each ``word``, with its array of ``bytes``, in the so many short chunks of text that most batches share."""
+        """Rows of many ``words`` and their ``bytes``, from the short chunks of text that the most batches share."""
 
         def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return (pa.record_batch([distinct_chunks(batch["text"])], ["text"]) for batch in batches)
@@ -33,20 +33,21 @@ class WordSplitter:
         def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 words, _, _ = self._numbered(batch["text"])
-                yield pa.record_batch([words, _byte_arrays(words)], ["word", "bytes"])
+                yield _one_row({"words": words, "bytes": _byte_arrays(words)})
 
         short = texts.mapInArrow(distinct, "text string").where(F.octet_length("text") <= longest)
         common = short.groupBy("text").count().where("count > 1").orderBy(F.desc("count"), "text").limit(most)
         spread = common.repartition(texts.sparkSession.sparkContext.defaultParallelism, "text")
-        return spread.mapInArrow(split, "word string, bytes array<int>")
+        return spread.mapInArrow(split, "words array<string>, bytes array<array<int>>")
 
     def blocks(self, texts: DataFrame, encoded: pa.Table) -> DataFrame:
-        """A row per block, given a bounded table of each ``word`` whose ``ids`` are known already.
+        """A row per block, given a bounded table of ``words`` whose ``ids`` are known already.
 
         Of the block's distinct words, ``known`` has the ids of those in that table and ``unknown`` the bytes
         of the others. Each of the ``documents`` has its ``words`` as places in these two, taken together.
         """
-        shared = texts.sparkSession.sparkContext.broadcast([column.combine_chunks() for column in encoded.columns])
+        flattened = [column.combine_chunks().flatten() for column in encoded.columns]
+        shared = texts.sparkSession.sparkContext.broadcast(flattened)
 
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             known_words, known_ids = shared.value
@@ -59,7 +60,7 @@ class WordSplitter:
                     "unknown": _byte_arrays(words.filter(places.is_null())),
                     "documents": pa.StructArray.from_arrays([keys, spelled], ["key", "words"]),
                 }
-                yield pa.record_batch({name: list_array(items, [0, len(items)]) for name, items in columns.items()})
+                yield _one_row(columns)
 
         numbers = ArrayType(IntegerType())
         document = StructType([texts.schema["key"]]).add("words", numbers)
@@ -87,6 +88,10 @@ class WordSplitter:
         return pa.array(number_of.keys(), pa.string()), numbers, lengths
 
 
+def _one_row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch({name: list_array(items, [0, len(items)]) for name, items in columns.items()})
+
+
 def _byte_arrays(words: pa.Array) -> pa.Array:
     data, offsets = bytes_of(words)
     return list_array(data.astype(np.int32), offsets)
