@@ -11,12 +11,12 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, sample_rows, with_clashing_columns
-from tillroll.llm import chunks, jobs, tokens, vbyte
+from tillroll.llm import chunks, jobs, token_files, tokens, vbyte
 from tillroll.llm.token_files import read_token_files, write_token_files
 from tillroll.llm.tokens import TextEncoder, tokenizer_path
 from tillroll.runtime import small_frame
 
-SIGNS = [*"aZs1  \n\n\t\r.,'é \x85 —　カ", "'ll", "<|endoftext|>"]
+SIGNS = [*"aZs1  \n\n\t\r.,'é \x85 —\u3000カ", "'ll", "<|endoftext|>"]
 
 
 def library(name: str) -> Tokenizer:
@@ -28,6 +28,11 @@ def tokenizer():
     return library(jobs.TOKENIZER_FILE)
 
 
+@pytest.fixture(scope="module")
+def remembering(tokenizer):
+    return tokens._ChunkEncoder(tokenizer)
+
+
 @given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**32 - 1), max_size=9), min_size=1))
 @settings(deadline=None)
 def test_any_sequences_survive_the_coding(sequences):
@@ -46,8 +51,8 @@ def test_the_layout_of_control_and_data_bytes():
 
 @given(st.lists(st.lists(st.sampled_from(SIGNS), max_size=30).map("".join), min_size=1, max_size=4))
 @settings(deadline=None, max_examples=500)
-def test_cutting_texts_into_chunks_changes_no_id(tokenizer, texts):
-    ((ids, lengths),) = tokens._encode_chunks(tokenizer, pa.array(texts))
+def test_cutting_texts_into_chunks_changes_no_id(tokenizer, remembering, texts):
+    ((ids, lengths),) = chunks.map_chunks(pa.array(texts), remembering)
     found = [list(own) for own in np.split(ids, np.cumsum(lengths)[:-1])]
     assert found == [tokenizer.encode(text).ids for text in texts]
 
@@ -78,6 +83,12 @@ def test_the_sample_is_stored_in_order_with_the_commonest_ids_first(spark, small
     assert by_rank == sorted(counts, key=lambda token: (-counts[token], token))
 
 
+def test_tokenising_and_coding_share_one_python_step(spark, capsys):
+    ids = jobs.training_encoder(spark).ids("text")
+    token_files._coded(documents(spark, ODD_ROWS).select("doc_id", ids).toDF("key", "ids")).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def test_odd_rows_come_back_without_gaps(spark, out):
     long = list(range(200_000))
     rows = [(None, [5]), (3, long), (1, None), (2, [7, 8]), (2, [7, 8]), (-4, []), (9, [70_000])]

@@ -96,17 +96,19 @@ def _decoded(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch
 
 
 def _coded(rows: DataFrame) -> DataFrame:
-    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            lengths = pc.list_value_length(batch["ids"]).fill_null(0).to_numpy().astype(np.int64)
+    """A function of the same kind as ``TextEncoder.ids``, so that Spark chains the two inside one worker."""
+
+    @F.arrow_udf(_CODED)
+    def code(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for lists in batches:
+            lengths = pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
             for some in slices_by_size(lengths, _TOKENS_AT_ONCE):
-                ids = batch["ids"][some].flatten().fill_null(-1).to_numpy()
+                ids = lists[some].flatten().fill_null(-1).to_numpy()
                 if not 0 <= ids.min(initial=0) <= ids.max(initial=0) < MOST_IDS:
                     raise ValueError(f"Token ids must be from 0 to {MOST_IDS - 1}.")
-                columns = [batch["key"][some], lengths[some], *vbyte.encode(ids, lengths[some])]
-                yield pa.record_batch(columns, ["key", *_CODED.names])
+                yield pa.StructArray.from_arrays([lengths[some], *vbyte.encode(ids, lengths[some])], _CODED.names)
 
-    return rows.mapInArrow(code, StructType([rows.schema["key"], *_CODED]))
+    return rows.select("key", code("ids").alias("coded")).select("key", "coded.*")
 
 
 def _ranks(coded: DataFrame) -> DataFrame:

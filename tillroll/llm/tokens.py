@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from tillroll.llm.batches import list_array, offsets_of, slices_by_size
+from tillroll.llm.batches import bytes_of, list_array, offsets_of, slices_by_size
 from tillroll.llm.chunks import SLICE_BYTES, map_chunks
 from tillroll.llm.columns import text_or_empty
 from tillroll.sources import files
 
-_CHUNKS_AT_ONCE = 2_000
+_CHUNKS_AT_ONCE = 200
+_MOST_KNOWN_CHUNKS = 1_000_000
+_LONGEST_KNOWN_CHUNK = 32
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -31,78 +36,116 @@ class TextEncoder:
     """Encodes whole texts, adding no special tokens but an optional end id. Null counts as empty.
 
     A byte-level tokenizer never merges across words. Its texts are therefore cut between words, and the
-    library encodes each distinct chunk of a batch once: the same ids, at a fraction of the work.
+    library encodes each distinct chunk once per worker: the same ids, at a fraction of the work.
     """
 
     def __init__(self, spark: SparkSession, path: str, end_id: int | None = None):
-        definition = files.read_text(spark, path)
-        self._definition = spark.sparkContext.broadcast(definition)
-        self._encode = _encode_chunks if _splits_at_words(json.loads(definition)) else _encode_texts
+        # A worker keeps a broadcast from task to task, and with it the encoder that it puts in there.
+        self._shared = spark.sparkContext.broadcast({"definition": files.read_text(spark, path)})
         self._end_id = end_id
 
     def ids(self, text: Column | str) -> Column:
-        definition, encode, end_id = self._definition, self._encode, self._end_id
+        shared, end_id = self._shared, self._end_id
 
         @F.arrow_udf("array<int>")
         def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _load(definition.value)
-            for texts in batches:
-                for ids, lengths in encode(tokenizer, texts):
-                    if end_id is not None:
-                        ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
-                    yield list_array(ids, offsets_of(lengths))
+            for ids, lengths in _encoded(shared.value, batches):
+                if end_id is not None:
+                    ids, lengths = np.insert(ids, np.cumsum(lengths), end_id), lengths + 1
+                yield list_array(ids, offsets_of(lengths))
 
         return token_ids(text_or_empty(text))
 
     def length(self, text: Column | str) -> Column:
         """The size of ``ids``, without handing the ids themselves back to Spark."""
-        definition, encode, extra = self._definition, self._encode, int(self._end_id is not None)
+        shared, extra = self._shared, int(self._end_id is not None)
 
         @F.arrow_udf("long")
         def token_count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            tokenizer = _load(definition.value)
-            for texts in batches:
-                yield from (pa.array(lengths + extra) for _, lengths in encode(tokenizer, texts))
+            return (pa.array(lengths + extra) for _, lengths in _encoded(shared.value, batches))
 
         return token_count(text_or_empty(text))
 
 
-def _load(definition: str) -> Tokenizer:
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.no_truncation()
-    tokenizer.no_padding()
-    return tokenizer
+class _ChunkEncoder:
+    """Encodes chunks with a byte-level tokenizer, and remembers the ids of a bounded number of short ones."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self.tokenizer = tokenizer
+        self.known = pa.table({"chunk": pa.array([], pa.string()), "ids": pa.array([], pa.list_(pa.int32()))})
+        # Such a vocabulary spells each byte as one character.
+        vocabulary = tokenizer.get_vocab()
+        self.token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self.token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+
+    def __call__(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all chunks in a row, and how many belong to each."""
+        places = pc.index_in(chunks, self.known["chunk"]).fill_null(-1).to_numpy().copy()
+        follows_space = pc.match_substring_regex(chunks, r"^ \pL").to_numpy(zero_copy_only=False)
+        table = self.known
+        for encode, is_suited in ((self._as_one_text, follows_space), (self._one_by_one, ~follows_space)):
+            missing = np.flatnonzero((places < 0) & is_suited)
+            if len(missing):
+                new, places[missing] = chunks.take(missing), len(table) + np.arange(len(missing))
+                added = pa.table([new, list_array(*encode(new))], schema=table.schema)
+                table = pa.concat_tables([table, added])
+                short = added.filter(pc.less_equal(pc.binary_length(new), _LONGEST_KNOWN_CHUNK))
+                if len(self.known) < _MOST_KNOWN_CHUNKS:
+                    self.known = pa.concat_tables([self.known, short])
+        ids = table["ids"].take(places).combine_chunks()
+        return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
+
+    def _as_one_text(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids and offsets of chunks that begin a word after any other, so that the library can take them joined."""
+        texts = ("".join(some) for some in _in_groups(chunks))
+        encoded = (self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids for text in texts)
+        ids = np.fromiter(chain.from_iterable(encoded), np.int32)
+        return ids, offsets_of(self.token_bytes[ids]).searchsorted(bytes_of(chunks)[1])
+
+    def _one_by_one(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        ids, lengths = [], []
+        for some in _in_groups(chunks):
+            encoded = self.tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.append(np.array(encoded.ids, np.int32))
+            lengths.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+
+def _in_groups(chunks: pa.Array) -> Iterator[list[str]]:
+    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
+        yield chunks[start : start + _CHUNKS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
+
+
+def _encoded(worker: dict, batches: Iterator[pa.Array]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For consecutive slices of the texts, all their ids in a row and how many belong to each text."""
+    if "encode" not in worker:
+        tokenizer = Tokenizer.from_str(worker["definition"])
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        if _splits_at_words(json.loads(worker["definition"])):
+            worker["encode"] = partial(map_chunks, convert=_ChunkEncoder(tokenizer))
+        else:
+            worker["encode"] = partial(_encode_texts, tokenizer)
+    return chain.from_iterable(map(worker["encode"], batches))
 
 
 def _splits_at_words(definition: dict) -> bool:
     """Whether the cuts of ``map_chunks`` are sure to leave this tokenizer's ids unchanged."""
     splitter = definition.get("pre_tokenizer") or {}
     is_plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-    spans_a_cut = any(
-        token["lstrip"] or token["rstrip"] or token["single_word"] or set(token["content"]) & set(" \n.,")
+    if not is_plain or splitter["add_prefix_space"] or definition.get("normalizer"):
+        return False
+    model = definition["model"]
+    has_affixes = model.get("continuing_subword_prefix") or model.get("end_of_word_suffix")
+    spells_bytes = not has_affixes and all(letter in model["vocab"] for letter in ByteLevel.alphabet())
+    return spells_bytes and not any(
+        token["lstrip"] or token["rstrip"] or token["single_word"] or re.search("[^!-~]|[.,]", token["content"])
         for token in definition.get("added_tokens", ())
     )
-    return is_plain and not (splitter["add_prefix_space"] or definition.get("normalizer") or spans_a_cut)
 
 
 def _encode_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For consecutive slices of the texts, all their ids in a row and how many belong to each text."""
     for rows in slices_by_size(pc.binary_length(texts).to_numpy(), SLICE_BYTES):
         encoded = tokenizer.encode_batch(texts[rows].to_pylist(), add_special_tokens=False)
         ids = [np.array(one.ids, np.int32) for one in encoded]
         yield np.concatenate(ids), np.array([len(own) for own in ids])
-
-
-def _encode_chunks(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    return map_chunks(texts, partial(_encode_each, tokenizer))
-
-
-def _encode_each(tokenizer: Tokenizer, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all chunks in a row, and how many belong to each."""
-    ids, lengths = [], []
-    for start in range(0, len(chunks), _CHUNKS_AT_ONCE):
-        some = chunks[start : start + _CHUNKS_AT_ONCE].to_numpy(zero_copy_only=False).tolist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.int32))
-        lengths.append(np.bincount(np.array(encoded.word_ids, np.intp), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(lengths)
