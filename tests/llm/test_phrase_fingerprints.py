@@ -1,9 +1,10 @@
+import zlib
+
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, with_clashing_columns
-from tillroll.llm.phrase_fingerprints import SIGNATURE_SIZE, likeness, phrase_signature, signature_text
+from tillroll.llm.phrase_fingerprints import HASH_MULTIPLIER, SIGNATURE_SIZE, likeness, phrase_signature, signature_text
 from tillroll.runtime import small_frame
 
 
@@ -18,8 +19,8 @@ def plain_phrases(text: str) -> set[str]:
 
 def test_a_signature_holds_the_smallest_hashes_of_all_phrases(spark):
     def expected(text: str | None) -> str:
-        hashes = sorted({xxhash.xxh32_hexdigest(phrase.encode()) for phrase in plain_phrases(text or "")})
-        return "".join(hashes[:SIGNATURE_SIZE])
+        hashes = sorted({zlib.crc32(phrase.encode()) * HASH_MULTIPLIER % 2**32 for phrase in plain_phrases(text or "")})
+        return "".join(f"{value:08x}" for value in hashes[:SIGNATURE_SIZE])
 
     assert plain_phrases("aababcab") == {"a", "ab", "abc"}
     found = with_clashing_columns(documents(spark, ODD_ROWS)).select("doc_id", signature_text(phrase_signature("text")))

@@ -5,9 +5,10 @@ would compress well together have many phrases in common, and the smallest hashe
 many. All three functions are column expressions that need no shuffle.
 """
 
+import zlib
+
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +16,8 @@ from tillroll.llm.batches import each_text, list_array, offsets_of
 from tillroll.llm.columns import text_or_empty
 
 SIGNATURE_SIZE = 128
+# A phrase's hash is its CRC-32 times this odd number, which hides that similar phrases have related checksums.
+HASH_MULTIPLIER = 0x9E3779B1
 
 
 def phrase_signature(text: Column | str, size: int = SIGNATURE_SIZE) -> Column:
@@ -44,7 +47,8 @@ def signature_text(signature: Column | str) -> Column:
 
 
 def _smallest_hashes(phrases: set[str], size: int) -> np.ndarray:
-    hashes = np.sort(np.fromiter(map(xxhash.xxh32_intdigest, map(str.encode, phrases)), np.int64))
+    checksums = np.fromiter(map(zlib.crc32, map(str.encode, phrases)), np.uint32, len(phrases))
+    hashes = np.sort(checksums * np.uint32(HASH_MULTIPLIER)).astype(np.int64)
     return hashes[np.diff(hashes, prepend=-1) > 0][:size].copy()
 
 
