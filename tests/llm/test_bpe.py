@@ -57,10 +57,20 @@ def test_encoding_shuffles_no_document_and_accepts_an_empty_table(spark, capsys)
     assert encoded.collect() == []
 
 
-def test_unfit_vocabularies_and_ids_are_refused(spark):
+def test_unfit_vocabularies_are_refused():
     with pytest.raises(ValueError, match="every byte"):
         BytePairCodec(SINGLE_BYTES[1:]).merges()
     with pytest.raises(ValueError, match="Token 256"):
         BytePairCodec((*SINGLE_BYTES, b"abc", b"ab")).merges()
+
+
+@pytest.mark.parametrize("unfit", ["256", "-1", "-2", "NULL"])
+def test_unfit_ids_are_refused(spark, unfit):
     with pytest.raises(Exception, match="beyond the vocabulary"):
-        spark.sql("SELECT array(1, 256) AS ids").select(BytePairCodec(SINGLE_BYTES).decode("ids")).collect()
+        spark.sql(f"SELECT array(1, {unfit}) AS ids").select(BytePairCodec(SINGLE_BYTES).decode("ids")).collect()
+
+
+def test_decoding_keeps_nulls_and_bytes_that_are_no_text(spark):
+    rows = spark.createDataFrame([(None,), ([],), ([255, 0, 195],)], "ids array<int>")
+    decoded = rows.select(BytePairCodec(SINGLE_BYTES).decode("ids").alias("decoded"))
+    assert [row.decoded for row in decoded.collect()] == [None, b"", b"\xff\x00\xc3"]
