@@ -1,4 +1,4 @@
-"""Exact link counts among vectors that have too many links to list them."""
+"""Exact link counts for vectors that have too many links to list them."""
 
 import math
 from collections.abc import Iterator
@@ -6,13 +6,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import run_bounds, whole_groups
 from tillroll.llm.hot_keys import in_tiles, look_up
-from tillroll.llm.vectors import dot, unit_rows, unit_vector
-from tillroll.runtime import materialize
+from tillroll.llm.vectors import dot, has_direction, unit_rows, unit_vector
+from tillroll.runtime import materialize, stacked
 
 PART_SIZE = 1_024
 
@@ -48,11 +49,92 @@ def count_links(members: DataFrame, threshold: float, part_size: int = PART_SIZE
     return compared.union(sized.where(in_core).select("id", F.col("core") - 1))
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+def outside_links(members: DataFrame, points: DataFrame, threshold: float, part_size: int = PART_SIZE) -> DataFrame:
+    """Rows of an ``id``, ``links`` and ``root`` that count, at both ends, every link that leaves a crowd.
+
+    Each ``id`` is connected to the crowd that ``root`` names. ``points`` has the ``id`` and ``vector`` of all
+    vectors, and a crowd is compared, tile by tile, with all of them that are near enough to link with it.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for crowd, others in _sides(batches):
+            linked = unit_rows(crowd["vector"]) @ unit_rows(others["vector"]).T >= threshold
+            for rows, links in ((crowd, linked.sum(axis=1)), (others, linked.sum(axis=0))):
+                yield pa.record_batch([rows["id"], links, rows["root"]], ["id", "links", "root"]).filter(links > 0)
+
+    tiled = _across(members, _within_reach(members, points, threshold, part_size), "root", part_size)
+    partial = tiled.mapInArrow(count, "id long, links long, root long")
+    return materialize(partial.groupBy("id", "root").agg(F.sum("links").alias("links")))
+
+
+def _within_reach(members: DataFrame, points: DataFrame, threshold: float, part_size: int) -> DataFrame:
+    """For each crowd's ``root``, the other points within its radius plus the threshold angle of its centre.
+
+    Two crowds need to meet only once, so members of a crowd are listed only for crowds with a smaller root.
+    """
+
+    def reach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for centres, others in _sides(batches):
+            is_near = unit_rows(others["vector"]) @ unit_rows(centres["vector"]).T >= centres["least"].to_numpy()
+            own_roots = others["root"].fill_null(np.iinfo(np.int64).max).to_numpy()
+            rows, columns = (is_near & (own_roots[:, None] > centres["id"].to_numpy())).nonzero()
+            for start in range(0, len(rows), part_size):
+                some = slice(start, start + part_size)
+                near, roots = others.take(rows[some]), centres["id"].take(columns[some])
+                yield pa.record_batch([roots, near["id"], near["vector"]], ["root", "id", "vector"])
+
+    centres = _centres(members)
+    angles = look_up(members, centres, "root").withColumn("cosine", dot(unit_vector("vector"), "centre"))
+    radius = F.acos(F.greatest(F.least(F.min("cosine"), F.lit(1.0)), F.lit(-1.0)))
+    # With a margin for rounding, which the arc cosine magnifies.
+    least = F.cos(F.least(radius + math.acos(threshold), F.lit(math.pi))) - 1e-6
+    reaches = angles.groupBy("root").agg(least.alias("least")).join(centres, "root")
+    balls = materialize(reaches.select(F.col("root").alias("id"), F.col("centre").alias("vector"), "least"))
+    placed = points.join(members.select("id", "root"), "id", "left")
+    sides = (side.withColumn("dimension", F.size("vector")) for side in (balls, placed))
+    tiled = _across(*sides, "dimension", part_size)
+    return materialize(tiled.mapInArrow(reach, "root long, id long, vector array<double>"))
+
+
+def _across(left: DataFrame, right: DataFrame, group: str, part_size: int) -> DataFrame:
+    """Both tables, sorted into tiles of bounded size in which each left row meets each right row of its group once."""
+    is_left = F.col("is_left")
+
+    def by_side(if_left: str, if_right: str) -> Column:
+        return F.when(is_left, F.col(if_left)).otherwise(F.col(if_right))
+
+    both = stacked([left.withColumn("is_left", F.lit(True)), right.withColumn("is_left", F.lit(False))])
+    parts = (F.ceil(F.count_if(side) / part_size).cast("int") for side in (is_left, ~is_left))
+    sizes = materialize(both.groupBy(group).agg(*parts).toDF(group, "left_parts", "right_parts"))
+    paired = (
+        look_up(both, sizes, group)
+        .where("left_parts > 0 AND right_parts > 0")
+        .withColumn("part", F.pmod(F.hash("id"), by_side("left_parts", "right_parts")))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), by_side("right_parts", "left_parts") - 1)))
+    )
+    tile = F.xxhash64(group, by_side("part", "partner"), by_side("partner", "part"))
+    return paired.select(tile.alias("tile"), *both.columns).repartition("tile").sortWithinPartitions("tile")
+
+
+def _sides(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, pa.RecordBatch]]:
+    """The left and the right rows of each tile of ``_across``."""
+    for tiles in whole_groups(batches, "tile"):
+        for start, end in pairwise(run_bounds(tiles["tile"].to_numpy())):
+            tile = tiles[start:end]
+            yield tile.filter(tile["is_left"]), tile.filter(pc.invert(tile["is_left"]))
+
+
+def _centres(members: DataFrame) -> DataFrame:
+    """Each crowd's ``centre``, a unit vector: the mean direction, or an arbitrary one if the members cancel out."""
     units = members.withColumn("unit", unit_vector("vector"))
     sums = units.select("root", F.posexplode("unit")).groupBy("root", "pos").agg(F.sum("col").alias("total"))
     totals = sums.groupBy("root").agg(F.sort_array(F.collect_list(F.struct("pos", "total"))).total.alias("total"))
-    centres = materialize(totals.select("root", unit_vector("total").alias("centre")))
+    direction = F.when(has_direction("total"), F.col("total")).otherwise(F.array_repeat(F.lit(1.0), F.size("total")))
+    return materialize(totals.withColumn("total", direction).select("root", unit_vector("total").alias("centre")))
+
+
+def _with_core(members: DataFrame, threshold: float) -> DataFrame:
+    units, centres = members.withColumn("unit", unit_vector("vector")), _centres(members)
     # The cosine of half the angle, with a margin for rounding.
     in_core = (dot("unit", "centre") >= math.sqrt((1 + threshold) / 2) + 1e-9).eqNullSafe(True)
     return materialize(look_up(units, centres, "root").select("root", "id", "vector", in_core.alias("in_core")))

@@ -68,22 +68,33 @@ def embedding_duplicates(
 def _linked_points(graph: NeighbourGraph) -> DataFrame:
     """The ``id``, the number of ``links`` and the ``root`` of each point that has any link.
 
-    A list that is not saturated holds all of its point's links, those to crowded points among them. Links
-    between two crowded points are counted exactly within their component.
+    The lists supply the links between points that are not crowded. A crowded point has stopped searching, so
+    all of its links are found exactly, within its crowd and beyond, and those beyond can join components.
     """
-    descent = graph.descent
+    threshold = graph.descent.threshold
     pairs = graph.links.where("id > other").select(F.col("id").alias("node"), "other").distinct()
     roots = connected_components(pairs).withColumnRenamed("node", "id")
-    complete = graph.lists.where(F.col("links").between(1, descent.most_neighbours - 1))
-    counts = complete.select("id", "links")
+    counts = _listed_links(graph)
     if not graph.crowded().isEmpty():
-        listed = complete.select(F.inline("neighbours")).where(descent.is_link)
-        mentions = listed.groupBy(F.col("other").alias("id")).count().join(graph.crowded(), "id", "left_semi")
         members = materialize(graph.crowded().join(roots, "id").join(graph.points, "id"))
-        counts = counts.union(mentions).union(crowds.count_links(members, descent.threshold))
+        outside = crowds.outside_links(members, graph.points, threshold)
+        counts = counts.union(outside.select("id", "links")).union(crowds.count_links(members, threshold))
+        bridges = outside.select("id", "root").join(roots, ["id", "root"], "left_anti")
+        if not bridges.isEmpty():
+            ends = F.greatest("id", "root").alias("node"), F.least("id", "root").alias("other")
+            pairs = roots.unionByName(bridges).where("id != root").select(*ends).distinct()
+            roots = connected_components(pairs).withColumnRenamed("node", "id")
     return materialize(counts.groupBy("id").agg(F.sum("links").alias("links")).join(roots, "id"))
 
 
+def _listed_links(graph: NeighbourGraph) -> DataFrame:
+    """Among the points that are not crowded, the ``id`` and number of known ``links`` of each that has any."""
+    unsaturated = graph.lists.where(F.col("links").between(1, graph.descent.most_neighbours - 1))
+    listed = unsaturated.select("id", F.inline("neighbours")).where(graph.descent.is_link)
+    apart = listed.join(graph.crowded().toDF("other"), "other", "left_anti")
+    return apart.groupBy("id").agg(F.count("*").alias("links"))
+
+
 def _true_links(points: DataFrame, threshold: float, audit_size: int) -> DataFrame:
     """By brute force, the ``id`` and number of ``true_links`` of each audited point that has any."""
     sample = points.orderBy(F.xxhash64("id")).limit(audit_size).toArrow()
