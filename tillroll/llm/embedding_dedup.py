@@ -35,7 +35,8 @@ def embedding_duplicates(
 
     Vectors link at a cosine of ``descent.threshold`` or more, in double precision, and never below it. While
     the audit finds too few of the true links, the graph gets new seeds and descends again; if that does not
-    help, an error says so. A component is named by its smallest key, and that row is kept.
+    help, an error says so. The recall is the lower of that among all vectors and that among those that are not
+    crowded. A component is named by its smallest key, and that row is kept.
 
     A vector links with nothing if it is null or zero, has a null or non-finite component, or has no key; nor
     does it link with one of another length. Rows with the same key are one vector, the greatest of them.
@@ -47,7 +48,7 @@ def embedding_duplicates(
 
     graph = NeighbourGraph.seeded(descent, points).refined()
     attempts = 1
-    while (recall := _recall(truth, linked := _linked_points(graph))) < min_recall:
+    while (recall := _audit(graph, truth, linked := _linked_points(graph), audit_size)) < min_recall:
         if attempts == MOST_ATTEMPTS:
             raise RuntimeError(f"Recall stays at {recall:.3f}; use more neighbours or larger leaves.")
         graph = graph.reseeded(attempts).refined()
@@ -118,6 +119,18 @@ def _true_links(points: DataFrame, threshold: float, audit_size: int) -> DataFra
     return materialize(partial.groupBy("id").agg(F.sum("links").alias("true_links")))
 
 
+def _audit(graph: NeighbourGraph, truth: DataFrame, linked: DataFrame, audit_size: int) -> float:
+    """The recall among all points, or among those that are not crowded if that is lower.
+
+    Crowds are counted exactly and would hide what the search missed, so the rest gets a sample of its own.
+    """
+    recall = _recall(truth, linked)
+    if graph.crowded().isEmpty():
+        return recall
+    rest = materialize(graph.points.join(graph.crowded(), "id", "left_anti"))
+    return min(recall, _recall(_true_links(rest, graph.descent.threshold, audit_size), _listed_links(graph)))
+
+
 def _recall(truth: DataFrame, linked: DataFrame) -> float:
     """The share of true links found, over all links or per point, whichever is lower; 1 if there are none."""
     found = F.coalesce("links", F.lit(0))

@@ -30,7 +30,8 @@ class Descent:
 
     A list starts with room for ``neighbours`` and doubles whenever links saturate it. A vector whose links
     fill ``most_neighbours`` is crowded: it looks no further, and its links must be counted in another way.
-    The descent ends when a pass finds fewer new links than ``tolerance`` times those already known.
+    The descent ends when a pass finds fewer new links than ``tolerance`` times those already known of the
+    vectors that are not crowded.
     """
 
     threshold: float = 0.95
@@ -78,7 +79,8 @@ class NeighbourGraph:
             if not found:
                 return graph
             graph = graph._with_edges(edges)
-            if found <= self.descent.tolerance * graph.lists.agg(F.sum("links")).first()[0]:
+            searching = graph.lists.where(F.col("links") < self.descent.most_neighbours)
+            if found <= self.descent.tolerance * (searching.agg(F.sum("links")).first()[0] or 0):
                 return graph
 
     def crowded(self) -> DataFrame:
