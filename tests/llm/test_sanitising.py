@@ -94,6 +94,18 @@ def test_copies_of_one_text_prove_nothing_and_an_entity_in_every_text_has_no_sec
     assert revealing_terms(documents(spark, ROWS[:2])).isEmpty()
 
 
+def test_a_term_counts_however_far_it_stands_from_the_identifier(spark):
+    body = "write to the market today " * 40
+    letters = [(5, f"Ysolde {body} 10.9.9.1 10.9.9.2"), (6, f"Brannoch {body} 10.9.9.3"), (7, "Brannoch at 10.9.9.3")]
+    corpus = documents(spark, [*letters, *ROWS[4:]])
+    found = revealing_terms(corpus)
+    assert in_any_order(found) == [
+        ("brannoch", pytest.approx(1.0), REMOVED, True),
+        ("ysolde", pytest.approx(1.0), REMOVED, False),
+    ]
+    assert sanitise(corpus, found).where("doc_id = 5").first().sanitised == f"{REMOVED} {body} [IP] [IP]"
+
+
 def test_rewriting_keeps_rows_and_columns(spark, terms):
     given = with_clashing_columns(documents(spark, ODD_ROWS))
     assert in_any_order(rewrite_texts(given, terms)) == in_any_order(given)

@@ -6,8 +6,6 @@ The term's disclosure is the ratio of the two, which is 1 for a term that never
 """
 
 import re
-from array import array
-from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
@@ -25,19 +23,16 @@ from tillroll.llm.hot_keys import look_up
 from tillroll.llm.identifiers import find_identifiers
 from tillroll.runtime import materialize
 
-# A term occurs with an entity if it stands within so many words of it.
-CONTEXT_WORDS = 25
 STEM_LETTERS = 3
 REMOVED = "[REMOVED]"
 # Terms that take more than this are joined to the documents instead of being broadcast.
 MOST_BROADCAST_BYTES = 16 * 2**20
 
 _TERM = re.compile(r"\w+")
-# Stands with an entity in every text that has it, and so counts the entity itself.
-_ANY_TERM = ""
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "replacement": pa.string()})
 _SANITISED = "spans array<struct<kind: string, start: long, end: long, replacement: string>>, rewritten string"
-_ROWS_AT_ONCE = 100_000
+# The frequencies of so many common terms are broadcast, to rule them out early; the others are joined.
+_COMMON_TERMS = 100_000
 _ENTRY_BYTES = 32
 
 
@@ -64,9 +59,7 @@ class Thresholds:
 THRESHOLDS = Thresholds()
 
 
-def revealing_terms(
-    documents: DataFrame, text: str = "text", thresholds: Thresholds = THRESHOLDS, context_words: int = CONTEXT_WORDS
-) -> DataFrame:
+def revealing_terms(documents: DataFrame, text: str = "text", thresholds: Thresholds = THRESHOLDS) -> DataFrame:
     """Each lower-case ``term`` with too high a ``disclosure``, its ``replacement``, and whether it goes ``anywhere``.
 
     A term is generalised to its stem, such as ``smi*``, and removed if it has none or the stem is revealing
@@ -74,8 +67,9 @@ def revealing_terms(
     """
     disclosure = F.col("disclosure")
     is_proven = (disclosure > thresholds.anywhere) & (F.col("support") >= thresholds.min_support)
+    least = min(thresholds.beside_identifier, thresholds.anywhere)
     revealing = materialize(
-        _disclosures(documents.select(text_or_empty(text).alias("text")), context_words)
+        _disclosures(documents.select(text_or_empty(text).alias("text")), least)
         .where(is_proven | (disclosure > thresholds.beside_identifier))
         .groupBy("term")
         .agg(F.max(disclosure).alias("disclosure"), F.bool_or(is_proven).alias("anywhere"))
@@ -157,17 +151,23 @@ def _replacements(entries: list[dict]) -> tuple[dict[str, str], dict[str, str]]:
     return beside_identifier, {entry["term"]: entry["replacement"] for entry in entries if entry["anywhere"]}
 
 
-def _disclosures(texts: DataFrame, context_words: int) -> DataFrame:
-    """Each ``term`` that stands near an entity, with its ``disclosure`` of it and its ``support`` in texts."""
-    together = materialize(_co_occurrences(texts, context_words))
-    entities = together.where(F.col("term") == _ANY_TERM).select("entity", F.col("both").alias("with_entity"))
-    pairs = look_up(together.where(F.col("term") != _ANY_TERM), entities, "entity")
-    cases = materialize(pairs.drop("entity").distinct())
-    frequencies = _document_frequencies(texts).join(cases.select("term").distinct(), "term", "left_semi")
+def _disclosures(texts: DataFrame, least: float) -> DataFrame:
+    """Each ``term`` that shares a document with an entity, with its ``disclosure`` of it and its ``support`` in texts.
+
+    A pair is left out if the term is too common to exceed ``least`` even by being in all the entity's documents.
+    """
+    named = _texts_with_entities(texts)
     information = F.log(texts.count() / F.col("with_entity"))
+    # The most documents that a revealing term can be in, with a margin for rounding.
+    most = F.col("with_entity") * F.exp((1 - least) * information) * (1 + 1e-9)
+    mentions = materialize(_mentions(named).where(information > 0).withColumn("most", most))
+    limited = named.join(mentions.groupBy("wording").agg(F.max("most").alias("most")), "wording")
+    pairs = _rare_terms(limited, texts).join(mentions, "wording").where("with_term <= most")
+    together = pairs.groupBy("entity", "with_entity", "term", "with_term").agg(
+        F.sum("copies").alias("both"), F.count("*").alias("support")
+    )
     mutual_information = F.log(F.col("both") / F.col("with_term")) + information
-    disclosure = F.try_divide(mutual_information, information).alias("disclosure")
-    return look_up(cases, materialize(frequencies), "term").select("term", disclosure, "support")
+    return together.select("term", F.try_divide(mutual_information, information).alias("disclosure"), "support")
 
 
 def _terms(text: str) -> set[str]:
@@ -179,41 +179,51 @@ def _with_stems(terms: set[str]) -> set[str]:
     return terms.union(f"{stem}*" for stem in stems)
 
 
-def _contexts(text: str, context_words: int) -> dict[str, set[str]]:
-    """For each entity of a text, the terms and stems around its mentions."""
-    identifiers = find_identifiers(text)
-    if not identifiers:
-        return {}
-    starts, contexts = array("q", map(re.Match.start, _TERM.finditer(text))), {}
-    starts.append(len(text))
-    for kind, start, end, value in identifiers:
-        first, beyond = max(bisect_left(starts, start) - context_words, 0), bisect_left(starts, end) + context_words
-        near = text[starts[first] : starts[min(beyond, len(starts) - 1)]]
-        contexts.setdefault(f"{kind}:{value}", {_ANY_TERM}).update(_with_stems(_terms(near)))
-    return contexts
+def _texts_with_entities(texts: DataFrame) -> DataFrame:
+    """Each distinct ``text`` with an identifier: its hash ``wording``, its ``entities`` and its ``copies``."""
 
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [{f"{one.kind}:{one.value}" for one in find_identifiers(text)} for text in each_text(batch["text"])]
+            with_entities = batch.append_column("entities", pa.array(found, pa.list_(pa.string())))
+            yield with_entities.filter(pa.array(map(bool, found), pa.bool_()))
 
-def _co_occurrences(texts: DataFrame, context_words: int) -> DataFrame:
-    """For each ``entity``, as a hash, and ``term``: the documents with ``both``, and as ``support`` their texts."""
+    named = texts.where(F.col("text").rlike("[0-9@]")).mapInArrow(find, "text string, entities array<string>")
+    alike = (F.first(name).alias(name) for name in named.columns)
+    return materialize(named.groupBy(F.xxhash64("text").alias("wording")).agg(*alike, F.count("*").alias("copies")))
 
-    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows, size = [], 0
-            for text, wording in zip(each_text(batch["text"]), batch["wording"].to_pylist(), strict=True):
-                for entity, terms in _contexts(text, context_words).items():
-                    rows.append({"entity": entity, "wording": wording, "terms": list(terms)})
-                    size += len(terms)
-                    if size >= _ROWS_AT_ONCE:
-                        yield pa.RecordBatch.from_pylist(rows)
-                        rows, size = [], 0
-            if rows:
-                yield pa.RecordBatch.from_pylist(rows)
-
-    suspects = texts.where(F.col("text").rlike("[0-9@]")).withColumn("wording", F.xxhash64("text"))
-    contexts = suspects.mapInArrow(pair, "entity string, wording long, terms array<string>")
-    pairs = contexts.select(F.xxhash64("entity").alias("entity"), "wording", F.explode("terms").alias("term"))
-    support = F.count_distinct("wording").alias("support")
-    return pairs.groupBy("entity", "term").agg(F.count("*").alias("both"), support)
+
+def _mentions(named: DataFrame) -> DataFrame:
+    """Rows of a ``wording``, its ``copies``, an ``entity`` in it, as a hash, and the documents ``with_entity``.
+
+    Entities that are in just the same texts are disclosed alike, so one stands for all. A long list of
+    addresses therefore does not pair each address with each word.
+    """
+    spelled = named.select("wording", "copies", F.explode("entities").alias("entity"))
+    each = materialize(spelled.withColumn("entity", F.xxhash64("entity")))
+    entities = each.groupBy("entity").agg(
+        F.sum("copies").alias("with_entity"),
+        F.struct(F.bit_xor("wording"), F.bit_xor(F.xxhash64("wording"))).alias("texts"),
+    )
+    distinct = entities.groupBy("texts", "with_entity").agg(F.min("entity").alias("entity")).drop("texts")
+    return look_up(each, materialize(distinct), "entity").dropna()
+
+
+def _rare_terms(limited: DataFrame, texts: DataFrame) -> DataFrame:
+    """For each ``wording``, every ``term`` of its text that is in at ``most`` so many texts, counted ``with_term``."""
+    repeated = materialize(_document_frequencies(texts).where("with_term > 1"))
+    commonest = repeated.orderBy(F.desc("with_term")).limit(_COMMON_TERMS).toArrow().to_pydict()
+    shared = texts.sparkSession.sparkContext.broadcast(dict(zip(*commonest.values(), strict=True)))
+
+    @F.arrow_udf("array<string>")
+    def possible_terms(own_texts: pa.Array, limits: pa.Array) -> pa.Array:
+        known, rows = shared.value, zip(each_text(own_texts), limits.to_pylist(), strict=True)
+        possible = ([term for term in _with_stems(_terms(text)) if known.get(term, 1) <= most] for text, most in rows)
+        return pa.array(possible, pa.list_(pa.string()))
+
+    listed = materialize(limited.select("wording", "most", possible_terms("text", "most").alias("terms")))
+    counted = look_up(listed.select("wording", "most", F.explode("terms").alias("term")), repeated, "term")
+    return counted.fillna({"with_term": 1}).where("with_term <= most").drop("most")
 
 
 def _document_frequencies(texts: DataFrame) -> DataFrame:
