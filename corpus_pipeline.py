@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm import jobs
-from tillroll.llm.packing import plan_batches
+from tillroll.llm.packing import pack_texts
 from tillroll.llm.sanitising import revealing_terms, rewrite_texts
 from tillroll.llm.simhash import drop_near_duplicates
 from tillroll.runtime import output_folder
@@ -37,8 +37,8 @@ def hide_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack_into_batches(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each sequence of each document its batch and slot. A null or empty text is just the end id."""
-    return plan_batches(docs.withColumn("n_tokens", jobs.training_encoder(spark).length("text")))
+    """Give each sequence of each document its batch, slot and padded ids. A null or empty text is just the end id."""
+    return pack_texts(docs, jobs.training_encoder(spark))
 
 
 STAGES = [
@@ -51,10 +51,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to ``documents``, and return the plan of batches.
+    """Apply all stages to ``documents``, and return the padded batches, one row per sequence.
 
     Each stage is written to a Parquet folder of its name, which must not exist yet, and read from there by
-    the next. The texts that the plan refers to are those in ``pii``.
+    the next. The texts that the batches hold are those in ``pii``.
     """
     folder = output_folder(spark, output_dir)
     docs = jobs.read_table(spark, sf_dir, "documents")

@@ -1,4 +1,4 @@
-from itertools import combinations
+from itertools import combinations, groupby
 
 import numpy as np
 import pytest
@@ -6,9 +6,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.corpus import in_any_order, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, with_clashing_columns
 from tillroll.llm import jobs
-from tillroll.llm.packing import BUCKETS, TOKEN_BUDGET, fill_batches, optimal_boundaries, plan_batches
+from tillroll.llm.packing import BUCKETS, MAX_LENGTH, TOKEN_BUDGET, fill_batches, optimal_boundaries, plan_batches
 from tillroll.runtime import small_frame
 
 
@@ -72,6 +72,22 @@ def test_filled_batches_hold_the_padded_ids(spark):
     ]
 
 
+def test_the_job_moves_every_id_into_its_batch(spark, tmp_path):
+    texts = documents(spark, [*ODD_ROWS, (99, " ".join(map(str, range(5_000))))])
+    with_clashing_columns(texts).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = jobs.packed_batches(spark, str(tmp_path)).collect()
+    expected = [
+        (key, start, ids[start : start + MAX_LENGTH])
+        for key, ids in texts.select("doc_id", jobs.training_encoder(spark).ids("text")).collect()
+        for start in range(0, len(ids), MAX_LENGTH)
+    ]
+    found = [(row.doc_id, row.token_start, row.input_ids[: row.n_tokens]) for row in rows]
+    assert sorted(found, key=repr) == sorted(expected, key=repr) and any(row.token_start for row in rows)
+    assert all(row.input_ids[row.n_tokens :] == [0] * (row.padded_length - row.n_tokens) for row in rows)
+    slots = [[row.slot for row in batch] for _, batch in groupby(rows, lambda row: row.batch_id)]
+    assert all(own == list(range(len(own))) for own in slots)
+
+
 def test_an_empty_table_has_no_batches_and_a_small_budget_is_refused(spark):
     nothing = small_frame(spark, [], "doc_id long, n_tokens long")
     assert plan_batches(nothing).collect() == []

@@ -46,6 +46,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, medium_dir, tmp_path,
     assert all(row["n_chars"] == len(row["text"]) and "@" not in row["text"] for row in rows.values())
     assert {row[name] for row in rows.values() for name in CLASHING_NAMES} == {"mine"}
     assert {row.doc_id for row in plan.collect()} == sanitised == distinct
+    assert plan.where("size(input_ids) = padded_length").count() == plan.count()
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

@@ -8,7 +8,7 @@ from tillroll.llm.columns import is_held_out
 from tillroll.llm.embedding_dedup import embedding_duplicates
 from tillroll.llm.identifiers import KINDS
 from tillroll.llm.language import LanguageModel
-from tillroll.llm.packing import plan_batches
+from tillroll.llm.packing import pack_texts
 from tillroll.llm.sanitising import revealing_terms, sanitise
 from tillroll.llm.simhash import near_duplicate_groups
 from tillroll.llm.token_files import ids_checksum, read_token_files, write_token_files
@@ -107,6 +107,5 @@ def token_file_index(
 
 
 def packed_batches(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
-    """The batch and slot of every sequence of every document."""
-    length = training_encoder(spark, tokenizer_dir).length("text")
-    return plan_batches(read_table(spark, data_dir, "documents").withColumn("n_tokens", length))
+    """The batch, slot and padded ids of every sequence of every document."""
+    return pack_texts(read_table(spark, data_dir, "documents"), training_encoder(spark, tokenizer_dir))

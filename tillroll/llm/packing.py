@@ -1,10 +1,13 @@
 """Training batches with the least padding: optimal length buckets, each filled up to a token budget."""
 
+from collections.abc import Sequence
+
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.batches import offsets_of
+from tillroll.llm.tokens import TextEncoder
 from tillroll.operators.ordering import with_row_index
 from tillroll.runtime import materialize, small_frame
 
@@ -50,6 +53,7 @@ def plan_batches(
     buckets: int = BUCKETS,
     token_budget: int = TOKEN_BUDGET,
     seed: int = 0,
+    carried: Sequence[str] = (),
 ) -> DataFrame:
     """Give every token of every document a place in a batch.
 
@@ -57,7 +61,7 @@ def plan_batches(
     ``token_start`` and ``n_tokens`` within the document, its ``bucket`` and that bucket's ``padded_length``,
     its ``batch_id`` and its ``slot`` there. Only the last batch of a bucket has room for another sequence.
     Sequences are dealt in an order that the seed and the key decide. A document whose length is null or not
-    positive is one empty sequence, and a repeated row is packed again.
+    positive is one empty sequence, and a repeated row is packed again. The columns ``carried`` are passed on.
     """
     if not (buckets > 0 and 0 < max_length <= token_budget):
         raise ValueError("Packing needs a bucket, and a token budget that holds the longest sequence.")
@@ -65,16 +69,16 @@ def plan_batches(
     starts = F.sequence(F.lit(0), F.greatest(F.col("total") - 1, F.lit(0)), F.lit(max_length))
     own_length = F.least(F.col("total") - F.col("token_start"), F.lit(max_length))
     sequences = materialize(
-        documents.select(F.col(key).alias("key"), total)
+        documents.select(F.col(key).alias("key"), total, *carried)
         .withColumn("token_start", F.explode_outer(starts))
-        .select("key", "token_start", own_length.alias("n_tokens"))
+        .select("key", "token_start", own_length.alias("n_tokens"), *carried)
         .withColumn("arrival", F.monotonically_increasing_id())
     )
     layout = _layout(sequences, buckets, token_budget)
     # At most one row per length, so small enough to broadcast.
     bucketed = sequences.join(F.broadcast(layout.select("n_tokens", "bucket")), "n_tokens")
     dealt = bucketed.withColumn("lot", F.xxhash64("key", "token_start", F.lit(seed)))
-    numbered = with_row_index(dealt, "index", "bucket", "lot", "n_tokens", "arrival")
+    numbered = with_row_index(dealt, "index", "bucket", "lot", "n_tokens", *carried, "arrival")
     return numbered.join(F.broadcast(layout), ["n_tokens", "bucket"]).select(
         F.col("key").alias(key),
         "token_start",
@@ -83,9 +87,27 @@ def plan_batches(
         "padded_length",
         F.expr("first_batch + (index - first_index) div capacity AS batch_id"),
         F.expr("(index - first_index) % capacity AS slot"),
+        *carried,
     )
 
 
+def pack_texts(
+    documents: DataFrame, encoder: TextEncoder, key: str = "doc_id", text: str = "text", pad_id: int = 0
+) -> DataFrame:
+    """The rows of ``plan_batches`` with their padded ``input_ids``. A batch's rows lie together, in slot order.
+
+    Texts are encoded for the plan and again to fill it, as their ids would take more room than they do. Rows
+    that share a key keep their own ids.
+    """
+    texts = documents.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("owner"))
+    plan = plan_batches(texts.withColumn("n_tokens", encoder.length("text")), "key", carried=["owner"])
+    places = plan.groupBy("owner").agg(F.collect_list(F.struct(*plan.drop("owner").columns)).alias("places"))
+    placed = texts.select("owner", "text").repartition("owner").dropDuplicates(["owner"]).join(places, "owner")
+    sequences = placed.select("places", encoder.ids("text").alias("ids")).select(F.inline("places"), "ids")
+    filled = sequences.withColumn("input_ids", _padded_ids(pad_id)).drop("ids").withColumnRenamed("key", key)
+    return filled.repartition("batch_id").sortWithinPartitions("batch_id", "slot")
+
+
 def fill_batches(
     plan: DataFrame, tokens: DataFrame, key: str = "doc_id", ids: str = "ids", pad_id: int = 0
 ) -> DataFrame:
@@ -94,14 +116,19 @@ def fill_batches(
     ``tokens`` has one row for each key of the plan. A batch is bounded by the token budget.
     """
     texts = tokens.select(F.col(key).alias("owner"), F.coalesce(ids, F.array()).alias("ids"))
-    own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
-    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
-    row = F.struct("slot", "n_tokens", F.concat(own, padding).alias("ids"))
+    row = F.struct("slot", "n_tokens", _padded_ids(pad_id).alias("ids"))
     joined = plan.join(texts, F.col(key).eqNullSafe(F.col("owner")))
     batches = joined.groupBy("batch_id").agg(F.sort_array(F.collect_list(row)).alias("rows"))
     return batches.select("batch_id", F.col("rows.n_tokens").alias("lengths"), F.col("rows.ids").alias("input_ids"))
 
 
+def _padded_ids(pad_id: int) -> Column:
+    """The part of a document's ``ids`` that a row of a plan stands for, padded to the length of its bucket."""
+    own = F.slice("ids", (F.col("token_start") + 1).cast("int"), F.col("n_tokens").cast("int"))
+    padding = F.array_repeat(F.lit(pad_id), (F.col("padded_length") - F.col("n_tokens")).cast("int"))
+    return F.concat(own, padding)
+
+
 def _layout(sequences: DataFrame, buckets: int, token_budget: int) -> DataFrame:
     """For each length its bucket, with that bucket's sequences per batch and its first sequence and batch."""
     histogram = sequences.groupBy("n_tokens").count().toArrow().sort_by("n_tokens")
