@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.plans import customers, reach
-from tillroll.plans.sales import order_product_sales, order_sales
+from tillroll.plans.sales import order_sales
 from tillroll.sources.delivery import Delivery
 
 
@@ -32,7 +32,7 @@ def customer_comebacks(spark: SparkSession, data_dir: str) -> DataFrame:
 def customer_favourite_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's three most bought products, for personalised offers."""
     source = Delivery(spark, data_dir)
-    bought = order_product_sales(source.lines, source.orders)
+    bought = customers.purchases(source.lines, source.orders)
     return customers.favourite_products(bought, source.customers, source.products)
 
 
