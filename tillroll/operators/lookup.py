@@ -9,12 +9,30 @@ from tillroll.runtime import BROADCAST_ROWS
 RUN_BITS = 24
 BUCKETS = 1_024
 
+# A prime just under 2**27. It bounds the broadcast of ``sifted`` at two million words, however many ids there are.
+SIEVE_BITS = 134_217_689
+
 
 def bucket_of(key: str) -> Column:
     """The bucket in which stored tables keep an id. Where ids rise with time, a batch touches only a few."""
     return F.pmod(F.shiftright(F.zeroifnull(key), RUN_BITS), BUCKETS)
 
 
+def sifted(table: DataFrame, batch: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows of a table that may have one of a batch's ids, and those that surely do not. Neither is shuffled.
+
+    Each id of the batch sets one bit of a bitmap, of which the words that are not empty are broadcast. Ids
+    can share a bit, so an exact join has to follow on the first part.
+    """
+    place = F.pmod(F.col(key).cast("long"), SIEVE_BITS)
+    word = F.shiftright(place, 6)
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))
+    words = batch.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    probed = table.join(F.broadcast(words), word == F.col("_word"), "left")
+    is_set = (F.col("_bits").bitwiseAND(bit) != 0).eqNullSafe(True)
+    return probed.where(is_set).select(table.columns), probed.where(~is_set).select(table.columns)
+
+
 class KeyFilter:
     """The values of an id column in a batch, as a filter for other tables with that column.
 

@@ -1,4 +1,7 @@
-"""Data marts: narrow summaries of sales. ``sales`` is always the output of ``order_sales``."""
+"""Data marts: narrow summaries of sales. ``sales`` is the output of ``order_sales``.
+
+With ``counted_in`` it holds sums of such rows instead, and that column says of how many orders.
+"""
 
 from collections.abc import Mapping
 
@@ -16,9 +19,10 @@ from tillroll.runtime import stacked
 TOP_PRODUCTS = 10
 
 
-def store_month_revenue(sales: DataFrame, stores: DataFrame) -> DataFrame:
+def store_month_revenue(sales: DataFrame, stores: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Revenue, units and orders of each known store per calendar month."""
-    months = sum_orders(dated(sales), "store_id", month_start("order_date").alias("order_month"))
+    month = month_start("order_date").alias("order_month")
+    months = sum_orders(dated(sales), "store_id", month, counted_in=counted_in)
     named = months.join(stores, "store_id")
     return named.select("store_id", "order_month", "store_name", revenue(), "quantity", "orders")
 
@@ -30,9 +34,9 @@ def top_products(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCT
     return leaders.select("rank_no", "product_id", "product_name", "category", revenue(), "quantity")
 
 
-def revenue_by_channel(sales: DataFrame) -> DataFrame:
+def revenue_by_channel(sales: DataFrame, counted_in: str | None = None) -> DataFrame:
     """Revenue, units and orders per channel, with its share of all revenue."""
-    channels = sum_orders(sales, or_unknown("order_channel").alias("order_channel"))
+    channels = sum_orders(sales, or_unknown("order_channel").alias("order_channel"), counted_in=counted_in)
     # The window sees one row per channel.
     share = F.try_divide("cents", F.sum("cents").over(Window.partitionBy()))
     return channels.select("order_channel", revenue(), "quantity", "orders", share.alias("revenue_share"))

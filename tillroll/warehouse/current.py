@@ -7,11 +7,11 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import date_key
+from tillroll.functions.dates import date_key, month_start
 from tillroll.functions.money import line_cents
 from tillroll.plans import marts, star
-from tillroll.plans.sales import ORDER_COLUMNS, sum_sales, unique_orders
-from tillroll.runtime import side_by_side
+from tillroll.plans.sales import ORDER_COLUMNS, by_order, sum_orders, sum_sales, unique_orders
+from tillroll.runtime import materialize, side_by_side
 from tillroll.warehouse.load import FACT
 from tillroll.warehouse.merges import CorrectedFact, differing
 from tillroll.warehouse.tables import UpsertTable
@@ -60,7 +60,7 @@ class Warehouse:
             "dim_store": star.dim_store(delivered["stores"]),
             "dim_product": star.dim_product(delivered["products"]),
             "dim_date": star.dim_date(dates),
-            ORDERS: unique_orders(orders),
+            ORDERS: unique_orders(by_order(orders)),
         }
         writes = {
             name: partial(table.upsert, batch, differing(current[name], stored[name], table.bucket_by), redo=True)
@@ -84,10 +84,13 @@ class Warehouse:
         tables = self.tables()
         placed = tables[FACT].where("has_order").withColumn("cents", line_cents())
         sales = sum_sales(placed, "order_id", "store_id", "order_date", "order_channel")
+        # Two marts count orders, which takes a shuffle of them all. They share it through these few sums.
+        month = month_start("order_date").alias("order_date")
+        sums = materialize(sum_orders(sales, "store_id", month, "order_channel"))
         return {
-            "store_month_revenue": marts.store_month_revenue(sales, tables["dim_store"]),
+            "store_month_revenue": marts.store_month_revenue(sums, tables["dim_store"], counted_in="orders"),
             "top_products_by_revenue": marts.top_products(tables[FACT], tables["dim_product"]),
-            "revenue_by_channel": marts.revenue_by_channel(sales),
+            "revenue_by_channel": marts.revenue_by_channel(sums, counted_in="orders"),
         }
 
     def _referenced(self, before: int) -> dict[str, DataFrame]:
@@ -114,8 +117,8 @@ class _KeyedFact(CorrectedFact):
         dangling = (F.col(f"{name}_id").isNotNull() & F.col(f"{name}_key").isNull() for name in _KEYED)
         return reduce(or_, dangling, super()._is_unlinked())
 
-    def _linked(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    def _linked(self, lines: DataFrame, orders: DataFrame, partitions: int | None = None) -> DataFrame:
         customers, stores, products = (self.referenced[f"dim_{name}"] for name in _KEYED)
         keyed_orders = star.keyed_orders(orders.select("order_id", *ORDER_COLUMNS), stores, customers)
-        sold = super()._linked(lines, keyed_orders).withColumn("date_key", date_key("order_date"))
+        sold = super()._linked(lines, keyed_orders, partitions).withColumn("date_key", date_key("order_date"))
         return star.with_key(sold, products, "product")

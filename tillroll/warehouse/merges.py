@@ -9,10 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, line_cents
-from tillroll.operators.lookup import KeyFilter
+from tillroll.operators.lookup import KeyFilter, sifted
 from tillroll.operators.ordering import latest_per_key
-from tillroll.plans.sales import LINE_COLUMNS, by_order, distinct_orders, unique_lines
+from tillroll.plans.sales import LINE_COLUMNS, by_order, distinct_orders, order_partitions, unique_lines
 from tillroll.plans.star import dim_customer
+from tillroll.runtime import materialize
 from tillroll.warehouse.tables import UpsertTable
 
 PRECEDENCE = ["changed_at", "update_id"]
@@ -94,24 +95,38 @@ class CorrectedFact(_FollowedTable):
 
     def load(self, lines: DataFrame) -> None:
         """Add the delivered lines that are new, and let stored lines find what has arrived for them since."""
-        new = _as_delivered(unique_lines(by_order(lines), *LINE_COLUMNS))
         if not self.table.next_batch():
-            self._store(self._linked(new, self.orders))
+            partitions = order_partitions(lines, self.orders)
+            new = _as_delivered(unique_lines(by_order(lines, partitions), *LINE_COLUMNS))
+            self._store(self._linked(new, self.orders, partitions))
             return
         stored, links = self.table.read(), F.struct(*self.links)
+        new = _as_delivered(self._unseen(lines, stored))
         unlinked = stored.where(~F.col("is_deleted") & self._is_unlinked()).select(*new.columns, links.alias("was"))
-        candidates = new.join(stored, self.key, "left_anti").unionByName(unlinked, allowMissingColumns=True)
-        self._store(self._linked(candidates, self.orders).where(~links.eqNullSafe(F.col("was"))))
+        candidates = new.unionByName(unlinked, allowMissingColumns=True)
+        orders, _ = sifted(self.orders, candidates, "order_id")
+        self._store(self._linked(candidates, orders).where(~links.eqNullSafe(F.col("was"))))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the inserts, updates and deletes of ``order_item_updates`` rows, all or none."""
-        self._store(self._linked(self._newer(updates), KeyFilter(updates, "order_id").narrow(self.orders)))
+        orders, _ = sifted(KeyFilter(updates, "order_id").narrow(self.orders), updates, "order_id")
+        self._store(self._linked(self._newer(updates), orders))
+
+    def _unseen(self, lines: DataFrame, stored: DataFrame) -> DataFrame:
+        """Each delivered line that is not stored, once. Of nearly all others only the id is shuffled."""
+        # Judged by their share of the compressed files, millions of stored ids look small enough to broadcast.
+        ids = materialize(lines.select(self.key).join(stored.hint("merge"), self.key, "left_anti"))
+        likely, _ = sifted(lines, ids, self.key)
+        return unique_lines(likely, *LINE_COLUMNS).join(ids.distinct(), self.key, "left_semi")
 
     def _is_unlinked(self) -> Column:
         return ~F.col("has_order")
 
-    def _linked(self, lines: DataFrame, orders: DataFrame) -> DataFrame:
+    def _linked(self, lines: DataFrame, orders: DataFrame, partitions: int | None = None) -> DataFrame:
+        """Lines with their ``links``. If they lie in ``partitions`` by order, the orders are dealt out alike."""
         taken = [name for name in self.links if name in orders.columns]
+        if partitions:
+            orders = orders.repartition(partitions, "order_id")
         placed = lines.join(distinct_orders(orders, *taken).withColumn("has_order", F.lit(True)), "order_id", "left")
         return placed.fillna({"has_order": False}).withColumn("line_total", from_cents(line_cents()))
 

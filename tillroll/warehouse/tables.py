@@ -11,17 +11,20 @@ a batch reads and rewrites therefore depends on the buckets it touches, not on h
 import json
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from tillroll.operators.lookup import KeyFilter, bucket_of
+from tillroll.operators.lookup import KeyFilter, bucket_of, sifted
 from tillroll.operators.ordering import latest_per_key
 from tillroll.runtime import small_frame
 from tillroll.sources import files
 
 MOST_LAYERS = 16
+# Tables of fewer bytes are shuffled sooner than they are sifted.
+SIFTED_FROM_BYTES = 8 * 2**20
 
 _MARKERS_PER_FOLDER = 256
 
@@ -79,7 +82,7 @@ class _StoredTable(ABC):
         rows = rows.withColumn("bucket", bucket)
         laid_out = (rows.hint("rebalance", "bucket") if gathered else rows).sortWithinPartitions("bucket", *order)
         writer = laid_out.write.mode("overwrite").option("partitionOverwriteMode", "static")
-        writer.partitionBy("bucket").parquet(f"{self.path}/{name}")
+        writer.partitionBy("bucket").parquet(f"{self.path}/{name}", compression="zstd")
         folders = (entry for entry in files.list_names(self.spark, f"{self.path}/{name}") if "=" in entry)
         return {folder.removeprefix("bucket="): f"{name}/{folder}" for folder in folders}
 
@@ -123,6 +126,7 @@ class UpsertTable(_StoredTable):
     """A table with one row per key, in which a later batch's row replaces an earlier one's.
 
     A batch writes only the rows it changes, and readers lay those over the oldest layer of their bucket.
+    Of a large table they shuffle only the rows that a change may replace.
     """
 
     def __init__(
@@ -146,9 +150,17 @@ class UpsertTable(_StoredTable):
             self._commit(batch, rows)
 
     def _combined(self, buckets: list[list[str]], near: KeyFilter | None = None) -> DataFrame:
-        rows = self._scan([layers[0] for layers in buckets], near)
+        oldest = [layers[0] for layers in buckets]
+        rows = self._scan(oldest, near)
         if (depth := max(map(len, buckets), default=0)) > 1:
             changes = self._scan([layer for layers in buckets for layer in layers[1:]], near)
             latest = latest_per_key(changes, self.keys, ["written_in"]) if depth > 2 else changes
+            if not near and self._is_worth_sifting(oldest):
+                rows, untouched = sifted(rows, changes, self.bucket_by)
+                latest = untouched.unionByName(latest)
             rows = rows.join(changes, self.keys, "left_anti").unionByName(latest)
         return rows
+
+    def _is_worth_sifting(self, layers: Sequence[str]) -> bool:
+        sizes = (files.size(self.spark, f"{self.path}/{layer}") for layer in layers)
+        return self.bucket_by in self.keys and any(size >= SIFTED_FROM_BYTES for size in accumulate(sizes))
