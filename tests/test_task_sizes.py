@@ -12,6 +12,7 @@ ROWS_PER_PARTITION = 400
 
 JOBS = [
     customers.customer_favourite_products,
+    features.tomorrow_product_features,
 ]
 
 
