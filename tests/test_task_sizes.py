@@ -14,6 +14,7 @@ JOBS = [
     customers.customer_favourite_products,
     features.tomorrow_product_features,
     sales.product_daily_demand,
+    features.product_demand_features,
 ]
 
 
