@@ -15,6 +15,7 @@ JOBS = [
     features.tomorrow_product_features,
     sales.product_daily_demand,
     features.product_demand_features,
+    features.temporal_holdout_split,
 ]
 
 
