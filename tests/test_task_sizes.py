@@ -16,6 +16,7 @@ JOBS = [
     sales.product_daily_demand,
     features.product_demand_features,
     features.temporal_holdout_split,
+    sales.sales_trajectory,
 ]
 
 
