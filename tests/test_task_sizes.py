@@ -17,6 +17,7 @@ JOBS = [
     features.product_demand_features,
     features.temporal_holdout_split,
     sales.sales_trajectory,
+    warehouse.store_month_mart_refresh,
 ]
 
 
