@@ -19,6 +19,7 @@ JOBS = [
     sales.sales_trajectory,
     warehouse.store_month_mart_refresh,
     warehouse.fact_sales_merge,
+    features.store_product_advanced_features,
 ]
 
 
