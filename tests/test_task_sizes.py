@@ -1,10 +1,13 @@
 """More rows must mean more tasks rather than larger ones, however few shuffle partitions a session asks for."""
 
+from functools import partial
+
 import pytest
 
 from tests.comparing import assert_matches_definition
 from tests.growth import stages_of, steady_chain
-from tillroll.jobs import customers, features, reports, sales, warehouse
+from tillroll.jobs import customers, features, forecasts, reports, sales, warehouse
+from tillroll.models import specs
 from tillroll.operators import skew
 
 SALES = 4_000
@@ -52,3 +55,13 @@ def test_lines_and_orders_are_shuffled_once_each_into_small_tasks(spark, steady_
 @pytest.mark.parametrize("job", JOBS)
 def test_a_job_gives_its_rows_from_small_tasks(spark, steady_dir, assert_small_tasks, job):
     assert_small_tasks(lambda: assert_matches_definition(job(spark, steady_dir), job.__name__, steady_dir))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        forecasts.store_product_weekly_demand,
+    ],
+)
+def test_a_forecast_builds_its_series_in_small_tasks(spark, steady_dir, assert_small_tasks, job):
+    assert_small_tasks(lambda: job(spark, steady_dir).collect())
