@@ -61,6 +61,7 @@ def test_a_job_gives_its_rows_from_small_tasks(spark, steady_dir, assert_small_t
     "job",
     [
         forecasts.store_product_weekly_demand,
+        forecasts.seven_day_revenue_outlook,
     ],
 )
 def test_a_forecast_builds_its_series_in_small_tasks(spark, steady_dir, assert_small_tasks, job):
