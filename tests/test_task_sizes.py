@@ -23,6 +23,7 @@ JOBS = [
     warehouse.store_month_mart_refresh,
     warehouse.fact_sales_merge,
     features.store_product_advanced_features,
+    sales.weekly_sales,
 ]
 
 
