@@ -24,6 +24,7 @@ JOBS = [
     warehouse.fact_sales_merge,
     features.store_product_advanced_features,
     sales.weekly_sales,
+    features.weekly_sales_features,
 ]
 
 
