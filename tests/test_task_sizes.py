@@ -25,6 +25,7 @@ JOBS = [
     features.store_product_advanced_features,
     sales.weekly_sales,
     features.weekly_sales_features,
+    sales.daily_sales,
 ]
 
 
