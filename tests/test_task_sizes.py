@@ -26,6 +26,7 @@ JOBS = [
     sales.weekly_sales,
     features.weekly_sales_features,
     sales.daily_sales,
+    features.daily_sales_features,
 ]
 
 
