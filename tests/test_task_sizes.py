@@ -67,6 +67,7 @@ def test_a_job_gives_its_rows_from_small_tasks(spark, steady_dir, assert_small_t
         forecasts.store_product_weekly_demand,
         forecasts.seven_day_revenue_outlook,
         partial(forecasts.weekly_sales_forecast, spec=specs.WEEKLY_SALES.with_trees(2)),
+        partial(forecasts.daily_sales_forecast, spec=specs.DAILY_SALES.with_trees(2)),
     ],
 )
 def test_a_forecast_builds_its_series_in_small_tasks(spark, steady_dir, assert_small_tasks, job):
