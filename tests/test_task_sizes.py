@@ -27,6 +27,7 @@ JOBS = [
     features.weekly_sales_features,
     sales.daily_sales,
     features.daily_sales_features,
+    reports.category_leaderboard,
 ]
 
 
