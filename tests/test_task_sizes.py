@@ -28,6 +28,7 @@ JOBS = [
     sales.daily_sales,
     features.daily_sales_features,
     reports.category_leaderboard,
+    reports.category_trends,
 ]
 
 
