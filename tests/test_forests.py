@@ -1,5 +1,6 @@
 """Forests whose branches are grown by tasks: that their splits are the best ones, and what they cost."""
 
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -8,9 +9,10 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from tests.comparing import rows_of
+from tests.growth import stages_of
 from tillroll.models import branches, groves
 from tillroll.models.groves import Grove, fit_groves, save_groves, with_prediction
-from tillroll.models.specs import SEED, BranchedForest
+from tillroll.models.specs import SEED, STORE_OUTLOOK, BranchedForest
 from tillroll.models.splits import bootstrap
 from tillroll.runtime import materialize, shared_folder, small_frame
 
@@ -80,3 +82,10 @@ def test_a_forest_is_written_once_and_predicts_the_same_from_its_files(spark, ex
     assert model_folders(spark) == before
     assert sorted(path.name for path in Path(out).iterdir()) == ["0", "1"]
     assert predicted([Grove(2, f"{out}/{number}") for number in range(2)], examples) == predicted(fitted, examples)
+
+
+def test_more_trees_for_the_store_outlook_take_no_more_passes_over_the_rows(spark, examples):
+    def passes(trees: int) -> int:
+        return len(stages_of(spark, lambda: fit_groves(replace(STORE_OUTLOOK.learner, trees=trees), examples, ROWS)))
+
+    assert passes(12) == passes(4)
