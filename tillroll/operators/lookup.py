@@ -46,6 +46,7 @@ class KeyFilter:
         low, high, rows, buckets = batch.agg(*figures).first()
         self.key = key
         self.buckets = set(buckets)
+        self._batch = batch
         self._in_range = F.col(key).between(low, high)
         self._is_small = rows <= BROADCAST_ROWS
         self._ids = F.broadcast(batch.select(key)) if self._is_small else batch.select(key).distinct()
@@ -57,3 +58,8 @@ class KeyFilter:
     def narrow(self, table: DataFrame) -> DataFrame:
         """At least those rows, ahead of a join: others stay in if it would take a shuffle to drop them."""
         return self.rows_of(table) if self._is_small else table.where(self._in_range)
+
+    def sift(self, table: DataFrame) -> DataFrame:
+        """Like ``narrow``, but a bitmap drops most other rows for a large batch too, wherever its ids lie."""
+        narrowed = self.narrow(table)
+        return narrowed if self._is_small else sifted(narrowed, self._batch, self.key)[0]

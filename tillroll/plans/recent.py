@@ -53,4 +53,4 @@ def _stretch_start(orders: DataFrame, days: int) -> date:
 
 def _from_day(since: date, lines: DataFrame, orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     recent_orders = orders.where(F.col("order_date") >= since.isoformat())
-    return KeyFilter(recent_orders, "order_id").narrow(lines), recent_orders
+    return KeyFilter(recent_orders, "order_id").sift(lines), recent_orders
