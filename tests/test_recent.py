@@ -5,13 +5,14 @@ import pytest
 from tests.comparing import assert_matches_definition
 from tests.deliveries import Chain, day
 from tests.growth import stages_of
-from tillroll.jobs import sales
+from tillroll.jobs import reports, sales
 from tillroll.operators import lookup
 
 SALES = 4_000
 
 JOBS = [
     sales.sales_trajectory,
+    reports.category_leaderboard,
 ]
 
 
