@@ -84,6 +84,12 @@ def test_a_forest_is_written_once_and_predicts_the_same_from_its_files(spark, ex
     assert predicted([Grove(2, f"{out}/{number}") for number in range(2)], examples) == predicted(fitted, examples)
 
 
+def test_spark_ml_opens_a_saved_grove_and_predicts_the_same(spark, examples, out):
+    fitted = fit_groves(replace(FOREST, trees=2), examples, ROWS)
+    (trees,) = save_groves(spark, fitted, out)
+    assert predicted([Grove(trees, f"{out}/0")], examples) == predicted(fitted, examples)
+
+
 def test_more_trees_for_the_store_outlook_take_no_more_passes_over_the_rows(spark, examples):
     def passes(trees: int) -> int:
         return len(stages_of(spark, lambda: fit_groves(replace(STORE_OUTLOOK.learner, trees=trees), examples, ROWS)))
