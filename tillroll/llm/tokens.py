@@ -80,11 +80,11 @@ class _ChunkEncoder:
 
     def __call__(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all chunks in a row, and how many belong to each."""
-        places = pc.index_in(chunks, self.known["chunk"]).fill_null(-1).to_numpy().copy()
-        follows_space = pc.match_substring_regex(chunks, r"^ \pL").to_numpy(zero_copy_only=False)
-        table = self.known
+        table, places = self._recalled(chunks)
+        unknown = np.flatnonzero(places < 0)
+        follows_space = pc.match_substring_regex(chunks.take(unknown), r"^ \pL").to_numpy(zero_copy_only=False)
         for encode, is_suited in ((self._as_one_text, follows_space), (self._one_by_one, ~follows_space)):
-            missing = np.flatnonzero((places < 0) & is_suited)
+            missing = unknown[is_suited]
             if len(missing):
                 new, places[missing] = chunks.take(missing), len(table) + np.arange(len(missing))
                 added = pa.table([new, list_array(*encode(new))], schema=table.schema)
@@ -95,6 +95,16 @@ class _ChunkEncoder:
         ids = table["ids"].take(places).combine_chunks()
         return ids.flatten().to_numpy(), ids.value_lengths().to_numpy()
 
+    def _recalled(self, chunks: pa.Array) -> tuple[pa.Table, np.ndarray]:
+        """The known ones of some distinct chunks, and each chunk's place among them or -1.
+
+        The known chunks can be far more, so they pass by piece by piece, and are never indexed or copied whole.
+        """
+        asked = pc.index_in(self.known["chunk"], chunks)
+        found, places = asked.drop_null().to_numpy(), np.full(len(chunks), -1)
+        places[found] = np.arange(len(found))
+        return self.known.filter(asked.is_valid()), places
+
     def _as_one_text(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids and offsets of chunks that begin a word after any other, so that the library can take them joined."""
         texts = ("".join(some) for some in _in_groups(chunks))
@@ -126,7 +136,12 @@ def _encoded(worker: dict, batches: Iterator[pa.Array]) -> Iterator[tuple[np.nda
             worker["encode"] = partial(map_chunks, convert=_ChunkEncoder(tokenizer))
         else:
             worker["encode"] = partial(_encode_texts, tokenizer)
-    return chain.from_iterable(map(worker["encode"], batches))
+    for texts in batches:
+        for encoded in worker["encode"](texts):
+            # Arrow would keep its freed pages for as long as the worker lives, through all later stages.
+            pa.default_memory_pool().release_unused()
+            yield encoded
+    pa.default_memory_pool().release_unused()
 
 
 def _splits_at_words(definition: dict) -> bool:
