@@ -95,3 +95,12 @@ def test_more_trees_for_the_store_outlook_take_no_more_passes_over_the_rows(spar
         return len(stages_of(spark, lambda: fit_groves(replace(STORE_OUTLOOK.learner, trees=trees), examples, ROWS)))
 
     assert passes(12) == passes(4)
+
+
+def test_rows_that_fit_a_task_take_no_passes_for_a_trunk(spark):
+    def passes(rows: int) -> int:
+        features = array_to_vector(F.array(F.col("id") % 9 * 1.0)).alias("features")
+        made = spark.range(rows).select(features, F.expr("id % 9 * 1D AS label"), F.xxhash64("id").alias("hash"))
+        return len(stages_of(spark, lambda: fit_groves(replace(FOREST, trees=2), made, rows)))
+
+    assert passes(150_000) == passes(40_000)
