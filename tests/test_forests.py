@@ -104,3 +104,8 @@ def test_rows_that_fit_a_task_take_no_passes_for_a_trunk(spark):
         return len(stages_of(spark, lambda: fit_groves(replace(FOREST, trees=2), made, rows)))
 
     assert passes(150_000) == passes(40_000)
+
+
+def test_a_tree_that_grew_in_one_piece_is_not_packed_again(examples):
+    pieces = materialize(branches.grow_trees(FOREST, examples, ROWS, branches.levels_of(examples), [SEED]))
+    assert branches.into_groves(pieces, 1).first().contents == [pieces.first().piece]
