@@ -109,3 +109,8 @@ def test_rows_that_fit_a_task_take_no_passes_for_a_trunk(spark):
 def test_a_tree_that_grew_in_one_piece_is_not_packed_again(examples):
     pieces = materialize(branches.grow_trees(FOREST, examples, ROWS, branches.levels_of(examples), [SEED]))
     assert branches.into_groves(pieces, 1).first().contents == [pieces.first().piece]
+
+
+def test_votes_are_not_shuffled_one_by_one_for_each_row_and_grove(spark, examples):
+    fitted = fit_groves(replace(FOREST, trees=8), examples, ROWS)
+    assert max(stage.shuffleWriteRecords() for stage in stages_of(spark, lambda: predicted(fitted, examples))) <= ROWS
