@@ -5,6 +5,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow.parquet as pq
 
+from tests.growth import stages_of
 from tillroll.models.forecast import ForecastModel
 from tillroll.models.specs import BranchedForest, ForecastSpec
 
@@ -23,3 +24,11 @@ def test_saved_nodes_have_all_their_sums_but_no_statistics_for_skipping(spark, o
         assert node["prediction"] == node["impurityStats"][1] / node["rawCount"]
     columns = saved.metadata.row_group(0).to_dict()["columns"]
     assert not any(column["statistics"] and column["statistics"]["has_min_max"] for column in columns)
+
+
+def test_nodes_are_not_written_one_by_one(spark, out):
+    spec = ForecastSpec("units", "quantity", BranchedForest(trees=3), amounts=("orders",), calendar=())
+    days = spark.range(200).selectExpr("date_from_unix_date(id) AS order_date", "id AS orders", "id % 17 AS quantity")
+    model = ForecastModel.fit(spec, days)
+    assert sum(stage.outputRecords() for stage in stages_of(spark, lambda: model.save(out))) < 30
+    assert spark.read.parquet(f"{out}/units_model/groves/0/stages/*/data").count() > 100
