@@ -1,11 +1,14 @@
 """What the files of a saved forest hold."""
 
 from pathlib import Path
+from threading import Barrier
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.ml.util import JavaMLWriter
 
 from tests.growth import stages_of
+from tillroll.models import forecast
 from tillroll.models.forecast import ForecastModel
 from tillroll.models.specs import BranchedForest, ForecastSpec
 
@@ -32,3 +35,23 @@ def test_nodes_are_not_written_one_by_one(spark, out):
     model = ForecastModel.fit(spec, days)
     assert sum(stage.outputRecords() for stage in stages_of(spark, lambda: model.save(out))) < 30
     assert spark.read.parquet(f"{out}/units_model/groves/0/stages/*/data").count() > 100
+
+
+def test_groves_are_written_while_the_preparation_is_and_replace_earlier_ones(spark, out, monkeypatch):
+    spec = ForecastSpec("units", "quantity", BranchedForest(trees=2), amounts=("orders",), calendar=())
+    days = spark.range(50).selectExpr("date_from_unix_date(id) AS order_date", "id AS orders", "id % 17 AS quantity")
+    model, both = ForecastModel.fit(spec, days), Barrier(2, timeout=30)
+    model.save(out)
+
+    def waiting(step):
+        def once_both_began(*arguments):
+            both.wait()
+            return step(*arguments)
+
+        return once_both_began
+
+    monkeypatch.setattr(JavaMLWriter, "save", waiting(JavaMLWriter.save))
+    monkeypatch.setattr(forecast, "save_groves", waiting(forecast.save_groves))
+    model.save(out)
+    assert [path.name for path in Path(out).iterdir()] == ["units_model"]
+    assert sorted(ForecastModel.load(spark, spec, out).predict(days).collect()) == sorted(model.predict(days).collect())
