@@ -3,10 +3,14 @@
 import pytest
 
 from tests.comparing import rows_of
-from tests.growth import steady_chain
+from tests.growth import stages_of, steady_chain
+from tillroll.analysis import Analysis
+from tillroll.models import specs
 from tillroll.plans import series
 from tillroll.sources.delivery import Delivery
 
+STORES, PRODUCTS = specs.STORE_REVENUE.with_trees(2), specs.PRODUCT_DEMAND.with_trees(2)
+
 
 @pytest.fixture(scope="module")
 def steady_dir(tmp_path_factory) -> str:
@@ -20,3 +24,8 @@ def test_tomorrows_lags_come_from_only_the_days_that_they_reach(spark, steady_di
     monkeypatch.setattr(series, "with_lags", lambda rows, *rest: lagged.append(rows.count()) or with_lags(rows, *rest))
     assert rows_of(panel.carried_forward(), *series.STORE.lags.names) == rows_of(latest, *series.STORE.lags.names)
     assert lagged == [15]
+
+
+def test_no_hold_out_is_left_to_predict_after_the_slowest_model_is_fitted(spark, steady_dir):
+    forecasts = Analysis.of(Delivery(spark, steady_dir)).forecasts([STORES, PRODUCTS])
+    assert stages_of(spark, lambda: [forecast.predictions for forecast in forecasts]) == []
