@@ -1,11 +1,15 @@
 """The steps around the fitting of a forecast: which rows they work on, and what runs beside what."""
 
+from threading import Semaphore
+
 import pytest
 
 from tests.comparing import rows_of
 from tests.growth import stages_of, steady_chain
 from tillroll.analysis import Analysis
+from tillroll.jobs import dashboard
 from tillroll.models import specs
+from tillroll.models.forecast import ForecastModel
 from tillroll.plans import series
 from tillroll.sources.delivery import Delivery
 
@@ -29,3 +33,17 @@ def test_tomorrows_lags_come_from_only_the_days_that_they_reach(spark, steady_di
 def test_no_hold_out_is_left_to_predict_after_the_slowest_model_is_fitted(spark, steady_dir):
     forecasts = Analysis.of(Delivery(spark, steady_dir)).forecasts([STORES, PRODUCTS])
     assert stages_of(spark, lambda: [forecast.predictions for forecast in forecasts]) == []
+
+
+def test_the_dashboard_scores_its_forecasts_without_waiting_for_the_segments(spark, steady_dir, monkeypatch):
+    scored, predict, audiences = Semaphore(0), ForecastModel.predict, dashboard._audiences
+
+    def after_all_scoring(analysis):
+        found = audiences(analysis)
+        assert all(scored.acquire(timeout=120) for _ in range(3))
+        return found
+
+    monkeypatch.setattr(ForecastModel, "predict", lambda model, rows: scored.release() or predict(model, rows))
+    monkeypatch.setattr(dashboard, "_audiences", after_all_scoring)
+    (headline,) = dashboard.dashboard_refresh(spark, steady_dir, None, STORES, PRODUCTS).collect()
+    assert headline.projected_revenue > 0 and headline.demand_r2 <= 1

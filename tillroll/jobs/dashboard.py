@@ -77,13 +77,11 @@ def dashboard_refresh(
     """
     analysis = Analysis.of(Delivery(spark, data_dir))
     steps = {
-        "stores": partial(analysis.forecast, store_spec),
-        "products": partial(analysis.forecast, product_spec),
+        "stores": partial(_next_day, store_spec, analysis.store_panel, None),
+        "products": partial(_tested_next_day, product_spec, analysis.product_panel),
         "audiences": partial(_audiences, analysis),
     }
-    revenue, demand, audiences = side_by_side(spark, steps).values()
-    store_forecasts = revenue.model.next_day(analysis.store_panel)
-    product_forecasts = demand.model.next_day(analysis.product_panel)
+    store_forecasts, (product_forecasts, demand_r2), audiences = side_by_side(spark, steps).values()
 
     customers = audiences.agg(total("customers")).scalar()
     loyal = audiences.where(F.col("audience") == headlines.LOYAL).agg(total("customers")).scalar()
@@ -93,7 +91,7 @@ def dashboard_refresh(
         "at_risk_stores",
         customers.alias("customers"),
         headlines.projection(store_forecasts),
-        F.lit(demand.metrics["r2"]).cast("double").alias("demand_r2"),
+        F.lit(demand_r2).cast("double").alias("demand_r2"),
         loyal.alias("loyal_customers"),
         F.try_divide(loyal, customers).alias("loyal_share"),
     )
@@ -180,6 +178,13 @@ def _next_day(spec: ForecastSpec, panel: series.Panel, models_dir: str | None) -
     return Forecast.train(spec, panel.features()).model.next_day(panel)
 
 
+def _tested_next_day(spec: ForecastSpec, panel: series.Panel) -> tuple[DataFrame, float | None]:
+    """Tomorrow's predictions of a newly trained model, and its hold-out r2."""
+    forecast = Forecast.train(spec, panel.features())
+    steps = {"next_day": partial(forecast.model.next_day, panel), "r2": lambda: forecast.metrics["r2"]}
+    return tuple(side_by_side(panel.totals.sparkSession, steps).values())
+
+
 def _audiences(analysis: Analysis) -> DataFrame:
     profiles = analysis.customer_profiles()
     segments = Segmentation.fit(profiles).model.assign(profiles)
