@@ -8,7 +8,7 @@ from tests.comparing import rows_of
 from tests.growth import stages_of, steady_chain
 from tillroll.analysis import Analysis
 from tillroll.jobs import dashboard
-from tillroll.models import specs
+from tillroll.models import evaluation, specs
 from tillroll.models.forecast import ForecastModel
 from tillroll.plans import series
 from tillroll.sources.delivery import Delivery
@@ -47,3 +47,14 @@ def test_the_dashboard_scores_its_forecasts_without_waiting_for_the_segments(spa
     monkeypatch.setattr(dashboard, "_audiences", after_all_scoring)
     (headline,) = dashboard.dashboard_refresh(spark, steady_dir, None, STORES, PRODUCTS).collect()
     assert headline.projected_revenue > 0 and headline.demand_r2 <= 1
+
+
+def test_all_folds_of_a_backtest_are_counted_in_one_pass(spark, steady_dir):
+    source = Delivery(spark, steady_dir)
+    panel = series.product_panel(source.lines, source.orders, source.products).materialized()
+
+    def passes(folds: int) -> int:
+        return len(stages_of(spark, lambda: evaluation.backtest(PRODUCTS, panel, folds)))
+
+    # Only the last fold has earlier rows to learn from.
+    assert passes(5) == passes(1)

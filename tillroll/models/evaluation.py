@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.forecast import ForecastModel
@@ -44,16 +44,34 @@ def backtest(spec: ForecastSpec, panel: Panel, folds: int = BACKTEST_FOLDS) -> D
     def start_of(fold: int) -> date | None:
         return last_sale and last_sale - timedelta(days=(folds - fold + 1) * BACKTEST_DAYS - 1)
 
-    steps = {fold: partial(_test_fold, spec, features, start_of(fold)) for fold in range(1, folds + 1)}
-    rows = [(fold, start_of(fold), *figures) for fold, figures in side_by_side(spark, steps).items()]
+    starts = {fold: start_of(fold) for fold in range(1, folds + 1)}
+    sizes = features.agg(*(_fold_size(spec, start) for start in starts.values())).first()
+    steps = {fold: partial(_test_fold, spec, features, start, *sizes[fold - 1]) for fold, start in starts.items()}
+    rows = [(fold, starts[fold], *figures) for fold, figures in side_by_side(spark, steps).items()]
     return small_frame(spark, rows, _BACKTEST_SCHEMA)
 
 
-def _test_fold(spec: ForecastSpec, features: DataFrame, start: date | None) -> tuple:
+def _sides(spec: ForecastSpec, start: date | None) -> tuple[Column, Column]:
+    """Whether a row trains a fold, and whether it tests it."""
     days_in = F.datediff(spec.date, F.lit(start))
-    training, test = features.where(days_in < 0), features.where(days_in.between(0, BACKTEST_DAYS - 1))
-    train_rows, training_mean = training.agg(F.count("*"), F.avg(spec.target)).first()
-    test_rows = test.count()
+    return days_in < 0, days_in.between(0, BACKTEST_DAYS - 1)
+
+
+def _fold_size(spec: ForecastSpec, start: date | None) -> Column:
+    """The aggregate for a fold's training rows, its test rows and its mean training target."""
+    trains, tests = _sides(spec, start)
+    return F.struct(F.count_if(trains), F.count_if(tests), F.avg(F.when(trains, F.col(spec.target))))
+
+
+def _test_fold(
+    spec: ForecastSpec,
+    features: DataFrame,
+    start: date | None,
+    train_rows: int,
+    test_rows: int,
+    training_mean: float | None,
+) -> tuple:
+    training, test = map(features.where, _sides(spec, start))
     if not (train_rows and test_rows):
         return train_rows, test_rows, None, None, None
     baseline_mae = F.avg(F.abs(F.col(spec.target) - training_mean)).alias("baseline_mae")
