stored_warehouse_marts: stop re-reading stored tables

Symptom: Two loads, one set of corrections and their marts read 144 million rows from tables that hold 8.7 million.
Evidence: The marts read the fact once for orders and again for products (59 million rows). A later load searched for its new and unlinked lines twice, and loads and corrections scanned the stored orders twice before picking the few they need.
Fix: One pass over the fact feeds all three marts, the lines to link are written once to a scratch folder, and stored orders are sifted before their layers are merged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1959 -> 1712 s, shuffle 7.32 -> 6.90 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 8.05 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 738 -> 738 MB; at 6 GB of input CPU 13107 -> 10701 s, shuffle 58.60 -> 53.81 GB, spill 0.00 -> 0.00 GB, read 105.85 -> 67.87 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 1832 -> 1754 s, shuffle 9.09 -> 8.69 GB, spill 0.31 -> 0.72 GB, read 8.82 -> 6.50 GB, longest task 34 -> 38 s, peak JVM execution memory of a task 1514 -> 1514 MB.

@@ -63,3 +63,10 @@ class KeyFilter:
         """Like ``narrow``, but a bitmap drops most other rows for a large batch too, wherever its ids lie."""
         narrowed = self.narrow(table)
         return narrowed if self._is_small else sifted(narrowed, self._batch, self.key)[0]
+
+
+class KeySieve(KeyFilter):
+    """A ``KeyFilter`` for ids that lie scattered, with which a stored table sifts its layers before it merges them."""
+
+    def narrow(self, table: DataFrame) -> DataFrame:
+        return sifted(table.where(self._in_range), self._batch, self.key)[0]

@@ -27,9 +27,13 @@ def store_month_revenue(sales: DataFrame, stores: DataFrame, counted_in: str | N
     return named.select("store_id", "order_month", "store_name", revenue(), "quantity", "orders")
 
 
-def top_products(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS) -> DataFrame:
-    """The products with the highest revenue, from lines without copies, whether or not their orders are known."""
-    totals = sum_sales(lines.select("product_id", *line_measures()), "product_id").join(products, "product_id")
+def top_products(lines: DataFrame, products: DataFrame, count: int = TOP_PRODUCTS, summed: bool = False) -> DataFrame:
+    """The products with the highest revenue, from lines without copies, whether or not their orders are known.
+
+    With ``summed`` the rows are sums of such lines, and have their ``cents`` already.
+    """
+    sold = lines if summed else lines.select("product_id", *line_measures())
+    totals = sum_sales(sold, "product_id").join(products, "product_id")
     leaders = top(totals, count, F.desc("cents"), "product_id")
     return leaders.select("rank_no", "product_id", "product_name", "category", revenue(), "quantity")
 

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, month_start
-from tillroll.functions.money import line_cents
+from tillroll.functions.text import or_unknown
+from tillroll.operators.lookup import KeyFilter
 from tillroll.plans import marts, star
-from tillroll.plans.sales import ORDER_COLUMNS, by_order, sum_orders, sum_sales, unique_orders
+from tillroll.plans.sales import ORDER_COLUMNS, by_order, line_measures, sum_orders, sum_sales, unique_orders
 from tillroll.runtime import materialize, side_by_side
 from tillroll.warehouse.load import FACT
 from tillroll.warehouse.merges import CorrectedFact, differing
@@ -47,12 +48,12 @@ class Warehouse:
 
     def tables(self) -> dict[str, DataFrame]:
         """Every table by name, all as of the same change."""
-        fact = _KeyedFact(self.spark, self.folder, {})
+        fact = self._fact()
         return {**self._referenced(before=fact.table.next_batch()), FACT: fact.read()}
 
     def load(self, delivered: Mapping[str, DataFrame]) -> None:
         """Take in the five source tables. Rows that are stored already change nothing, and undo no correction."""
-        batch = _KeyedFact(self.spark, self.folder, {}).table.next_batch()
+        batch = self._fact().table.next_batch()
         stored, orders = self._referenced(before=batch), delivered["store_orders"]
         dates = orders.select("order_date").union(stored["dim_date"].select("calendar_date"))
         current = {
@@ -67,38 +68,58 @@ class Warehouse:
             for name, table in self._tables.items()
         }
         side_by_side(self.spark, writes)
-        _KeyedFact(self.spark, self.folder, self._referenced(before=batch + 1)).load(delivered["order_items"])
+        self._fact(linked_before=batch + 1).load(delivered["order_items"])
 
     def correct(self, updates: DataFrame) -> None:
         """Apply ``order_item_updates`` rows to the fact, all or none."""
-        batch = _KeyedFact(self.spark, self.folder, {}).table.next_batch()
+        batch = self._fact().table.next_batch()
         stored = self._referenced(before=batch)
         for name, table in self._tables.items():
             # A stopped load may have written this batch, which must not come to light now.
             if table.is_finished(batch):
                 table.upsert(batch, stored[name].limit(0), redo=True)
-        _KeyedFact(self.spark, self.folder, stored).merge(updates)
+        self._fact(linked_before=batch).merge(updates)
 
     def marts(self) -> dict[str, DataFrame]:
         """The three marts by name, from the stored tables alone."""
         tables = self.tables()
-        placed = tables[FACT].where("has_order").withColumn("cents", line_cents())
-        sales = sum_sales(placed, "order_id", "store_id", "order_date", "order_channel")
-        # Two marts count orders, which takes a shuffle of them all. They share it through these few sums.
-        month = month_start("order_date").alias("order_date")
-        sums = materialize(sum_orders(sales, "store_id", month, "order_channel"))
+        # Reading the fact merges its layers, and counting orders shuffles them all. The marts share both.
+        sums = materialize(_mart_sums(tables[FACT]))
+        placed = sums.where(F.isnull("product_id"))
         return {
-            "store_month_revenue": marts.store_month_revenue(sums, tables["dim_store"], counted_in="orders"),
-            "top_products_by_revenue": marts.top_products(tables[FACT], tables["dim_product"]),
-            "revenue_by_channel": marts.revenue_by_channel(sums, counted_in="orders"),
+            "store_month_revenue": marts.store_month_revenue(placed, tables["dim_store"], counted_in="orders"),
+            "top_products_by_revenue": marts.top_products(sums, tables["dim_product"], summed=True),
+            "revenue_by_channel": marts.revenue_by_channel(placed, counted_in="orders"),
         }
 
+    def _fact(self, linked_before: int | None = None) -> "_KeyedFact":
+        return _KeyedFact(self.spark, self.folder, self._tables, linked_before)
+
     def _referenced(self, before: int) -> dict[str, DataFrame]:
         return {name: table.read(before) for name, table in self._tables.items()}
 
 
+def _mart_sums(fact: DataFrame) -> DataFrame:
+    """Sums per product, and under a null ``product_id`` sums per store, month and channel, from one pass.
+
+    Each line counts once for its order and once for its product, where it has them. Only an order's rows have
+    a channel: unlike grouping sets, this tells the two apart without making a row per order any wider.
+    """
+    of_order = ["store_id", "order_date", "order_channel"]
+    known_order = F.when(F.col("has_order"), F.col("order_id"))
+    lines = fact.withColumns({"order_id": known_order, "order_channel": or_unknown("order_channel")})
+    twice = lines.unpivot([*of_order, "quantity", "unit_price"], ["order_id", "product_id"], "key", "id")
+    details = [F.when(F.col("key") == "order_id", F.col(name)).alias(name) for name in of_order]
+    sales = sum_sales(twice.dropna(subset="id").select("id", *details, *line_measures()), "id", *of_order)
+    product = F.when(F.isnull("order_channel"), F.col("id")).alias("product_id")
+    return sum_orders(sales, product, "store_id", month_start("order_date").alias("order_date"), "order_channel")
+
+
 class _KeyedFact(CorrectedFact):
-    """The fact with a key for each dimension. The delivered ids stay, so that a key can be found later."""
+    """The fact with a key for each dimension. The delivered ids stay, so that a key can be found later.
+
+    Lines are linked with the ``referenced`` tables as those were ``before`` a batch.
+    """
 
     name = FACT
     links = {
@@ -109,16 +130,19 @@ class _KeyedFact(CorrectedFact):
         "date_key": "int",
     }
 
-    def __init__(self, spark: SparkSession, folder: str, referenced: Mapping[str, DataFrame]):
-        super().__init__(spark, folder, referenced.get(ORDERS))
-        self.referenced = referenced
+    def __init__(self, spark: SparkSession, folder: str, referenced: Mapping[str, UpsertTable], before: int | None):
+        super().__init__(spark, folder, None if before is None else referenced[ORDERS].read(before))
+        self.referenced, self.before = referenced, before
+
+    def _orders_near(self, wanted: KeyFilter) -> DataFrame:
+        return self.referenced[ORDERS].read(self.before, near=wanted)
 
     def _is_unlinked(self) -> Column:
         dangling = (F.col(f"{name}_id").isNotNull() & F.col(f"{name}_key").isNull() for name in _KEYED)
         return reduce(or_, dangling, super()._is_unlinked())
 
     def _linked(self, lines: DataFrame, orders: DataFrame, partitions: int | None = None) -> DataFrame:
-        customers, stores, products = (self.referenced[f"dim_{name}"] for name in _KEYED)
+        customers, stores, products = (self.referenced[f"dim_{name}"].read(self.before) for name in _KEYED)
         keyed_orders = star.keyed_orders(orders.select("order_id", *ORDER_COLUMNS), stores, customers)
         sold = super()._linked(lines, keyed_orders, partitions).withColumn("date_key", date_key("order_date"))
         return star.with_key(sold, products, "product")

@@ -9,11 +9,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import from_cents, line_cents
-from tillroll.operators.lookup import KeyFilter, sifted
+from tillroll.operators.lookup import KeyFilter, KeySieve, sifted
 from tillroll.operators.ordering import latest_per_key
 from tillroll.plans.sales import LINE_COLUMNS, by_order, distinct_orders, order_partitions, unique_lines
 from tillroll.plans.star import dim_customer
 from tillroll.runtime import materialize
+from tillroll.sources.files import scratch_folder
+from tillroll.sources.sinks import write_table
 from tillroll.warehouse.tables import UpsertTable
 
 PRECEDENCE = ["changed_at", "update_id"]
@@ -103,13 +105,15 @@ class CorrectedFact(_FollowedTable):
         stored, links = self.table.read(), F.struct(*self.links)
         new = _as_delivered(self._unseen(lines, stored))
         unlinked = stored.where(~F.col("is_deleted") & self._is_unlinked()).select(*new.columns, links.alias("was"))
-        candidates = new.unionByName(unlinked, allowMissingColumns=True)
-        orders, _ = sifted(self.orders, candidates, "order_id")
-        self._store(self._linked(candidates, orders).where(~links.eqNullSafe(F.col("was"))))
+        with scratch_folder(self.table.spark) as staging:
+            # Finding these takes a scan of the delivery and of the fact, and they are used more than once.
+            candidates = write_table(new.unionByName(unlinked, allowMissingColumns=True), staging, "candidates")
+            orders = self._orders_near(KeySieve(candidates, "order_id"))
+            self._store(self._linked(candidates, orders).where(~links.eqNullSafe(F.col("was"))))
 
     def merge(self, updates: DataFrame) -> None:
         """Apply the inserts, updates and deletes of ``order_item_updates`` rows, all or none."""
-        orders, _ = sifted(KeyFilter(updates, "order_id").narrow(self.orders), updates, "order_id")
+        orders = self._orders_near(KeySieve(updates, "order_id"))
         self._store(self._linked(self._newer(updates), orders))
 
     def _unseen(self, lines: DataFrame, stored: DataFrame) -> DataFrame:
@@ -119,6 +123,9 @@ class CorrectedFact(_FollowedTable):
         likely, _ = sifted(lines, ids, self.key)
         return unique_lines(likely, *LINE_COLUMNS).join(ids.distinct(), self.key, "left_semi")
 
+    def _orders_near(self, wanted: KeyFilter) -> DataFrame:
+        return wanted.narrow(self.orders)
+
     def _is_unlinked(self) -> Column:
         return ~F.col("has_order")
 
