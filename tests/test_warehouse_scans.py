@@ -1,14 +1,15 @@
-"""Loads, corrections and marts must not read the stored warehouse more often than they need to."""
+"""Jobs must not read the stored warehouse more often than they need to. Uploaded lines are made up for the tests."""
 
 from pathlib import Path
 
 import pytest
 
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_definition, rows_of
 from tests.deliveries import day
 from tests.growth import stages_of, steady_chain
 from tillroll.jobs.marts import warehouse_marts
-from tillroll.operators.lookup import SIEVE_BITS
+from tillroll.jobs.warehouse import uploads_to_warehouse
+from tillroll.operators.lookup import RUN_BITS, SIEVE_BITS
 from tillroll.runtime import shared_folder
 from tillroll.sources.delivery import Delivery
 from tillroll.warehouse import tables
@@ -69,3 +70,45 @@ def test_odd_lines_of_a_later_delivery_count_in_the_marts_that_can_place_them(sp
         ("top_products_by_revenue", "1", "all", 27.0, 4, None, 1),
     ]
     assert not list(Path(shared_folder(spark)).glob("*/candidates"))
+
+
+@pytest.mark.parametrize("ids, most_scans", [([2**RUN_BITS], 11), ([0, SALES + 1], 14.5)], ids=["rising", "scattered"])
+def test_uploads_are_looked_up_without_shuffling_the_stored_history(spark, tmp_path, out, ids, most_scans):
+    chain = steady_chain(tmp_path / "delivery", SALES)
+    for number in ids:
+        chain.upload("order_items", f"{number},{number},1,2,3.00,6.00")
+        chain.upload("orders", f"{number},{number},1,2024-01-03,Counter")
+        chain.upload("customers", f"{number},Ann,Lee,,Brill,South,2024-01-01,Club")
+    data_dir = chain.write()
+
+    def run() -> None:
+        assert_matches_definition(uploads_to_warehouse(spark, data_dir, out), "uploads_to_warehouse", data_dir)
+
+    stages = stages_of(spark, run)
+    # The starting load shuffles orders five times and lines twice, and judging the uploads the ids of both.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) / SALES < 10
+    assert sum(stage.inputRecords() for stage in stages) / SALES < most_scans
+
+
+def test_an_increment_with_odd_ids_leaves_what_a_plain_load_of_it_would(spark, chain, tmp_path):
+    plain, looked_up = (Warehouse(spark, f"{tmp_path}/{name}") for name in ("plain", "looked_up"))
+
+    def load_both() -> None:
+        delivered = Delivery(spark, chain.write()).source_tables()
+        plain.load(delivered)
+        looked_up.load(delivered, increment=True)
+
+    chain.sale(day(0), customer_id=-3)
+    chain.line(2**63 - 1)
+    load_both()
+    chain.tables["customers"].clear()
+    chain.tables["order_items"][0]["quantity"] = 9
+    del chain.tables["order_items"][1]
+    for number in (None, -3, 1 + SIEVE_BITS, 2**63 - 1, 2**63 - 1):
+        chain.order(None, order_id=number)
+        chain.line(number, order_item_id=number)
+    load_both()
+
+    found = looked_up.tables()
+    for name, rows in plain.tables().items():
+        assert rows_of(found[name]) == rows_of(rows)

uploads_to_warehouse: look up stored rows by uploaded id

Symptom: A few percent of new records made the job read and shuffle the whole warehouse that it had just written.
Evidence: After the starting load the fact was scanned three times: for known ids, for unlinked lines and for the account of the files. The account alone shuffled 151 MB, and all stored orders and customers were shuffled to find the changed ones.
Fix: Uploads are loaded as an increment. The comparisons and the account open only the buckets and id range of the uploaded records, and sift those before any shuffle. Where uploaded ids lie among the stored ones, those scans remain and only their shuffles go.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1348 -> 1165 s, shuffle 6.20 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 4.29 -> 2.64 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 411 -> 411 MB; at 6 GB of input CPU 8279 -> 6806 s, shuffle 42.88 -> 24.31 GB, spill 7.54 -> 3.19 GB, read 38.99 -> 19.19 GB, longest task 10 -> 13 s, peak JVM execution memory of a task 1141 -> 621 MB; with hot keys, at 1 GB of input CPU 1408 -> 1344 s, shuffle 8.15 -> 5.39 GB, spill 0.32 -> 0.32 GB, read 3.64 -> 2.41 GB, longest task 39 -> 39 s, peak JVM execution memory of a task 1548 -> 1548 MB.

@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.lookup import KeySieve
 from tillroll.plans import star
 from tillroll.runtime import output_folder, side_by_side
 from tillroll.sources.delivery import Delivery
@@ -64,8 +65,9 @@ def uploads_to_warehouse(spark: SparkSession, data_dir: str, output_dir: str | N
 
     warehouse.load(delivered)
     judged = side_by_side(spark, {table: partial(judge, table) for table in UPLOADED_TABLES})
-    warehouse.load(delivered | {table: records.where(is_loaded) for table, records in judged.items()})
-    return file_account(source.uploads, judged, warehouse.tables()[load.FACT])
+    warehouse.load(delivered | {table: records.where(is_loaded) for table, records in judged.items()}, increment=True)
+    loaded_lines = KeySieve(judged["order_items"].where(is_loaded), "order_item_id")
+    return file_account(source.uploads, judged, warehouse.tables(near=loaded_lines)[load.FACT])
 
 
 def dim_customer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

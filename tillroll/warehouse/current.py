@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import date_key, month_start
 from tillroll.functions.text import or_unknown
-from tillroll.operators.lookup import KeyFilter
+from tillroll.operators.lookup import KeyFilter, KeySieve
 from tillroll.plans import marts, star
 from tillroll.plans.sales import ORDER_COLUMNS, by_order, line_measures, sum_orders, sum_sales, unique_orders
 from tillroll.runtime import materialize, side_by_side
@@ -30,6 +30,8 @@ _SCHEMAS = {
     ORDERS: "order_id bigint, customer_id bigint, store_id bigint, order_date date, order_channel string",
 }
 _KEYED = ("customer", "store", "product")
+# The referenced tables that grow with the sales, each with its source table.
+_GROWING = {"dim_customer": "customers", ORDERS: "store_orders"}
 
 
 class Warehouse:
@@ -46,15 +48,23 @@ class Warehouse:
             key = schema.split()[0]
             self._tables[name] = UpsertTable(spark, folder, name, schema, [key], key)
 
-    def tables(self) -> dict[str, DataFrame]:
-        """Every table by name, all as of the same change."""
+    def tables(self, near: KeyFilter | None = None) -> dict[str, DataFrame]:
+        """Every table by name, all as of the same change. ``near`` narrows the fact to some line ids."""
         fact = self._fact()
-        return {**self._referenced(before=fact.table.next_batch()), FACT: fact.read()}
+        return {**self._referenced(before=fact.table.next_batch()), FACT: fact.read(near)}
 
-    def load(self, delivered: Mapping[str, DataFrame]) -> None:
-        """Take in the five source tables. Rows that are stored already change nothing, and undo no correction."""
+    def load(self, delivered: Mapping[str, DataFrame], increment: bool = False) -> None:
+        """Take in the five source tables. Rows that are stored already change nothing, and undo no correction.
+
+        Set ``increment`` if the customers, orders and lines do not repeat the history, and are cheap to read.
+        They are then compared only with the stored rows that their ids point to; the result is the same.
+        """
         batch = self._fact().table.next_batch()
         stored, orders = self._referenced(before=batch), delivered["store_orders"]
+        if increment:
+            for name, source in _GROWING.items():
+                table = self._tables[name]
+                stored[name] = table.read(batch, near=KeySieve(delivered[source], table.bucket_by))
         dates = orders.select("order_date").union(stored["dim_date"].select("calendar_date"))
         current = {
             "dim_customer": star.dim_customer(delivered["customers"]),
@@ -68,7 +78,7 @@ class Warehouse:
             for name, table in self._tables.items()
         }
         side_by_side(self.spark, writes)
-        self._fact(linked_before=batch + 1).load(delivered["order_items"])
+        self._fact(linked_before=batch + 1).load(delivered["order_items"], increment)
 
     def correct(self, updates: DataFrame) -> None:
         """Apply ``order_item_updates`` rows to the fact, all or none."""

@@ -49,9 +49,9 @@ class _FollowedTable:
         self.key = key
         self.table = UpsertTable(spark, folder, name, f"{key} bigint, {columns}, {_CHANGE_SCHEMA}", [key], key)
 
-    def read(self) -> DataFrame:
+    def read(self, near: KeyFilter | None = None) -> DataFrame:
         """The live rows, with the ``changed_at`` and ``last_update_id`` of the change that wrote each."""
-        live = self.table.read().where(~F.col("is_deleted")).drop("is_deleted")
+        live = self.table.read(near=near).where(~F.col("is_deleted")).drop("is_deleted")
         return live.withColumnRenamed("update_id", "last_update_id")
 
     def _store(self, rows: DataFrame) -> None:
@@ -95,15 +95,18 @@ class CorrectedFact(_FollowedTable):
         super().__init__(spark, folder, self.name, "order_item_id", columns)
         self.orders = orders
 
-    def load(self, lines: DataFrame) -> None:
-        """Add the delivered lines that are new, and let stored lines find what has arrived for them since."""
+    def load(self, lines: DataFrame, increment: bool = False) -> None:
+        """Add the delivered lines that are new, and let stored lines find what has arrived for them since.
+
+        ``increment`` chooses the cheaper plan for lines that do not repeat the history; the result is the same.
+        """
         if not self.table.next_batch():
             partitions = order_partitions(lines, self.orders)
             new = _as_delivered(unique_lines(by_order(lines, partitions), *LINE_COLUMNS))
             self._store(self._linked(new, self.orders, partitions))
             return
         stored, links = self.table.read(), F.struct(*self.links)
-        new = _as_delivered(self._unseen(lines, stored))
+        new = _as_delivered(self._unseen(lines, stored, increment))
         unlinked = stored.where(~F.col("is_deleted") & self._is_unlinked()).select(*new.columns, links.alias("was"))
         with scratch_folder(self.table.spark) as staging:
             # Finding these takes a scan of the delivery and of the fact, and they are used more than once.
@@ -116,8 +119,11 @@ class CorrectedFact(_FollowedTable):
         orders = self._orders_near(KeySieve(updates, "order_id"))
         self._store(self._linked(self._newer(updates), orders))
 
-    def _unseen(self, lines: DataFrame, stored: DataFrame) -> DataFrame:
-        """Each delivered line that is not stored, once. Of nearly all others only the id is shuffled."""
+    def _unseen(self, lines: DataFrame, stored: DataFrame, increment: bool) -> DataFrame:
+        """Each delivered line that is not stored, once. Of nearly all others at most the id is shuffled."""
+        if increment:
+            nearby = self.table.read(near=KeySieve(lines, self.key))
+            return unique_lines(lines.dropna(subset=self.key).join(nearby, self.key, "left_anti"), *LINE_COLUMNS)
         # Judged by their share of the compressed files, millions of stored ids look small enough to broadcast.
         ids = materialize(lines.select(self.key).join(stored.hint("merge"), self.key, "left_anti"))
         likely, _ = sifted(lines, ids, self.key)
