source_csv_extract: hold less per task when counting values

Symptom: The report of what arrived spills to disk once its tasks get full-sized file splits and shuffle partitions.
Evidence: One aggregate with a distinct count per column kept a field and a counter for every column with each value, so a short id took well over a hundred bytes. Even with 16 MB splits a task took 134 MB on either side of the shuffle.
Fix: Values are counted in narrow rows in which columns of one type share a field. While the report runs, splits are at most 32 MB, merged shuffle partitions aim at 8 MB, and their number follows the input's size; the session's settings are restored afterwards.
Effect: at 1 GB of input CPU 920 -> 741 s, shuffle 1.00 -> 1.04 GB, spill 1.01 -> 0.00 GB, read 6.07 -> 6.08 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB; at 6 GB of input CPU 4444 -> 3647 s, shuffle 6.10 -> 6.44 GB, spill 7.29 -> 0.00 GB, read 36.41 -> 36.44 GB, longest task 23 -> 12 s, peak JVM execution memory of a task 1342 -> 638 MB; with hot keys, at 1 GB of input CPU 896 -> 750 s, shuffle 0.97 -> 1.02 GB, spill 0.98 -> 0.00 GB, read 6.08 -> 6.09 GB, longest task 23 -> 6 s, peak JVM execution memory of a task 772 -> 168 MB.

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.plans import cleanup
 from tillroll.plans.quality import column_profile, without_null_tokens
-from tillroll.runtime import cached, materialize, output_folder, side_by_side
+from tillroll.runtime import cached, materialize, output_folder, side_by_side, small_tasks
 from tillroll.sources import files
 from tillroll.sources.delivery import Delivery
 from tillroll.sources.schemas import ARRIVAL_TIME, business_fields
@@ -21,7 +21,9 @@ def arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:
     Run it on a folder of CSV files to have a missing file or an unfit value fail before other jobs start.
     """
     tables = Delivery(spark, data_dir).source_tables()
-    return materialize(column_profile({name: rows.drop(ARRIVAL_TIME) for name, rows in tables.items()}))
+    largest = max(files.size(spark, Delivery(spark, data_dir).path_of(name)) for name in tables)
+    with small_tasks(spark, largest):
+        return materialize(column_profile({name: rows.drop(ARRIVAL_TIME) for name, rows in tables.items()}))
 
 
 def ingest_orders_csv(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -4,6 +4,8 @@
 """
 
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from tillroll.functions.measures import total
 from tillroll.functions.money import from_cents, line_cents, to_cents
 from tillroll.functions.text import is_null_token, null_if_token
 from tillroll.plans.sales import distinct_orders
-from tillroll.runtime import stacked
+from tillroll.runtime import small_frame, stacked
 from tillroll.sources.schemas import key_of
 
 # Referring table and the table it refers to, by that table's key.
@@ -87,20 +89,19 @@ def nulls(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Rows, nulls and exact distinct values of every column, from one scan of each table."""
-
-    def figures(table: str, name: str) -> Column:
-        return F.struct(
-            F.lit(table).alias("table_name"),
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(F.col(name).isNull()).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
+    counts = stacked(_value_counts(rows).withColumn("table_name", F.lit(table)) for table, rows in tables.items())
+    # The columns of an empty table have no values, and are reported all the same.
+    names = [(table, name) for table, rows in tables.items() for name in rows.columns]
+    every_column = small_frame(counts.sparkSession, names, "table_name string, column_name string")
+    return (
+        stacked([every_column, counts])
+        .groupBy("table_name", "column_name")
+        .agg(
+            total("rows").alias("row_count"),
+            total(F.when(F.col("is_null"), F.col("rows"))).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
-
-    return stacked(
-        rows.agg(F.array([figures(table, name) for name in rows.columns]).alias("profile"))
-        for table, rows in tables.items()
-    ).select(F.inline("profile"))
+    )
 
 
 def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -173,3 +174,20 @@ def _total_difference() -> Column:
 
 def _row_counts(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).agg(F.count("*").alias("rows"))
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """For each distinct value of each column: its ``column_name``, whether it ``is_null``, and its ``rows``.
+
+    Several distinct counts in one aggregate would keep a field and a counter per column with every value. Here
+    columns of one type share a field, so a task holds little more than the values themselves.
+    """
+    kinds = {name: "bigint" if kind == "int" else kind for name, kind in rows.dtypes}
+    fields = {kind: f"value_{number}" for number, kind in enumerate(dict.fromkeys(kinds.values()))}
+    cells = []
+    for place, (name, own_kind) in enumerate(kinds.items()):
+        cells += [F.lit(place), *[(F.col(name) if kind == own_kind else F.lit(None)).cast(kind) for kind in fields]]
+    values = rows.select(F.stack(F.lit(len(kinds)), *cells).alias("place", *fields.values()))
+    counts = values.groupBy(values.columns).agg(F.count("*").alias("rows"))
+    is_null = reduce(and_, map(F.isnull, fields.values()))
+    return counts.select(F.get(F.lit(rows.columns), "place").alias("column_name"), is_null.alias("is_null"), "rows")

@@ -1,5 +1,6 @@
 """How jobs use their Spark session: the shared folder, checkpoints and side-by-side steps."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -19,6 +20,10 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # The most narrow rows that are sent to every executor: a few megabytes.
 BROADCAST_ROWS = 100_000
 
+# A short value takes a hundred bytes or more in a hash table, so these make a few hundred megabytes at most.
+TASK_FILE_BYTES = 32 * 2**20
+TASK_SHUFFLE_BYTES = 8 * 2**20
+
 Name = TypeVar("Name")
 Result = TypeVar("Result")
 
@@ -66,6 +71,29 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def small_tasks(spark: SparkSession, input_bytes: int) -> Iterator[None]:
+    """For the length of a ``with`` block, cut the session's work into tasks that can hold every value they read.
+
+    A larger input gets more shuffle partitions. Settings that already make smaller tasks stay as they are.
+    """
+    as_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes
+    limits = {
+        "spark.sql.files.maxPartitionBytes": TASK_FILE_BYTES,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": TASK_SHUFFLE_BYTES,
+    }
+    partitions = "spark.sql.shuffle.partitions"
+    before = {name: spark.conf.get(name) for name in (*limits, partitions)}
+    try:
+        for name, limit in limits.items():
+            spark.conf.set(name, min(as_bytes(before[name]), limit))
+        spark.conf.set(partitions, max(int(before[partitions]), math.ceil(input_bytes / TASK_FILE_BYTES)))
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def small_frame(spark: SparkSession, rows: Sequence[Sequence], ddl: str) -> DataFrame:
     """A few computed figures as a local relation, which needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)
